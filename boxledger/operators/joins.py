@@ -2,9 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxledger.sources.folders import checkpoint
+
+_BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and measure them; mark them for broadcast only if they are small.
+
+    Larger ones are joined by shuffle, where adaptive execution splits skewed partitions.
+    """
+    stored = checkpoint(rows)
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(stored) if (size or 0) <= _BROADCAST_BYTES else stored
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -55,7 +69,7 @@ def join_within_days(
     first, last = offsets
     width = last - first + 1
 
-    def block(day: str, offset: int = 0):
+    def block(day: str, offset: int = 0) -> Column:
         return F.floor((F.unix_date(day) + offset) / width)
 
     blocks = F.sequence(block(left_day, first), block(left_day, last))

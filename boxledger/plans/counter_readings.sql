@@ -7,7 +7,7 @@ WITH parsed AS (
            coalesce(soglia, 0) AS soglia,
            coalesce(TRY_CAST(regexp_extract(
                replace(trim(COLUMNS('^a[12]_.*'), ' '), ',', '.'),
-               '^[+-]?(0*\d{1,9}(\.\d*)?|\.\d+)$') AS DECIMAL(14, 2)), 0) AS "km_\0",
+               '$plain_decimal') AS DECIMAL(14, 2)), 0) AS "km_\0",
            COLUMNS('^di_'), data_oggi
     FROM ${clean_history}
 )

@@ -6,16 +6,17 @@ A vehicle has one counter series, whichever provider reports it.
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxledger.jobs import job
 from boxledger.operators.columns import as_doubles
 from boxledger.operators.counters import add_ledger, counter_step
+from boxledger.operators.latest import greatest_row
 from boxledger.operators.measures import Previous
 from boxledger.operators.series import Series, find_crowded, per_series
 from boxledger.plans.cleaning import counter_readings
-from boxledger.schema import KM_COUNTERS, LIMITS, VEHICLE
+from boxledger.schema import KM_COUNTERS, LIMITS, TERM, VEHICLE
 from boxledger.scheme import RUN_DATE
 from boxledger.sources.stages import write_stage
 from boxledger.sources.tables import read_snapshots
@@ -95,6 +96,20 @@ def plate_days(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def term_days(snapshots: DataFrame) -> DataFrame:
+    """One row per term and file day: its greatest ``km_tot``, and whether it showed a revocation."""
+    return counter_readings(snapshots).groupBy(*TERM, "di_datafile").agg(
+        F.max("km_tot").alias("km_tot"),
+        F.bool_or(F.col("data_revoca").isNotNull()).alias("revocation_seen"),
+    )
+
+
+def last_readings(readings: DataFrame, through: str, *aggregates: Column) -> DataFrame:
+    """Per term, its last row's ledger order columns up to ``through``, then ``aggregates``."""
+    order = [name for name in ledger_order(through) if name not in TERM]
+    return greatest_row(readings, TERM, order, *aggregates)
+
+
 @job
 def distance_ledger(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, target: str | None = None

@@ -2,11 +2,9 @@
 WITH dated AS (
     SELECT targa_hmac, targa, categoria_veicolo, tipo_adesione, alimentazione_veicolo,
            classe_ambientale, tsp,
-           try_strptime(
-               nullif(regexp_extract(
-                   COLUMNS('^data_(adesione|attivazione|fine_adesione|revoca|riattivazione)$'),
-                   '^\d\d-\d\d-([1-9]\d\d\d|0[1-9]\d\d|00[1-9]\d|000[1-9])$'), ''),
-               '%d-%m-%Y')::DATE AS "\0",
+           try_strptime(regexp_extract(
+               COLUMNS('^data_(adesione|attivazione|fine_adesione|revoca|riattivazione)$'),
+               '$day_first'), '%d-%m-%Y')::DATE AS "\0",
            data_raggiungimento_km_max, km_max_percorribili, soglia,
            COLUMNS('^a[12]_'), COLUMNS('^di_')
     FROM box_snapshots

@@ -14,6 +14,9 @@ COUNTER_NOISE_KM = 100
 # A term that starts within this many days of the previous one's end renews it.
 RENEWAL_GRACE_DAYS = 90
 
+# A box removal this many days before or after a revocation confirms it.
+REMOVAL_WINDOW_DAYS = 7
+
 # Box messages that mean distance may have gone unrecorded.
 FAULT_TYPES = ("GPS_LOST", "REBOOT", "POWER_LOST")
 

@@ -9,6 +9,7 @@ with a setting changed, and ``$setting`` stands for a setting's value.
 import re
 from functools import cache
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 from boxledger.schema import CONTRACT, TERM, VEHICLE
 from boxledger.scheme import REPORTING_START, REVOCATION_WINDOW_DAYS, RUN_DATE
@@ -17,6 +18,9 @@ _DEFAULTS = {
     "vehicle": ", ".join(VEHICLE),
     "contract": ", ".join(CONTRACT),
     "term": ", ".join(TERM),
+    "day_first": r"^\d\d-\d\d-([1-9]\d\d\d|0[1-9]\d\d|00[1-9]\d|000[1-9])$",
+    "plain_decimal": r"^[+-]?(0*\d{1,9}(\.\d*)?|\.\d+)$",
+    "capitals": f"'{ascii_lowercase}', '{ascii_uppercase}'",
     "run_date": str(RUN_DATE),
     "reporting_start": str(REPORTING_START),
     "loaded_by": "infinity",
