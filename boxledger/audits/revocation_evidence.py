@@ -23,32 +23,25 @@ def snapshots_of_revoked_plates(snapshots: DataFrame) -> DataFrame:
     return snapshots.join(broadcast_if_small(plates), "targa_hmac", "left_semi")
 
 
-def measure_driving_after(snapshots: DataFrame, days: int = REVOCATION_WINDOW_DAYS) -> DataFrame:
-    """For each standing revocation, what its plate reported in the next ``days``, on any contract."""
-    revoked = snapshots_of_revoked_plates(snapshots)
-    revocation = [*CONTRACT, "data_revoca"]
-    standing = settled_outline(revoked).where(F.col("data_revoca").isNotNull()).select(revocation)
+def add_driving_after(revocations: DataFrame, days: DataFrame) -> DataFrame:
+    """Add what each revocation's plate reported in the following window, from :func:`plate_days`."""
+    window = (1, REVOCATION_WINDOW_DAYS)
     after = join_within_days(
-        standing, plate_days(revoked), ["targa_hmac"], "data_revoca", "di_datafile", (1, days), "left"
+        revocations, days, ["targa_hmac"], "data_revoca", "di_datafile", window, "left"
     )
-    return after.groupBy(*revocation).agg(
+    return after.groupBy(*revocations.columns).agg(
         or_zero(F.sum("km_day")).alias("km_after"),
         F.count("di_datafile").cast("int").alias("days_reported"),
         F.min(F.when(F.col("driven"), F.col("di_datafile"))).alias("first_driven_on"),
     )
 
 
-def gather_box_evidence(snapshots: DataFrame, events: DataFrame) -> DataFrame:
-    """For each revocation date of a plate, the faults just before it and the nearest box removal.
+def add_box_messages(revocations: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the number of faults just before each revocation, and the nearest removal of the box.
 
-    Faults point to a box error, and a removal to a real revocation. Messages are reduced to one row
-    per plate and day before the join, so a busy plate costs no more than its days.
+    Messages are reduced to one row per plate and day before the join, so a busy plate costs no more
+    than its days.
     """
-    reported = settled_outline(snapshots_of_revoked_plates(snapshots)).dropna(subset="reported")
-    claims = reported.groupBy("targa_hmac", F.col("reported").alias("data_revoca")).agg(
-        (F.count("data_revoca") > 0).alias("stands")
-    )
-
     is_removal = F.col("event_type") == "REMOVE"
     relevant = events.where(is_fault() | is_removal)
     messages = distinct_messages(relevant, "targa_hmac", "event_ts", "event_type")
@@ -58,18 +51,38 @@ def gather_box_evidence(snapshots: DataFrame, events: DataFrame) -> DataFrame:
     )
 
     reach = (-max(_FAULT_DAYS_BEFORE, REMOVAL_WINDOW_DAYS), REMOVAL_WINDOW_DAYS)
-    around = join_within_days(claims, days, ["targa_hmac"], "data_revoca", "day", reach, "left")
+    around = join_within_days(revocations, days, ["targa_hmac"], "data_revoca", "day", reach, "left")
     offset = F.col("offset_days")
     faults = F.when(offset.between(-_FAULT_DAYS_BEFORE, 0), F.col("faults"))
     is_near = F.col("removal").isNotNull() & (F.abs(offset) <= REMOVAL_WINDOW_DAYS)
     nearest = F.min(F.when(is_near, F.struct(F.abs(offset), "removal", offset)))
-    return around.groupBy(*claims.columns).agg(
+    return around.groupBy(*revocations.columns).agg(
         or_zero(F.sum(faults)).alias("n_faults"),
         nearest["removal"]["event_id"].alias("removal_event_id"),
         nearest["offset_days"].alias("removal_offset_days"),
     )
 
 
+def measure_driving_after(snapshots: DataFrame) -> DataFrame:
+    """For each standing revocation, the distance that its plate went on to report on any contract."""
+    revoked = snapshots_of_revoked_plates(snapshots)
+    standing = settled_outline(revoked).where(F.col("data_revoca").isNotNull())
+    return add_driving_after(standing.select(*CONTRACT, "data_revoca"), plate_days(revoked))
+
+
+def gather_box_evidence(snapshots: DataFrame, events: DataFrame) -> DataFrame:
+    """For each revocation date of a plate, whether it stands and what the box's messages say.
+
+    Faults point to a box error, and a removal to a real revocation.
+    """
+    settled = settled_outline(snapshots_of_revoked_plates(snapshots))
+    reported = settled.where(F.col("reported").isNotNull())
+    claims = reported.groupBy("targa_hmac", F.col("reported").alias("data_revoca")).agg(
+        (F.count("data_revoca") > 0).alias("stands")
+    )
+    return add_box_messages(claims, events)
+
+
 @job
 def driving_after_revocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each standing revocation for distance that the same plate reported afterwards."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from boxledger.operators.joins import join_null_safe
 
 
-def so_far(keys: Sequence[str], *order: str) -> WindowSpec:
+def so_far(keys: Sequence[str], *order: Column | str) -> WindowSpec:
     """The window of a key's rows up to and including the current one."""
     rows = Window.partitionBy(*keys).orderBy(*order)
     return rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
