@@ -25,6 +25,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def exact_reading(value: Column) -> Column:
+    """A double as it is written, to two places. Null for NaN and sizes of a billion or more."""
+    return F.when(F.abs(value) < 1e9, value.cast(KM))
+
+
 def divide_rounded(numerator: Column, denominator: Column, places: int) -> Column:
     """The quotient of two exact numbers to ``places`` decimals, half away from zero.
 

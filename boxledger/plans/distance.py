@@ -14,7 +14,7 @@ from boxledger.operators.columns import as_doubles
 from boxledger.operators.counters import add_ledger, counter_step
 from boxledger.operators.latest import greatest_row
 from boxledger.operators.measures import Previous
-from boxledger.operators.series import Series, find_crowded, per_series
+from boxledger.operators.series import CrowdedKeys, Series, find_crowded, per_series
 from boxledger.plans.cleaning import counter_readings
 from boxledger.schema import KM_COUNTERS, LIMITS, TERM, VEHICLE
 from boxledger.scheme import RUN_DATE
@@ -53,6 +53,7 @@ def per_vehicle(
     compute: Callable[[DataFrame, Series], DataFrame],
     through: str | None = None,
     run_date: date = RUN_DATE,
+    crowded: CrowdedKeys | None = None,
 ) -> DataFrame:
     """Run ``compute`` over each vehicle's readings in ledger order, however many it has.
 
@@ -62,7 +63,8 @@ def per_vehicle(
     if through:
         order = ledger_order(through)
         readings = readings.select(*VEHICLE, *order)
-    return per_series(readings, VEHICLE, order, compute, find_crowded(snapshots, VEHICLE))
+    crowded = crowded or find_crowded(snapshots, VEHICLE)
+    return per_series(readings, VEHICLE, order, compute, crowded)
 
 
 def add_distance(readings: DataFrame, series: Series) -> DataFrame:

@@ -41,18 +41,36 @@ def add_days_served(settled: DataFrame, crowded: CrowdedKeys) -> DataFrame:
     )
 
 
-def complete_terms(served: DataFrame) -> DataFrame:
-    """One row per contract and set of lifecycle dates, with days served and fraction completed."""
+def merge_served_days(served: DataFrame) -> DataFrame:
+    """One row per contract and set of lifecycle dates, with its length and days served."""
     keys = [*CONTRACT, *LIFECYCLE_DATES, "giorni_anno"]
+    return terms.merge_term_rows(served, keys, "giorni_diff")
+
+
+def add_completion(served: DataFrame) -> DataFrame:
+    """Add the days served as a fraction of the term."""
     ratio = terms.completion_ratio(F.col("giorni_diff"), F.col("giorni_anno"))
-    return terms.merge_term_rows(served, keys, "giorni_diff").withColumn(COMPLETION, ratio)
+    return served.withColumn(COMPLETION, ratio)
+
+
+def complete_terms(served: DataFrame) -> DataFrame:
+    """One row per contract and set of lifecycle dates, with days served and fraction completed."""
+    return add_completion(merge_served_days(served))
+
+
+def count_renewals(settled: DataFrame) -> DataFrame:
+    """Per contract that has any, the terms seen on a row without revocation, the first included."""
+    return terms.count_terms(settled, CONTRACT, REQUIRED_DATES, "data_revoca", "totale_rinnovi")
+
+
+def count_revocations(settled: DataFrame) -> DataFrame:
+    """Per contract that has any, the revocations that stand."""
+    return events.count_events(settled, CONTRACT, "data_revoca", "totale_revoche")
 
 
 def join_totals(settled: DataFrame) -> DataFrame:
     """Add the contract's totals to any number of rows, by aggregating and joining back."""
-    renewals = terms.count_terms(settled, CONTRACT, REQUIRED_DATES, "data_revoca", "totale_rinnovi")
-    revocations = events.count_events(settled, CONTRACT, "data_revoca", "totale_revoche")
-    totals = renewals.join(revocations, list(CONTRACT), "full")
+    totals = count_renewals(settled).join(count_revocations(settled), list(CONTRACT), "full")
     return settled.join(totals, list(CONTRACT), "left").fillna(0, TOTALS)
 
 

@@ -1,17 +1,7 @@
 -- Snapshots with a valid one-year term, their dates typed and revocations as reported.
-WITH dated AS (
-    SELECT targa_hmac, targa, categoria_veicolo, tipo_adesione, alimentazione_veicolo,
-           classe_ambientale, tsp,
-           try_strptime(regexp_extract(
-               COLUMNS('^data_(adesione|attivazione|fine_adesione|revoca|riattivazione)$'),
-               '$day_first'), '%d-%m-%Y')::DATE AS "\0",
-           data_raggiungimento_km_max, km_max_percorribili, soglia,
-           COLUMNS('^a[12]_'), COLUMNS('^di_')
-    FROM box_snapshots
-    WHERE di_date <= DATE '$loaded_by'
-)
 SELECT *
-FROM dated
-WHERE tipo_adesione IS NOT NULL
+FROM ${parse_dates}
+WHERE di_date <= DATE '$loaded_by'
+  AND tipo_adesione IS NOT NULL
   AND data_adesione <= data_attivazione
   AND data_fine_adesione - data_attivazione IN (365, 366)

@@ -20,6 +20,9 @@ REMOVAL_WINDOW_DAYS = 7
 # Box messages that mean distance may have gone unrecorded.
 FAULT_TYPES = ("GPS_LOST", "REBOOT", "POWER_LOST")
 
+# Stands for "no revocation" where a tool cannot use null.
+NO_REVOCATION = date(1979, 1, 1)
+
 # Defaults for jobs that are not given dates. No job reads the clock, so every run is repeatable.
 RUN_DATE = date(2025, 7, 1)
 REPORTING_START = date(2022, 7, 1)

@@ -12,7 +12,7 @@ from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
 from boxledger.schema import CONTRACT, TERM, VEHICLE
-from boxledger.scheme import REPORTING_START, REVOCATION_WINDOW_DAYS, RUN_DATE
+from boxledger.scheme import NO_REVOCATION, REPORTING_START, REVOCATION_WINDOW_DAYS, RUN_DATE
 
 _DEFAULTS = {
     "vehicle": ", ".join(VEHICLE),
@@ -23,6 +23,7 @@ _DEFAULTS = {
     "capitals": f"'{ascii_lowercase}', '{ascii_uppercase}'",
     "run_date": str(RUN_DATE),
     "reporting_start": str(REPORTING_START),
+    "no_revocation": str(NO_REVOCATION),
     "loaded_by": "infinity",
     "window_days": str(REVOCATION_WINDOW_DAYS),
 }
