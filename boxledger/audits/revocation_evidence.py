@@ -8,8 +8,9 @@ from boxledger.functions.numbers import or_zero
 from boxledger.jobs import job
 from boxledger.operators.columns import as_doubles
 from boxledger.operators.joins import broadcast_if_small, join_within_days
-from boxledger.plans.distance import plate_days
-from boxledger.plans.revocations import settled_outline
+from boxledger.plans.distance import add_distance, per_vehicle, sum_plate_days
+from boxledger.plans.outline import outline
+from boxledger.plans.revocations import settle, settled_outline
 from boxledger.schema import CONTRACT
 from boxledger.scheme import REMOVAL_WINDOW_DAYS, REVOCATION_WINDOW_DAYS
 from boxledger.sources.tables import read_snapshots, read_table
@@ -64,10 +65,10 @@ def add_box_messages(revocations: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def measure_driving_after(snapshots: DataFrame) -> DataFrame:
-    """For each standing revocation, the distance that its plate went on to report on any contract."""
-    revoked = snapshots_of_revoked_plates(snapshots)
-    standing = settled_outline(revoked).where(F.col("data_revoca").isNotNull())
-    return add_driving_after(standing.select(*CONTRACT, "data_revoca"), plate_days(revoked))
+    """For each standing revocation, the distance that its plate then reported on any contract."""
+    ledger = per_vehicle(snapshots_of_revoked_plates(snapshots), add_distance, "data_revoca")
+    standing = settle(outline(ledger)).where(F.col("data_revoca").isNotNull())
+    return add_driving_after(standing.select(*CONTRACT, "data_revoca"), sum_plate_days(ledger))
 
 
 def gather_box_evidence(snapshots: DataFrame, events: DataFrame) -> DataFrame:

@@ -9,12 +9,15 @@ from boxledger.functions.numbers import KM
 
 DAY_FIRST_FORMAT = "dd-MM-yyyy"
 
-# Spark's casts also accept padding, exponents and digits of other scripts, so the shape comes first.
+# Spark's casts also accept padding, exponents and other scripts' digits, so the shape comes first.
 _DAY_FIRST = r"^[0-9]{2}-[0-9]{2}-(?!0000)[0-9]{4}\z"
 _COMPACT_DAY = r"^(?!0000)[0-9]{8}\z"
 _PLAIN_DECIMAL = r"^ *[+-]?(?:0*[0-9]{1,9}(?:[.,][0-9]*)?|[.,][0-9]+) *\z"
 _PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
+# A vehicle never uses many of its counters, and comparing is much cheaper than parsing.
+_ZEROS = ("0", "0,00")
+
 
 def parse_date(text: Column) -> Column:
     """A date from text that is exactly dd-MM-yyyy and a real calendar day."""
@@ -30,7 +33,8 @@ def parse_compact_date(text: Column) -> Column:
 
 def parse_decimal_comma(text: Column) -> Column:
     """A plain number below a billion, with comma or point, to two places (half away from zero)."""
-    return F.when(text.rlike(_PLAIN_DECIMAL), F.replace(text, F.lit(","), F.lit(".")).cast(KM))
+    number = F.replace(text, F.lit(","), F.lit(".")).cast(KM)
+    return F.when(text.isin(*_ZEROS), 0).when(text.rlike(_PLAIN_DECIMAL), number)
 
 
 def parse_int(text: Column) -> Column:

@@ -18,7 +18,7 @@ _LINES = TABLES["landing_lines"]
 _LOADED = StructType([*SNAPSHOTS, _LINES["line_no"]])
 _QUARANTINED = StructType([*_LINES, StructField("reason", StringType())])
 
-_BYTE_ORDER_MARK_OR_RETURN = r"\A﻿|\r\z"
+_BYTE_ORDER_MARK_OR_RETURN = r"\A\x{FEFF}|\r\z"
 _HEADER = r"(?i)\Atarga_hmac(;|\z)"
 _FILE_DAY = r"\A[^_]*_([^_]*)_"
 

@@ -1,8 +1,5 @@
 """Clustering vehicles by their mix of area, road type and driving band."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +10,7 @@ from boxledger.models.training import feature_vector
 from boxledger.plans.cleaning import counter_readings
 from boxledger.plans.distance import last_readings
 from boxledger.schema import COUNTERS, KM_COUNTERS, VEHICLE
+from boxledger.session import map_side_by_side
 from boxledger.sources.folders import checkpoint
 from boxledger.sources.stages import write_stage
 from boxledger.sources.tables import read_snapshots
@@ -47,13 +45,12 @@ def assign_profiles(mixes: DataFrame, profiles: int = _PROFILES) -> DataFrame:
         return mixes.withColumn("profile", F.lit(0))
     points = mixes.select("*", feature_vector([F.col(name) for name in SHARES]))
 
-    @inheritable_thread_target(mixes.sparkSession)
     def fit(seed: int) -> KMeansModel:
         kmeans = KMeans(k=profiles, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
         return kmeans.setPredictionCol("profile").fit(points)
 
-    with ThreadPoolExecutor(_STARTS) as threads:
-        models = sorted(threads.map(fit, range(_STARTS)), key=lambda m: m.summary.trainingCost)
+    models = map_side_by_side(mixes.sparkSession, fit, range(_STARTS), at_once=_STARTS)
+    models.sort(key=lambda model: model.summary.trainingCost)
     filled = (m for m in models if sum(size > 0 for size in m.summary.clusterSizes) == profiles)
     return next(filled, models[0]).transform(points).drop("features")
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -16,6 +16,20 @@ def require_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
+def compute_once(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly values that later steps use several times.
+
+    Catalyst pushes a filter below a projection by repeating the expressions in it, once for every
+    use. It leaves the filter above a generator, here one that yields a single row. The generator
+    also starts a new method in the generated code, which keeps that small enough for the JIT.
+    """
+    fresh = {name: f"_new_{name}" for name in values}
+    computed = F.struct(*(value.alias(fresh[name]) for name, value in values.items()))
+    names = dict.fromkeys([*rows.columns, *values])
+    generated = rows.select("*", F.inline(F.array(computed)))
+    return generated.selectExpr(*(f"`{fresh.get(name, name)}` AS `{name}`" for name in names))
+
+
 def parse_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn dd-MM-yyyy text into dates; anything else becomes null."""
     return rows.withColumns({name: text.parse_date(F.col(name)) for name in columns})
@@ -28,9 +42,8 @@ def present_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def parse_decimal_comma(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn decimal-comma text into exact numbers with two places; anything else becomes 0."""
-    return rows.withColumns(
-        {name: or_zero(text.parse_decimal_comma(F.col(name))) for name in columns}
-    )
+    numbers = {name: or_zero(text.parse_decimal_comma(F.col(name))) for name in columns}
+    return compute_once(rows, numbers)
 
 
 def sum_buckets(rows: DataFrame, buckets: Mapping[str, Sequence[str]]) -> DataFrame:

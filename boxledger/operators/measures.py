@@ -17,12 +17,12 @@ class Measure(ABC):
         """The measure over one partition of ``rows``, be it a whole series or a piece."""
 
     @abstractmethod
-    def summary(self, order: Sequence[str]) -> Column:
+    def summary(self, inside: Column, place: str) -> Column:
         """An aggregate that holds all that the other pieces need to know of a piece."""
 
     @abstractmethod
-    def carry(self, summary: Column, pieces: WindowSpec, piece: Column) -> Column:
-        """What a piece takes over from the summaries of the other ``pieces`` of its series."""
+    def carry(self, summary: Column, key: str, piece: str) -> Column:
+        """What a piece takes over from the summaries of the other pieces with its key."""
 
     def merge(self, inside: Column, carried: Column) -> Column:
         """The measure over the whole series."""
@@ -33,32 +33,32 @@ class Previous(Measure):
     """A struct of the previous row's ``columns``; null on the first row."""
 
     def __init__(self, *columns: str):
-        self.value = F.struct(*columns)
+        self.columns = columns
 
     def inside(self, rows, order):
-        return F.lag(self.value).over(rows.orderBy(*order))
+        return F.lag(F.struct(*self.columns)).over(rows.orderBy(*order))
 
-    def summary(self, order):
-        return F.max_by(self.value, F.struct(*order))
+    def summary(self, inside, place):
+        return F.struct(*(F.max_by(name, place).alias(name) for name in self.columns))
 
-    def carry(self, summary, pieces, piece):
-        return F.lag(summary).over(pieces.orderBy(piece))
+    def carry(self, summary, key, piece):
+        return F.lag(summary).over(_in_order(key, piece))
 
 
 class Next(Measure):
     """A struct of the next row's ``columns``; null on the last row."""
 
     def __init__(self, *columns: str):
-        self.value = F.struct(*columns)
+        self.columns = columns
 
     def inside(self, rows, order):
-        return F.lead(self.value).over(rows.orderBy(*order))
+        return F.lead(F.struct(*self.columns)).over(rows.orderBy(*order))
 
-    def summary(self, order):
-        return F.min_by(self.value, F.struct(*order))
+    def summary(self, inside, place):
+        return F.struct(*(F.min_by(name, place).alias(name) for name in self.columns))
 
-    def carry(self, summary, pieces, piece):
-        return F.lead(summary).over(pieces.orderBy(piece))
+    def carry(self, summary, key, piece):
+        return F.lead(summary).over(_in_order(key, piece))
 
 
 class RowNumber(Measure):
@@ -67,11 +67,11 @@ class RowNumber(Measure):
     def inside(self, rows, order):
         return F.row_number().over(rows.orderBy(*order)).cast("long")
 
-    def summary(self, order):
+    def summary(self, inside, place):
         return F.count("*")
 
-    def carry(self, summary, pieces, piece):
-        return F.sum(summary).over(_earlier(pieces, piece))
+    def carry(self, summary, key, piece):
+        return F.sum(summary).over(_earlier(key, piece))
 
     def merge(self, inside, carried):
         return inside + or_zero(carried)
@@ -98,23 +98,25 @@ class _Running(Measure):
     def inside(self, rows, order):
         return self.aggregate(self.value).over(rows.orderBy(*self.by))
 
-    def summary(self, order):
-        by = F.struct(*self.by)
-        total = self.aggregate(self.value)
-        return F.struct(total.alias("total"), F.min(by).alias("first"), F.max(by).alias("last"))
+    def summary(self, inside, place):
+        end = F.struct(F.struct(*self.by).alias("by"), inside.alias("value"))
+        return F.struct(F.min_by(end, place).alias("first"), F.max_by(end, place).alias("last"))
 
-    def carry(self, summary, pieces, piece):
-        # Tied rows lie in one piece or fill whole pieces. In the second case later pieces count too.
-        so_far = self.aggregate(summary["total"])
+    def carry(self, summary, key, piece):
+        first, last = summary["first"], summary["last"]
+        # Rows that tie with a piece's last one can go on at the start of the following pieces.
+        same_start = Window.partitionBy(key, first["by"]).orderBy(F.desc(piece))
+        from_here = self.aggregate(first["value"]).over(same_start)
+        goes_on = F.lead(first["by"]).over(_in_order(key, piece)) == last["by"]
         return F.struct(
-            so_far.over(_earlier(pieces, piece)).alias("before"),
-            (summary["first"] == summary["last"]).alias("all_tied"),
-            so_far.over(pieces.orderBy(summary["last"])).alias("with_ties"),
+            self.aggregate(last["value"]).over(_earlier(key, piece)).alias("before"),
+            last["by"].alias("last"),
+            F.when(goes_on, F.lead(from_here).over(_in_order(key, piece))).alias("after"),
         )
 
     def merge(self, inside, carried):
-        stitched = self.combine(carried["before"], inside)
-        return F.when(carried["all_tied"], carried["with_ties"]).otherwise(stitched)
+        tied_later = F.when(F.struct(*self.by) == carried["last"], carried["after"])
+        return self.combine(self.combine(carried["before"], inside), tied_later)
 
 
 class RunningSum(_Running):
@@ -137,5 +139,9 @@ class RunningMin(_Running):
         return F.least(left, right)
 
 
-def _earlier(pieces: WindowSpec, piece: Column) -> WindowSpec:
-    return pieces.orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
+def _in_order(key: str, piece: str) -> WindowSpec:
+    return Window.partitionBy(key).orderBy(piece)
+
+
+def _earlier(key: str, piece: str) -> WindowSpec:
+    return _in_order(key, piece).rowsBetween(Window.unboundedPreceding, -1)

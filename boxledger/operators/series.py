@@ -2,9 +2,9 @@
 
 A Spark window sorts all rows of a key in one task, and adaptive execution cannot split it. So a
 cheap pass over the key columns first looks for crowded keys. All other keys get plain windows. The
-series of a crowded key is cut into *pieces*, consecutive stretches of its order, and each piece is
-a window partition of its own. One summary row per piece then carries the previous value, the count
-or the sum across the borders.
+rows of crowded keys are sorted across the cluster and cut into *pieces*, consecutive stretches of
+bounded length, and each piece is a window partition of its own. One summary row per piece then
+carries the previous value, the count or the sum across the borders.
 
 The cuts decide only where rows are processed. Results are the same however the series is cut.
 """
@@ -14,28 +14,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from boxledger.functions.dates import epoch_seconds
 from boxledger.operators.measures import Measure
 from boxledger.sources.folders import checkpoint
 
-# A key, or a piece of one, with more rows than this is cut further.
+# If set, any key with more rows than this is crowded, and is cut into pieces of this length.
 PIECE_ROWS_SETTING = "spark.boxledger.maxRowsPerPiece"
-_DEFAULT_PIECE_ROWS = 50_000
 
-# Group sizes are estimated from a sample in which a group of the limiting size has this many rows.
-_SAMPLED_ROWS_PER_PIECE = 100
+# Otherwise a key is crowded once it exceeds one core's share of the rows, within these bounds.
+_FEW_ROWS, _MANY_ROWS = 50_000, 1_000_000
 
-# At most this many groups are cut, the largest first. That bounds the hashes held in the plan; a
-# group left whole is smaller than all of these.
-_MOST_CUT_GROUPS = 20_000
+# Sizes are estimated from a sample in which a key of the limiting size has this many rows.
+_SAMPLED_ROWS_PER_PIECE = 100
 
-# The first order columns are cut one by one, numbers and times in ever narrower bands.
-_COLUMNS_CUT_SINGLY = 5
-_BAND_WIDTHS = (2**32, 2**24, 2**16, 2**8, 1)
+# The plan holds the hashes of this many keys at most. Any others are smaller than all of these.
+_MOST_CROWDED_KEYS = 20_000
 
-_PIECE, _PIECE_HASH, _SALT = "_piece", "_piece_hash", "_salt"
+_KEY, _PIECE, _PLACE = "_key", "_piece", "_place"
 
 
 @dataclass(frozen=True)
@@ -55,8 +50,13 @@ NONE_CROWDED = CrowdedKeys()
 
 def find_crowded(rows: DataFrame, keys: Sequence[str]) -> CrowdedKeys:
     """Look for crowded keys. This runs a Spark job over the key columns."""
-    large = _large_groups(rows, [F.xxhash64(*keys)])
-    return CrowdedKeys(keys, large.get(0, ()))
+    few, many = _piece_rows(rows, _FEW_ROWS), _piece_rows(rows, _MANY_ROWS)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / few)
+    hashes = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
+    sizes = hashes.rollup("hash").agg((F.count("*") / fraction).alias("size"))
+    large = dict(sizes.where(F.col("size") > few).orderBy(F.desc("size")).take(_MOST_CROWDED_KEYS))
+    share = large.pop(None, 0) / rows.sparkSession.sparkContext.defaultParallelism
+    return CrowdedKeys(keys, [key for key, size in large.items() if size > min(share, many)])
 
 
 @dataclass(frozen=True)
@@ -70,25 +70,17 @@ class Series:
     def add(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure. Successive calls share one shuffle of the rows."""
         if not self.in_pieces:
-            return self._measure_inside(rows, self.keys, measures)
+            return _measure(rows, self.keys, self.order, measures)
 
-        piece = [_PIECE_HASH, _PIECE]
-        summaries = rows.groupBy(*piece).agg(
-            *(measure.summary(self.order).alias(name) for name, measure in measures.items())
+        # The place alone orders a piece; with the time axis first, running measures share the sort.
+        measured = _measure(rows, [_PIECE, _KEY], [self.order[0], _PLACE], measures)
+        summaries = measured.groupBy(_PIECE, _KEY).agg(
+            *(m.summary(F.col(name), _PLACE).alias(name) for name, m in measures.items())
         )
-        pieces, place = Window.partitionBy(f"{_PIECE}.key"), F.col(f"{_PIECE}.place")
-        carries = (m.carry(F.col(name), pieces, place).alias(name) for name, m in measures.items())
-        carried = summaries.select(*piece, F.struct(*carries).alias("_carried"))
-        joined = self._measure_inside(rows, piece, measures).join(carried, piece, "left")
-        return joined.withColumns(
-            {name: m.merge(F.col(name), F.col("_carried")[name]) for name, m in measures.items()}
-        ).drop("_carried")
-
-    def _measure_inside(
-        self, rows: DataFrame, partition: Sequence[str], measures: dict[str, Measure]
-    ) -> DataFrame:
-        window = Window.partitionBy(*partition)
-        return rows.withColumns({name: m.inside(window, self.order) for name, m in measures.items()})
+        carries = (m.carry(F.col(name), _KEY, _PIECE).alias(name) for name, m in measures.items())
+        carried = summaries.select(_PIECE, _KEY, F.struct(*carries).alias("_carried"))
+        merged = {name: m.merge(F.col(name), F.col("_carried")[name]) for name, m in measures.items()}
+        return measured.join(carried, [_PIECE, _KEY], "left").withColumns(merged).drop("_carried")
 
 
 def per_series(
@@ -104,13 +96,13 @@ def per_series(
     Pass ``crowded`` where it can be found on something cheaper than ``rows``, such as the table
     that they come from; its keys may be any part of ``keys``.
     """
-    crowded = find_crowded(rows, keys) if crowded is None else crowded
+    crowded = crowded or find_crowded(rows, keys)
     if not crowded.hashes:
         return compute(rows, Series(keys, order))
     ordinary = compute(rows.where(~crowded.holds_row()), Series(keys, order))
     pieces = _cut_into_pieces(rows.where(crowded.holds_row()), keys, order)
     stitched = compute(pieces, Series(keys, order, in_pieces=True))
-    return ordinary.unionByName(stitched.drop(_PIECE, _PIECE_HASH))
+    return ordinary.unionByName(stitched.drop(_KEY, _PIECE, _PLACE))
 
 
 def add_measures(
@@ -125,55 +117,28 @@ def add_measures(
     return per_series(rows, keys, order, lambda part, series: series.add(part, **measures), crowded)
 
 
-def _piece_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(_DEFAULT_PIECE_ROWS)))
+def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """A global sort that can share even a long run of equal rows among several tasks.
 
+    The number of the task that read a row breaks the ties. A sort first samples its input and then
+    reads it again, so the rows are computed once into a checkpoint, which also fixes that number.
+    """
+    return checkpoint(rows).orderBy(*order, F.spark_partition_id())
 
-def _large_groups(rows: DataFrame, groupings: Sequence[Column]) -> dict[int, list[int]]:
-    """For each grouping's index, the hashes of its groups that have too many rows."""
-    limit = _piece_rows(rows)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / limit)
-    groups = rows.sample(fraction, seed=0).select(F.posexplode(F.array(*groupings)))
-    sizes = groups.groupBy("pos", "col").count().where(F.col("count") > limit * fraction)
-    large: dict[int, list[int]] = {}
-    for index, group, _ in sizes.orderBy(F.desc("count"), "pos").take(_MOST_CUT_GROUPS):
-        large.setdefault(index, []).append(group)
-    return large
 
+def _piece_rows(rows: DataFrame, default: int) -> int:
+    return int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(default)))
 
-def _cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Give each row of a crowded key its piece, cutting along the order only as finely as needed.
 
-    Rows that tie on the whole order are interchangeable, and a salt splits them. The checkpoint
-    fixes that salt, and lets the several passes that follow read the crowded rows alone.
-    """
-    salt = F.floor(F.monotonically_increasing_id() / _piece_rows(rows))
-    stored = checkpoint(rows.withColumn(_SALT, salt))
-
-    cuts = [cut for name in order[:_COLUMNS_CUT_SINGLY] for cut in _bands(stored.schema[name])]
-    cuts += [F.struct(*order), F.col(_SALT)]
-    stretches = [F.xxhash64(*keys, *cuts[:depth]) for depth in range(1, len(cuts))]
-    large = _large_groups(stored, stretches)
-
-    place, too_large = [cuts[0]], F.lit(True)
-    for index, stretch in enumerate(stretches):
-        if index not in large:
-            break
-        too_large = too_large & stretch.isin(*large[index])
-        place.append(F.when(too_large, cuts[index + 1]))
-
-    # Joins and windows treat nulls inside a struct as equal, and the hash makes sorting cheap.
-    piece = F.struct(F.struct(*keys).alias("key"), F.struct(*place).alias("place"))
-    return stored.withColumn(_PIECE, piece).withColumn(_PIECE_HASH, F.xxhash64(_PIECE)).drop(_SALT)
-
-
-def _bands(field: T.StructField) -> list[Column]:
-    """Ever finer expressions that sort like the column, ending with the column itself."""
-    column = F.col(field.name)
-    if isinstance(field.dataType, T.TimestampNTZType):
-        size = epoch_seconds(column).cast("double")
-    elif isinstance(field.dataType, (T.IntegralType, T.DecimalType, T.TimestampType)):
-        size = column.cast("double")
-    else:
-        return [column]
-    return [*(F.floor(size / width) for width in _BAND_WIDTHS), column]
+def _measure(
+    rows: DataFrame, partition: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+) -> DataFrame:
+    window = Window.partitionBy(*partition)
+    return rows.withColumns({name: m.inside(window, order) for name, m in measures.items()})
+
+
+def _cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number the rows in order. The checkpoint gives all later passes the same numbers."""
+    numbered = sort_evenly(rows, *keys, *order).withColumn(_PLACE, F.monotonically_increasing_id())
+    piece = F.expr(f"{_PLACE} div {_piece_rows(rows, _FEW_ROWS)}")
+    return checkpoint(numbered).withColumns({_KEY: F.struct(*keys), _PIECE: piece})

@@ -14,7 +14,7 @@ from boxledger.schema import (
     KM_COUNTERS,
     KM_SUBTOTALS,
     LIMITS,
-    PARSED_DATES,
+    OPTIONAL_DATES,
     REQUIRED_DATES,
     REQUIRED_FIELDS,
 )
@@ -31,7 +31,8 @@ def spread_snapshots(snapshots: DataFrame) -> DataFrame:
 def valid_snapshots(snapshots: DataFrame) -> DataFrame:
     """The snapshots with a valid one-year term, their dates typed and revocations as reported."""
     complete = spread_snapshots(columns.require_not_null(snapshots, REQUIRED_FIELDS))
-    return gate_terms(columns.parse_dates(complete, PARSED_DATES), *REQUIRED_DATES, TERM_DAYS)
+    dated = columns.compute_once(complete, {c: parse_date(F.col(c)) for c in REQUIRED_DATES})
+    return columns.parse_dates(gate_terms(dated, *REQUIRED_DATES, TERM_DAYS), OPTIONAL_DATES)
 
 
 def rejection_reason() -> Column:

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxledger.jobs import job
-from boxledger.operators.columns import as_doubles
+from boxledger.operators.columns import as_doubles, sum_buckets
 from boxledger.operators.counters import add_ledger, counter_step
 from boxledger.operators.latest import greatest_row
 from boxledger.operators.measures import Previous
 from boxledger.operators.series import CrowdedKeys, Series, find_crowded, per_series
-from boxledger.plans.cleaning import counter_readings
-from boxledger.schema import KM_COUNTERS, LIMITS, TERM, VEHICLE
+from boxledger.plans.cleaning import counter_readings, stamp_run_date
+from boxledger.schema import KM_COUNTERS, KM_SUBTOTALS, LIMITS, TERM, VEHICLE
 from boxledger.scheme import RUN_DATE
 from boxledger.sources.stages import write_stage
 from boxledger.sources.tables import read_snapshots
@@ -51,22 +51,36 @@ def ledger_order(through: str) -> tuple[str, ...]:
 def per_vehicle(
     snapshots: DataFrame,
     compute: Callable[[DataFrame, Series], DataFrame],
-    through: str | None = None,
-    run_date: date = RUN_DATE,
+    through: str,
     crowded: CrowdedKeys | None = None,
 ) -> DataFrame:
     """Run ``compute`` over each vehicle's readings in ledger order, however many it has.
 
-    With ``through``, only the vehicle and the order columns up to that one are read and shuffled.
+    Only the vehicle and the order columns up to ``through`` are read and shuffled.
     """
-    readings, order = counter_readings(snapshots, run_date), LEDGER_ORDER
-    if through:
-        order = ledger_order(through)
-        readings = readings.select(*VEHICLE, *order)
+    order = ledger_order(through)
+    readings = counter_readings(snapshots).select(*VEHICLE, *order)
     crowded = crowded or find_crowded(snapshots, VEHICLE)
     return per_series(readings, VEHICLE, order, compute, crowded)
 
 
+def full_ledger(
+    snapshots: DataFrame, compute: Callable[[DataFrame, Series], DataFrame], run_date: date
+) -> DataFrame:
+    """Like :func:`per_vehicle`, for results that show every column of the readings.
+
+    The columns that no rule looks at travel as one struct, which each sort and window copies in
+    one go. The subtotals are added only at the end.
+    """
+    readings, compared = counter_readings(snapshots), ledger_order("data_revoca")
+    details = F.struct(*LEDGER_ORDER[len(compared) :]).alias("details")
+    packed, order = readings.select(*VEHICLE, *compared, details), (*compared, "details")
+    ledger = per_series(packed, VEHICLE, order, compute, find_crowded(snapshots, VEHICLE))
+    unpacked = stamp_run_date(sum_buckets(ledger.select("*", "details.*"), KM_SUBTOTALS), run_date)
+    names = dict.fromkeys([*readings.columns, *ledger.columns])
+    return unpacked.select(*names).drop("details", "position")
+
+
 def add_distance(readings: DataFrame, series: Series) -> DataFrame:
     """Add ``position`` in the vehicle's ledger, ``diff_km_prev_day`` and ``km_tot_cumulati``."""
     return add_ledger(readings, series, "km_tot", delta="diff_km_prev_day", total="km_tot_cumulati")
@@ -91,7 +105,11 @@ def vehicle_days(snapshots: DataFrame) -> DataFrame:
 
 def plate_days(snapshots: DataFrame) -> DataFrame:
     """One row per plate and file day: ``km_day``, and whether any report added distance."""
-    ledger = per_vehicle(snapshots, add_distance, through="km_tot")
+    return sum_plate_days(per_vehicle(snapshots, add_distance, through="km_tot"))
+
+
+def sum_plate_days(ledger: DataFrame) -> DataFrame:
+    """Like :func:`plate_days`, from a ledger that is also used for something else."""
     return ledger.groupBy("targa_hmac", "di_datafile").agg(
         F.sum("diff_km_prev_day").alias("km_day"),
         F.bool_or(F.col("diff_km_prev_day") > 0).alias("driven"),
@@ -117,5 +135,5 @@ def distance_ledger(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, target: str | None = None
 ) -> DataFrame:
     """Store every reading with the distance since the previous one and the running distance."""
-    ledger = per_vehicle(read_snapshots(spark, data_dir), add_distance, run_date=run_date)
-    return write_stage(as_doubles(ledger.drop("position")), "distance_ledger", target)
+    ledger = full_ledger(read_snapshots(spark, data_dir), add_distance, run_date)
+    return write_stage(as_doubles(ledger), "distance_ledger", target)

@@ -15,7 +15,7 @@ from boxledger.jobs import job
 from boxledger.operators import events
 from boxledger.operators.columns import as_doubles
 from boxledger.operators.series import NONE_CROWDED, CrowdedKeys, Series
-from boxledger.plans.distance import add_distance, per_vehicle
+from boxledger.plans.distance import add_distance, full_ledger, per_vehicle
 from boxledger.plans.outline import copy_outcomes, outline
 from boxledger.schema import CONTRACT
 from boxledger.scheme import REVOCATION_WINDOW_DAYS, RUN_DATE
@@ -99,5 +99,5 @@ def event_ledger(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, target: str | None = None
 ) -> DataFrame:
     """Store the distance ledger with only real revocations left, and the earliest join days."""
-    settled = per_vehicle(read_snapshots(spark, data_dir), settle_readings, run_date=run_date)
-    return write_stage(as_doubles(settled.drop("position")), "event_ledger", target)
+    settled = full_ledger(read_snapshots(spark, data_dir), settle_readings, run_date)
+    return write_stage(as_doubles(settled), "event_ledger", target)

@@ -46,7 +46,8 @@ VEHICLE_TYPE = ("categoria_veicolo", "alimentazione_veicolo", "classe_ambientale
 REQUIRED_DATES = ("data_adesione", *TERM_SPAN)
 REQUIRED_FIELDS = ("tipo_adesione", *REQUIRED_DATES)
 LIFECYCLE_DATES = (*REQUIRED_DATES, "data_revoca")
-PARSED_DATES = (*LIFECYCLE_DATES, "data_riattivazione")
+OPTIONAL_DATES = ("data_revoca", "data_riattivazione")
+PARSED_DATES = (*REQUIRED_DATES, *OPTIONAL_DATES)
 LIMITS = ("km_max_percorribili", "soglia")
 
 # The ten counters in file order. A name spells area (a1, a2), road (u urban, a motorway, e rural)

@@ -1,8 +1,9 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and running jobs side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these; they only affect speed and housekeeping.
@@ -10,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where the next aggregate then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs share most of their generated code, which the default of 100 classes cannot hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,3 +30,12 @@ def build_session(
     if master:
         conf.setMaster(master)
     return SparkSession.builder.appName("boxledger").config(conf=conf).getOrCreate()
+
+
+def map_side_by_side(
+    spark: SparkSession, action: Callable, items: Iterable, at_once: int = 4
+) -> list:
+    """Run an action for several items at once, so that each uses the cores the others leave idle."""
+    with ThreadPoolExecutor(at_once) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in running]

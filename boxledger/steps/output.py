@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxledger.jobs import job
 from boxledger.plans import report
 from boxledger.plans.cleaning import valid_snapshots
-from boxledger.plans.distance import per_vehicle
+from boxledger.plans.distance import full_ledger
 from boxledger.scheme import RUN_DATE
 from boxledger.sources.folders import target_folder
 from boxledger.sources.reports import publish_partition
@@ -24,7 +24,8 @@ def stage_table(spark: SparkSession, data_dir: str, target: str | None = None) -
 @job
 def project_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Show every reading in the report's 47 columns, before equal rows are merged."""
-    return per_vehicle(read_snapshots(spark, data_dir), report.report_rows, run_date=run_date)
+    rows = full_ledger(read_snapshots(spark, data_dir), report.report_rows, run_date)
+    return report.project_report(rows)
 
 
 @job

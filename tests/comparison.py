@@ -1,10 +1,10 @@
 """Comparing Spark results with SQL statements and with each other."""
 
-import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from boxledger.statements import statement
@@ -25,7 +25,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def stated_rows(name: str, data_dir: str, **settings: str) -> list[dict]:
@@ -33,10 +33,11 @@ def stated_rows(name: str, data_dir: str, **settings: str) -> list[dict]:
     return run_sql(statement(name, **settings), data_dir).to_pylist()
 
 
-def assert_matches_statement(result: DataFrame, name: str, data_dir: str, **settings: str) -> None:
-    """The result has the columns, types and rows of the statement ``name``."""
+def assert_matches_statement(result: DataFrame, name: str, data_dir: str, **settings: str) -> int:
+    """The result has the columns, types and rows of the statement ``name``. Gives their number."""
     expected = run_sql(statement(name, **settings), data_dir)
     assert_same_table(result.toArrow(), expected, APPROXIMATE.get(name, set()))
+    return expected.num_rows
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
@@ -44,19 +45,23 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table, approximate=frozenset()) -> None:
+    """Equal columns and types, and equal rows in any order."""
     assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
-    exact = [name for name in actual.column_names if name not in approximate]
-
-    def in_order(table: pa.Table) -> list[dict]:
-        return sorted(table.to_pylist(), key=lambda row: repr([row[name] for name in exact]))
-
-    for got, wanted in zip(in_order(actual), in_order(expected)):
-        for name in approximate:
-            if None not in (got[name], wanted[name]):
-                assert math.isclose(got[name], wanted[name], rel_tol=1e-9, abs_tol=1e-9), wanted
-                got[name] = wanted[name]
-        assert got == wanted
+    keys = [
+        (field.name, "ascending")
+        for field in actual.schema
+        if field.name not in approximate and not pa.types.is_nested(field.type)
+    ]
+    actual, expected = actual.sort_by(keys), expected.sort_by(keys)
+    for name in actual.column_names:
+        if actual[name].equals(expected[name]):
+            continue
+        for row, (got, wanted) in enumerate(zip(actual[name], expected[name])):
+            wanted = wanted.as_py()
+            if name in approximate and wanted is not None:
+                wanted = pytest.approx(wanted, rel=1e-9, abs=1e-9)
+            assert got.as_py() == wanted, (name, got, expected.slice(row, 1).to_pylist())
 
 
 def _types(table: pa.Table) -> list[tuple[str, object]]:
