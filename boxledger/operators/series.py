@@ -78,9 +78,14 @@ class Series:
             *(m.summary(F.col(name), _PLACE).alias(name) for name, m in measures.items())
         )
         carries = (m.carry(F.col(name), _KEY, _PIECE).alias(name) for name, m in measures.items())
-        carried = summaries.select(_PIECE, _KEY, F.struct(*carries).alias("_carried"))
-        merged = {name: m.merge(F.col(name), F.col("_carried")[name]) for name, m in measures.items()}
-        return measured.join(carried, [_PIECE, _KEY], "left").withColumns(merged).drop("_carried")
+        carried = summaries.select(_PIECE, _KEY, F.struct(*carries).alias("_carry"))
+        merged = {name: m.merge(F.col(name), F.col("_carry")[name]) for name, m in measures.items()}
+        return measured.join(carried, [_PIECE, _KEY], "left").withColumns(merged).drop("_carry")
+
+    @staticmethod
+    def finish(rows: DataFrame) -> DataFrame:
+        """Drop the columns that tie rows to their pieces. No measure can be added afterwards."""
+        return rows.drop(_KEY, _PIECE, _PLACE)
 
 
 def per_series(
@@ -102,7 +107,7 @@ def per_series(
     ordinary = compute(rows.where(~crowded.holds_row()), Series(keys, order))
     pieces = _cut_into_pieces(rows.where(crowded.holds_row()), keys, order)
     stitched = compute(pieces, Series(keys, order, in_pieces=True))
-    return ordinary.unionByName(stitched.drop(_KEY, _PIECE, _PLACE))
+    return ordinary.unionByName(Series.finish(stitched))
 
 
 def add_measures(

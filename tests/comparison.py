@@ -1,5 +1,7 @@
 """Comparing Spark results with SQL statements and with each other."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -64,6 +66,18 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, approximate=frozense
             assert got.as_py() == wanted, (name, got, expected.slice(row, 1).to_pylist())
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def files_in(folder: Path | str) -> dict[Path, int]:
+    """The files under a folder with their times, to tell whether any was written again."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def _types(table: pa.Table) -> list[tuple[str, object]]:
     return [(field.name, _shape(field.type)) for field in table.schema]
 

@@ -120,14 +120,14 @@ def _lines(random: Random, snapshots: list[dict]) -> list[dict]:
         limit = random.choice([1000, 1000, None, "+07", "-0", " 1", "1.0", 2**31, -(2**31)])
         fields = [{**row, "soglia": limit}[name] for name in PROVIDER_FIELDS.names]
         text = ";".join("" if value is None else str(value) for value in fields)
-        spellings = [*[text] * 8, f"﻿{text}\r", f"{text}\r\r", f"{text};", text[:40]]
+        spellings = [*[text] * 8, f"\ufeff{text}\r", f"{text}\r\r", f"{text};", text[:40]]
         lines.append(
             {
                 "di_filename": random.choice(names),
                 "di_run": random.choice([1, 2]),
                 "line_no": number,
                 "received_at": moment(920, hours=23, minutes=59),
-                "line_text": random.choice([*spellings, f"﻿{header.upper()}", " \r", None]),
+                "line_text": random.choice([*spellings, f"\ufeff{header.upper()}", " \r", None]),
             }
         )
     return lines
