@@ -25,7 +25,7 @@ _MIN_DAYS_FOR_HABIT = 10
 
 
 def list_restarts(snapshots: DataFrame) -> DataFrame:
-    """Every fall that the ledger took for a restart, numbered per vehicle, with its likely cause."""
+    """Every fall that the ledger took for a restart, numbered per vehicle, with a likely cause."""
     previous = F.col("previous")
     cause = (
         F.when(~F.col("tsp").eqNullSafe(previous["tsp"]), "provider_change")

@@ -29,7 +29,8 @@ def draw_sample(snapshots: DataFrame, run_date: date, percent: int = _SAMPLE_PER
     candidates = known.select(*stratum, "targa_hmac").distinct().withColumn("ticket", ticket)
     size = F.col("group_size")
     quota = F.ceil(size * percent / 100)
-    drawn = take_smallest(candidates, stratum, "ticket", F.substring("ticket", 1, _BAND_DIGITS), quota)
+    band = F.substring("ticket", 1, _BAND_DIGITS)
+    drawn = take_smallest(candidates, stratum, "ticket", band, quota)
     return drawn.select(
         *candidates.columns,
         size.alias("stratum_size"),

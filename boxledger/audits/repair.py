@@ -35,7 +35,7 @@ def repair_series(snapshots: DataFrame) -> DataFrame:
 
 
 def _day_readings(snapshots: DataFrame) -> DataFrame:
-    """Each day's latest reading, a readable one if there is any, with the ``flaw`` it shows alone."""
+    """Each day's latest reading, a readable one if there is any, with its own ``flaw``."""
     rows = valid_snapshots(snapshots).withColumns(
         {name: parse_decimal_comma(F.col(name)) for name in COUNTERS}
     )
@@ -98,7 +98,7 @@ def _accumulate(days: DataFrame) -> DataFrame:
 
 
 def _interpolate(days: DataFrame) -> DataFrame:
-    """Draw a line through the gaps. A term starts from 0, and stays level after its last reading."""
+    """Draw a line through the gaps. A term starts from 0 and stays level after its last reading."""
     known = F.when(F.col("total").isNotNull(), F.struct("di_datafile", "total"))
     placed = days.withColumns(
         {
@@ -108,7 +108,8 @@ def _interpolate(days: DataFrame) -> DataFrame:
     )
     start, base = F.coalesce("left.di_datafile", "data_attivazione"), or_zero("left.total")
     elapsed = F.greatest(F.datediff("di_datafile", start), F.lit(0))
-    gain = F.try_divide((F.col("right.total") - base) * elapsed, F.datediff("right.di_datafile", start))
+    span = F.datediff("right.di_datafile", start)
+    gain = F.try_divide((F.col("right.total") - base) * elapsed, span)
     return placed.withColumn("km_repaired", F.round(base + or_zero(gain), 2))
 
 

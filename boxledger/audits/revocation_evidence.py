@@ -25,7 +25,7 @@ def snapshots_of_revoked_plates(snapshots: DataFrame) -> DataFrame:
 
 
 def add_driving_after(revocations: DataFrame, days: DataFrame) -> DataFrame:
-    """Add what each revocation's plate reported in the following window, from :func:`plate_days`."""
+    """Add what each revocation's plate reported in the window after it, from :func:`plate_days`."""
     window = (1, REVOCATION_WINDOW_DAYS)
     after = join_within_days(
         revocations, days, ["targa_hmac"], "data_revoca", "di_datafile", window, "left"
@@ -52,7 +52,9 @@ def add_box_messages(revocations: DataFrame, events: DataFrame) -> DataFrame:
     )
 
     reach = (-max(_FAULT_DAYS_BEFORE, REMOVAL_WINDOW_DAYS), REMOVAL_WINDOW_DAYS)
-    around = join_within_days(revocations, days, ["targa_hmac"], "data_revoca", "day", reach, "left")
+    around = join_within_days(
+        revocations, days, ["targa_hmac"], "data_revoca", "day", reach, "left"
+    )
     offset = F.col("offset_days")
     faults = F.when(offset.between(-_FAULT_DAYS_BEFORE, 0), F.col("faults"))
     is_near = F.col("removal").isNotNull() & (F.abs(offset) <= REMOVAL_WINDOW_DAYS)

@@ -67,7 +67,8 @@ def try_windows(snapshots: DataFrame, windows: Sequence[int] = _TRIED_WINDOWS) -
     The window is used both after a reactivation and between revocations. Distance doesn't depend on
     it, so the ledger is built once and only its end rows are copied for each window.
     """
-    dated = events.null_if_equal(cleaning.valid_snapshots(snapshots), "data_revoca", "data_attivazione")
+    valid = cleaning.valid_snapshots(snapshots)
+    dated = events.null_if_equal(valid, "data_revoca", "data_attivazione")
     order = ledger_order("data_riattivazione")
     readings = cleaning.total_counters(cleaning.parse_counters(dated)).select(*VEHICLE, *order)
 

@@ -53,7 +53,8 @@ def _detail_member(name: str, json_types: str, kind: str) -> Column:
     """A top-level member of ``detail``, if that is one whole JSON object and the type is right."""
     # Spark's parser stops after the first value; inside brackets, trailing text is an error too.
     wrapped = F.try_parse_json(F.concat(F.lit("["), "detail", F.lit("]")))
-    whole = F.col("detail").rlike(r"\}\s*\z") & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    is_alone = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    whole = F.col("detail").rlike(r"\}\s*\z") & is_alone
     member = F.try_variant_get(wrapped, f"$[0].{name}", "variant")
     return F.when(whole & F.schema_of_variant(member).rlike(json_types), member.try_cast(kind))
 

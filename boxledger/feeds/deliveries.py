@@ -88,7 +88,8 @@ def find_missing_files(
         F.least("accredited_to", F.lit(last_day)).alias("last_day"),
     )
     plates = F.count_distinct("targa_hmac").alias("plates")
-    gaps = find_gaps(owed, snapshots.groupBy("tsp", "di_datafile").agg(plates), ["tsp"], "di_datafile")
+    delivered = snapshots.groupBy("tsp", "di_datafile").agg(plates)
+    gaps = find_gaps(owed, delivered, ["tsp"], "di_datafile")
     day_before = F.when(F.datediff("first_day", "seen_before") == 1, F.col("plates"))
     return gaps.select(*owed.columns, "n_days", or_zero(day_before).alias("plates_day_before"))
 
@@ -102,7 +103,8 @@ def find_silences(snapshots: DataFrame, first_day: date, last_day: date) -> Data
     )
     reported = valid_snapshots(snapshots).select(*TERM, "di_datafile").distinct()
     gaps = find_gaps(expected, reported, TERM, "di_datafile", _LONG_SILENCE_DAYS)
-    return gaps.select(*expected.columns, "n_days", F.col("seen_after").isNotNull().alias("resumed"))
+    resumed = F.col("seen_after").isNotNull().alias("resumed")
+    return gaps.select(*expected.columns, "n_days", resumed)
 
 
 @job

@@ -18,7 +18,7 @@ def audit_fields(snapshots: DataFrame) -> DataFrame:
     ``top_unreadable`` is the most frequent unreadable text, the least of them if several tie.
     """
     fields = [*PARSED_DATES, *COUNTERS]
-    values = spread_small_scan(snapshots, *PARSED_DATES).unpivot("tsp", fields, "field", "text")
+    values = spread_small_scan(snapshots).unpivot("tsp", fields, "field", "text")
     text = F.col("text")
     readable = F.when(F.col("field").isin(*PARSED_DATES), parse_date(text).isNotNull()).otherwise(
         parse_decimal_comma(text).isNotNull()

@@ -44,7 +44,8 @@ def find_heavy_plates(snapshots: DataFrame, share: float = _HEAVY_SHARE) -> Data
     top = F.call_function("approx_top_k", F.col("targa_hmac"), most, F.lit(_TRACKED_PLATES))
     known = snapshots.where(F.col("targa_hmac").isNotNull())
     providers = known.groupBy("tsp").agg(top.alias("top"), F.count("*").alias("provider_rows"))
-    plates = providers.select("tsp", F.inline("top").alias("targa_hmac", "est_rows"), "provider_rows")
+    counted = F.inline("top").alias("targa_hmac", "est_rows")
+    plates = providers.select("tsp", counted, "provider_rows")
     return plates.where(F.col("est_rows") >= F.col("provider_rows") * share)
 
 

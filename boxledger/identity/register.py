@@ -54,7 +54,8 @@ def find_mismatches(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
         for name in VEHICLE_TYPE
     ]
     differing = F.filter(
-        F.array(*compared), lambda c: ~fold_code(c["declared"]).eqNullSafe(fold_code(c["registered"]))
+        F.array(*compared),
+        lambda field: ~fold_code(field["declared"]).eqNullSafe(fold_code(field["registered"])),
     )
     missing = F.expr("array(struct('unregistered' AS field, NULL AS declared, NULL AS registered))")
     findings = F.when(F.col("record_id").isNull(), missing).otherwise(differing)

@@ -42,7 +42,7 @@ def attribute_versions(days: DataFrame) -> DataFrame:
 
 
 class AttributeHistory:
-    """The stored versions, and the daily attributes without which a late file could not split one."""
+    """The stored versions, and the daily attributes that let a late file split one."""
 
     def __init__(self, folder: Folder):
         days = daily_attributes(read_parquet(folder.spark, SNAPSHOTS))

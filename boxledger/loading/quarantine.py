@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxledger.jobs import job
-from boxledger.plans.cleaning import rejection_reason, spread_snapshots
+from boxledger.plans.cleaning import rejection_reason
 from boxledger.sources.folders import read_parquet, target_folder
-from boxledger.sources.tables import read_snapshots
+from boxledger.sources.tables import read_snapshots, spread_small_scan
 
 
 class RowsUnaccounted(RuntimeError):
@@ -24,7 +24,7 @@ def sort_snapshots(snapshots: DataFrame, target: str) -> DataFrame:
     One pass writes both folders. What they hold is then counted against the input.
     """
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    judged = spread_snapshots(snapshots).withColumn("reason", rejection_reason())
+    judged = spread_small_scan(snapshots).withColumn("reason", rejection_reason())
     judged = judged.withColumn("outcome", outcome)
     path = f"{target}/sorted_snapshots"
     judged.write.mode("overwrite").partitionBy("outcome").parquet(path)

@@ -87,7 +87,8 @@ def rank_eco_driving(snapshots: DataFrame) -> DataFrame:
         divide_rounded(eco, eco + noeco, places=4).alias("eco_share"),
         F.year("data_attivazione").alias("year"),
     )
-    ranks = rank_descending(checkpoint(ranked), ["categoria_veicolo", "year"], "eco_share", "eco_rank")
+    peers = ["categoria_veicolo", "year"]
+    ranks = rank_descending(checkpoint(ranked), peers, "eco_share", "eco_rank")
     return ranks.drop("year").withColumnRenamed("group_size", "n_peers")
 
 

@@ -24,7 +24,8 @@ def follow_cohorts(snapshots: DataFrame) -> DataFrame:
 
     ``on_later_term`` counts those of them that report under a term other than their first.
     """
-    months = valid_snapshots(snapshots).groupBy(*VEHICLE, month_number("di_datafile").alias("month"))
+    month = month_number("di_datafile").alias("month")
+    months = valid_snapshots(snapshots).groupBy(*VEHICLE, month)
     activations = months.agg(
         F.min("data_attivazione").alias("earliest"), F.max("data_attivazione").alias("latest")
     )

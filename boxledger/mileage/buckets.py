@@ -51,7 +51,8 @@ def estimate_emissions(snapshots: DataFrame, factors: DataFrame) -> DataFrame:
     factors for one vehicle type and road, the latest revision counts.
     """
     codes = {f"{name}_code": fold_code(F.col(name)) for name in (*VEHICLE_TYPE, "road")}
-    current = greatest_row(factors.withColumns(codes), [*codes], ["factor_id", "nox_g_km", "pm_g_km"])
+    revision = ["factor_id", "nox_g_km", "pm_g_km"]
+    current = greatest_row(factors.withColumns(codes), [*codes], revision)
     buckets = monthly_buckets(snapshots, VEHICLE_TYPE).withColumns(codes)
     km = F.col("km")
     grouped = buckets.join(current, [*codes], "left").groupBy(

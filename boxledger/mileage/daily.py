@@ -52,7 +52,8 @@ def spread_over_calendar(days: DataFrame) -> DataFrame:
         "classe_ambientale",
         """stack(3, date_sub(di_datafile, covered - 1), n, share, NULL,
                     di_datafile, NULL, NULL, n,
-                    date_add(di_datafile, 1), -n, -share, NULL) AS (day, vehicles, km, reporting)""",
+                    date_add(di_datafile, 1), -n, -share, NULL)
+           AS (day, vehicles, km, reporting)""",
     )
     changes = marks.groupBy("classe_ambientale", "day").agg(
         *(F.sum(name).alias(name) for name in ("vehicles", "km", "reporting"))
@@ -65,7 +66,8 @@ def spread_over_calendar(days: DataFrame) -> DataFrame:
             "until": F.lead("day").over(Window.partitionBy("classe_ambientale").orderBy("day")),
         }
     ).where(F.col("vehicles") > 0)
-    calendar = levels.withColumn("calendar_day", F.explode(F.sequence("day", F.date_sub("until", 1))))
+    level_days = F.sequence("day", F.date_sub("until", 1))
+    calendar = levels.withColumn("calendar_day", F.explode(level_days))
     reporting = or_zero(F.when(F.col("calendar_day") == F.col("day"), F.col("reporting")))
     filled = (F.col("vehicles") - reporting).alias("vehicles_filled")
     return calendar.select("classe_ambientale", "calendar_day", "vehicles", filled, "km")

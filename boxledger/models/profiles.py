@@ -30,11 +30,13 @@ def vehicle_mixes(snapshots: DataFrame) -> DataFrame:
     """Per vehicle with enough distance, each counter's share of its terms' last readings."""
     terms = last_readings(counter_readings(snapshots), KM_COUNTERS[-1])
     vehicles = terms.groupBy(*VEHICLE).agg(
-        *(F.sum(F.greatest(name, F.lit(0))).cast("decimal(18,2)").alias(name) for name in KM_COUNTERS)
+        *(F.sum(F.greatest(km, F.lit(0))).cast("decimal(18,2)").alias(km) for km in KM_COUNTERS)
     )
     total = F.col("total_km")
     totalled = vehicles.withColumn("total_km", add_up(KM_COUNTERS).cast("decimal(18,2)"))
-    shares = ((F.col(km) / total).cast("double").alias(name) for km, name in zip(KM_COUNTERS, SHARES))
+    shares = (
+        (F.col(km) / total).cast("double").alias(name) for km, name in zip(KM_COUNTERS, SHARES)
+    )
     return totalled.where(total >= _MIN_KM).select(*VEHICLE, total.cast("double"), *shares)
 
 

@@ -24,7 +24,7 @@ _MAX_SILENT_DAYS = 180
 
 
 def describe_terms(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
-    """One row per term, with ``features`` from nothing later than ``NOTICE_DAYS`` before its end."""
+    """One row per term, with ``features`` as they were known ``NOTICE_DAYS`` before its end."""
     cutoff = F.date_sub("data_fine_adesione", NOTICE_DAYS)
     visible = F.col("di_datafile") <= cutoff
     reading = F.struct("di_datafile", "km_tot", "km_max_percorribili")
@@ -34,7 +34,8 @@ def describe_terms(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
         F.min("di_datafile").alias("first_report"),
     )
     # A report from before the activation is long before the cutoff.
-    is_returning = F.min("first_report").over(Window.partitionBy(*VEHICLE)) < F.col("data_attivazione")
+    first_report = F.min("first_report").over(Window.partitionBy(*VEHICLE))
+    is_returning = first_report < F.col("data_attivazione")
     terms = checkpoint(terms.withColumns({"returning": is_returning, "cutoff": cutoff}))
 
     moment = ["targa_hmac", "cutoff"]
@@ -57,7 +58,9 @@ def describe_terms(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
     return terms.join(records, moment).select(*TERM, feature_vector(features))
 
 
-def score_renewals(snapshots: DataFrame, registry: DataFrame, run_date: date = RUN_DATE) -> DataFrame:
+def score_renewals(
+    snapshots: DataFrame, registry: DataFrame, run_date: date = RUN_DATE
+) -> DataFrame:
     """Every unrevoked term of a registered plate, with its outcome and the chance of renewal."""
     outcome = F.col("outcome")
     terms = line_up_terms(snapshots, run_date).where(outcome != "revoked")

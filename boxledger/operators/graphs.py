@@ -71,7 +71,7 @@ def follow_chains(links: DataFrame, node: str, parent: str, weight: str) -> Data
     while still_open not in (0, was_open):
         paths = checkpoint(_double_paths(paths))
         was_open, still_open = still_open, paths.where("open").count()
-    found = (F.when(~F.col("open"), F.col(name)).alias(name) for name in ("root", "depth", "weight"))
+    found = (F.when(~F.col("open"), F.col(c)).alias(c) for c in ("root", "depth", "weight"))
     return paths.select("node", *found, F.col("open").alias("looped"))
 
 

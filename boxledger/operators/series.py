@@ -2,19 +2,22 @@
 
 A Spark window sorts all rows of a key in one task, and adaptive execution cannot split it. So a
 cheap pass over the key columns first looks for crowded keys. All other keys get plain windows. The
-rows of crowded keys are sorted across the cluster and cut into *pieces*, consecutive stretches of
-bounded length, and each piece is a window partition of its own. One summary row per piece then
-carries the previous value, the count or the sum across the borders.
+rows of crowded keys are sorted across the cluster and cut into consecutive *pieces*, and each piece
+is a window partition of its own. One summary row per piece then carries the previous value, the
+count or the sum across the borders. Of n crowded rows, a piece holds the square root of n, so there
+are also about that many summaries: a million each for a trillion rows.
 
 The cuts decide only where rows are processed. Results are the same however the series is cut.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxledger.operators.joins import broadcast_if_small
 from boxledger.operators.measures import Measure
 from boxledger.sources.folders import checkpoint
 
@@ -25,7 +28,7 @@ PIECE_ROWS_SETTING = "spark.boxledger.maxRowsPerPiece"
 _FEW_ROWS, _MANY_ROWS = 50_000, 1_000_000
 
 # Sizes are estimated from a sample in which a key of the limiting size has this many rows.
-_SAMPLED_ROWS_PER_PIECE = 100
+_SAMPLED_ROWS_PER_KEY = 100
 
 # The plan holds the hashes of this many keys at most. Any others are smaller than all of these.
 _MOST_CROWDED_KEYS = 20_000
@@ -39,6 +42,7 @@ class CrowdedKeys:
 
     keys: Sequence[str] = ()
     hashes: Sequence[int] = ()
+    piece_rows: int = _FEW_ROWS
 
     def holds_row(self) -> Column:
         return F.xxhash64(*self.keys).isin(*self.hashes)
@@ -50,13 +54,15 @@ NONE_CROWDED = CrowdedKeys()
 
 def find_crowded(rows: DataFrame, keys: Sequence[str]) -> CrowdedKeys:
     """Look for crowded keys. This runs a Spark job over the key columns."""
-    few, many = _piece_rows(rows, _FEW_ROWS), _piece_rows(rows, _MANY_ROWS)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / few)
+    fixed = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, "0"))
+    few, many = fixed or _FEW_ROWS, fixed or _MANY_ROWS
+    fraction = min(1.0, _SAMPLED_ROWS_PER_KEY / few)
     hashes = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
     sizes = hashes.rollup("hash").agg((F.count("*") / fraction).alias("size"))
     large = dict(sizes.where(F.col("size") > few).orderBy(F.desc("size")).take(_MOST_CROWDED_KEYS))
     share = large.pop(None, 0) / rows.sparkSession.sparkContext.defaultParallelism
-    return CrowdedKeys(keys, [key for key, size in large.items() if size > min(share, many)])
+    crowded = {key: int(size) for key, size in large.items() if size > min(share, many)}
+    return CrowdedKeys(keys, list(crowded), fixed or isqrt(sum(crowded.values())))
 
 
 @dataclass(frozen=True)
@@ -79,13 +85,16 @@ class Series:
         )
         carries = (m.carry(F.col(name), _KEY, _PIECE).alias(name) for name, m in measures.items())
         carried = summaries.select(_PIECE, _KEY, F.struct(*carries).alias("_carry"))
+        joined = measured.join(broadcast_if_small(carried), [_PIECE, _KEY], "left")
         merged = {name: m.merge(F.col(name), F.col("_carry")[name]) for name, m in measures.items()}
-        return measured.join(carried, [_PIECE, _KEY], "left").withColumns(merged).drop("_carry")
+        return joined.withColumns(merged).drop("_carry")
 
-    @staticmethod
-    def finish(rows: DataFrame) -> DataFrame:
-        """Drop the columns that tie rows to their pieces. No measure can be added afterwards."""
-        return rows.drop(_KEY, _PIECE, _PLACE)
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows. No measure can be added afterwards."""
+        if not self.in_pieces:
+            return rows.distinct()
+        once_per_piece = rows.drop(_KEY, _PLACE).distinct().drop(_PIECE)
+        return _spread(once_per_piece, *once_per_piece.columns).distinct()
 
 
 def per_series(
@@ -105,9 +114,9 @@ def per_series(
     if not crowded.hashes:
         return compute(rows, Series(keys, order))
     ordinary = compute(rows.where(~crowded.holds_row()), Series(keys, order))
-    pieces = _cut_into_pieces(rows.where(crowded.holds_row()), keys, order)
+    pieces = _cut_into_pieces(rows.where(crowded.holds_row()), keys, order, crowded.piece_rows)
     stitched = compute(pieces, Series(keys, order, in_pieces=True))
-    return ordinary.unionByName(Series.finish(stitched))
+    return ordinary.unionByName(stitched.drop(_KEY, _PIECE, _PLACE))
 
 
 def add_measures(
@@ -131,10 +140,6 @@ def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     return checkpoint(rows).orderBy(*order, F.spark_partition_id())
 
 
-def _piece_rows(rows: DataFrame, default: int) -> int:
-    return int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(default)))
-
-
 def _measure(
     rows: DataFrame, partition: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
@@ -142,8 +147,19 @@ def _measure(
     return rows.withColumns({name: m.inside(window, order) for name, m in measures.items()})
 
 
-def _cut_into_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _cut_into_pieces(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int
+) -> DataFrame:
     """Number the rows in order. The checkpoint gives all later passes the same numbers."""
     numbered = sort_evenly(rows, *keys, *order).withColumn(_PLACE, F.monotonically_increasing_id())
-    piece = F.expr(f"{_PLACE} div {_piece_rows(rows, _FEW_ROWS)}")
-    return checkpoint(numbered).withColumns({_KEY: F.struct(*keys), _PIECE: piece})
+    pieces = checkpoint(numbered).withColumn(_PIECE, F.expr(f"{_PLACE} div {piece_rows}"))
+    return _spread(pieces, _PIECE).withColumn(_KEY, F.struct(*keys))
+
+
+def _spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Shuffle into a stated number of tasks.
+
+    Adaptive execution merges tasks by their compressed size, and rows of one key compress so well
+    that it would bring too many of them together again.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)

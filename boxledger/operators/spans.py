@@ -73,7 +73,8 @@ def find_gaps(
         {"_is_first": F.lag(day).over(by_day).isNull(), "_next": F.lead(day).over(by_day)}
     )
     # Every day seen opens a silence, and a key's first day also closes one.
-    sides = placed.withColumn("_closes", F.explode(F.array_distinct(F.array(F.lit(False), "_is_first"))))
+    closes = F.explode(F.array_distinct(F.array(F.lit(False), "_is_first")))
+    sides = placed.withColumn("_closes", closes)
     opens = ~F.col("_closes")
     silences = sides.select(
         *keys,

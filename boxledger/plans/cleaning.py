@@ -23,14 +23,9 @@ from boxledger.sources.stages import write_stage
 from boxledger.sources.tables import read_snapshots, spread_small_scan
 
 
-def spread_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Let all cores share in parsing a small snapshot table."""
-    return spread_small_scan(snapshots, "targa_hmac", "data_attivazione")
-
-
 def valid_snapshots(snapshots: DataFrame) -> DataFrame:
     """The snapshots with a valid one-year term, their dates typed and revocations as reported."""
-    complete = spread_snapshots(columns.require_not_null(snapshots, REQUIRED_FIELDS))
+    complete = spread_small_scan(columns.require_not_null(snapshots, REQUIRED_FIELDS))
     dated = columns.compute_once(complete, {c: parse_date(F.col(c)) for c in REQUIRED_DATES})
     return columns.parse_dates(gate_terms(dated, *REQUIRED_DATES, TERM_DAYS), OPTIONAL_DATES)
 

@@ -96,7 +96,8 @@ def vehicle_days(snapshots: DataFrame) -> DataFrame:
     def sum_days(readings: DataFrame, series: Series) -> DataFrame:
         placed = series.add(readings, previous=Previous("km_tot"))
         km_day = F.sum(counter_step("km_tot")).alias("km_day")
-        previous_day = F.lag("di_datafile").over(Window.partitionBy(*VEHICLE).orderBy("di_datafile"))
+        by_day = Window.partitionBy(*VEHICLE).orderBy("di_datafile")
+        previous_day = F.lag("di_datafile").over(by_day)
         days = placed.groupBy(*VEHICLE, "di_datafile").agg(km_day)
         return days.withColumn("days_covered", F.datediff("di_datafile", previous_day))
 
@@ -117,7 +118,7 @@ def sum_plate_days(ledger: DataFrame) -> DataFrame:
 
 
 def term_days(snapshots: DataFrame) -> DataFrame:
-    """One row per term and file day: its greatest ``km_tot``, and whether it showed a revocation."""
+    """One row per term and file day: its greatest ``km_tot``, and whether it had a revocation."""
     return counter_readings(snapshots).groupBy(*TERM, "di_datafile").agg(
         F.max("km_tot").alias("km_tot"),
         F.bool_or(F.col("data_revoca").isNotNull()).alias("revocation_seen"),

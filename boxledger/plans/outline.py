@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxledger.operators.joins import join_null_safe
+from boxledger.operators.joins import broadcast_if_small, join_null_safe
 from boxledger.schema import CONTRACT, LIFECYCLE_DATES, TERM, TERM_SPAN
 
 
@@ -39,7 +39,10 @@ def outline(ledger: DataFrame, contract: Sequence[str] = CONTRACT) -> DataFrame:
     same_revocation = Window.partitionBy(*contract, "data_revoca")
     first, last = (end(position).over(same_revocation) for end in (F.min, F.max))
     rows = end_rows(ledger, [*contract, *LIFECYCLE_DATES]).withColumns(
-        {"opens": F.col("data_revoca").isNotNull() & (position == first), "closes": position == last}
+        {
+            "opens": F.col("data_revoca").isNotNull() & (position == first),
+            "closes": position == last,
+        }
     )
 
     same_term = Window.partitionBy(*contract, *TERM_SPAN)
@@ -68,6 +71,8 @@ def copy_outcomes(ledger: DataFrame, settled: DataFrame, outcomes: Sequence[str]
         F.max(F.when(~passed, outcome)).alias("shared"), F.map_from_entries(own).alias("own")
     )
     chosen = F.coalesce(F.try_element_at("own", "position"), "shared")
-    joined = join_null_safe(ledger, terms, TERM, "left").withColumn("outcome", chosen)
-    copied = joined.withColumns({name: F.col("outcome")[name] for name in outcomes})
+    joined = join_null_safe(ledger, broadcast_if_small(terms), TERM, "left")
+    copied = joined.withColumn("outcome", chosen).withColumns(
+        {name: F.col("outcome")[name] for name in outcomes}
+    )
     return copied.drop("shared", "own", "outcome")

@@ -35,7 +35,7 @@ def build_session(
 def map_side_by_side(
     spark: SparkSession, action: Callable, items: Iterable, at_once: int = 4
 ) -> list:
-    """Run an action for several items at once, so that each uses the cores the others leave idle."""
+    """Run an action for several items at once, so that each uses cores the others leave idle."""
     with ThreadPoolExecutor(at_once) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

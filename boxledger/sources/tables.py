@@ -61,7 +61,7 @@ def read_source(spark: SparkSession, source: str) -> DataFrame:
     return rows.select(*SNAPSHOTS.names)
 
 
-def spread_small_scan(rows: DataFrame, *by: str) -> DataFrame:
+def spread_small_scan(rows: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it is too small to have a row group for each of them.
 
     A row group cannot be split, so costly parsing would otherwise run on a core or two. Large
@@ -72,5 +72,5 @@ def spread_small_scan(rows: DataFrame, *by: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     if _SINGLE_TASK_BYTES < size < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(cores, *by)
+        return rows.repartition(cores)
     return rows

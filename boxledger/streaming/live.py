@@ -1,4 +1,4 @@
-"""What all live tables share: their file source, their sinks, and replaying history through them."""
+"""What all live tables share: their file source, their sinks, and replaying stored history."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -85,7 +85,8 @@ def replay(
     """
     folder = Folder(spark, target_folder(spark, target)) / build.__name__
     inboxes = {name: AppendLog(folder / "inbox" / name, TABLES[name]) for name in tables}
-    parts = {name: _in_stored_order(read_table(spark, data_dir, name), deliveries) for name in tables}
+    history = {name: read_table(spark, data_dir, name) for name in tables}
+    parts = {name: _in_stored_order(rows, deliveries) for name, rows in history.items()}
     for delivery in range(deliveries):
         for name, inbox in inboxes.items():
             inbox.append(delivery, parts[name][delivery])
@@ -100,4 +101,4 @@ def _in_stored_order(rows: DataFrame, parts: int) -> list[DataFrame]:
     place = F.col("_metadata.row_index")
     longest = (rows.agg(F.max(place)).first()[0] or 0) + 1
     part = F.floor(place * parts / longest)
-    return [spread_small_scan(rows.where(part == n), *rows.columns) for n in range(parts)]
+    return [spread_small_scan(rows.where(part == n)) for n in range(parts)]

@@ -90,12 +90,15 @@ def live_confirmations(snapshots: DataFrame, events: DataFrame, folder: Folder)
     window = (-REMOVAL_WINDOW_DAYS, REMOVAL_WINDOW_DAYS)
     matches = join_within_days(revocations, dated, enrolment, "data_revoca", "day", window)
     return live.append_to_files(
-        matches.select(*revocations.columns, "event_id", "box_id", "event_ts", "offset_days"), folder
+        matches.select(*revocations.columns, "event_id", "box_id", "event_ts", "offset_days"),
+        folder,
     )
 
 
 @job
-def stream_fault_windows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_fault_windows(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Monitor each provider's box faults over sliding weeks, counting each message once."""
     return live.replay(spark, data_dir, ["box_events"], live_fault_windows, target)
 

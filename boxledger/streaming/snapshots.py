@@ -24,7 +24,8 @@ _NEWEST = (*ledger_order("km_tot"), "data_fine_adesione", "data_revoca", "km_max
 
 def live_readings(snapshots: DataFrame, folder: Folder, run_date: date = RUN_DATE) -> LiveTable:
     """Cleaned and totalled snapshots. Rejected ones go to a quarantine beside them."""
-    readings = append_to_files(as_doubles(counter_readings(snapshots, run_date)), folder / "cleaned")
+    cleaned = as_doubles(counter_readings(snapshots, run_date))
+    readings = append_to_files(cleaned, folder / "cleaned")
     rejects = append_to_files(rejected_snapshots(snapshots), folder / "quarantine")
     return LiveTable([*readings.writers, *rejects.writers], readings.read)
 
@@ -51,8 +52,9 @@ def live_allowance_alerts(snapshots: DataFrame, folder: Folder) -> LiveTable:
     is one row per alert.
     """
     km, limit = F.col("km_tot"), F.col("km_max_percorribili")
-    levels = F.filter(F.lit(list(ALERT_LEVELS)), lambda level: km * 100 >= limit.cast("long") * level)
-    reached = counter_readings(snapshots.where(limit > 0)).withColumn("level_pct", F.explode(levels))
+    levels = F.filter(F.lit(list(ALERT_LEVELS)), lambda pct: km * 100 >= limit.cast("long") * pct)
+    limited = counter_readings(snapshots.where(limit > 0))
+    reached = limited.withColumn("level_pct", F.explode(levels))
     first = F.min(F.struct(F.col("di_datafile").alias("reached_on"), km, limit.alias("km_limit")))
     keys = (*TERM, "level_pct")
     alerts = reached.groupBy(*keys).agg(first.alias("first")).select(*keys, "first.*")
@@ -60,7 +62,9 @@ def live_allowance_alerts(snapshots: DataFrame, folder: Folder) -> LiveTable:
 
 
 @job
-def stream_clean_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_clean_history(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Clean and total snapshots as files arrive, appending each exactly once."""
     return replay(spark, data_dir, ["box_snapshots"], live_readings, target)
 

@@ -15,7 +15,7 @@ _PROVIDERS = ["TSP01", "TSP01", "TSP02", "TSP03", "tsp01", "", None]
 _ACTIVATIONS = [0, 0, 100, 365, 366, 455, 456, 731, 912, 920]
 _REVOKED_AFTER = [-5, 0, 30, 31, 120, 121, 211, 212, 365, 366, 400, 455]
 _BAD_DATES = ["", " ", "31-02-2024", "0000-00-00", "1-1-2023", "01-01-2023 ", "٠١-٠١-٢٠٢٣", None]
-_ODD_COUNTERS = [None, "", " ", "n.d.", "1.234,5", "12 km", "1e3", " 7,5 ", "-3,005", "0.004", "+50"]
+_ODD_COUNTERS = [None, "", " ", "n.d.", "1.234,5", "1 km", "1e3", " 7,5 ", "-3,005", "0.004", "+50"]
 _ODD_TEXT = [None, "", "ND", " m1", "euro3 ", "diesel", 'a;"b"\r\n', "\\N"]
 _READINGS = [0, 50, 100, 100.01, 150, 200, 250, 799.99, 800, 900, 1000, 5000]
 _TYPES = ["POWER_LOST", "POWER_BACK", "GPS_LOST", "REBOOT", "TAMPER", "REMOVE", "reboot", None]
@@ -114,7 +114,8 @@ def _damage(random: Random, row: dict) -> dict:
 
 def _lines(random: Random, snapshots: list[dict]) -> list[dict]:
     header = ";".join(PROVIDER_FIELDS.names)
-    names = [*["TSP01_20241230_00.csv"] * 6, "A_20230101_", "A_20230229_0", "A_20230101", "A_2023_1"]
+    odd_names = ["A_20230101_", "A_20230229_0", "A_20230101", "A_2023_1"]
+    names = [*["TSP01_20241230_00.csv"] * 6, *odd_names]
     lines = []
     for number, row in enumerate(snapshots, start=1):
         limit = random.choice([1000, 1000, None, "+07", "-0", " 1", "1.0", 2**31, -(2**31)])
@@ -141,7 +142,8 @@ def _messages(random: Random) -> list[dict]:
         near = _revocation_day(random) + random.choice([-11, -10, -8, -7, 0, 1, 7, 8])
         for seconds in random.choices([-1, 0, 0.5, 1800, 3600, 5400.001], k=random.randint(1, 5)):
             kind, sent = random.choice(_TYPES), moment(near, seconds=seconds)
-            messages.append(message(len(messages), kind, sent, detail=random.choice(_DETAILS), **box))
+            detail = random.choice(_DETAILS)
+            messages.append(message(len(messages), kind, sent, detail=detail, **box))
     return messages
 
 

@@ -1,5 +1,6 @@
 """Joins on time, ranks, medians and graph walks against brute force."""
 
+import math
 from random import Random
 from statistics import median
 
@@ -96,7 +97,8 @@ def test_the_smallest_rows_fill_each_quota(spark, groups):
     taken = ranks.take_smallest(as_rows(spark, groups), ["key"], "value", F.floor("value"), quota)
     rows = taken.collect()
     for key, values in groups.items():
-        assert sorted(r.value for r in rows if r.key == key) == sorted(values)[: -(-len(values) // 4)]
+        smallest = sorted(values)[: math.ceil(len(values) / 4)]
+        assert sorted(row.value for row in rows if row.key == key) == smallest
 
 
 def test_connected_groups_of_a_long_chain_a_star_and_a_ring(spark):

@@ -1,7 +1,5 @@
 """Loading provider files and merging deliveries. The broken lines are made up for the tests."""
 
-from itertools import permutations
-
 import pytest
 
 from boxledger.loading.attributes import AttributeHistory
@@ -63,7 +61,7 @@ def test_sorting_fails_if_rows_go_missing(spark, tmp_path, monkeypatch):
         sort_snapshots(snapshots, str(tmp_path))
 
 
-@pytest.mark.parametrize("order", permutations(range(2)))
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
 def test_the_later_run_wins_whenever_it_is_merged(spark, tmp_path, order):
     deliveries = [
         [snapshot(1, km=9, tsp=None), snapshot(40, km=3)],

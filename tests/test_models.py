@@ -106,7 +106,8 @@ def test_the_forecast_beats_the_straight_line(spark, large_dir):
     cases = terms.withColumn("line", line).toPandas()
     assert np.isfinite(cases.forecast_km).all() and (cases.forecast_km >= 0).all()
     test = cases[cases.split == "test"]
-    assert (test.forecast_km - test.final_km).abs().mean() < (test.line - test.final_km).abs().mean()
+    errors = test[["forecast_km", "line"]].sub(test.final_km, axis=0).abs().mean()
+    assert errors.forecast_km < errors.line
 
 
 def test_forecasts_ignore_late_readings_outside_the_training_period(spark, messy_dir):

@@ -16,22 +16,27 @@ def dated(spark, **offsets):
     return spark.createDataFrame(rows, f"key string, n int, {dates}")
 
 
+def counted(spark, readings):
+    """Rows of one key from pairs of time ``n`` and value ``v``."""
+    return spark.createDataFrame([("key", *pair) for pair in readings], "key string, n int, v int")
+
+
 def test_counter_steps_tell_noise_from_restarts(spark, either_way):
     readings = [100, 150, 150, 140, 40, 1000, 899]
-    rows = spark.createDataFrame([("k", *r) for r in enumerate(readings)], "key string, n int, v int")
+    rows = counted(spark, enumerate(readings))
     ledger = counters.counter_ledger(rows, ["key"], ["n"], "v").orderBy("n").collect()
     assert [row.delta for row in ledger] == [100, 50, 0, 0, 0, 960, 899]
     assert [row.running_total for row in ledger] == [100, 150, 150, 150, 150, 1110, 2009]
 
 
 def test_the_noise_limit_is_a_parameter(spark):
-    rows = spark.createDataFrame([("k", 0, 20), ("k", 1, 15), ("k", 2, 9)], "key string, n int, v int")
+    rows = counted(spark, enumerate([20, 15, 9]))
     steps = counters.counter_delta(rows, ["key"], ["n"], "v", noise=5)
     assert column(steps, "delta", "n") == [20, 0, 9]
 
 
 def test_rows_of_one_moment_share_the_running_total(spark, either_way):
-    rows = spark.createDataFrame([("k", n, 10) for n in (1, 2, 2, 2, 3)], "key string, n int, v int")
+    rows = counted(spark, [(n, 10) for n in (1, 2, 2, 2, 3)])
     totals = counters.running_total(rows, ["key"], "n", "v")
     assert column(totals, "running_total", "n") == [10, 40, 40, 40, 50]
 
@@ -80,8 +85,8 @@ def test_events_and_terms_are_counted_once(spark):
 
 def test_spaced_events(spark):
     rows = dated(spark, event=[0, 0, 90, 180, 271, None])
-    counted = events.count_spaced_events(rows, ["key"], "event", within_days=90)
-    assert counted.collect() == [("key", 5, 2, day(0), day(271))]
+    counts = events.count_spaced_events(rows, ["key"], "event", within_days=90)
+    assert counts.collect() == [("key", 5, 2, day(0), day(271))]
 
 
 def test_the_term_gate(spark):

@@ -28,7 +28,14 @@ def detail(plan: str, name: str) -> str:
 
 @pytest.mark.parametrize(
     "compute",
-    [build_report, vehicle_days, line_up_terms, status_on, count_contract_totals, list_served_terms],
+    [
+        build_report,
+        vehicle_days,
+        line_up_terms,
+        status_on,
+        count_contract_totals,
+        list_served_terms,
+    ],
 )
 def test_ordinary_vehicles_are_scanned_and_shuffled_once(snapshots, compute):
     operators = re.findall(r"^\(\d+\) (\w+)", plan_of(compute(snapshots)), re.MULTILINE)
