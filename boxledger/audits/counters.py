@@ -1,6 +1,6 @@
 """Counters that restart, stand still, jump, or fall behind the odometer."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxledger.functions.numbers import divide_rounded, or_zero
@@ -12,10 +12,13 @@ from boxledger.operators.latest import greatest_row
 from boxledger.operators.measures import Previous, RowNumber
 from boxledger.operators.series import Series
 from boxledger.operators.spans import number_runs, so_far
-from boxledger.plans.distance import per_vehicle, plate_days, term_days, vehicle_days
+from boxledger.plans.cleaning import counter_readings
+from boxledger.plans.distance import group_term_days, per_vehicle, plate_days, vehicle_days
 from boxledger.schema import TERM, VEHICLE
 from boxledger.sources.tables import read_snapshots, read_table
 
+RESTART_CLUES = ("km_tot", "di_datafile", "tsp", "data_attivazione")
+
 _MIN_FROZEN_DAYS = 30
 
 # A day is an outlier if it exceeds the vehicle's median by this many deviations and this many km.
@@ -24,10 +27,10 @@ _OUTLIER_KM = 100
 _MIN_DAYS_FOR_HABIT = 10
 
 
-def list_restarts(snapshots: DataFrame) -> DataFrame:
-    """Every fall that the ledger took for a restart, numbered per vehicle, with a likely cause."""
+def restart_cause() -> Column:
+    """The likely cause of a restart, from the struct ``previous`` of ``RESTART_CLUES``."""
     previous = F.col("previous")
-    cause = (
+    return (
         F.when(~F.col("tsp").eqNullSafe(previous["tsp"]), "provider_change")
         .when(F.col("data_attivazione") != previous["data_attivazione"], "new_term")
         .when(F.col("km_tot") == 0, "zero_reading")
@@ -35,25 +38,28 @@ def list_restarts(snapshots: DataFrame) -> DataFrame:
         .otherwise("unexplained")
     )
 
+
+def list_restarts(snapshots: DataFrame) -> DataFrame:
+    """Every fall that the ledger took for a restart, numbered per vehicle, with a likely cause."""
+
     def number_restarts(readings: DataFrame, series: Series) -> DataFrame:
-        compared = Previous("km_tot", "di_datafile", "tsp", "data_attivazione")
-        restarts = series.add(readings, previous=compared).where(is_restart("km_tot"))
-        return series.add(restarts, reset_no=RowNumber())
+        placed = series.add(readings, previous=Previous(*RESTART_CLUES))
+        return series.add(placed.where(is_restart("km_tot")), reset_no=RowNumber())
 
     return per_vehicle(snapshots, number_restarts, through="tsp").select(
         *VEHICLE,
         "reset_no",
         "di_datafile",
-        previous["di_datafile"].alias("prev_day"),
+        F.col("previous.di_datafile").alias("prev_day"),
         "tsp",
         "km_tot",
-        previous["km_tot"].alias("prev_km_tot"),
-        cause.alias("cause"),
+        F.col("previous.km_tot").alias("prev_km_tot"),
+        restart_cause().alias("cause"),
     )
 
 
 def find_frozen_spells(days: DataFrame) -> DataFrame:
-    """From :func:`term_days`, the long runs of reported days with exactly the same reading."""
+    """From :func:`group_term_days`, the long runs of reported days with the same reading."""
     runs = number_runs(days, TERM, "di_datafile", ["km_tot"], "spell")
     spells = runs.groupBy(*TERM, "spell").agg(
         F.min("di_datafile").alias("first_day"),
@@ -138,7 +144,8 @@ def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def frozen_counter_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find spells of 30 days or more in which a box reported but its counters stood still."""
-    return as_doubles(find_frozen_spells(term_days(read_snapshots(spark, data_dir))))
+    days = group_term_days(counter_readings(read_snapshots(spark, data_dir)))
+    return as_doubles(find_frozen_spells(days))
 
 
 @job

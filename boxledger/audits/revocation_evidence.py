@@ -13,6 +13,7 @@ from boxledger.plans.outline import outline
 from boxledger.plans.revocations import settle, settled_outline
 from boxledger.schema import CONTRACT
 from boxledger.scheme import REMOVAL_WINDOW_DAYS, REVOCATION_WINDOW_DAYS
+from boxledger.sources.folders import checkpoint
 from boxledger.sources.tables import read_snapshots, read_table
 
 _FAULT_DAYS_BEFORE = 10
@@ -21,7 +22,7 @@ _FAULT_DAYS_BEFORE = 10
 def snapshots_of_revoked_plates(snapshots: DataFrame) -> DataFrame:
     """All snapshots of the plates that ever reported a revocation. No others bear on one."""
     plates = snapshots.where(F.col("data_revoca").isNotNull()).select("targa_hmac").distinct()
-    return snapshots.join(broadcast_if_small(plates), "targa_hmac", "left_semi")
+    return snapshots.join(broadcast_if_small(checkpoint(plates)), "targa_hmac", "left_semi")
 
 
 def add_driving_after(revocations: DataFrame, days: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def try_windows(snapshots: DataFrame, windows: Sequence[int] = _TRIED_WINDOWS) -
     window, trial = F.col("window_days"), [*CONTRACT, "window_days"]
     copies = ends.withColumn("window_days", F.explode(F.lit(sorted(set(windows)))))
     healed = events.heal_event(copies, "data_revoca", "data_riattivazione", window)
-    settled = settle(outline(healed, trial), trial, window)
+    settled = settle(outline(healed, trial, km=F.lit(0)), trial, window)
     contracts = settled.groupBy(*trial).agg(F.count("data_revoca").alias("standing"))
     return contracts.groupBy("window_days", "tsp").agg(
         F.count("*").alias("contracts"),

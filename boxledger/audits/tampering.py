@@ -10,11 +10,19 @@ from operator import mul
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxledger.audits.counters import find_frozen_spells, list_restarts, reconcile_odometers
+from boxledger.audits.counters import (
+    RESTART_CLUES,
+    find_frozen_spells,
+    reconcile_odometers,
+    restart_cause,
+)
 from boxledger.feeds.boxes import distinct_messages, pair_outages
 from boxledger.jobs import job
+from boxledger.operators.counters import counter_step, is_restart
+from boxledger.operators.measures import Previous
 from boxledger.operators.ranks import rank_descending
-from boxledger.plans.distance import plate_days, term_days
+from boxledger.operators.series import Series
+from boxledger.plans.distance import group_term_days, per_vehicle
 from boxledger.schema import VEHICLE
 from boxledger.sources.folders import checkpoint
 from boxledger.sources.tables import read_snapshots, read_table
@@ -37,7 +45,8 @@ def score_tampering(snapshots: DataFrame, events: DataFrame, checks: DataFrame)
     ``main_sign`` names the strongest, and is null for a vehicle that shows none.
     """
     known = snapshots.where(F.col("targa_hmac").isNotNull())
-    signs = _vehicle_signs(known).join(_plate_signs(known, events, checks), "targa_hmac", "left")
+    days = checkpoint(per_vehicle(known, _describe_days, through="data_revoca"))
+    signs = _vehicle_signs(days).join(_plate_signs(days, events, checks), "targa_hmac", "left")
     strengths = {
         sign: most * F.col(sign) / (F.col(sign) + half) for sign, (most, half) in _SIGNS.items()
     }
@@ -54,25 +63,33 @@ def score_tampering(snapshots: DataFrame, events: DataFrame, checks: DataFrame)
     return rank_descending(checkpoint(scored), [], "risk_score", "risk_rank").drop("group_size")
 
 
-def _vehicle_signs(snapshots: DataFrame) -> DataFrame:
+def _describe_days(readings: DataFrame, series: Series) -> DataFrame:
+    """Per term and file day, all that the signs need of the ledger, so that it is built once."""
+    placed = series.add(readings, previous=Previous(*RESTART_CLUES))
+    in_mid_term = ~restart_cause().isin("provider_change", "new_term")
+    return group_term_days(
+        placed,
+        F.count_if(is_restart("km_tot") & in_mid_term).alias("restarts"),
+        F.sum(counter_step("km_tot")).alias("km_day"),
+    )
+
+
+def _vehicle_signs(days: DataFrame) -> DataFrame:
     """Days of frozen counters without a revocation, and restarts in the middle of a term."""
-    days = checkpoint(term_days(snapshots))
     spells = find_frozen_spells(days).where(~F.col("revocation_seen"))
-    restarts = list_restarts(snapshots).where(~F.col("cause").isin("provider_change", "new_term"))
-    sightings = (
-        days.selectExpr(*VEHICLE, "0 AS frozen_days", "0 AS restarts")
-        .union(spells.selectExpr(*VEHICLE, "datediff(last_day, first_day)", "0"))
-        .union(restarts.selectExpr(*VEHICLE, "0", "1"))
+    sightings = days.selectExpr(*VEHICLE, "0 AS frozen_days", "restarts").union(
+        spells.selectExpr(*VEHICLE, "datediff(last_day, first_day)", "0")
     )
     return sightings.groupBy(*VEHICLE).agg(
         F.sum("frozen_days").alias("frozen_days"), F.sum("restarts").alias("restarts")
     )
 
 
-def _plate_signs(snapshots: DataFrame, events: DataFrame, checks: DataFrame) -> DataFrame:
+def _plate_signs(days: DataFrame, events: DataFrame, checks: DataFrame) -> DataFrame:
     """Hours without power, the box's own alerts, and km on the odometer that the box missed."""
     alerts = distinct_messages(events.where(F.col("event_type") == "TAMPER"), "targa_hmac")
-    intervals = reconcile_odometers(plate_days(snapshots), checks)
+    plate_days = days.groupBy("targa_hmac", "di_datafile").agg(F.sum("km_day").alias("km_day"))
+    intervals = reconcile_odometers(plate_days, checks)
     short = intervals.where(F.col("finding") == "under_recorded")
     sightings = (
         alerts.selectExpr("targa_hmac", "0 AS seconds", "1 AS alerts", "0 AS km")

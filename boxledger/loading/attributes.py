@@ -58,7 +58,7 @@ class AttributeHistory:
         days = greatest_row(self.days.read(months).unionByName(loaded), _DAY_KEY, _PRECEDENCE)
         self.days.replace(self.days.next_batch(), months, days)
 
-        plates = broadcast_if_small(loaded.select(_PLATE).distinct())
+        plates = broadcast_if_small(checkpoint(loaded.select(_PLATE).distinct()))
         rebuilt = attribute_versions(self.days.read().join(plates, _PLATE, "left_semi"))
         self.versions.upsert(self.versions.next_batch(), rebuilt, [_PLATE])
 

@@ -5,17 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxledger.sources.folders import checkpoint
-
 _BROADCAST_BYTES = 32 << 20
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = _BROADCAST_BYTES) -> DataFrame:
-    """Compute ``rows`` once and measure them; mark them for broadcast only if they are small.
+def broadcast_if_small(stored: DataFrame, max_bytes: int = _BROADCAST_BYTES) -> DataFrame:
+    """Measure rows that are ``stored``, and mark them for broadcast only if they are small.
 
     Larger ones are joined by shuffle, where adaptive execution splits skewed partitions.
     """
-    stored = checkpoint(rows)
     size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return F.broadcast(stored) if (size or 0) <= max_bytes else stored
 

@@ -85,7 +85,7 @@ class Series:
         )
         carries = (m.carry(F.col(name), _KEY, _PIECE).alias(name) for name, m in measures.items())
         carried = summaries.select(_PIECE, _KEY, F.struct(*carries).alias("_carry"))
-        joined = measured.join(broadcast_if_small(carried), [_PIECE, _KEY], "left")
+        joined = measured.join(broadcast_if_small(checkpoint(carried)), [_PIECE, _KEY], "left")
         merged = {name: m.merge(F.col(name), F.col("_carry")[name]) for name, m in measures.items()}
         return joined.withColumns(merged).drop("_carry")
 

@@ -13,32 +13,36 @@ That is at most two rows per revocation date and two per term, however many rows
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxledger.operators.joins import broadcast_if_small, join_null_safe
 from boxledger.schema import CONTRACT, LIFECYCLE_DATES, TERM, TERM_SPAN
+from boxledger.sources.folders import checkpoint
 
 
-def end_rows(ledger: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first and the last ledger row of each key. The last takes the distance of all of them."""
+def end_rows(ledger: DataFrame, keys: Sequence[str], **summed: Column | str) -> DataFrame:
+    """The first and the last ledger row of each key. The last takes the totals of ``summed``."""
     kept = ("position", "di_datafile", "km_tot_cumulati")
     ends = ledger.groupBy(*keys).agg(
         F.struct(*(F.min_by(name, "position").alias(name) for name in kept)).alias("first"),
         F.struct(*(F.max_by(name, "position").alias(name) for name in kept)).alias("last"),
-        F.sum("diff_km_prev_day").alias("km"),
+        *(F.sum(value).alias(name) for name, value in summed.items()),
     )
     rows = ends.select("*", F.inline(F.array_distinct(F.array("first", "last"))))
-    distance = F.when(F.col("position") == F.col("last.position"), F.col("km")).otherwise(0)
-    return rows.select(*keys, *kept, distance.alias("diff_km_prev_day"))
+    is_last = F.col("position") == F.col("last.position")
+    totals = (F.when(is_last, F.col(name)).otherwise(0).alias(name) for name in summed)
+    return rows.select(*keys, *kept, *totals)
 
 
-def outline(ledger: DataFrame, contract: Sequence[str] = CONTRACT) -> DataFrame:
-    """The outline rows of each contract, with their term's whole distance as ``term_km``."""
+def outline(
+    ledger: DataFrame, contract: Sequence[str] = CONTRACT, km: Column | str = "diff_km_prev_day"
+) -> DataFrame:
+    """The outline rows of each contract, with their whole term's sum of ``km`` as ``term_km``."""
     position = F.col("position")
     same_revocation = Window.partitionBy(*contract, "data_revoca")
     first, last = (end(position).over(same_revocation) for end in (F.min, F.max))
-    rows = end_rows(ledger, [*contract, *LIFECYCLE_DATES]).withColumns(
+    rows = end_rows(ledger, [*contract, *LIFECYCLE_DATES], km=km).withColumns(
         {
             "opens": F.col("data_revoca").isNotNull() & (position == first),
             "closes": position == last,
@@ -52,10 +56,10 @@ def outline(ledger: DataFrame, contract: Sequence[str] = CONTRACT) -> DataFrame:
     marked = rows.withColumns(
         {
             "needed": F.col("opens") | F.col("closes") | stands_for_term,
-            "term_km": F.sum("diff_km_prev_day").over(same_term),
+            "term_km": F.sum("km").over(same_term),
         }
     )
-    return marked.where("needed").drop("opens", "closes", "needed", "diff_km_prev_day")
+    return marked.where("needed").drop("opens", "closes", "needed", "km")
 
 
 def copy_outcomes(ledger: DataFrame, settled: DataFrame, outcomes: Sequence[str]) -> DataFrame:
@@ -71,7 +75,7 @@ def copy_outcomes(ledger: DataFrame, settled: DataFrame, outcomes: Sequence[str]
         F.max(F.when(~passed, outcome)).alias("shared"), F.map_from_entries(own).alias("own")
     )
     chosen = F.coalesce(F.try_element_at("own", "position"), "shared")
-    joined = join_null_safe(ledger, broadcast_if_small(terms), TERM, "left")
+    joined = join_null_safe(ledger, broadcast_if_small(checkpoint(terms)), TERM, "left")
     copied = joined.withColumn("outcome", chosen).withColumns(
         {name: F.col("outcome")[name] for name in outcomes}
     )

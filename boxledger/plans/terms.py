@@ -1,5 +1,7 @@
 """Figures per term and per contract, from settled ledger rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,20 +83,20 @@ def join_completion(rows: DataFrame, served: DataFrame) -> DataFrame:
     return join_null_safe(rows, completed, keys, "left")
 
 
-def window_totals(settled: DataFrame) -> DataFrame:
-    """Like :func:`join_totals` without a join, for outlines and vehicles that are not crowded."""
-    contract = Window.partitionBy(*CONTRACT)
+def window_totals(settled: DataFrame, contract: Sequence[str] = CONTRACT) -> DataFrame:
+    """Like :func:`join_totals` without a join, for outlines and vehicles that are not crowded.
+
+    Each set of lifecycle dates counts on its first row. A revocation stands on one row only.
+    """
+    same_dates = Window.partitionBy(*contract, *LIFECYCLE_DATES).orderBy("position")
+    marked = settled.withColumn("counts", is_identified() & (F.row_number().over(same_dates) == 1))
 
-    def count_distinct(value: Column) -> Column:
-        return F.size(F.collect_set(F.when(is_identified(), value)).over(contract))
+    def total(condition: Column) -> Column:
+        return F.count_if(F.col("counts") & condition).over(Window.partitionBy(*contract))
 
-    unrevoked_term = F.when(F.col("data_revoca").isNull(), F.struct(*REQUIRED_DATES))
-    return settled.withColumns(
-        {
-            "totale_rinnovi": count_distinct(unrevoked_term),
-            "totale_revoche": count_distinct(F.col("data_revoca")).cast("long"),
-        }
-    )
+    revoked = F.col("data_revoca").isNotNull()
+    totals = {"totale_rinnovi": total(~revoked).cast("int"), "totale_revoche": total(revoked)}
+    return marked.withColumns(totals).drop("counts")
 
 
 def window_completion(served: DataFrame) -> DataFrame:

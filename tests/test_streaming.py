@@ -8,7 +8,9 @@ import pytest
 from boxledger.sources.folders import Folder
 from boxledger.streaming import ledgers, messages, snapshots
 from boxledger.streaming.live import stream_table
-from tests.builders import arrow_table, column, day, message, moment, snapshot
+from tests.builders import arrow_table, column, day, message, moment, snapshot, write_tables
+from tests.comparison import assert_matches_statement
+from tests.messy import messy_tables
 
 
 class Feed:
@@ -92,6 +94,21 @@ def test_a_revocation_is_added_withdrawn_and_added_again(spark, tmp_path):
     assert column(log, "change", "batch_id") == ["added", "withdrawn", "added"]
 
 
+@pytest.mark.parametrize(
+    ("build", "name"),
+    [
+        (ledgers.live_running_distance, "stream_running_distance"),
+        (ledgers.live_revocations, "stream_revocation_changes"),
+    ],
+)
+def test_ledgers_are_right_after_every_load(spark, tmp_path, build, name):
+    rows = sorted(messy_tables(seed=4)["box_snapshots"], key=lambda row: row["di_run"])
+    feed, size = Feed(spark, tmp_path, build), len(rows) // 3 + 1
+    for end in range(size, len(rows) + size, size):
+        so_far = write_tables(tmp_path / f"first_{end}", box_snapshots=rows[:end])
+        assert_matches_statement(feed.deliver(*rows[end - size : end]), name, so_far)
+
+
 def test_a_message_counts_once_in_each_of_seven_windows(spark, tmp_path):
     feed = Feed(spark, tmp_path, messages.live_fault_windows, ["box_events"])
     reboot = message(1, "REBOOT", moment(3))
