@@ -17,7 +17,7 @@ from boxledger.plans.distance import group_term_days, per_vehicle, plate_days, v
 from boxledger.schema import TERM, VEHICLE
 from boxledger.sources.tables import read_snapshots, read_table
 
-RESTART_CLUES = ("km_tot", "di_datafile", "tsp", "data_attivazione")
+_RESTART_CLUES = ("km_tot", "di_datafile", "tsp", "data_attivazione")
 
 _MIN_FROZEN_DAYS = 30
 
@@ -27,8 +27,8 @@ _OUTLIER_KM = 100
 _MIN_DAYS_FOR_HABIT = 10
 
 
-def restart_cause() -> Column:
-    """The likely cause of a restart, from the struct ``previous`` of ``RESTART_CLUES``."""
+def _restart_cause() -> Column:
+    """The likely cause of a restart, from the struct ``previous`` of ``_RESTART_CLUES``."""
     previous = F.col("previous")
     return (
         F.when(~F.col("tsp").eqNullSafe(previous["tsp"]), "provider_change")
@@ -43,7 +43,7 @@ def list_restarts(snapshots: DataFrame) -> DataFrame:
     """Every fall that the ledger took for a restart, numbered per vehicle, with a likely cause."""
 
     def number_restarts(readings: DataFrame, series: Series) -> DataFrame:
-        placed = series.add(readings, previous=Previous(*RESTART_CLUES))
+        placed = series.add(readings, previous=Previous(*_RESTART_CLUES))
         return series.add(placed.where(is_restart("km_tot")), reset_no=RowNumber())
 
     return per_vehicle(snapshots, number_restarts, through="tsp").select(
@@ -54,7 +54,29 @@ def list_restarts(snapshots: DataFrame) -> DataFrame:
         "tsp",
         "km_tot",
         F.col("previous.km_tot").alias("prev_km_tot"),
-        restart_cause().alias("cause"),
+        _restart_cause().alias("cause"),
+    )
+
+
+def match_box_swaps(restarts: DataFrame, events: DataFrame) -> DataFrame:
+    """From :func:`list_restarts`, per provider and cause, the restarts that a new box explains.
+
+    Only restarts within a term count. One is a box swap if a box reported its installation on the
+    plate from the previous file day up to this one; the distance credited at any other is suspect.
+    """
+    plate = ["targa_hmac"]
+    in_mid_term = restarts.where(~F.col("cause").isin("provider_change", "new_term"))
+    days = in_mid_term.groupBy(*plate, "tsp", "cause", "prev_day", "di_datafile").agg(
+        F.count("*").alias("restarts"), F.sum("km_tot").alias("km")
+    )
+    installs = events.where((F.col("event_type") == "INSTALL") & F.col("targa_hmac").isNotNull())
+    installed = installs.select(*plate, F.col("event_ts").cast("date").alias("installed_on"))
+    matched = join_as_of(days, installed.distinct(), plate, "di_datafile", "installed_on")
+    swapped = F.col("installed_on") >= F.col("prev_day")
+    return matched.groupBy("tsp", "cause").agg(
+        F.sum("restarts").alias("restarts"),
+        F.sum(F.when(swapped, F.col("restarts")).otherwise(0)).alias("box_swaps"),
+        F.sum(F.when(swapped, 0).otherwise(F.col("km"))).alias("km_without_swap"),
     )
 
 
@@ -97,21 +119,25 @@ def find_outliers(days: DataFrame) -> DataFrame:
     )
 
 
+def usable_checks(checks: DataFrame) -> DataFrame:
+    """Per plate and day, the odometer check entered last among those with a reading."""
+    read = checks.where(F.col("targa_hmac").isNotNull() & (F.col("odometer_km") > 0))
+    return greatest_row(read, ["targa_hmac", "checked_on"], ["check_id", "odometer_km"])
+
+
 def reconcile_odometers(days: DataFrame, checks: DataFrame) -> DataFrame:
     """From :func:`plate_days`, the box's distance between two inspections against the odometer's.
 
     Each check looks up the plate's running totals, and an interval is the difference of two.
     """
     plate = ["targa_hmac"]
-    usable = checks.where(F.col("targa_hmac").isNotNull() & (F.col("odometer_km") > 0))
-    kept = greatest_row(usable, [*plate, "checked_on"], ["check_id", "odometer_km"])
     totals = days.select(
         *plate,
         "di_datafile",
         F.sum("km_day").over(so_far(plate, "di_datafile")).alias("km"),
         F.count("*").over(so_far(plate, "di_datafile")).alias("days"),
     )
-    marked = join_as_of(kept, totals, plate, "checked_on", "di_datafile")
+    marked = join_as_of(usable_checks(checks), totals, plate, "checked_on", "di_datafile")
 
     by_day = Window.partitionBy(*plate).orderBy("checked_on")
     odometer, box_km, reported = (
@@ -141,6 +167,13 @@ def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(list_restarts(read_snapshots(spark, data_dir)))
 
 
+@job
+def restart_box_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per provider, the restarts within a term that the fitting of a new box explains."""
+    events = read_table(spark, data_dir, "box_events")
+    return as_doubles(match_box_swaps(list_restarts(read_snapshots(spark, data_dir)), events))
+
+
 @job
 def frozen_counter_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find spells of 30 days or more in which a box reported but its counters stood still."""

@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 from boxledger.functions.numbers import KM, add_up, or_zero
 from boxledger.functions.text import parse_decimal_comma
 from boxledger.jobs import job
+from boxledger.membership.terms import line_up_terms
 from boxledger.operators.columns import as_doubles
+from boxledger.operators.joins import join_null_safe
 from boxledger.operators.latest import greatest_row
 from boxledger.operators.spans import so_far
-from boxledger.plans.cleaning import valid_snapshots
+from boxledger.plans.cleaning import clean_snapshots
 from boxledger.schema import COUNTERS, TERM
 from boxledger.scheme import COUNTER_NOISE_KM
 from boxledger.sources.tables import read_snapshots
 
+# The statuses of readings that are taken as reported.
+TRUSTED = ("ok", "restart")
+
 _MAX_KM_PER_DAY = 1500
 
 
@@ -31,12 +36,24 @@ def repair_series(snapshots: DataFrame) -> DataFrame:
     far: it never falls, runs on across restarts, and is interpolated where a reading is replaced.
     """
     repaired = _interpolate(_accumulate(_flag_outliers(_day_readings(snapshots))))
-    return repaired.select(*TERM, "di_datafile", "km_reported", "status", "km_repaired")
+    shown = ("di_datafile", "revocation_seen", "km_reported", "status", "km_repaired")
+    return repaired.select(*TERM, *shown)
+
+
+def measure_overcount(snapshots: DataFrame) -> DataFrame:
+    """Per term, the ledger's distance against the repaired one, and the readings replaced."""
+    credited = line_up_terms(snapshots).select(*TERM, F.col("km").alias("km_ledger"))
+    repaired = repair_series(snapshots).groupBy(*TERM).agg(
+        F.max("km_repaired").alias("km_repaired"),
+        F.count_if(~F.col("status").isin(*TRUSTED)).alias("n_replaced"),
+    )
+    terms = join_null_safe(credited, repaired, TERM)
+    return terms.withColumn("km_overcounted", F.col("km_ledger") - F.col("km_repaired"))
 
 
 def _day_readings(snapshots: DataFrame) -> DataFrame:
     """Each day's latest reading, a readable one if there is any, with its own ``flaw``."""
-    rows = valid_snapshots(snapshots).withColumns(
+    rows = clean_snapshots(snapshots).withColumns(
         {name: parse_decimal_comma(F.col(name)) for name in COUNTERS}
     )
     readable = add_up(COUNTERS).isNotNull() & (F.least(*COUNTERS) >= 0)
@@ -45,6 +62,7 @@ def _day_readings(snapshots: DataFrame) -> DataFrame:
         totalled.withColumn("km_reported", add_up(COUNTERS).cast(KM)),
         [*TERM, "di_datafile"],
         ["readable", "di_run", "di_filename", "km_reported"],
+        F.bool_or(F.col("data_revoca").isNotNull()).alias("revocation_seen"),
     )
     has_driven = F.max("km_reported").over(so_far(TERM, "di_datafile")) > 0
     flaw = F.when(~F.col("readable"), "unreadable")
@@ -68,16 +86,18 @@ def _flag_outliers(days: DataFrame) -> DataFrame:
             "after": level(F.lead),
             "previous": F.lag(km).over(neighbours),
             "next": F.lead(km).over(neighbours),
-            "days": F.datediff("di_datafile", F.lag("di_datafile").over(neighbours)),
+            "since": F.coalesce(F.lag("di_datafile").over(neighbours), "data_attivazione"),
         }
     )
     before, after, noise = F.col("before"), F.col("after"), COUNTER_NOISE_KM
     carries_on = after >= before - noise
     drops_out = carries_on & (km < before - noise) & (km <= F.col("previous"))
     sticks_out = carries_on & (km > after * 2 + noise) & (km >= F.col("next"))
-    # Only speed can give away a spike that no later reading contradicts.
-    too_fast = km - F.greatest("previous", before) > F.col("days") * _MAX_KM_PER_DAY
-    flaw = F.when(drops_out, "dropout").when(sticks_out | (after.isNull() & too_fast), "spike")
+    # Where the series ends or restarts right after a spike, only speed can give it away.
+    elapsed = F.greatest(F.datediff("di_datafile", "since"), F.lit(1)).cast("long")
+    too_fast = km - F.greatest("previous", before) > elapsed * _MAX_KM_PER_DAY
+    breaks_off = or_zero(after) < km / 2
+    flaw = F.when(drops_out, "dropout").when(sticks_out | (breaks_off & too_fast), "spike")
     return placed.withColumn("flaw", F.coalesce("flaw", flaw)).select(*days.columns)
 
 
@@ -117,3 +137,9 @@ def _interpolate(days: DataFrame) -> DataFrame:
 def counter_series_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct each term's counter series without spikes, dropouts and unreadable values."""
     return as_doubles(repair_series(read_snapshots(spark, data_dir)))
+
+
+@job
+def ledger_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each term's distance the ledger owes to spikes and dropouts."""
+    return as_doubles(measure_overcount(read_snapshots(spark, data_dir)))

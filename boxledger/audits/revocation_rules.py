@@ -9,6 +9,7 @@ from boxledger.functions.numbers import add_up
 from boxledger.jobs import job
 from boxledger.operators import events
 from boxledger.operators.joins import join_null_safe
+from boxledger.operators.latest import greatest_row
 from boxledger.operators.series import Series, find_crowded, per_series
 from boxledger.plans import cleaning
 from boxledger.plans.distance import add_distance, ledger_order
@@ -16,8 +17,12 @@ from boxledger.plans.outline import end_rows, outline
 from boxledger.plans.revocations import settle, settled_outline
 from boxledger.schema import CONTRACT, PARSED_DATES, VEHICLE
 from boxledger.scheme import REVOCATION_WINDOW_DAYS
-from boxledger.sources.tables import read_snapshots
+from boxledger.sources.tables import read_snapshots, read_table
 
+# What a clerk gives a verdict on.
+CLAIM = ["targa_hmac", "data_revoca"]
+
+_CLEARING_RULES = ("on_activation", "healed", "repeated", "still_driving", "next_activation")
 _TRIED_WINDOWS = (30, 60, 90, 120, 180)
 
 
@@ -61,6 +66,33 @@ def explain_revocations(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def latest_verdicts(reviews: DataFrame) -> DataFrame:
+    """Per plate and revocation date, whether the last clerk to decide found it ``genuine``."""
+    decided = reviews.where(F.col("genuine").isNotNull())
+    latest = greatest_row(decided, CLAIM, ["reviewed_on", "review_id", "genuine"])
+    return latest.select(*CLAIM, "genuine")
+
+
+def score_rules(explained: DataFrame, reviews: DataFrame) -> DataFrame:
+    """From :func:`explain_revocations`, how often clerks found genuine what each rule decided.
+
+    A plate's revocation date counts under the last rule that any of its rows got as far as. A high
+    share under a clearing rule means that the rule throws out real revocations.
+    """
+    outcome = F.when(F.bool_or("stands"), "stands")
+    for rule in reversed(_CLEARING_RULES):
+        outcome = outcome.when(F.sum(f"n_{rule}") > 0, rule)
+    known = explained.where(F.col("targa_hmac").isNotNull())
+    claims = known.groupBy(*CLAIM).agg(outcome.alias("outcome"))
+    reviewed, genuine = F.count("genuine"), F.count_if("genuine")
+    return claims.join(latest_verdicts(reviews), CLAIM, "left").groupBy("outcome").agg(
+        F.count("*").alias("n_claims"),
+        reviewed.alias("n_reviewed"),
+        genuine.alias("n_genuine"),
+        F.try_divide(genuine, reviewed).alias("genuine_share"),
+    )
+
+
 def try_windows(snapshots: DataFrame, windows: Sequence[int] = _TRIED_WINDOWS) -> DataFrame:
     """Per provider, the revocations that would stand with each number of days as the window.
 
@@ -120,6 +152,13 @@ def revocation_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_revocations(read_snapshots(spark, data_dir))
 
 
+@job
+def revocation_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each revocation rule against the clerks' verdicts on the dates that it decided."""
+    reviews = read_table(spark, data_dir, "revocation_reviews")
+    return score_rules(explain_revocations(read_snapshots(spark, data_dir)), reviews)
+
+
 @job
 def revocation_window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the number of real revocations would change with a shorter or longer window."""

@@ -1,61 +1,60 @@
 """Ranking vehicles by signs that their box was tampered with.
 
 There are no confirmed cases to learn from, so the score is a rule that an inspector can read. It
-orders vehicles for attention; it is not a calibrated probability.
+orders vehicles for attention; it is not a calibrated probability. The signs are taken from the
+repaired counter series, so that a provider's glitches don't count against the owner.
 """
 
 from functools import reduce
 from operator import mul
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boxledger.audits.counters import (
-    RESTART_CLUES,
-    find_frozen_spells,
-    reconcile_odometers,
-    restart_cause,
-)
+from boxledger.audits.counters import find_frozen_spells, usable_checks
+from boxledger.audits.repair import TRUSTED, repair_series
 from boxledger.feeds.boxes import distinct_messages, pair_outages
 from boxledger.jobs import job
-from boxledger.operators.counters import counter_step, is_restart
-from boxledger.operators.measures import Previous
 from boxledger.operators.ranks import rank_descending
-from boxledger.operators.series import Series
-from boxledger.plans.distance import group_term_days, per_vehicle
 from boxledger.schema import VEHICLE
 from boxledger.sources.folders import checkpoint
 from boxledger.sources.tables import read_snapshots, read_table
 
-# For each sign, the score that it can reach alone, and the amount at which it reaches half of that.
-# A parked vehicle also freezes its counters and a faulty box also restarts, so those weigh least.
+# For each sign, the score that it can reach alone, and the amount per term at which it reaches half
+# of that. A parked vehicle also freezes its counters and a swapped box also restarts.
 _SIGNS = {
-    "frozen_days": (0.3, 90),
-    "restarts": (0.3, 4),
-    "outage_hours": (0.5, 240),
-    "tamper_alerts": (0.6, 2),
-    "unrecorded_km": (0.8, 2000),
+    "frozen_days": (0.3, 60),
+    "restarts": (0.2, 1),
+    "long_outages": (0.4, 1),
+    "tamper_alerts": (0.5, 1),
+    "unrecorded_km": (0.9, 1000),
 }
 
+_LONG_OUTAGE_SECONDS = 24 * 3600
+
+# A sound box records most of what the odometer shows; only the shortfall below this share counts.
+_EXPECTED_SHARE = 0.6
+
+# A higher pace between two inspections means a mistyped reading.
+_MAX_ODOMETER_KM_PER_DAY = 300
+
 
 def score_tampering(snapshots: DataFrame, events: DataFrame, checks: DataFrame) -> DataFrame:
     """One row per vehicle with a known plate: its signs, ``risk_score`` and ``risk_rank``.
 
-    Signs combine like independent chances, so several weak ones can outrank a strong one.
-    ``main_sign`` names the strongest, and is null for a vehicle that shows none.
+    Signs are taken per term of the plate, so that long membership is no risk in itself. They
+    combine like independent chances, and several weak ones can outrank a strong one. ``main_sign``
+    names the strongest, and is null for a vehicle that shows none.
     """
-    known = snapshots.where(F.col("targa_hmac").isNotNull())
-    days = checkpoint(per_vehicle(known, _describe_days, through="data_revoca"))
-    signs = _vehicle_signs(days).join(_plate_signs(days, events, checks), "targa_hmac", "left")
-    strengths = {
-        sign: most * F.col(sign) / (F.col(sign) + half) for sign, (most, half) in _SIGNS.items()
-    }
-    score = 1 - reduce(mul, (1 - strength for strength in strengths.values()))
-    strongest = F.greatest(
-        *(F.struct(strength, F.lit(sign).alias("sign")) for sign, strength in strengths.items())
-    )
-    scored = signs.fillna(0).select(
+    days = checkpoint(repair_series(snapshots.where(F.col("targa_hmac").isNotNull())))
+    plates = _odometer_signs(days, checks).join(_message_signs(events), "targa_hmac", "left")
+    signs = _counter_signs(days).join(plates, "targa_hmac").fillna(0)
+
+    score = 1 - reduce(mul, (1 - _strength(sign) for sign in _SIGNS))
+    strongest = F.greatest(*(F.struct(_strength(s), F.lit(s).alias("sign")) for s in _SIGNS))
+    scored = signs.select(
         *VEHICLE,
+        "terms",
         *_SIGNS,
         F.when(score > 0, strongest["sign"]).alias("main_sign"),
         F.round(score, 4).alias("risk_score"),
@@ -63,44 +62,61 @@ def score_tampering(snapshots: DataFrame, events: DataFrame, checks: DataFrame)
     return rank_descending(checkpoint(scored), [], "risk_score", "risk_rank").drop("group_size")
 
 
-def _describe_days(readings: DataFrame, series: Series) -> DataFrame:
-    """Per term and file day, all that the signs need of the ledger, so that it is built once."""
-    placed = series.add(readings, previous=Previous(*RESTART_CLUES))
-    in_mid_term = ~restart_cause().isin("provider_change", "new_term")
-    return group_term_days(
-        placed,
-        F.count_if(is_restart("km_tot") & in_mid_term).alias("restarts"),
-        F.sum(counter_step("km_tot")).alias("km_day"),
-    )
+def _strength(sign: str) -> Column:
+    most, half = _SIGNS[sign]
+    return most * F.col(sign) / (F.col(sign) + half * F.col("terms"))
 
 
-def _vehicle_signs(days: DataFrame) -> DataFrame:
-    """Days of frozen counters without a revocation, and restarts in the middle of a term."""
-    spells = find_frozen_spells(days).where(~F.col("revocation_seen"))
-    sightings = days.selectExpr(*VEHICLE, "0 AS frozen_days", "restarts").union(
-        spells.selectExpr(*VEHICLE, "datediff(last_day, first_day)", "0")
+def _counter_signs(days: DataFrame) -> DataFrame:
+    """Per vehicle, the days of frozen counters without a revocation, and restarts within terms."""
+    trusted = days.where(F.col("status").isin(*TRUSTED)).withColumnRenamed("km_reported", "km_tot")
+    spells = find_frozen_spells(trusted).where(~F.col("revocation_seen"))
+    sightings = days.selectExpr(*VEHICLE, "0 AS frozen_days", "status").union(
+        spells.selectExpr(*VEHICLE, "datediff(last_day, first_day)", "NULL")
     )
     return sightings.groupBy(*VEHICLE).agg(
-        F.sum("frozen_days").alias("frozen_days"), F.sum("restarts").alias("restarts")
+        F.sum("frozen_days").alias("frozen_days"),
+        F.count_if(F.col("status") == "restart").alias("restarts"),
     )
 
 
-def _plate_signs(days: DataFrame, events: DataFrame, checks: DataFrame) -> DataFrame:
-    """Hours without power, the box's own alerts, and km on the odometer that the box missed."""
+def _message_signs(events: DataFrame) -> DataFrame:
+    """Per plate, the long outages and the box's own alerts.
+
+    Outages are counted, not summed: one lost message would make an outage seem to last for months.
+    """
     alerts = distinct_messages(events.where(F.col("event_type") == "TAMPER"), "targa_hmac")
-    plate_days = days.groupBy("targa_hmac", "di_datafile").agg(F.sum("km_day").alias("km_day"))
-    intervals = reconcile_odometers(plate_days, checks)
-    short = intervals.where(F.col("finding") == "under_recorded")
-    sightings = (
-        alerts.selectExpr("targa_hmac", "0 AS seconds", "1 AS alerts", "0 AS km")
-        .union(pair_outages(events).selectExpr("targa_hmac", "outage_seconds", "0", "0"))
-        .union(short.selectExpr("targa_hmac", "0", "0", "odometer_diff - box_km"))
+    outages = pair_outages(events).where(F.col("outage_seconds") >= _LONG_OUTAGE_SECONDS)
+    return (
+        outages.unionByName(alerts, allowMissingColumns=True)
+        .groupBy("targa_hmac")
+        .agg(F.count("lost_at").alias("long_outages"), F.count("event_id").alias("tamper_alerts"))
+    )
+
+
+def _odometer_signs(days: DataFrame, checks: DataFrame) -> DataFrame:
+    """Per plate, its ``terms``, and how far the box fell behind the odometer's usual pace.
+
+    Only the time from each activation to the term's last report counts, since the odometer also
+    runs while there is no box.
+    """
+    by_day = Window.partitionBy("targa_hmac").orderBy("checked_on")
+    driven = F.col("odometer_km") - F.lag("odometer_km").over(by_day)
+    elapsed = F.datediff("checked_on", F.lag("checked_on").over(by_day))
+    intervals = usable_checks(checks).withColumn("pace", driven / elapsed)
+    plausible = intervals.where(F.col("pace").between(0, _MAX_ODOMETER_KM_PER_DAY))
+    paces = plausible.groupBy("targa_hmac").agg(F.median("pace").alias("pace"))
+
+    terms = days.groupBy("targa_hmac", "data_attivazione").agg(
+        F.max("km_repaired").alias("km"),
+        F.greatest(F.datediff(F.max("di_datafile"), "data_attivazione"), F.lit(0)).alias("days"),
     )
-    return sightings.groupBy("targa_hmac").agg(
-        F.round(F.sum("seconds") / 3600, 1).alias("outage_hours"),
-        F.sum("alerts").alias("tamper_alerts"),
-        F.sum("km").cast("double").alias("unrecorded_km"),
+    plates = terms.groupBy("targa_hmac").agg(
+        F.count("*").alias("terms"), F.sum("km").alias("km"), F.sum("days").alias("days")
     )
+    shortfall = F.round(F.col("pace") * F.col("days") * _EXPECTED_SHARE - F.col("km"))
+    unrecorded = F.greatest(shortfall, F.lit(0)).alias("unrecorded_km")
+    return plates.join(paces, "targa_hmac", "left").select("targa_hmac", "terms", unrecorded)
 
 
 @job

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxledger.functions.numbers import divide_rounded
+from boxledger.functions.numbers import divide_rounded, or_zero
 from boxledger.functions.text import fold_code, parse_date
+from boxledger.identity.register import with_register_record
 from boxledger.jobs import job
 from boxledger.operators.columns import as_doubles, sum_buckets
 from boxledger.operators.latest import greatest_row
@@ -50,6 +51,20 @@ def measure_usage(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def pool_by_owner(usage: DataFrame, registry: DataFrame) -> DataFrame:
+    """From :func:`measure_usage`, the totals of each owner's terms per year of activation.
+
+    A term belongs to whoever owned the plate when it began. Terms of unknown owners are left out.
+    """
+    totals = [F.sum(name).alias(name) for name in ("terms", "km_limit", "km_used", "km_over")]
+    counted = usage.withColumns({"terms": F.lit(1), "km_over": or_zero("km_over")})
+    starts = counted.groupBy("targa_hmac", "data_attivazione").agg(*totals)
+    owned = with_register_record(starts, "data_attivazione", registry, ["owner_id"])
+    year = F.year("data_attivazione").alias("activation_year")
+    grouped = owned.where(F.col("owner_id").isNotNull()).groupBy("owner_id", year)
+    return grouped.agg(F.count_distinct("targa_hmac").alias("plates"), *totals)
+
+
 def audit_allowances(snapshots: DataFrame, rules: DataFrame) -> DataFrame:
     """Each term's latest reported base allowance against the rule in force at its activation.
 
@@ -98,6 +113,13 @@ def allowance_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(measure_usage(read_snapshots(spark, data_dir)))
 
 
+@job
+def owner_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each owner's yearly allowances and distance over all the vehicles they enrolled."""
+    registry = read_table(spark, data_dir, "vehicle_registry")
+    return as_doubles(pool_by_owner(measure_usage(read_snapshots(spark, data_dir)), registry))
+
+
 @job
 def allowance_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the base allowance of each term against the rule in force at its activation."""

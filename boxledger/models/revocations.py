@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxledger.audits import revocation_evidence as evidence
+from boxledger.audits.revocation_rules import CLAIM, latest_verdicts
 from boxledger.jobs import job
 from boxledger.models.training import add_probability, feature_vector, split_by_time
 from boxledger.operators.events import is_healed
-from boxledger.operators.latest import greatest_row
 from boxledger.plans.cleaning import valid_snapshots
 from boxledger.plans.distance import plate_days
 from boxledger.scheme import REVOCATION_WINDOW_DAYS
 from boxledger.sources.folders import checkpoint
 from boxledger.sources.tables import read_snapshots, read_table
 
-_CLAIM = ["targa_hmac", "data_revoca"]
-
 
 def describe_claims(snapshots: DataFrame, events: DataFrame) -> DataFrame:
     """One row per plate and revocation date as reported, with its ``features``.
@@ -24,10 +22,10 @@ def describe_claims(snapshots: DataFrame, events: DataFrame) -> DataFrame:
     say, and whether the vehicle went on driving.
     """
     day = F.col("data_revoca")
-    rows = valid_snapshots(snapshots.where(day.isNotNull())).dropna(subset=_CLAIM)
+    rows = valid_snapshots(snapshots.where(day.isNotNull())).dropna(subset=CLAIM)
     healed = is_healed("data_revoca", "data_riattivazione", REVOCATION_WINDOW_DAYS)
     by_day = Window.partitionBy("targa_hmac").orderBy(day)
-    claims = rows.groupBy(*_CLAIM).agg(
+    claims = rows.groupBy(*CLAIM).agg(
         F.count("*").alias("n_rows"),
         F.datediff(F.max("di_datafile"), day).alias("repeated_for"),
         F.bool_or(day <= F.col("data_attivazione")).alias("before_term"),
@@ -51,16 +49,14 @@ def describe_claims(snapshots: DataFrame, events: DataFrame) -> DataFrame:
         F.log1p("n_faults"),
         F.col("removal_event_id").isNotNull(),
     ]
-    return described.select(*_CLAIM, feature_vector(features))
+    return described.select(*CLAIM, feature_vector(features))
 
 
 def score_claims(snapshots: DataFrame, events: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every reported revocation with its latest verdict, if any, and the chance that it is real."""
-    decided = reviews.where(F.col("genuine").isNotNull())
-    verdicts = greatest_row(decided, _CLAIM, ["reviewed_on", "review_id", "genuine"])
     split = split_by_time("genuine", "data_revoca", unlabelled="unlabelled")
-    labelled = describe_claims(snapshots, events).join(verdicts, _CLAIM, "left")
-    cases = checkpoint(labelled.select(*_CLAIM, "genuine", split, "features"))
+    labelled = describe_claims(snapshots, events).join(latest_verdicts(reviews), CLAIM, "left")
+    cases = checkpoint(labelled.select(*CLAIM, "genuine", split, "features"))
     return add_probability(cases, "genuine", "p_genuine").drop("features")
 
 

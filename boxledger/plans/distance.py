@@ -117,12 +117,11 @@ def sum_plate_days(ledger: DataFrame) -> DataFrame:
     )
 
 
-def group_term_days(readings: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per term and file day, the greatest ``km_tot``, ``revocation_seen`` and ``aggregates``."""
+def group_term_days(readings: DataFrame) -> DataFrame:
+    """One row per term and file day: its greatest ``km_tot``, and whether it had a revocation."""
     return readings.groupBy(*TERM, "di_datafile").agg(
         F.max("km_tot").alias("km_tot"),
         F.bool_or(F.col("data_revoca").isNotNull()).alias("revocation_seen"),
-        *aggregates,
     )
 
 

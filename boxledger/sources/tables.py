@@ -1,12 +1,13 @@
 """Reading input tables against their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boxledger.schema import SNAPSHOTS, TABLES
 
-# Below the first size one task is quick enough. Above the second, per core, a scan has enough row
-# groups of its own.
+# One task is quick enough for the first size. Beyond the second for each core, a scan has enough
+# row groups of its own.
 _SINGLE_TASK_BYTES = 2 << 20
 _ROW_GROUP_BYTES = 32 << 20
 
@@ -71,6 +72,12 @@ def spread_small_scan(rows: DataFrame) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if _SINGLE_TASK_BYTES < size < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(cores)
-    return rows
+    if not _SINGLE_TASK_BYTES < size < cores * _ROW_GROUP_BYTES:
+        return rows
+    if size > cores * _SINGLE_TASK_BYTES and _tasks_with_rows(rows) * 2 >= cores:
+        return rows
+    return rows.repartition(cores)
+
+
+def _tasks_with_rows(rows: DataFrame) -> int:
+    return rows.select(F.spark_partition_id()).distinct().count()

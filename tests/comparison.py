@@ -35,11 +35,13 @@ def stated_rows(name: str, data_dir: str, **settings: str) -> list[dict]:
     return run_sql(statement(name, **settings), data_dir).to_pylist()
 
 
-def assert_matches_statement(result: DataFrame, name: str, data_dir: str, **settings: str) -> int:
-    """The result has the columns, types and rows of the statement ``name``. Gives their number."""
+def assert_matches_statement(
+    result: DataFrame | pa.Table, name: str, data_dir: str, **settings: str
+) -> None:
+    """The result has the columns, types and rows of the statement ``name``."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(statement(name, **settings), data_dir)
-    assert_same_table(result.toArrow(), expected, APPROXIMATE.get(name, set()))
-    return expected.num_rows
+    assert_same_table(actual, expected, APPROXIMATE.get(name, set()))
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:

@@ -6,6 +6,7 @@ Values come from small sets, so that ties, copies and the borders of every rule
 from random import Random
 
 from boxledger.schema import CONTRACT, COUNTERS, PARSED_DATES, PROVIDER_FIELDS, VEHICLE_TYPE
+from boxledger.scheme import FAULT_TYPES
 from tests.builders import day, day_text, message, moment, snapshot
 
 PLACEHOLDER = "placeholder"
@@ -18,7 +19,7 @@ _BAD_DATES = ["", " ", "31-02-2024", "0000-00-00", "1-1-2023", "01-01-2023 ", "
 _ODD_COUNTERS = [None, "", " ", "n.d.", "1.234,5", "1 km", "1e3", " 7,5 ", "-3,005", "0.004", "+50"]
 _ODD_TEXT = [None, "", "ND", " m1", "euro3 ", "diesel", 'a;"b"\r\n', "\\N"]
 _READINGS = [0, 50, 100, 100.01, 150, 200, 250, 799.99, 800, 900, 1000, 5000]
-_TYPES = ["POWER_LOST", "POWER_BACK", "GPS_LOST", "REBOOT", "TAMPER", "REMOVE", "reboot", None]
+_TYPES = [*FAULT_TYPES, "POWER_BACK", "TAMPER", "INSTALL", "REMOVE", "reboot", None]
 _DETAILS = [
     '{"firmware": "1.0", "volts": 12.5}',
     '{"volts": 12, "firmware": "2.0", "dump": "]"} ',
@@ -90,7 +91,7 @@ def _term(random: Random, plate: str | None, provider: str | None, activated: in
             delay=random.choice([1, 1, 1, 1, 8, 379]),
             tsp=provider,
             km_max_percorribili=random.choice([1000, 1000, 250, 0, None]),
-            soglia=random.choice([900, 1000, None]),
+            soglia=random.choice([800, 900, 1000, 1100, None, None]),
             data_raggiungimento_km_max=random.choice([*[None] * 20, "soon", day_text(age)]),
             a1_u_eco="100" if parked else random.choice(["0", "0", "50", "100"]),
             a2_a_noeco="0" if parked else random.choice(["0", "0", "50"]),

@@ -12,7 +12,7 @@ from boxledger.plans.report import build_report
 from boxledger.plans.reruns import loaded_by
 from boxledger.plans.terms import count_contract_totals, list_served_terms
 from boxledger.schema import COUNTERS, PARSED_DATES, REQUIRED_FIELDS, TERM
-from boxledger.sources.tables import read_snapshots
+from boxledger.sources.tables import read_snapshots, read_source, spread_small_scan
 from tests.builders import day
 from tests.comparison import plan_of
 
@@ -43,6 +43,18 @@ def test_ordinary_vehicles_are_scanned_and_shuffled_once(snapshots, compute):
     assert not [name for name in operators if "Join" in name or "Python" in name]
 
 
+def test_a_source_bucketed_by_plate_needs_no_shuffle(spark, snapshots, tmp_path):
+    snapshots.write.bucketBy(4, "targa_hmac").saveAsTable("by_plate", path=str(tmp_path / "table"))
+    assert "Exchange" not in plan_of(build_report(read_source(spark, "by_plate")))
+
+
+@pytest.mark.parametrize(("files", "spread"), [(1, True), (8, False)])
+def test_a_scan_is_spread_only_if_it_would_leave_cores_idle(spark, tmp_path, files, spread):
+    path = str(tmp_path / "table")
+    spark.range(3_000_000, numPartitions=files).selectExpr("xxhash64(id)").write.parquet(path)
+    assert ("Exchange" in plan_of(spread_small_scan(spark.read.parquet(path)))) == spread
+
+
 def test_cleaning_parses_each_field_once_and_never_shuffles(snapshots):
     plan = plan_of(counter_readings(snapshots))
     assert plan.count("RLIKE") == len(PARSED_DATES) + len(COUNTERS)

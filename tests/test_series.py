@@ -71,6 +71,7 @@ def test_a_small_table_has_no_crowded_key(spark):
 
 def test_identical_rows_of_one_key_are_shared_among_tasks(spark, configure):
     configure(PIECE_ROWS_SETTING, 500)
+    configure("spark.sql.shuffle.partitions", 8)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     copies = spark.range(40_000, numPartitions=8).selectExpr("'hot' AS key", "1 AS time")
 
@@ -83,6 +84,7 @@ def test_identical_rows_of_one_key_are_shared_among_tasks(spark, configure):
 
 
 def test_an_even_sort_splits_equal_rows(spark, configure):
+    configure("spark.sql.shuffle.partitions", 8)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(8_000, numPartitions=8).selectExpr("if(id < 7000, 1, 0) AS value")
     ordered = sort_evenly(rows, "value").withColumn("task", F.spark_partition_id()).toPandas()
