@@ -10,7 +10,7 @@ from boxledger.operators.counters import is_restart
 from boxledger.operators.joins import join_as_of
 from boxledger.operators.latest import greatest_row
 from boxledger.operators.measures import Previous, RowNumber
-from boxledger.operators.series import Series
+from boxledger.operators.series import Series, find_crowded, per_key
 from boxledger.operators.spans import number_runs, so_far
 from boxledger.plans.cleaning import counter_readings
 from boxledger.plans.distance import group_term_days, per_vehicle, plate_days, vehicle_days
@@ -93,6 +93,15 @@ def find_frozen_spells(days: DataFrame) -> DataFrame:
     return spells.where(F.datediff("last_day", "first_day") >= _MIN_FROZEN_DAYS).drop("spell")
 
 
+def list_frozen_spells(snapshots: DataFrame) -> DataFrame:
+    """The frozen spells of every term, from the readings as they were reported."""
+
+    def spells(readings: DataFrame) -> DataFrame:
+        return find_frozen_spells(group_term_days(readings))
+
+    return per_key(counter_readings(snapshots), spells, find_crowded(snapshots, VEHICLE))
+
+
 def find_outliers(days: DataFrame) -> DataFrame:
     """From :func:`vehicle_days`, the days far above the vehicle's median distance per day.
 
@@ -177,8 +186,7 @@ def restart_box_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def frozen_counter_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find spells of 30 days or more in which a box reported but its counters stood still."""
-    days = group_term_days(counter_readings(read_snapshots(spark, data_dir)))
-    return as_doubles(find_frozen_spells(days))
+    return as_doubles(list_frozen_spells(read_snapshots(spark, data_dir)))
 
 
 @job

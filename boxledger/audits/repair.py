@@ -9,16 +9,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boxledger.functions.numbers import KM, add_up, or_zero
+from boxledger.functions.numbers import add_up, or_zero
 from boxledger.functions.text import parse_decimal_comma
 from boxledger.jobs import job
 from boxledger.membership.terms import line_up_terms
-from boxledger.operators.columns import as_doubles
+from boxledger.operators.columns import as_doubles, compute_once, sum_buckets
 from boxledger.operators.joins import join_null_safe
 from boxledger.operators.latest import greatest_row
+from boxledger.operators.series import find_crowded, per_key
 from boxledger.operators.spans import so_far
 from boxledger.plans.cleaning import clean_snapshots
-from boxledger.schema import COUNTERS, TERM
+from boxledger.schema import COUNTERS, TERM, VEHICLE
 from boxledger.scheme import COUNTER_NOISE_KM
 from boxledger.sources.tables import read_snapshots
 
@@ -35,9 +36,13 @@ def repair_series(snapshots: DataFrame) -> DataFrame:
     *dropout* and *spike* for a reading that is replaced. ``km_repaired`` is the term's distance so
     far: it never falls, runs on across restarts, and is interpolated where a reading is replaced.
     """
-    repaired = _interpolate(_accumulate(_flag_outliers(_day_readings(snapshots))))
-    shown = ("di_datafile", "revocation_seen", "km_reported", "status", "km_repaired")
-    return repaired.select(*TERM, *shown)
+
+    def repair(readings: DataFrame) -> DataFrame:
+        repaired = _interpolate(_accumulate(_flag_outliers(_day_readings(readings))))
+        shown = ("di_datafile", "revocation_seen", "km_reported", "status", "km_repaired")
+        return repaired.select(*TERM, *shown)
+
+    return per_key(_read_counters(snapshots), repair, find_crowded(snapshots, VEHICLE))
 
 
 def measure_overcount(snapshots: DataFrame) -> DataFrame:
@@ -51,15 +56,18 @@ def measure_overcount(snapshots: DataFrame) -> DataFrame:
     return terms.withColumn("km_overcounted", F.col("km_ledger") - F.col("km_repaired"))
 
 
-def _day_readings(snapshots: DataFrame) -> DataFrame:
-    """Each day's latest reading, a readable one if there is any, with its own ``flaw``."""
-    rows = clean_snapshots(snapshots).withColumns(
-        {name: parse_decimal_comma(F.col(name)) for name in COUNTERS}
-    )
+def _read_counters(snapshots: DataFrame) -> DataFrame:
+    """Add the ledger's total as ``km_reported``, and whether all ten counters were ``readable``."""
+    counters = {name: parse_decimal_comma(F.col(name)) for name in COUNTERS}
     readable = add_up(COUNTERS).isNotNull() & (F.least(*COUNTERS) >= 0)
-    totalled = rows.withColumn("readable", readable).fillna(0, COUNTERS)
+    rows = compute_once(clean_snapshots(snapshots), counters).withColumn("readable", readable)
+    return sum_buckets(rows.fillna(0, COUNTERS), {"km_reported": COUNTERS})
+
+
+def _day_readings(readings: DataFrame) -> DataFrame:
+    """Each day's latest reading, a readable one if there is any, with its own ``flaw``."""
     days = greatest_row(
-        totalled.withColumn("km_reported", add_up(COUNTERS).cast(KM)),
+        readings,
         [*TERM, "di_datafile"],
         ["readable", "di_run", "di_filename", "km_reported"],
         F.bool_or(F.col("data_revoca").isNotNull()).alias("revocation_seen"),

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from boxledger.functions.numbers import or_zero
 from boxledger.jobs import job
 from boxledger.membership.terms import line_up_terms
-from boxledger.operators.joins import join_null_safe
+from boxledger.operators.joins import broadcast_if_small
 from boxledger.operators.spans import find_gaps
 from boxledger.plans.cleaning import rejection_reason, valid_snapshots
 from boxledger.schema import PROVIDER_FIELDS, SNAPSHOT_KEY, SNAPSHOTS, TERM
 from boxledger.scheme import REPORTING_START, RUN_DATE
+from boxledger.sources.folders import checkpoint
 from boxledger.sources.tables import read_snapshots, read_table
 
 _LONG_SILENCE_DAYS = 30
@@ -24,9 +25,13 @@ def classify_duplicates(snapshots: DataFrame) -> DataFrame:
 
     A *copy* has one content in one load run, and a *resent* one the same content in several. A
     *conflict* has several contents in one run; a *corrected* one changed only between runs.
+
+    Most snapshots come once. Counting the hashes of their keys rules those out, and only the others
+    are compared in full.
     """
-    counts = snapshots.groupBy(*SNAPSHOT_KEY).count()
-    repeated = join_null_safe(snapshots, counts.where("count > 1"), SNAPSHOT_KEY, "left_semi")
+    hashed = snapshots.withColumn("key_hash", F.xxhash64(*SNAPSHOT_KEY))
+    shared = checkpoint(hashed.groupBy("key_hash").count().where("count > 1").drop("count"))
+    repeated = hashed.join(broadcast_if_small(shared), "key_hash", "left_semi")
     content = F.struct(*(name for name in PROVIDER_FIELDS.names if name not in SNAPSHOT_KEY))
     versions = repeated.groupBy(*SNAPSHOT_KEY, "di_run", content.alias("content")).agg(
         F.count("*").alias("copies"), F.max("di_date").alias("loaded")
@@ -44,7 +49,7 @@ def classify_duplicates(snapshots: DataFrame) -> DataFrame:
         contents.alias("n_versions"),
         kind.alias("kind"),
         F.max("loaded").alias("last_loaded"),
-    )
+    ).where(F.col("n_rows") > 1)
 
 
 def score_feeds(snapshots: DataFrame, providers: DataFrame) -> DataFrame:
@@ -90,7 +95,7 @@ def find_missing_files(
     plates = F.count_distinct("targa_hmac").alias("plates")
     delivered = snapshots.groupBy("tsp", "di_datafile").agg(plates)
     gaps = find_gaps(owed, delivered, ["tsp"], "di_datafile")
-    day_before = F.when(F.datediff("first_day", "seen_before") == 1, F.col("plates"))
+    day_before = F.when(F.datediff("first_day", "before.di_datafile") == 1, F.col("before.plates"))
     return gaps.select(*owed.columns, "n_days", or_zero(day_before).alias("plates_day_before"))
 
 
@@ -101,9 +106,9 @@ def find_silences(snapshots: DataFrame, first_day: date, last_day: date) -> Data
         F.greatest("data_attivazione", F.lit(first_day)).alias("first_day"),
         F.least(F.date_sub("ended_on", 1), F.lit(last_day)).alias("last_day"),
     )
-    reported = valid_snapshots(snapshots).select(*TERM, "di_datafile").distinct()
+    reported = valid_snapshots(snapshots).select(*TERM, "di_datafile")
     gaps = find_gaps(expected, reported, TERM, "di_datafile", _LONG_SILENCE_DAYS)
-    resumed = F.col("seen_after").isNotNull().alias("resumed")
+    resumed = F.col("after").isNotNull().alias("resumed")
     return gaps.select(*expected.columns, "n_days", resumed)
 
 

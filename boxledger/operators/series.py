@@ -119,6 +119,20 @@ def per_series(
     return ordinary.unionByName(stitched.drop(_KEY, _PIECE, _PLACE))
 
 
+def per_key(
+    rows: DataFrame, compute: Callable[[DataFrame], DataFrame], crowded: CrowdedKeys
+) -> DataFrame:
+    """Run ``compute``, which reduces each key to a row per day before it uses windows per key.
+
+    That is safe for crowded keys as it stands, at the price of two shuffles. Ordinary keys have
+    little to reduce, so they are brought together first, and both steps share that one shuffle.
+    """
+    if not crowded.hashes:
+        return compute(rows.repartition(*crowded.keys))
+    ordinary = compute(rows.where(~crowded.holds_row()).repartition(*crowded.keys))
+    return ordinary.unionByName(compute(rows.where(crowded.holds_row())))
+
+
 def add_measures(
     rows: DataFrame,
     keys: Sequence[str],

@@ -1,7 +1,7 @@
 """Spans, runs and gaps in time.
 
-These operators use a plain window per key. Give them rows that are already reduced to a few per key
-and day, so that the calendar bounds a key's rows.
+These operators bring each key's distinct rows together in one task. Give them only a few distinct
+rows per key and day, so that the calendar bounds their number.
 """
 
 from collections.abc import Sequence
@@ -27,15 +27,13 @@ def span_marks(spans: DataFrame, keys: Sequence[str], start: str, end: str) -> D
     return spans.select(*keys, F.inline(F.array(*marks)))
 
 
-def merge_marks(marks: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The marks of the union of each key's spans, one row per key and marked day.
-
-    ``change`` is +1 where the key becomes covered, -1 where it stops being so, and otherwise 0.
-    """
-    days = marks.groupBy(*keys, "day").agg(F.sum("change").alias("change"), *aggregates)
+def merge_marks(marks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The marks of the union of each key's spans: +1 where cover begins and -1 where it ends."""
+    days = marks.groupBy(*keys, "day").agg(F.sum("change").alias("change"))
     open_after = F.sum("change").over(so_far(keys, "day"))
     open_before = open_after - F.col("change")
-    return days.withColumn("change", (open_after > 0).cast("int") - (open_before > 0).cast("int"))
+    turn = (open_after > 0).cast("int") - (open_before > 0).cast("int")
+    return days.withColumn("change", turn).where(F.col("change") != 0)
 
 
 def number_runs(
@@ -62,30 +60,22 @@ def find_gaps(
 ) -> DataFrame:
     """The longest runs of expected days on which a key was not seen; null matches null.
 
-    ``expected`` has one row per key, with an inclusive ``first_day`` and ``last_day``; ``seen`` has
-    one per key and day. A result row has the bounds and ``n_days`` of a gap, the nearest days seen
-    on either side (``seen_before``, ``seen_after``) and the other columns of the row seen before.
-    No calendar is generated, so long periods cost nothing.
+    ``expected`` has one row per key, with an inclusive ``first_day`` and ``last_day``. Rows of
+    ``seen`` with the same key and day must be equal. A result row has the bounds and ``n_days`` of
+    a gap, and the nearest rows seen on either side as the structs ``before`` and ``after``. No
+    calendar is generated, so long periods cost nothing.
     """
-    by_day = Window.partitionBy(*keys).orderBy(day)
-    others = [name for name in seen.columns if name not in (*keys, day)]
-    placed = seen.withColumns(
-        {"_is_first": F.lag(day).over(by_day).isNull(), "_next": F.lead(day).over(by_day)}
+    sighting = F.struct(day, *(name for name in seen.columns if name not in (*keys, day)))
+    days = seen.groupBy(*keys).agg(F.sort_array(F.collect_set(sighting)).alias("after"))
+    shifted = days.withColumn("before", F.array_insert("after", 1, F.lit(None)))
+    before, after = F.col("before")[day], F.col("after")[day]
+    silences = shifted.select(*keys, F.inline(F.arrays_zip("before", "after"))).where(
+        F.coalesce(F.datediff(after, before) > min_days, F.lit(True))
     )
-    # Every day seen opens a silence, and a key's first day also closes one.
-    closes = F.explode(F.array_distinct(F.array(F.lit(False), "_is_first")))
-    sides = placed.withColumn("_closes", closes)
-    opens = ~F.col("_closes")
-    silences = sides.select(
-        *keys,
-        F.when(opens, F.col(day)).alias("seen_before"),
-        F.when(opens, F.col("_next")).otherwise(F.col(day)).alias("seen_after"),
-        *(F.when(opens, F.col(name)).alias(name) for name in others),
-    ).where(F.coalesce(F.datediff("seen_after", "seen_before") > min_days, F.lit(True)))
     gaps = join_null_safe(expected, silences, keys, "left").withColumns(
         {
-            "first_day": F.greatest("first_day", F.date_add("seen_before", 1)),
-            "last_day": F.least("last_day", F.date_sub("seen_after", 1)),
+            "first_day": F.greatest("first_day", F.date_add(before, 1)),
+            "last_day": F.least("last_day", F.date_sub(after, 1)),
         }
     )
     n_days = F.datediff("last_day", "first_day") + 1

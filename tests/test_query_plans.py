@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from boxledger.audits.counters import list_frozen_spells
+from boxledger.audits.repair import repair_series
 from boxledger.audits.revocation_rules import group_episodes
 from boxledger.membership.terms import line_up_terms, status_on
 from boxledger.plans.cleaning import counter_readings, valid_snapshots
@@ -35,6 +37,8 @@ def detail(plan: str, name: str) -> str:
         status_on,
         count_contract_totals,
         list_served_terms,
+        list_frozen_spells,
+        repair_series,
     ],
 )
 def test_ordinary_vehicles_are_scanned_and_shuffled_once(snapshots, compute):
