@@ -13,4 +13,4 @@ SELECT $vehicle, row_number() OVER (PARTITION BY $vehicle ORDER BY place) AS res
             WHEN di_datafile - prev_day > 1 THEN 'missing_days'
             ELSE 'unexplained' END AS cause
 FROM paired
-WHERE change < -100
+WHERE change < -100 AND place > 1

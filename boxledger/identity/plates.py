@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from boxledger.functions.text import fold_code
 from boxledger.jobs import job
 from boxledger.operators.graphs import connected_groups
+from boxledger.operators.joins import join_back
 from boxledger.sources.folders import checkpoint
 from boxledger.sources.tables import read_snapshots
 
@@ -23,7 +24,7 @@ def group_hashes(snapshots: DataFrame) -> DataFrame:
 
     named = seen.where(F.col("plate").isNotNull())
     anchors = named.groupBy("plate").agg(F.min("targa_hmac").alias("anchor"))
-    linked = connected_groups(named.join(anchors, "plate"), "targa_hmac", "anchor")
+    linked = connected_groups(join_back(named, anchors, "plate"), "targa_hmac", "anchor")
 
     # A number plate counts towards the group of its anchor, and so exactly once.
     counted = seen.selectExpr("targa_hmac", "0 AS plates").union(anchors.selectExpr("anchor", "1"))
@@ -34,7 +35,7 @@ def group_hashes(snapshots: DataFrame) -> DataFrame:
     sizes = members.groupBy("group_hmac").agg(
         F.count("*").alias("n_hashes"), F.sum("plates").alias("n_plates")
     )
-    return members.join(sizes, "group_hmac").select("targa_hmac", *sizes.columns)
+    return join_back(members, sizes, "group_hmac").select("targa_hmac", *sizes.columns)
 
 
 @job

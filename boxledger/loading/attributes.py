@@ -55,13 +55,22 @@ class AttributeHistory:
         """Take in a load and rebuild the versions of its plates. Merging it again is harmless."""
         loaded = checkpoint(daily_attributes(snapshots))
         months = self.days.partitions_of(loaded)
+        if not months:
+            return
         days = greatest_row(self.days.read(months).unionByName(loaded), _DAY_KEY, _PRECEDENCE)
         self.days.replace(self.days.next_batch(), months, days)
 
         plates = broadcast_if_small(checkpoint(loaded.select(_PLATE).distinct()))
-        rebuilt = attribute_versions(self.days.read().join(plates, _PLATE, "left_semi"))
+        rebuilt = attribute_versions(self._days_from(min(months)).join(plates, _PLATE, "left_semi"))
         self.versions.upsert(self.versions.next_batch(), rebuilt, [_PLATE])
 
+    def _days_from(self, first_month: int) -> DataFrame:
+        """All days from a month on. Before it, each version's first day stands for the others."""
+        recent = self.days.read([month for month in self.days.partitions() if month >= first_month])
+        earlier = self.versions.read().where(year_month("valid_from") < first_month)
+        first_days = earlier.select(*CONTRACT, F.col("valid_from").alias("di_datafile"))
+        return first_days.union(recent.select(first_days.columns))
+
 
 @job
 def vehicle_attribute_history(

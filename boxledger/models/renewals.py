@@ -65,7 +65,8 @@ def score_renewals(
     outcome = F.col("outcome")
     terms = line_up_terms(snapshots, run_date).where(outcome != "revoked")
     renewed = F.when(outcome != "open", outcome == "renewed").alias("renewed")
-    labelled = terms.join(registry, "targa_hmac", "left_semi").select(*TERM, renewed)
+    registered = registry.select("targa_hmac").distinct()
+    labelled = terms.join(registered, "targa_hmac", "left_semi").select(*TERM, renewed)
     split = split_by_time("renewed", "data_fine_adesione", unlabelled="open")
     cases = join_null_safe(labelled.select("*", split), describe_terms(snapshots, registry), TERM)
     return add_probability(checkpoint(cases), "renewed", "p_renew").drop("features")

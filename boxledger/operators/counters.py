@@ -17,19 +17,19 @@ def counter_change(value: str) -> Column:
 
 
 def is_restart(value: str, noise: float = COUNTER_NOISE_KM) -> Column:
-    """Whether the counter fell by more than ``noise``. A fall of exactly that much is noise."""
-    return counter_change(value) < -noise
+    """Whether there is a previous row, and the counter fell from it by more than ``noise``."""
+    return F.col("previous").isNotNull() & (counter_change(value) < -noise)
 
 
 def counter_step(value: str, noise: float = COUNTER_NOISE_KM, part: str | None = None) -> Column:
-    """What a row adds: the rise, the whole reading after a restart, or else nothing.
+    """What a row adds: the rise, the whole reading after a fall beyond ``noise``, or nothing.
 
     With ``part``, one of the columns that add up to ``value``, that column's share of the step.
     """
     part = part or value
     return (
         F.when(counter_change(value) > 0, counter_change(part))
-        .when(is_restart(value, noise), F.col(part))
+        .when(counter_change(value) < -noise, F.col(part))
         .otherwise(0)
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxledger.functions.numbers import or_zero
+from boxledger.operators.joins import join_back
 from boxledger.sources.folders import checkpoint
 
 
@@ -31,13 +32,13 @@ def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its least neighbour."""
-    joined = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    joined = join_back(edges, _least_neighbours(edges, "low"), "low", "left")
     return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
-    joined = edges.join(_least_neighbours(edges, "high"), "high")
+    joined = join_back(edges, _least_neighbours(edges, "high"), "high")
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 

@@ -26,6 +26,16 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_back(rows: DataFrame, aggregate: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by ``key``, such that several tasks can share a crowded key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Joining
+    on the key's hash as well keeps the aggregate's own shuffle from being reused for the join.
+    """
+    left, right = (side.withColumn("_hash", F.xxhash64(key)) for side in (rows, aggregate))
+    return left.join(right, ["_hash", key], how).drop("_hash")
+
+
 def join_as_of(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_day: str, right_day: str
 ) -> DataFrame:

@@ -82,5 +82,9 @@ def sentinel_encode(
 def sentinel_decode(
     spark: SparkSession, data_dir: str, stand_in: date = NO_REVOCATION
 ) -> DataFrame:
-    """Clean snapshots from a source that may send a stand-in date for no revocation."""
-    return decode_null(clean_snapshots(read_snapshots(spark, data_dir)), "data_revoca", stand_in)
+    """Attach completion by a plain join on the stand-in date, then show that date as null again."""
+    served = checkpoint(encode_null(service_days(spark, data_dir), "data_revoca", stand_in))
+    keys = [*CONTRACT, *LIFECYCLE_DATES]
+    completed = checkpoint(terms.complete_terms(served).select(*keys, terms.COMPLETION))
+    joined = served.join(completed, keys, "left").select(*served.columns, terms.COMPLETION)
+    return decode_null(joined, "data_revoca", stand_in)

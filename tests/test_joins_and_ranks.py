@@ -66,6 +66,21 @@ def test_only_a_side_that_measures_small_is_broadcast(spark, configure, max_byte
     assert ("BroadcastHashJoin" in plan_of(spark.range(1000).join(side, "id"))) == broadcast
 
 
+def test_joining_an_aggregate_back_splits_a_crowded_key(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(90_000, numPartitions=6).selectExpr("if(id < 300, id, 0) AS key", "id")
+    least = rows.groupBy("key").agg(F.min("id").alias("least"))
+
+    def is_split(joined) -> bool:
+        assert len(joined.collect()) == 90_000
+        return "skew=true" in plan_of(joined)
+
+    assert is_split(joins.join_back(rows, least, "key"))
+    assert not is_split(rows.join(least, "key"))
+
+
 @pytest.fixture
 def groups():
     random = Random(5)

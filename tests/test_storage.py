@@ -1,6 +1,7 @@
 """Stages, exports and tables that grow by batches."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -57,6 +58,12 @@ def test_jobs_without_a_target_get_new_folders_in_the_shared_one(spark):
     assert first != second and first.parent == second.parent == Path(shared)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        target_folder(Mock(sparkContext=context, conf={}))
+
+
 def test_a_log_takes_each_batch_once(spark, folder):
     log = AppendLog(folder, spark.range(0).schema)
     assert log.read().isEmpty()
