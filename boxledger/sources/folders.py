@@ -62,6 +62,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        files, folder = self._locate(".")
+        return files.makeQualified(folder).toString()
+
     def mark_finished(self, note: str = "") -> None:
         """Mark the folder finished. The mark and its ``note`` appear together or not at all."""
         files, draft = self._locate(f"{_FINISHED}.draft")
