@@ -1,6 +1,7 @@
 """What all live tables share: their file source, their sinks, and replaying stored history."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,7 @@ from boxledger.sources.folders import Folder, read_parquet, target_folder
 from boxledger.sources.tables import read_table, spread_small_scan
 
 _DELIVERIES = 3
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -87,15 +89,31 @@ def replay(
     inboxes = {name: AppendLog(folder / "inbox" / name, TABLES[name]) for name in tables}
     history = {name: read_table(spark, data_dir, name) for name in tables}
     parts = {name: _in_stored_order(rows, deliveries) for name, rows in history.items()}
+    splits = sum(rows.rdd.getNumPartitions() for rows in history.values())
     for delivery in range(deliveries):
         for name, inbox in inboxes.items():
             inbox.append(delivery, parts[name][delivery])
         streams = [stream_table(spark, inbox.folder.path, name) for name, inbox in inboxes.items()]
         live = build(*streams, folder)
-        live.catch_up()
+        with _state_partitions(spark, at_most=max(splits, spark.sparkContext.defaultParallelism)):
+            live.catch_up()
     return live.read()
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
+    """Limit the state partitions of queries that start in here.
+
+    Every batch commits each of them, however empty, and adaptive execution cannot merge them.
+    """
+    configured = spark.conf.get(_PARTITIONS_SETTING)
+    spark.conf.set(_PARTITIONS_SETTING, min(int(configured), at_most))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, configured)
+
+
 def _in_stored_order(rows: DataFrame, parts: int) -> list[DataFrame]:
     """Consecutive stretches of each file, which together hold every row once."""
     place = F.col("_metadata.row_index")

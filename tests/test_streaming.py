@@ -109,6 +109,18 @@ def test_ledgers_are_right_after_every_load(spark, tmp_path, build, name):
         assert_matches_statement(feed.deliver(*rows[end - size : end]), name, so_far)
 
 
+def test_a_replay_sizes_its_state_and_adds_nothing_when_repeated(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 200)
+    events = [message(n, "REBOOT", moment(n)) for n in (1, 2, 1)]
+    data_dir, target = write_tables(tmp_path / "data", box_events=events), tmp_path / "live"
+    for _ in range(2):
+        windows = messages.stream_fault_windows(spark, data_dir, str(target))
+        assert_matches_statement(windows, "stream_fault_windows", data_dir)
+    assert len(list(target.glob("*/progress/commits/[0-9]*"))) == 3
+    assert 0 < len(list(target.glob("*/progress/state/0/[0-9]*"))) < 200
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
 def test_a_message_counts_once_in_each_of_seven_windows(spark, tmp_path):
     feed = Feed(spark, tmp_path, messages.live_fault_windows, ["box_events"])
     reboot = message(1, "REBOOT", moment(3))
