@@ -10,7 +10,7 @@ from boxledger.jobs import job
 from boxledger.membership.terms import line_up_terms
 from boxledger.operators.joins import broadcast_if_small
 from boxledger.operators.spans import find_gaps
-from boxledger.plans.cleaning import rejection_reason, valid_snapshots
+from boxledger.plans.cleaning import add_rejection_reason, valid_snapshots
 from boxledger.schema import PROVIDER_FIELDS, SNAPSHOT_KEY, SNAPSHOTS, TERM
 from boxledger.scheme import REPORTING_START, RUN_DATE
 from boxledger.sources.folders import checkpoint
@@ -58,11 +58,11 @@ def score_feeds(snapshots: DataFrame, providers: DataFrame) -> DataFrame:
     Rows are reduced to counts per file day and delay before they meet the providers or a window.
     """
     week = ("tsp", "di_week")
-    distinct_rows = snapshots.groupBy(*SNAPSHOTS.names).count()
+    distinct_rows = add_rejection_reason(snapshots.groupBy(*SNAPSHOTS.names).count())
     delay = F.datediff("di_date", "di_datafile").alias("delay")
     days = distinct_rows.groupBy(*week, "di_datafile", delay).agg(
         F.sum("count").alias("rows"),
-        F.sum(F.when(rejection_reason().isNotNull(), F.col("count"))).alias("rejected"),
+        F.sum(F.when(F.col("reason").isNotNull(), F.col("count"))).alias("rejected"),
         F.sum(F.col("count") - 1).alias("copies"),
     )
     same_week = Window.partitionBy(*week)

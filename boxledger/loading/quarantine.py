@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxledger.jobs import job
-from boxledger.plans.cleaning import rejection_reason
+from boxledger.plans.cleaning import add_rejection_reason
 from boxledger.sources.folders import read_parquet, target_folder
 from boxledger.sources.tables import read_snapshots, spread_small_scan
 
@@ -15,7 +15,7 @@ class RowsUnaccounted(RuntimeError):
 
 def rejected_snapshots(snapshots: DataFrame) -> DataFrame:
     """The snapshots without a valid term, as they came, each with its ``reason``."""
-    return snapshots.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
+    return add_rejection_reason(snapshots).where(F.col("reason").isNotNull())
 
 
 def sort_snapshots(snapshots: DataFrame, target: str) -> DataFrame:
@@ -24,8 +24,7 @@ def sort_snapshots(snapshots: DataFrame, target: str) -> DataFrame:
     One pass writes both folders. What they hold is then counted against the input.
     """
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    judged = spread_small_scan(snapshots).withColumn("reason", rejection_reason())
-    judged = judged.withColumn("outcome", outcome)
+    judged = add_rejection_reason(spread_small_scan(snapshots)).withColumn("outcome", outcome)
     path = f"{target}/sorted_snapshots"
     judged.write.mode("overwrite").partitionBy("outcome").parquet(path)
 

@@ -17,8 +17,8 @@ def counter_change(value: str) -> Column:
 
 
 def is_restart(value: str, noise: float = COUNTER_NOISE_KM) -> Column:
-    """Whether there is a previous row, and the counter fell from it by more than ``noise``."""
-    return F.col("previous").isNotNull() & (counter_change(value) < -noise)
+    """Whether the counter fell by more than ``noise``; null if there is no previous reading."""
+    return F.col("previous")[value] - F.col(value) > noise
 
 
 def counter_step(value: str, noise: float = COUNTER_NOISE_KM, part: str | None = None) -> Column:

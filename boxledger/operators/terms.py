@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def is_nominal_term(start: str, end: str, lengths: Sequence[int]) -> Column:
+def is_nominal_term(start: Column | str, end: Column | str, lengths: Sequence[int]) -> Column:
     """Whether the term lasts one of the allowed numbers of days."""
     return F.datediff(end, start).isin(*lengths)
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxledger.functions.text import parse_date
@@ -30,16 +30,18 @@ def valid_snapshots(snapshots: DataFrame) -> DataFrame:
     return columns.parse_dates(gate_terms(dated, *REQUIRED_DATES, TERM_DAYS), OPTIONAL_DATES)
 
 
-def rejection_reason() -> Column:
-    """Why :func:`valid_snapshots` drops a raw snapshot, or null if it keeps it."""
-    joined, start, end = (parse_date(F.col(name)) for name in REQUIRED_DATES)
+def add_rejection_reason(snapshots: DataFrame) -> DataFrame:
+    """Add the ``reason`` why :func:`valid_snapshots` drops a raw snapshot; null if it keeps it."""
+    parsed = {f"{name}_parsed": parse_date(F.col(name)) for name in REQUIRED_DATES}
+    joined, start, end = map(F.col, parsed)
     missing = F.expr(" OR ".join(f"{name} IS NULL" for name in REQUIRED_FIELDS))
-    return (
+    reason = (
         F.when(missing, "missing_required")
         .when(joined.isNull() | start.isNull() | end.isNull(), "bad_date")
         .when(~is_nominal_term(start, end, TERM_DAYS), "term_length")
         .when(joined > start, "joined_after_activation")
     )
+    return columns.compute_once(snapshots, parsed).withColumn("reason", reason).drop(*parsed)
 
 
 def stamp_run_date(rows: DataFrame, run_date: date) -> DataFrame:

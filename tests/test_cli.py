@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from boxledger.cli import main
@@ -17,7 +19,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in lines] == list(all_jobs())
-    assert all(purpose.endswith(".") for _, purpose in lines)
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert all(f"`{name}`" in documented and purpose in documented for name, purpose in lines)
 
 
 @pytest.mark.parametrize("how", [[], ["--staged"], ["--refresh", "2023-01-10"]])
