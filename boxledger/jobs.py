@@ -10,10 +10,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import boxledger
-
 Job = Callable[..., DataFrame]
 
+_PACKAGES = (
+    "audits",
+    "feeds",
+    "generic",
+    "identity",
+    "loading",
+    "membership",
+    "mileage",
+    "models",
+    "plans",
+    "steps",
+    "streaming",
+)
 _JOBS: dict[str, Job] = {}
 
 
@@ -24,7 +35,9 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
-    for module in pkgutil.walk_packages(boxledger.__path__, f"{boxledger.__name__}."):
-        importlib.import_module(module.name)
+    """Every telemetry job, by name."""
+    for name in _PACKAGES:
+        package = importlib.import_module(f"boxledger.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))

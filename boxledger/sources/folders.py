@@ -45,6 +45,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, compression_level: int = 1) -> DataFrame:
+    """Compute ``rows`` once into a new table in the shared folder, which goes with the session.
+
+    Unlike a checkpoint, the table is read by column, and Spark knows its size when planning joins.
+    """
+    spark = rows.sparkSession
+    path = target_folder(spark)
+    options = {"compression": "zstd", "parquet.compression.codec.zstd.level": compression_level}
+    rows.write.options(**options).parquet(path)
+    files, written = Folder(spark, path)._locate(".")
+    files.deleteOnExit(written)
+    return read_parquet(spark, rows.schema, path)
+
+
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """The rows in the given folders; none if no folder is given."""
     if not paths:
@@ -69,14 +83,18 @@ class Folder:
 
     def mark_finished(self, note: str = "") -> None:
         """Mark the folder finished. The mark and its ``note`` appear together or not at all."""
-        files, draft = self._locate(f"{_FINISHED}.draft")
+        self.write_file(_FINISHED, note.encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Write a small new file, which appears whole or not at all."""
+        files, draft = self._locate(f"{name}.draft")
         stream = files.create(draft, True)
         try:
-            stream.write(note.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if not files.rename(draft, self._locate(_FINISHED)[1]):
-            raise OSError(f"could not mark {self.path} as finished")
+        if not files.rename(draft, self._locate(name)[1]):
+            raise OSError(f"could not write {self.path}/{name}")
 
     def is_finished(self) -> bool:
         files, mark = self._locate(_FINISHED)
