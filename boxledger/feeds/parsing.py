@@ -7,7 +7,7 @@ from boxledger.functions.numbers import or_zero
 from boxledger.functions.text import is_blank, parse_date, parse_decimal_comma
 from boxledger.jobs import job
 from boxledger.schema import COUNTERS, PARSED_DATES
-from boxledger.sources.tables import read_snapshots, spread_small_scan
+from boxledger.sources.tables import read_snapshots, spread_for_parsing
 
 _STATES = ("null", "blank", "ok", "unreadable")
 
@@ -18,7 +18,7 @@ def audit_fields(snapshots: DataFrame) -> DataFrame:
     ``top_unreadable`` is the most frequent unreadable text, the least of them if several tie.
     """
     fields = [*PARSED_DATES, *COUNTERS]
-    values = spread_small_scan(snapshots).unpivot("tsp", fields, "field", "text")
+    values = spread_for_parsing(snapshots).unpivot("tsp", fields, "field", "text")
     text = F.col("text")
     readable = F.when(F.col("field").isin(*PARSED_DATES), parse_date(text).isNotNull()).otherwise(
         parse_decimal_comma(text).isNotNull()

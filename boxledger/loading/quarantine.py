@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from boxledger.jobs import job
 from boxledger.plans.cleaning import add_rejection_reason
 from boxledger.sources.folders import read_parquet, target_folder
-from boxledger.sources.tables import read_snapshots, spread_small_scan
+from boxledger.sources.tables import read_snapshots, spread_for_parsing
 
 
 class RowsUnaccounted(RuntimeError):
@@ -24,7 +24,7 @@ def sort_snapshots(snapshots: DataFrame, target: str) -> DataFrame:
     One pass writes both folders. What they hold is then counted against the input.
     """
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    judged = add_rejection_reason(spread_small_scan(snapshots)).withColumn("outcome", outcome)
+    judged = add_rejection_reason(spread_for_parsing(snapshots)).withColumn("outcome", outcome)
     path = f"{target}/sorted_snapshots"
     judged.write.mode("overwrite").partitionBy("outcome").parquet(path)
 

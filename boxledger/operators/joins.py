@@ -17,6 +17,17 @@ def broadcast_if_small(stored: DataFrame, max_bytes: int = _BROADCAST_BYTES) ->
     return F.broadcast(stored) if (size or 0) <= max_bytes else stored
 
 
+def bounds_of(stored: DataFrame, name: str) -> Column:
+    """A test that all values of a column of ``stored`` rows pass, and that a file scan can use."""
+    value = F.col(name)
+    kind = stored.schema[name].dataType
+    # As text, dates come through that Python cannot hold.
+    ends = (end(value).cast("string") for end in (F.min, F.max))
+    low, high, has_null = stored.agg(*ends, F.bool_or(value.isNull())).first()
+    inside = value.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+    return inside | value.isNull() if has_null else inside
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxledger.operators.joins import broadcast_if_small
+from boxledger.operators.joins import bounds_of, broadcast_if_small
 from boxledger.operators.measures import Measure
 from boxledger.sources.folders import checkpoint
 
@@ -30,22 +30,27 @@ _FEW_ROWS, _MANY_ROWS = 50_000, 1_000_000
 # Sizes are estimated from a sample in which a key of the limiting size has this many rows.
 _SAMPLED_ROWS_PER_KEY = 100
 
-# The plan holds the hashes of this many keys at most. Any others are smaller than all of these.
-_MOST_CROWDED_KEYS = 20_000
-
-_KEY, _PIECE, _PLACE = "_key", "_piece", "_place"
+_KEY, _PIECE, _PLACE, _HASH = "_key", "_piece", "_place", "_crowded_hash"
 
 
 @dataclass(frozen=True)
 class CrowdedKeys:
-    """The values of ``keys`` that have too many rows for one task, known by their hashes."""
+    """The values of ``keys`` that have too many rows for one task, however many there are.
+
+    ``hashes`` has a row for each of them, and is None if there are none. ``bounds`` is a range of
+    the first key that holds them all, which a file scan can use to skip other rows.
+    """
 
     keys: Sequence[str] = ()
-    hashes: Sequence[int] = ()
+    hashes: DataFrame | None = None
+    bounds: Column | None = None
     piece_rows: int = _FEW_ROWS
 
-    def holds_row(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of crowded ones."""
+        is_crowded = F.xxhash64(*self.keys) == F.col(_HASH)
+        ordinary = rows.join(self.hashes, is_crowded, "left_anti")
+        return ordinary, rows.where(self.bounds).join(self.hashes, is_crowded, "left_semi")
 
 
 # For rows that are already reduced to a bounded number per key.
@@ -57,12 +62,19 @@ def find_crowded(rows: DataFrame, keys: Sequence[str]) -> CrowdedKeys:
     fixed = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, "0"))
     few, many = fixed or _FEW_ROWS, fixed or _MANY_ROWS
     fraction = min(1.0, _SAMPLED_ROWS_PER_KEY / few)
-    hashes = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
-    sizes = hashes.rollup("hash").agg((F.count("*") / fraction).alias("size"))
-    large = dict(sizes.where(F.col("size") > few).orderBy(F.desc("size")).take(_MOST_CROWDED_KEYS))
-    share = large.pop(None, 0) / rows.sparkSession.sparkContext.defaultParallelism
-    crowded = {key: int(size) for key, size in large.items() if size > min(share, many)}
-    return CrowdedKeys(keys, list(crowded), fixed or isqrt(sum(crowded.values())))
+    sampled = rows.sample(fraction, seed=0)
+    key = F.struct(F.xxhash64(*keys).alias(_HASH), keys[0]).alias("key")
+    sizes = sampled.select(key).rollup("key").agg((F.count("*") / fraction).alias("size"))
+    large, is_key = checkpoint(sizes.where(F.col("size") > few)), F.col("key").isNotNull()
+    total, largest = large.agg(F.max("size"), F.max(F.when(is_key, F.col("size")))).first()
+    limit = min((total or 0) / rows.sparkSession.sparkContext.defaultParallelism, many)
+    if largest is None or largest <= limit:
+        return CrowdedKeys(keys)
+    crowded = large.where(is_key & (F.col("size") > limit))
+    piece_rows = fixed or isqrt(int(crowded.agg(F.sum("size")).first()[0]))
+    found = crowded.select("key.*")
+    hashes = broadcast_if_small(found.select(_HASH))
+    return CrowdedKeys(keys, hashes, bounds_of(found, keys[0]), piece_rows)
 
 
 @dataclass(frozen=True)
@@ -111,12 +123,12 @@ def per_series(
     that they come from; its keys may be any part of ``keys``.
     """
     crowded = crowded or find_crowded(rows, keys)
-    if not crowded.hashes:
+    if crowded.hashes is None:
         return compute(rows, Series(keys, order))
-    ordinary = compute(rows.where(~crowded.holds_row()), Series(keys, order))
-    pieces = _cut_into_pieces(rows.where(crowded.holds_row()), keys, order, crowded.piece_rows)
-    stitched = compute(pieces, Series(keys, order, in_pieces=True))
-    return ordinary.unionByName(stitched.drop(_KEY, _PIECE, _PLACE))
+    ordinary, crowding = crowded.split(rows)
+    pieces = _cut_into_pieces(crowding, keys, order, crowded.piece_rows)
+    stitched = compute(pieces, Series(keys, order, in_pieces=True)).drop(_KEY, _PIECE, _PLACE)
+    return compute(ordinary, Series(keys, order)).unionByName(stitched)
 
 
 def per_key(
@@ -127,10 +139,10 @@ def per_key(
     That is safe for crowded keys as it stands, at the price of two shuffles. Ordinary keys have
     little to reduce, so they are brought together first, and both steps share that one shuffle.
     """
-    if not crowded.hashes:
+    if crowded.hashes is None:
         return compute(rows.repartition(*crowded.keys))
-    ordinary = compute(rows.where(~crowded.holds_row()).repartition(*crowded.keys))
-    return ordinary.unionByName(compute(rows.where(crowded.holds_row())))
+    ordinary, crowding = crowded.split(rows)
+    return compute(ordinary.repartition(*crowded.keys)).unionByName(compute(crowding))
 
 
 def add_measures(

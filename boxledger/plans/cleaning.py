@@ -20,12 +20,12 @@ from boxledger.schema import (
 )
 from boxledger.scheme import REVOCATION_WINDOW_DAYS, RUN_DATE, TERM_DAYS
 from boxledger.sources.stages import write_stage
-from boxledger.sources.tables import read_snapshots, spread_small_scan
+from boxledger.sources.tables import read_snapshots, spread_for_parsing
 
 
 def valid_snapshots(snapshots: DataFrame) -> DataFrame:
     """The snapshots with a valid one-year term, their dates typed and revocations as reported."""
-    complete = spread_small_scan(columns.require_not_null(snapshots, REQUIRED_FIELDS))
+    complete = spread_for_parsing(columns.require_not_null(snapshots, REQUIRED_FIELDS))
     dated = columns.compute_once(complete, {c: parse_date(F.col(c)) for c in REQUIRED_DATES})
     return columns.parse_dates(gate_terms(dated, *REQUIRED_DATES, TERM_DAYS), OPTIONAL_DATES)
 

@@ -1,15 +1,12 @@
 """Reading input tables against their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boxledger.schema import SNAPSHOTS, TABLES
 
-# One task is quick enough for the first size. Beyond the second for each core, a scan has enough
-# row groups of its own.
-_SINGLE_TASK_BYTES = 2 << 20
-_ROW_GROUP_BYTES = 32 << 20
+# If set, rows are dealt out to this many tasks before they are parsed.
+PARSE_TASKS_SETTING = "spark.boxledger.parseTasks"
 
 
 class SchemaMismatch(ValueError):
@@ -62,22 +59,11 @@ def read_source(spark: SparkSession, source: str) -> DataFrame:
     return rows.select(*SNAPSHOTS.names)
 
 
-def spread_small_scan(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it is too small to have a row group for each of them.
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Deal a scan out to as many tasks as the session asks for, if it asks.
 
-    A row group cannot be split, so costly parsing would otherwise run on a core or two. Large
-    inputs and streams come back as they are.
+    That pays only for a source with fewer row groups than there are cores, since a row group cannot
+    be split. Streams come back as they are.
     """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if not _SINGLE_TASK_BYTES < size < cores * _ROW_GROUP_BYTES:
-        return rows
-    if size > cores * _SINGLE_TASK_BYTES and _tasks_with_rows(rows) * 2 >= cores:
-        return rows
-    return rows.repartition(cores)
-
-
-def _tasks_with_rows(rows: DataFrame) -> int:
-    return rows.select(F.spark_partition_id()).distinct().count()
+    tasks = int(rows.sparkSession.conf.get(PARSE_TASKS_SETTING, "0"))
+    return rows.repartition(tasks) if tasks and not rows.isStreaming else rows

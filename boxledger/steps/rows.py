@@ -9,7 +9,7 @@ from boxledger.operators import columns, events, terms
 from boxledger.plans import cleaning
 from boxledger.schema import COUNTERS, PARSED_DATES, REQUIRED_FIELDS, TERM, TERM_SPAN
 from boxledger.scheme import REVOCATION_WINDOW_DAYS, RUN_DATE, TERM_DAYS
-from boxledger.sources.tables import read_snapshots, read_source, spread_small_scan, table_path
+from boxledger.sources.tables import read_snapshots, read_source, spread_for_parsing, table_path
 
 
 @job
@@ -75,7 +75,7 @@ def stamp_run_date(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 @job
 def parse_decimal_comma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every snapshot with its ten counters as numbers; unreadable ones are 0."""
-    snapshots = spread_small_scan(read_snapshots(spark, data_dir))
+    snapshots = spread_for_parsing(read_snapshots(spark, data_dir))
     return columns.as_doubles(columns.parse_decimal_comma(snapshots, COUNTERS))
 
 
@@ -94,7 +94,7 @@ def fill_numeric_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def sum_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the counters of every snapshot, rejected ones included, by area, road and band."""
-    snapshots = spread_small_scan(read_snapshots(spark, data_dir))
+    snapshots = spread_for_parsing(read_snapshots(spark, data_dir))
     return columns.as_doubles(cleaning.total_counters(cleaning.parse_counters(snapshots)))
 
 

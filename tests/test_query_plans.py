@@ -3,18 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from boxledger.audits.counters import list_frozen_spells
 from boxledger.audits.repair import repair_series
 from boxledger.audits.revocation_rules import group_episodes
 from boxledger.membership.terms import line_up_terms, status_on
+from boxledger.operators.series import PIECE_ROWS_SETTING, find_crowded
 from boxledger.plans.cleaning import counter_readings, valid_snapshots
 from boxledger.plans.distance import vehicle_days
 from boxledger.plans.report import build_report
 from boxledger.plans.reruns import loaded_by
 from boxledger.plans.terms import count_contract_totals, list_served_terms
-from boxledger.schema import COUNTERS, PARSED_DATES, REQUIRED_FIELDS, TERM
-from boxledger.sources.tables import read_snapshots, read_source, spread_small_scan
+from boxledger.schema import COUNTERS, PARSED_DATES, REQUIRED_FIELDS, TERM, VEHICLE
+from boxledger.sources.tables import PARSE_TASKS_SETTING, read_snapshots, read_source
 from tests.builders import day
 from tests.comparison import plan_of
 
@@ -52,11 +54,19 @@ def test_a_source_bucketed_by_plate_needs_no_shuffle(spark, snapshots, tmp_path)
     assert "Exchange" not in plan_of(build_report(read_source(spark, "by_plate")))
 
 
-@pytest.mark.parametrize(("files", "spread"), [(1, True), (8, False)])
-def test_a_scan_is_spread_only_if_it_would_leave_cores_idle(spark, tmp_path, files, spread):
-    path = str(tmp_path / "table")
-    spark.range(3_000_000, numPartitions=files).selectExpr("xxhash64(id)").write.parquet(path)
-    assert ("Exchange" in plan_of(spread_small_scan(spark.read.parquet(path)))) == spread
+def test_a_scan_is_spread_only_on_request(spark, data_root, configure):
+    snapshots = read_snapshots(spark, str(data_root / "sf0.1"))
+    assert "Exchange" not in plan_of(counter_readings(snapshots))
+    configure(PARSE_TASKS_SETTING, 5)
+    assert "RoundRobinPartitioning(5)" in plan_of(counter_readings(snapshots))
+
+
+def test_the_scan_for_a_crowded_plate_skips_the_others(snapshots, configure):
+    plate, _ = snapshots.groupBy("targa_hmac").count().orderBy(F.desc("count")).first()
+    configure(PIECE_ROWS_SETTING, 100)
+    rows = snapshots.where((F.col("targa_hmac") == plate) | (F.dayofmonth("di_datafile") == 1))
+    _, crowding = find_crowded(rows, VEHICLE).split(snapshots)
+    assert plate in detail(plan_of(crowding), "PushedFilters")
 
 
 def test_cleaning_parses_each_field_once_and_never_shuffles(snapshots):

@@ -62,11 +62,17 @@ def test_measures_match_a_walk_through_each_series(spark, configure, piece_rows)
 def test_a_key_with_a_third_of_the_rows_is_crowded(spark):
     rows = spark.range(4_500_000).selectExpr("if(id < 1500000, -1, id div 100) AS key")
     crowded = find_crowded(rows, ["key"])
-    assert rows.where(crowded.holds_row()).distinct().collect() == [(-1,)]
+    assert crowded.split(rows)[1].distinct().collect() == [(-1,)]
+
+
+def test_there_may_be_any_number_of_crowded_keys(spark, configure):
+    configure(PIECE_ROWS_SETTING, 2)
+    rows = spark.range(90_002).selectExpr("nullif(id div 3, 7) AS key")
+    assert [part.count() for part in find_crowded(rows, ["key"]).split(rows)] == [2, 90_000]
 
 
 def test_a_small_table_has_no_crowded_key(spark):
-    assert not find_crowded(spark.range(10_000).selectExpr("0 AS key"), ["key"]).hashes
+    assert find_crowded(spark.range(10_000).selectExpr("0 AS key"), ["key"]).hashes is None
 
 
 def test_identical_rows_of_one_key_are_shared_among_tasks(spark, configure):
