@@ -6,15 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boxledger.functions.dates import year_month
 from boxledger.jobs import job
 from boxledger.loading.upsert import split_by_load_date
-from boxledger.operators.joins import broadcast_if_small
+from boxledger.operators.joins import bounds_of, broadcast_if_small
 from boxledger.operators.latest import greatest_row
 from boxledger.operators.spans import number_runs
 from boxledger.plans.cleaning import valid_snapshots
 from boxledger.schema import CONTRACT, SNAPSHOTS
-from boxledger.sources.batches import PartitionedTable, hash_partition
+from boxledger.sources.batches import KeyedTable, matching
 from boxledger.sources.folders import Folder, checkpoint, read_parquet, target_folder
 from boxledger.sources.tables import read_snapshots
 
@@ -46,28 +45,26 @@ class AttributeHistory:
 
     def __init__(self, folder: Folder):
         days = daily_attributes(read_parquet(folder.spark, SNAPSHOTS))
-        self.days = PartitionedTable(folder / "days", days.schema, year_month("di_datafile"))
-        self.versions = PartitionedTable(
-            folder / "versions", attribute_versions(days).schema, hash_partition(_PLATE)
-        )
+        self.days = KeyedTable(folder / "days", days.schema, _DAY_KEY)
+        self.versions = KeyedTable(folder / "versions", attribute_versions(days).schema, [_PLATE])
 
     def merge(self, snapshots: DataFrame) -> None:
         """Take in a load and rebuild the versions of its plates. Merging it again is harmless."""
         loaded = checkpoint(daily_attributes(snapshots))
-        months = self.days.partitions_of(loaded)
-        if not months:
-            return
-        days = greatest_row(self.days.read(months).unionByName(loaded), _DAY_KEY, _PRECEDENCE)
-        self.days.replace(self.days.next_batch(), months, days)
-
-        plates = broadcast_if_small(checkpoint(loaded.select(_PLATE).distinct()))
-        rebuilt = attribute_versions(self._days_from(min(months)).join(plates, _PLATE, "left_semi"))
-        self.versions.upsert(self.versions.next_batch(), rebuilt, [_PLATE])
-
-    def _days_from(self, first_month: int) -> DataFrame:
-        """All days from a month on. Before it, each version's first day stands for the others."""
-        recent = self.days.read([month for month in self.days.partitions() if month >= first_month])
-        earlier = self.versions.read().where(year_month("valid_from") < first_month)
+        rivals = self.days.read(matching(loaded, _DAY_KEY, *_DAY_KEY))
+        self.days.upsert(greatest_row(rivals.unionByName(loaded), _DAY_KEY, _PRECEDENCE))
+        plates = checkpoint(loaded.groupBy(_PLATE).agg(F.min("di_datafile").alias("since")))
+        self.versions.upsert(attribute_versions(self._days_of(plates)))
+
+    def _days_of(self, plates: DataFrame) -> DataFrame:
+        """Each plate's days from ``since`` on. Before, a version's first day stands for it."""
+        side, in_range = broadcast_if_small(plates), bounds_of(plates, _PLATE)
+
+        def with_since(rows: DataFrame) -> DataFrame:
+            return rows.where(in_range).join(side, _PLATE)
+
+        recent = self.days.read(lambda days: with_since(days).where("di_datafile >= since"))
+        earlier = with_since(self.versions.read(with_since)).where("valid_from < since")
         first_days = earlier.select(*CONTRACT, F.col("valid_from").alias("di_datafile"))
         return first_days.union(recent.select(first_days.columns))
 

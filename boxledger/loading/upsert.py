@@ -6,11 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxledger.functions.dates import year_month
 from boxledger.jobs import job
 from boxledger.operators.latest import greatest_row
 from boxledger.schema import SNAPSHOT_KEY, SNAPSHOTS
-from boxledger.sources.batches import PartitionedTable
+from boxledger.sources.batches import KeyedTable, matching
 from boxledger.sources.folders import Folder, target_folder
 from boxledger.sources.tables import read_snapshots
 
@@ -28,20 +27,20 @@ def split_by_load_date(snapshots: DataFrame, borders: Sequence[date]) -> list[Da
     return [*loads, rest]
 
 
-def snapshot_table(folder: Folder) -> PartitionedTable:
-    """The stored table, partitioned by the month of the file day."""
-    return PartitionedTable(folder / "latest_snapshots", SNAPSHOTS, year_month("di_datafile"))
+def snapshot_table(folder: Folder) -> KeyedTable:
+    """The stored table, sorted by file day."""
+    keys = list(dict.fromkeys(["di_datafile", *SNAPSHOT_KEY]))
+    return KeyedTable(folder / "latest_snapshots", SNAPSHOTS, keys)
 
 
-def merge_delivery(table: PartitionedTable, delivery: DataFrame) -> None:
-    """Insert new snapshots and replace superseded ones, rewriting only the months delivered.
+def merge_delivery(table: KeyedTable, delivery: DataFrame) -> None:
+    """Insert new snapshots and replace superseded ones, writing only the keys delivered.
 
     Stored and delivered rows compete on equal terms, so neither the order of deliveries nor
     replaying one changes the outcome.
     """
-    months = table.partitions_of(delivery)
-    versions = table.read(months).unionByName(delivery)
-    table.replace(table.next_batch(), months, greatest_row(versions, SNAPSHOT_KEY, _PRECEDENCE))
+    rivals = table.read(matching(delivery, SNAPSHOT_KEY, "di_datafile"))
+    table.upsert(greatest_row(rivals.unionByName(delivery), SNAPSHOT_KEY, _PRECEDENCE))
 
 
 @job

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _FINISHED = "_FINISHED"
+_MADE_IN_THIS_RUN: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -109,13 +110,28 @@ class Folder:
         finally:
             stream.close()
 
-    def numbers(self, name: str) -> list[int]:
-        """The numbers N of the subfolders called ``name=N``, ascending."""
+    def numbers(self, prefix: str) -> list[int]:
+        """The numbers that follow ``prefix`` in the names of subfolders, ascending."""
         files, folder = self._locate(".")
         if not files.exists(folder):
             return []
-        entries = (status.getPath().getName().partition("=") for status in files.listStatus(folder))
-        return sorted(int(number) for prefix, _, number in entries if prefix == name)
+        names = (status.getPath().getName() for status in files.listStatus(folder))
+        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+    def create(self) -> None:
+        """Make the folder, which must be new."""
+        files, folder = self._locate(".")
+        if files.exists(folder) or not files.mkdirs(folder):
+            raise FileExistsError(f"cannot make {self.path} as a new folder")
+        _MADE_IN_THIS_RUN.add(self.uri())
+
+    def remove_if_own(self) -> bool:
+        """Remove the folder if this run of the program created it, and tell whether it did."""
+        if self.uri() not in _MADE_IN_THIS_RUN:
+            return False
+        _MADE_IN_THIS_RUN.remove(self.uri())
+        files, folder = self._locate(".")
+        return files.delete(folder, True)
 
     def _locate(self, name: str):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path, name)

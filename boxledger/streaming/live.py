@@ -1,20 +1,26 @@
-"""What all live tables share: their file source, their sinks, and replaying stored history."""
+"""What all live tables share: their file source and their sinks."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from boxledger.schema import TABLES
-from boxledger.sources.batches import AppendLog, PartitionedTable
-from boxledger.sources.folders import Folder, read_parquet, target_folder
-from boxledger.sources.tables import read_table, spread_small_scan
+from boxledger.sources.batches import KeyedTable
+from boxledger.sources.folders import Folder, read_parquet
 
-_DELIVERIES = 3
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+# The number of parts in which a new stream keeps its state, for good. By default one for each core,
+# since every batch commits each of them, however empty.
+STATE_PARTITIONS_SETTING = "spark.boxledger.statePartitions"
+
+# With no watermark, state only grows. Unless the session says otherwise, it is kept off the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -40,8 +46,17 @@ class LiveTable:
 
 
 def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet files that arrive under ``path``, with the declared schema of table ``name``."""
-    return spark.readStream.schema(TABLES[name]).parquet(path, recursiveFileLookup=True)
+    """The Parquet files that arrive under ``path``, with the declared schema of table ``name``.
+
+    The stream belongs to a copy of the session, so that its state settings reach no other job.
+    """
+    session = spark.newSession()
+    for setting, value in {**_STATE_SETTINGS, **spark.conf.getAll}.items():
+        if session.conf.get(setting, None) != value:
+            session.conf.set(setting, value)
+    parts = spark.conf.get(STATE_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
+    session.conf.set("spark.sql.shuffle.partitions", parts)
+    return session.readStream.schema(TABLES[name]).parquet(path, recursiveFileLookup=True)
 
 
 def append_to_files(rows: DataFrame, folder: Folder) -> LiveTable:
@@ -51,13 +66,17 @@ def append_to_files(rows: DataFrame, folder: Folder) -> LiveTable:
     return LiveTable([writer], lambda: read_parquet(folder.spark, rows.schema, path))
 
 
-def upsert_updates(
-    aggregate: DataFrame, keys: Sequence[str], partition: Column, folder: Folder
-) -> LiveTable:
-    """Store a streaming aggregate by upserting the groups that each batch changes."""
-    table = PartitionedTable(folder / "table", aggregate.schema, partition)
-    writer = for_each_batch(aggregate, folder, lambda rows, batch: table.upsert(batch, rows, keys))
-    return LiveTable([writer.outputMode("update")], table.read)
+def upsert_updates(aggregate: DataFrame, keys: Sequence[str], folder: Folder) -> LiveTable:
+    """Store a streaming aggregate by writing the groups that each batch changes, and no others."""
+    table = KeyedTable(folder / "table", aggregate.schema, keys)
+
+    def process(rows: DataFrame, batch: int) -> None:
+        if table.log.has(batch):
+            # Only running the batch brings the state up to date with the table again.
+            rows.write.format("noop").mode("append").save()
+        table.upsert(rows, batch)
+
+    return LiveTable([for_each_batch(aggregate, folder, process).outputMode("update")], table.read)
 
 
 def for_each_batch(
@@ -69,54 +88,3 @@ def for_each_batch(
 
 def _writer(rows: DataFrame, folder: Folder) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", (folder / "progress").path)
-
-
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    tables: Sequence[str],
-    build: Callable[..., LiveTable],
-    target: str | None = None,
-    deliveries: int = _DELIVERIES,
-) -> DataFrame:
-    """Fill a live table from stored history, and return its final rows.
-
-    The history lands as files in a few deliveries, in the order in which it was stored. After each,
-    the queries are built anew from ``build(*streams, folder)``, resume from their saved progress,
-    and stop again.
-    """
-    folder = Folder(spark, target_folder(spark, target)) / build.__name__
-    inboxes = {name: AppendLog(folder / "inbox" / name, TABLES[name]) for name in tables}
-    history = {name: read_table(spark, data_dir, name) for name in tables}
-    parts = {name: _in_stored_order(rows, deliveries) for name, rows in history.items()}
-    splits = sum(rows.rdd.getNumPartitions() for rows in history.values())
-    for delivery in range(deliveries):
-        for name, inbox in inboxes.items():
-            inbox.append(delivery, parts[name][delivery])
-        streams = [stream_table(spark, inbox.folder.path, name) for name, inbox in inboxes.items()]
-        live = build(*streams, folder)
-        with _state_partitions(spark, at_most=max(splits, spark.sparkContext.defaultParallelism)):
-            live.catch_up()
-    return live.read()
-
-
-@contextmanager
-def _state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
-    """Limit the state partitions of queries that start in here.
-
-    Every batch commits each of them, however empty, and adaptive execution cannot merge them.
-    """
-    configured = spark.conf.get(_PARTITIONS_SETTING)
-    spark.conf.set(_PARTITIONS_SETTING, min(int(configured), at_most))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS_SETTING, configured)
-
-
-def _in_stored_order(rows: DataFrame, parts: int) -> list[DataFrame]:
-    """Consecutive stretches of each file, which together hold every row once."""
-    place = F.col("_metadata.row_index")
-    longest = (rows.agg(F.max(place)).first()[0] or 0) + 1
-    part = F.floor(place * parts / longest)
-    return [spread_small_scan(rows.where(part == n)) for n in range(parts)]

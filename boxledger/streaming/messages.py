@@ -1,26 +1,30 @@
 """Live tables over the boxes' diagnostic messages.
 
 A message can be sent again at any later time, so these queries remember the id of every message
-that they use. That state is spread evenly by id; on a cluster, keep it in RocksDB.
+that they use. That state is spread evenly by id, and kept in RocksDB.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxledger.feeds.boxes import is_fault
-from boxledger.functions.dates import epoch_seconds, year_month
+from boxledger.functions.dates import epoch_seconds
 from boxledger.jobs import job
-from boxledger.operators.joins import join_within_days
+from boxledger.operators.joins import bounds_of, broadcast_if_small, join_within_days
 from boxledger.operators.spans import number_bursts
 from boxledger.plans.cleaning import revocation_rows
 from boxledger.scheme import REMOVAL_WINDOW_DAYS
-from boxledger.sources.batches import PartitionedTable
+from boxledger.sources.batches import KeyedTable
 from boxledger.sources.folders import Folder, checkpoint
 from boxledger.streaming import live
 from boxledger.streaming.live import LiveTable
+from boxledger.streaming.replay import replay
 
 _QUIET_SECONDS = 30 * 60
 
+# The removals of one plate are spread over this many keys of the join's state.
+REMOVAL_SALTS = 16
+
 
 def live_fault_windows(events: DataFrame, folder: Folder) -> LiveTable:
     """Messages, faults and tamper alerts per provider, over seven days from every midnight."""
@@ -33,14 +37,14 @@ def live_fault_windows(events: DataFrame, folder: Folder) -> LiveTable:
     )
     start = F.col("window.start").cast("date").alias("window_start")
     weeks = counts.select(start, *counts.columns[1:])
-    return live.upsert_updates(weeks, ["window_start", "tsp"], F.year("window_start"), folder)
+    return live.upsert_updates(weeks, ["window_start", "tsp"], folder)
 
 
 def live_incidents(events: DataFrame, folder: Folder) -> LiveTable:
     """Each box's fault and tamper messages, grouped into incidents by pauses of over 30 minutes.
 
     Spark's session windows need a watermark and would drop late messages. Here each batch is merged
-    into the stored incidents instead, from the first month that it can reach.
+    into those stored incidents of its boxes that it can reach.
     """
     is_tamper = F.col("event_type") == "TAMPER"
     messages = events.where(is_fault() | is_tamper).dropDuplicates(["event_id"])
@@ -51,18 +55,23 @@ def live_incidents(events: DataFrame, folder: Folder) -> LiveTable:
         F.lit(1).cast("long").alias("n_events"),
         is_tamper.alias("tampered"),
     )
-    table = PartitionedTable(folder / "table", moments.schema, year_month("last_ts"))
+    table = KeyedTable(folder / "table", moments.schema, ["box_id", "last_ts"])
     quiet = F.expr(f"INTERVAL {_QUIET_SECONDS} SECONDS")
 
     def process(rows: DataFrame, batch: int) -> None:
         # Messages of one half-hour belong together, so even a flooding box leaves few rows.
         half_hour = F.floor(epoch_seconds(F.col("first_ts")) / _QUIET_SECONDS)
         fresh = checkpoint(_merge(rows.withColumn("incident", half_hour)))
-        first_month = fresh.agg(year_month(F.min("first_ts") - quiet)).first()[0]
-        months = [month for month in table.partitions() if first_month and month >= first_month]
-        spans = table.read(months).unionByName(fresh)
+        boxes = checkpoint(fresh.groupBy("box_id").agg((F.min("first_ts") - quiet).alias("since")))
+        side, in_range = broadcast_if_small(boxes), bounds_of(boxes, "box_id")
+
+        def within_reach(incidents: DataFrame) -> DataFrame:
+            return incidents.where(in_range).join(side, "box_id").where("last_ts >= since")
+
+        reached = table.read(within_reach)
+        spans = reached.unionByName(fresh)
         numbered = number_bursts(spans, ["box_id"], "first_ts", "last_ts", quiet, "incident")
-        table.replace(batch, months, _merge(numbered))
+        table.upsert(_merge(numbered), batch, removed=reached)
 
     return LiveTable([live.for_each_batch(moments, folder, process)], table.read)
 
@@ -81,14 +90,17 @@ def live_confirmations(snapshots: DataFrame, events: DataFrame, folder: Folder)
     """Each pair of a reported revocation and a removal of the box within a week of it.
 
     Both streams drop their repeats before they are joined, so a match is appended once, when the
-    later of its two sides arrives.
+    later of its two sides arrives. A stream cannot split a crowded key once it runs, so removals
+    are salted by their id, and each distinct revocation waits under every salt.
     """
     enrolment = ["targa_hmac", "tsp"]
     revocations = revocation_rows(snapshots).select(*enrolment, "data_revoca").distinct()
     removals = events.where(F.col("event_type") == "REMOVE").dropDuplicates(["event_id"])
-    dated = removals.withColumn("day", F.col("event_ts").cast("date"))
+    salt = F.pmod(F.xxhash64("event_id"), REMOVAL_SALTS).cast("int")
+    dated = removals.withColumns({"day": F.col("event_ts").cast("date"), "salt": salt})
+    waiting = revocations.withColumn("salt", F.explode(F.lit(list(range(REMOVAL_SALTS)))))
     window = (-REMOVAL_WINDOW_DAYS, REMOVAL_WINDOW_DAYS)
-    matches = join_within_days(revocations, dated, enrolment, "data_revoca", "day", window)
+    matches = join_within_days(waiting, dated, [*enrolment, "salt"], "data_revoca", "day", window)
     return live.append_to_files(
         matches.select(*revocations.columns, "event_id", "box_id", "event_ts", "offset_days"),
         folder,
@@ -100,7 +112,7 @@ def stream_fault_windows(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Monitor each provider's box faults over sliding weeks, counting each message once."""
-    return live.replay(spark, data_dir, ["box_events"], live_fault_windows, target)
+    return replay(spark, data_dir, ["box_events"], live_fault_windows, target)
 
 
 @job
@@ -108,7 +120,7 @@ def stream_fault_sessions(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Group each box's streamed fault messages into incidents separated by quiet half-hours."""
-    return live.replay(spark, data_dir, ["box_events"], live_incidents, target)
+    return replay(spark, data_dir, ["box_events"], live_incidents, target)
 
 
 @job
@@ -116,4 +128,4 @@ def stream_confirmed_revocations(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Match reported revocations with box removals, whichever of the two arrives first."""
-    return live.replay(spark, data_dir, ["box_snapshots", "box_events"], live_confirmations, target)
+    return replay(spark, data_dir, ["box_snapshots", "box_events"], live_confirmations, target)

@@ -13,9 +13,9 @@ from boxledger.plans.cleaning import counter_readings
 from boxledger.plans.distance import ledger_order
 from boxledger.schema import CONTRACT, TERM
 from boxledger.scheme import RUN_DATE
-from boxledger.sources.batches import hash_partition
 from boxledger.sources.folders import Folder
-from boxledger.streaming.live import LiveTable, append_to_files, replay, upsert_updates
+from boxledger.streaming.live import LiveTable, append_to_files, upsert_updates
+from boxledger.streaming.replay import replay
 
 ALERT_LEVELS = (80, 100)
 
@@ -42,7 +42,7 @@ def live_latest_snapshots(snapshots: DataFrame, folder: Folder) -> LiveTable:
         F.min("di_datafile").alias("first_file_day"),
         F.count("*").alias("n_rows"),
     )
-    return upsert_updates(as_doubles(latest), CONTRACT, hash_partition("targa_hmac"), folder)
+    return upsert_updates(as_doubles(latest), CONTRACT, folder)
 
 
 def live_allowance_alerts(snapshots: DataFrame, folder: Folder) -> LiveTable:
@@ -58,7 +58,7 @@ def live_allowance_alerts(snapshots: DataFrame, folder: Folder) -> LiveTable:
     first = F.min(F.struct(F.col("di_datafile").alias("reached_on"), km, limit.alias("km_limit")))
     keys = (*TERM, "level_pct")
     alerts = reached.groupBy(*keys).agg(first.alias("first")).select(*keys, "first.*")
-    return upsert_updates(as_doubles(alerts), keys, F.year("data_attivazione"), folder)
+    return upsert_updates(as_doubles(alerts), keys, folder)
 
 
 @job

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from boxledger.schema import COUNTERS, TABLES
@@ -90,6 +91,11 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def failing(rows: DataFrame, name: str) -> DataFrame:
+    """Rows whose tasks fail with the message "lost" when they compute one column."""
+    return rows.withColumn(name, F.raise_error("lost").cast(rows.schema[name].dataType))
+
+
 def column(rows: DataFrame, name: str, *order: str) -> list:
     """One column's values, sorted by the ``order`` columns."""
     return [row[name] for row in sorted(rows.collect(), key=lambda row: [row[c] for c in order])]

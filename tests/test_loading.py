@@ -73,6 +73,16 @@ def test_the_later_run_wins_whenever_it_is_merged(spark, tmp_path, order):
     assert column(table.read(), "a1_e", "di_datafile") == ["2,00", "3,00"]
 
 
+def test_a_late_row_is_all_that_a_merge_writes(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    fleet = [snapshot(on, plate=str(n)) for n in range(50) for on in (1, 200)]
+    for delivery in (fleet, [snapshot(1, 5, plate="7", delay=379)]):
+        merge_delivery(snapshot_table(folder), frame(spark, delivery))
+        AttributeHistory(folder).merge(frame(spark, delivery))
+    for table in ("latest_snapshots", "days", "versions"):
+        assert column(spark.read.parquet(f"{tmp_path}/{table}/batch=1/*/"), "targa_hmac") == ["7"]
+
+
 def test_a_late_file_splits_a_version(spark, tmp_path):
     history = AttributeHistory(Folder(spark, str(tmp_path)))
     history.merge(frame(spark, [snapshot(1), snapshot(90), snapshot(1, plate="other")]))

@@ -5,13 +5,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from boxledger.jobs import all_jobs
+from boxledger.session import map_side_by_side
 from boxledger.sources.folders import Folder
 from boxledger.streaming import ledgers, messages, snapshots
-from boxledger.streaming.live import stream_table
+from boxledger.streaming.live import STATE_PARTITIONS_SETTING, stream_table
+from boxledger.streaming.replay import SourceChanged
 from tests.builders import arrow_table, column, day, message, moment, snapshot, write_tables
 from tests.comparison import assert_matches_statement
 from tests.messy import messy_tables
 
+KINDS = ("REBOOT", "REMOVE")
+
 
 class Feed:
     """Delivers files to a live table, which is started anew for each delivery."""
@@ -35,6 +40,11 @@ class Feed:
         live.catch_up()
         return live.read()
 
+    def written_by(self, batch: int, name: str) -> set:
+        """The values of one column in all files that a batch wrote."""
+        paths = Path(self.folder.path).glob(f"*/batch={batch}/*/*.parquet")
+        return {value for path in paths for value in pq.read_table(path)[name].to_pylist()}
+
     def crash_before_commit(self, batch: int):
         """Make it as if the queries had stopped after writing ``batch`` but before noting so."""
         commits = list(Path(self.folder.path).rglob(f"progress/commits/{batch}"))
@@ -109,16 +119,83 @@ def test_ledgers_are_right_after_every_load(spark, tmp_path, build, name):
         assert_matches_statement(feed.deliver(*rows[end - size : end]), name, so_far)
 
 
-def test_a_replay_sizes_its_state_and_adds_nothing_when_repeated(spark, tmp_path, configure):
-    configure("spark.sql.shuffle.partitions", 200)
+def test_state_is_sized_and_kept_off_the_heap_in_a_session_of_its_own(spark, tmp_path, configure):
+    configure(STATE_PARTITIONS_SETTING, 2)
+    settings = spark.conf.getAll
     events = [message(n, "REBOOT", moment(n)) for n in (1, 2, 1)]
     data_dir, target = write_tables(tmp_path / "data", box_events=events), tmp_path / "live"
     for _ in range(2):
         windows = messages.stream_fault_windows(spark, data_dir, str(target))
         assert_matches_statement(windows, "stream_fault_windows", data_dir)
     assert len(list(target.glob("*/progress/commits/[0-9]*"))) == 3
-    assert 0 < len(list(target.glob("*/progress/state/0/[0-9]*"))) < 200
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    assert len(list(target.glob("*/progress/state/0/[0-9]*"))) == 2
+    assert "RocksDBStateStoreProvider" in next(target.glob("*/progress/offsets/0")).read_text()
+    assert spark.conf.getAll == settings
+
+
+def test_every_stream_takes_in_what_its_source_has_gained(spark, tmp_path):
+    def tables(*numbers: int) -> dict:
+        kinds = [(10 * n + at, n, kind) for n in numbers for at, kind in enumerate(KINDS)]
+        return {
+            "box_snapshots": [snapshot(50 - n, 900, plate=str(n % 2), revoked=9) for n in numbers],
+            "box_events": [message(id_, kind, moment(n), targa_hmac="0") for id_, n, kind in kinds],
+        }
+
+    def run_and_compare(name: str) -> None:
+        result = all_jobs()[name](spark, data_dir, str(tmp_path / name))
+        assert_matches_statement(result, name, data_dir)
+
+    streams = [name for name in all_jobs() if name.startswith("stream_")]
+    for numbers in ([2], [2, 2, 3, 4]):
+        data_dir = write_tables(tmp_path / "data", **tables(*numbers))
+        map_side_by_side(spark, run_and_compare, streams, at_once=len(streams))
+
+
+def test_new_files_are_delivered_and_lost_rows_are_an_error(spark, tmp_path):
+    source = tmp_path / "box_snapshots.parquet"
+    source.mkdir()
+
+    def rerun_with(name: str, *readings: int) -> list[float]:
+        rows = arrow_table("box_snapshots", [snapshot(km, km) for km in readings])
+        pq.write_table(rows, source / f"{name}.parquet")
+        cleaned = snapshots.stream_clean_history(spark, str(tmp_path), str(tmp_path / "live"))
+        return column(cleaned, "km_tot", "km_tot")
+
+    assert rerun_with("first load", 1, 2, 3) == [1, 2, 3]
+    assert rerun_with("second load", 3, 4) == [1, 2, 3, 3, 4]
+    with pytest.raises(SourceChanged):
+        rerun_with("first load", 1, 3)
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        ledgers.live_running_distance,
+        ledgers.live_revocations,
+        snapshots.live_latest_snapshots,
+        snapshots.live_allowance_alerts,
+    ],
+)
+def test_a_late_row_writes_only_its_own_vehicle(spark, tmp_path, build):
+    feed = Feed(spark, tmp_path, build)
+    feed.deliver(*(snapshot(on, 900 + on, plate=str(n)) for n in range(50) for on in (5, 200, 360)))
+    feed.deliver(snapshot(1, 850, plate="7", delay=379))
+    assert feed.written_by(1, "targa_hmac") == {"7"}
+
+
+def test_a_late_message_writes_only_its_own_box(spark, tmp_path):
+    feed = Feed(spark, tmp_path, messages.live_incidents, ["box_events"])
+    feed.deliver(*(message(n, "REBOOT", moment(n), box_id=n % 20) for n in range(100)))
+    assert feed.deliver(message(100, "TAMPER", moment(0), box_id=7)).count() == 101
+    assert feed.written_by(1, "box_id") == {7}
+
+
+def test_the_removals_of_one_plate_reach_several_state_partitions(spark, tmp_path):
+    feed = Feed(spark, tmp_path, messages.live_confirmations, ["box_snapshots", "box_events"])
+    feed.deliver(*(message(n, "REMOVE", moment()) for n in range(90)), table="box_events")
+    reader = spark.read.format("statestore").option("joinSide", "right")
+    state = reader.load(f"{feed.folder.path}/progress").groupBy("partition_id").count().collect()
+    assert sum(row["count"] for row in state) == 90 and len(state) == 3
 
 
 def test_a_message_counts_once_in_each_of_seven_windows(spark, tmp_path):
