@@ -20,7 +20,7 @@ from boxledger.plans.report import project_report
 from boxledger.schema import VEHICLE
 from boxledger.scheme import RUN_DATE
 from boxledger.sources.folders import target_folder
-from boxledger.sources.reports import ReportTables
+from boxledger.sources.reports import Coverage, ReportTables
 from boxledger.sources.stages import run_folder, write_stage
 from boxledger.sources.tables import read_source, table_path
 
@@ -44,16 +44,21 @@ def _stages(run_date: date, crowded: CrowdedKeys) -> dict[str, Callable[[DataFra
 
 
 def run_in_stages(
-    source: str, target: ReportTables, run_date: date, stop_in: int | None = None
+    source: str,
+    target: ReportTables,
+    run_date: date,
+    stop_in: int | None = None,
+    source_version: str | None = None,
 ) -> DataFrame:
     """Run the stages that are not finished yet for this source and date, then publish.
 
     ``stop_in`` is for restart drills: the stage of that number is left partly written, as by a
-    crash, and :class:`StoppedInStage` is raised.
+    crash, and :class:`StoppedInStage` is raised. A ``source_version`` that changes whenever the
+    source does saves the pass that tells whether it has changed.
     """
     rows = read_source(target.spark, source)
-    run = run_folder(rows, target.folder, run_date)
-    stages = _stages(run_date, find_crowded(rows, VEHICLE))
+    run = run_folder(rows, target.folder, run_date, source_version and f"{source} {source_version}")
+    stages, coverage = _stages(run_date, find_crowded(rows, VEHICLE)), Coverage.of(rows)
     for number, (name, compute) in enumerate(stages.items(), start=1):
         folder = run / name
         if folder.is_finished():
@@ -64,7 +69,7 @@ def run_in_stages(
             raise StoppedInStage(name)
         else:
             rows = write_stage(compute(rows), name, run.path)
-    return target.publish(project_report(rows).distinct(), run_date)
+    return target.publish(project_report(rows).distinct(), run_date, coverage)
 
 
 @job

@@ -1,5 +1,6 @@
 """Intermediate results kept as Parquet folders."""
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,14 +18,19 @@ def write_stage(rows: DataFrame, name: str, target: str | None = None) -> DataFr
     return read_parquet(spark, rows.schema, folder.path)
 
 
-def run_folder(source: DataFrame, target: str, run_date: date) -> Folder:
-    """The folder for the stages of one run date over one state of a file-based source.
+def run_folder(source: DataFrame, target: str, run_date: date, version: str | None) -> Folder:
+    """The folder for the stages of one run date over one state of a source.
 
-    Its name holds a digest of the names, sizes and times of the source's files, so that stages are
-    never taken for those of another source, or of the same source after a further load.
+    Its name holds the source's ``version``, so that stages are never taken for those of another
+    source, or of the same source after a further load. If the caller knows no version, one pass
+    over the rows gives a digest of them, which serves for files, tables and views alike.
     """
-    stamp = F.xxhash64(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-    )
-    digest = source.select(stamp.alias("stamp")).distinct().agg(F.hex(F.bit_xor("stamp"))).first()
-    return Folder(source.sparkSession, target) / f"stages_{run_date:%Y_%m_%d}_{digest[0] or 0}"
+    state = hashlib.sha256((version or _digest(source)).encode()).hexdigest()[:16]
+    return Folder(source.sparkSession, target) / f"stages_{run_date:%Y_%m_%d}_{state}"
+
+
+def _digest(rows: DataFrame) -> str:
+    # Spark's hash skips nulls, so it is also told where they are.
+    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
+    count, total = rows.agg(F.count("*"), F.sum(hashed).cast("string")).first()
+    return f"{count} {total}"

@@ -7,12 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from boxledger.sources.batches import AppendLog, PartitionedTable
+from boxledger.sources import batches
+from boxledger.sources.batches import AppendLog, KeyedTable
 from boxledger.sources.exports import export_delimited, export_json
 from boxledger.sources.folders import SHARED_FOLDER_SETTING, Folder, target_folder
 from boxledger.sources.reports import publish_partition
 from boxledger.sources.stages import write_stage
-from tests.builders import column, day
+from tests.builders import column, day, failing
 from tests.comparison import assert_same_rows, files_in
 
 # Made up to trip over quoting, trimming and the spelling of null.
@@ -45,9 +46,11 @@ def test_a_stage_replaces_its_earlier_version_and_nothing_else(spark, tmp_path):
 
 
 def test_a_report_partition_replaces_only_its_own_day(spark, tmp_path):
-    for size, run_date in [(1, day(1)), (5, day(2)), (2, day(2))]:
+    for size, run_date in [(1, day(1)), (3, day(3)), (0, day(3)), (5, day(2)), (2, day(2))]:
         report = spark.range(size).select(F.lit(run_date).alias("data_oggi"), "id")
         assert_same_rows(publish_partition(report, str(tmp_path), run_date), report)
+    with pytest.raises(PySparkException, match="lost"):
+        publish_partition(failing(report, "id"), str(tmp_path), day(2))
     stored = spark.read.orc(str(tmp_path))
     assert column(stored, "data_oggi", "data_oggi") == [day(1), day(2), day(2)]
 
@@ -76,26 +79,45 @@ def keyed(spark, *rows):
     return spark.createDataFrame(rows, "key int, value string")
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, folder):
-    first = keyed(spark, (1, "old"), (None, "old"), (2, "old"), (11, "old"))
-    table = PartitionedTable(folder, first.schema, F.expr("coalesce(key div 10, 0)"))
-    table.upsert(0, first, ["key"])
-    table.upsert(1, keyed(spark, (1, "new"), (None, "new"), (3, "new")), ["key"])
-    assert dict(table.read().collect()) == {1: "new", None: "new", 2: "old", 3: "new", 11: "old"}
-    assert table.partitions() == {0: 1, 1: 0}
+def test_an_upsert_writes_only_the_keys_it_touches(spark, folder):
+    first = keyed(spark, (1, "old"), (None, "old"), (2, "old"), (4, "old"))
+    table = KeyedTable(folder, first.schema, ["key"])
+    table.upsert(first)
+    table.upsert(keyed(spark, (1, "new"), (None, "new"), (3, "new")), removed=keyed(spark, (4, "")))
+    assert dict(table.read().collect()) == {1: "new", None: "new", 2: "old", 3: "new"}
+    assert spark.read.parquet(f"{folder.path}/batch=1/*/").count() == 4
+
+
+def test_segments_merge_so_that_few_folders_are_read(spark, folder, monkeypatch):
+    monkeypatch.setattr(batches, "SEGMENTS_PER_MERGE", 3)
+    table, sizes = KeyedTable(folder, keyed(spark).schema, ["key"]), []
+    for batch in range(10):
+        table.upsert(keyed(spark, (batch % 4, str(batch))), removed=keyed(spark, (batch - 5, "")))
+        sizes.append(len(table.log.segments()))
+    assert sizes == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert sorted(table.read().collect()) == [(0, "8"), (1, "9")]
 
 
 def test_a_failed_batch_leaves_the_table_as_it_was_and_can_be_redone(spark, folder):
     rows = keyed(spark, (1, "old"))
-    table = PartitionedTable(folder, rows.schema, F.col("key"))
-    table.replace(0, [1], rows)
+    table = KeyedTable(folder, rows.schema, ["key"])
+    table.upsert(rows)
     before = files_in(f"{folder.path}/batch=0")
     with pytest.raises(PySparkException, match="lost"):
-        table.replace(1, [1], rows.withColumn("value", F.raise_error("lost").cast("string")))
+        table.upsert(failing(rows, "value"))
     # What a writer leaves behind that dies just before it marks its batch finished.
-    keyed(spark, (1, "half")).write.parquet(f"{folder.path}/batch=1/partition=1")
+    keyed(spark, (1, "half")).write.parquet(f"{folder.path}/batch=1/unfinished")
     assert table.read().collect() == [(1, "old")]
 
-    table.replace(table.next_batch(), [1], keyed(spark, (1, "new")))
+    table.upsert(keyed(spark, (1, "new")))
     assert table.read().collect() == [(1, "new")]
     assert files_in(f"{folder.path}/batch=0") == before
+
+
+def test_only_folders_made_in_this_run_are_removed(folder, tmp_path):
+    (tmp_path / "given").mkdir()
+    (folder / "own").create()
+    with pytest.raises(FileExistsError):
+        (folder / "given").create()
+    assert [(folder / name).remove_if_own() for name in ("given", "own")] == [False, True]
+    assert [path.name for path in tmp_path.iterdir()] == ["given"]
