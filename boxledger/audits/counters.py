@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from boxledger.functions.numbers import divide_rounded, or_zero
 from boxledger.jobs import job
 from boxledger.operators.columns import as_doubles
-from boxledger.operators.counters import is_restart
+from boxledger.operators.counters import counter_change
 from boxledger.operators.joins import join_as_of
 from boxledger.operators.latest import greatest_row
 from boxledger.operators.measures import Previous, RowNumber
@@ -15,9 +15,11 @@ from boxledger.operators.spans import number_runs, so_far
 from boxledger.plans.cleaning import counter_readings
 from boxledger.plans.distance import group_term_days, per_vehicle, plate_days, vehicle_days
 from boxledger.schema import TERM, VEHICLE
+from boxledger.scheme import COUNTER_NOISE_KM
 from boxledger.sources.tables import read_snapshots, read_table
 
 _RESTART_CLUES = ("km_tot", "di_datafile", "tsp", "data_attivazione")
+_AT_THE_START = ("first_reading", "provider_change", "new_term")
 
 _MIN_FROZEN_DAYS = 30
 
@@ -31,7 +33,8 @@ def _restart_cause() -> Column:
     """The likely cause of a restart, from the struct ``previous`` of ``_RESTART_CLUES``."""
     previous = F.col("previous")
     return (
-        F.when(~F.col("tsp").eqNullSafe(previous["tsp"]), "provider_change")
+        F.when(previous["di_datafile"].isNull(), "first_reading")
+        .when(~F.col("tsp").eqNullSafe(previous["tsp"]), "provider_change")
         .when(F.col("data_attivazione") != previous["data_attivazione"], "new_term")
         .when(F.col("km_tot") == 0, "zero_reading")
         .when(F.datediff("di_datafile", previous["di_datafile"]) > 1, "missing_days")
@@ -44,7 +47,8 @@ def list_restarts(snapshots: DataFrame) -> DataFrame:
 
     def number_restarts(readings: DataFrame, series: Series) -> DataFrame:
         placed = series.add(readings, previous=Previous(*_RESTART_CLUES))
-        return series.add(placed.where(is_restart("km_tot")), reset_no=RowNumber())
+        restarts = placed.where(counter_change("km_tot") < -COUNTER_NOISE_KM)
+        return series.add(restarts, reset_no=RowNumber())
 
     return per_vehicle(snapshots, number_restarts, through="tsp").select(
         *VEHICLE,
@@ -53,7 +57,7 @@ def list_restarts(snapshots: DataFrame) -> DataFrame:
         F.col("previous.di_datafile").alias("prev_day"),
         "tsp",
         "km_tot",
-        F.col("previous.km_tot").alias("prev_km_tot"),
+        or_zero("previous.km_tot").alias("prev_km_tot"),
         _restart_cause().alias("cause"),
     )
 
@@ -65,7 +69,7 @@ def match_box_swaps(restarts: DataFrame, events: DataFrame) -> DataFrame:
     plate from the previous file day up to this one; the distance credited at any other is suspect.
     """
     plate = ["targa_hmac"]
-    in_mid_term = restarts.where(~F.col("cause").isin("provider_change", "new_term"))
+    in_mid_term = restarts.where(~F.col("cause").isin(*_AT_THE_START))
     days = in_mid_term.groupBy(*plate, "tsp", "cause", "prev_day", "di_datafile").agg(
         F.count("*").alias("restarts"), F.sum("km_tot").alias("km")
     )

@@ -12,56 +12,84 @@ from pyspark.sql import functions as F
 from boxledger.functions.numbers import add_up, or_zero
 from boxledger.functions.text import parse_decimal_comma
 from boxledger.jobs import job
-from boxledger.membership.terms import line_up_terms
 from boxledger.operators.columns import as_doubles, compute_once, sum_buckets
+from boxledger.operators.counters import counter_step
 from boxledger.operators.joins import join_null_safe
 from boxledger.operators.latest import greatest_row
-from boxledger.operators.series import find_crowded, per_key
+from boxledger.operators.measures import Previous
+from boxledger.operators.series import CrowdedKeys, add_measures, find_crowded, per_key
 from boxledger.operators.spans import so_far
 from boxledger.plans.cleaning import clean_snapshots
+from boxledger.plans.distance import ledger_order
 from boxledger.schema import COUNTERS, TERM, VEHICLE
 from boxledger.scheme import COUNTER_NOISE_KM
+from boxledger.sources.folders import store
 from boxledger.sources.tables import read_snapshots
 
 # The statuses of readings that are taken as reported.
-TRUSTED = ("ok", "restart")
+TRUSTED = ("ok", "restart", "setback")
 
 _MAX_KM_PER_DAY = 1500
+# Between two reports a vehicle may drive this many times as far as it usually does.
+_MAX_PACE_FACTOR = 3
 
 
 def repair_series(snapshots: DataFrame) -> DataFrame:
     """One row per term and file day, with the reading as reported and as repaired.
 
-    ``status`` is *ok*, *restart* (a fall that lasts, as after a box swap), or one of *unreadable*,
-    *dropout* and *spike* for a reading that is replaced. ``km_repaired`` is the term's distance so
-    far: it never falls, runs on across restarts, and is interpolated where a reading is replaced.
+    ``status`` is *unreadable*, *dropout* or *spike* for a reading that is replaced. A fall that
+    lasts is a *restart* if the new reading could have been driven since the last report and the
+    series goes on from it, as after a box swap, and otherwise a *setback*, which adds no distance.
+    All other readings are *ok*. ``km_repaired`` is the term's distance so far: it never falls, runs
+    on across restarts, and is interpolated where a reading is replaced.
     """
-
-    def repair(readings: DataFrame) -> DataFrame:
-        repaired = _interpolate(_accumulate(_flag_outliers(_day_readings(readings))))
-        shown = ("di_datafile", "revocation_seen", "km_reported", "status", "km_repaired")
-        return repaired.select(*TERM, *shown)
-
-    return per_key(_read_counters(snapshots), repair, find_crowded(snapshots, VEHICLE))
+    days = _repaired_days(_read_counters(snapshots), find_crowded(snapshots, VEHICLE))
+    return days.drop("km_stand_in")
 
 
 def measure_overcount(snapshots: DataFrame) -> DataFrame:
-    """Per term, the ledger's distance against the repaired one, and the readings replaced."""
-    credited = line_up_terms(snapshots).select(*TERM, F.col("km").alias("km_ledger"))
-    repaired = repair_series(snapshots).groupBy(*TERM).agg(
-        F.max("km_repaired").alias("km_repaired"),
-        F.count_if(~F.col("status").isin(*TRUSTED)).alias("n_replaced"),
+    """Per term, what the ledger's rule credits for the reported readings and for repaired ones.
+
+    The repaired readings differ only on the ``n_replaced`` days, where the term's nearest trusted
+    reading stands in. So a vehicle without such days has no overcount.
+    """
+    order, day = ledger_order("data_revoca"), [*TERM, "di_datafile"]
+    crowded = find_crowded(snapshots, VEHICLE)
+    readings = store(_read_counters(snapshots).select(*VEHICLE, *order, "readable"))
+    replaced = _repaired_days(readings, crowded).where(~F.col("status").isin(*TRUSTED))
+    marked = join_null_safe(readings, store(replaced.select(*day, "km_stand_in")), day, "left")
+    both = marked.withColumn("km_mended", F.coalesce("km_stand_in", "km_tot"))
+    placed = add_measures(both, VEHICLE, order, crowded, previous=Previous("km_tot", "km_mended"))
+    replaced_day = F.when(F.col("km_stand_in").isNotNull(), F.col("di_datafile"))
+    terms = placed.groupBy(*TERM).agg(
+        F.sum(counter_step("km_tot")).alias("km_ledger"),
+        F.sum(counter_step("km_mended")).alias("km_repaired"),
+        F.count_distinct(replaced_day).alias("n_replaced"),
     )
-    terms = join_null_safe(credited, repaired, TERM)
     return terms.withColumn("km_overcounted", F.col("km_ledger") - F.col("km_repaired"))
 
 
+def _repaired_days(readings: DataFrame, crowded: CrowdedKeys) -> DataFrame:
+    def repair(part: DataFrame) -> DataFrame:
+        # A fault beside a larger one shows only once that is out of the way.
+        flagged = _flag_outliers(_flag_outliers(_day_readings(part)))
+        repaired = _interpolate(_accumulate(flagged))
+        shown = ("revocation_seen", "km_reported", "status", "km_repaired", "km_stand_in")
+        return repaired.select(*TERM, "di_datafile", *shown)
+
+    return per_key(readings.withColumnRenamed("km_tot", "km_reported"), repair, crowded)
+
+
 def _read_counters(snapshots: DataFrame) -> DataFrame:
-    """Add the ledger's total as ``km_reported``, and whether all ten counters were ``readable``."""
+    """Add the ledger's ``km_tot``, and whether all ten counters were ``readable``."""
     counters = {name: parse_decimal_comma(F.col(name)) for name in COUNTERS}
     readable = add_up(COUNTERS).isNotNull() & (F.least(*COUNTERS) >= 0)
     rows = compute_once(clean_snapshots(snapshots), counters).withColumn("readable", readable)
-    return sum_buckets(rows.fillna(0, COUNTERS), {"km_reported": COUNTERS})
+    return sum_buckets(rows.fillna(0, COUNTERS), {"km_tot": COUNTERS})
+
+
+def _days_between(start: Column, end: Column) -> Column:
+    return F.greatest(F.datediff(end, start), F.lit(1)).cast("long")
 
 
 def _day_readings(readings: DataFrame) -> DataFrame:
@@ -92,42 +120,65 @@ def _flag_outliers(days: DataFrame) -> DataFrame:
         {
             "before": or_zero(level(F.lag)),
             "after": level(F.lead),
-            "previous": F.lag(km).over(neighbours),
-            "next": F.lead(km).over(neighbours),
+            "around": F.array(*(F.lead(km, step).over(neighbours) for step in (-2, -1, 1, 2))),
             "since": F.coalesce(F.lag("di_datafile").over(neighbours), "data_attivazione"),
         }
     )
     before, after, noise = F.col("before"), F.col("after"), COUNTER_NOISE_KM
+    earlier, previous, following, later = (F.col("around")[place] for place in range(4))
+    lone_spike = _blame_for_fall(previous, km, following, later) == "high"
+    lone_dip = _blame_for_fall(earlier, previous, km, following) == "low"
+
+    # Where faults come close together, the medians on both sides still show the series.
     carries_on = after >= before - noise
-    drops_out = carries_on & (km < before - noise) & (km <= F.col("previous"))
-    sticks_out = carries_on & (km > after * 2 + noise) & (km >= F.col("next"))
+    drops_out = carries_on & (km < before - noise) & (km <= previous + noise)
+    sticks_out = carries_on & (km > F.greatest(after, later) + noise) & (km >= following - noise)
     # Where the series ends or restarts right after a spike, only speed can give it away.
-    elapsed = F.greatest(F.datediff("di_datafile", "since"), F.lit(1)).cast("long")
-    too_fast = km - F.greatest("previous", before) > elapsed * _MAX_KM_PER_DAY
-    breaks_off = or_zero(after) < km / 2
-    flaw = F.when(drops_out, "dropout").when(sticks_out | (breaks_off & too_fast), "spike")
+    reach = _days_between(F.col("since"), F.col("di_datafile")) * _MAX_KM_PER_DAY
+    too_fast = (km - F.greatest(previous, before) > reach) & (km > or_zero(after) + noise)
+    flaw = F.when(lone_dip | drops_out, "dropout").when(lone_spike | sticks_out | too_fast, "spike")
     return placed.withColumn("flaw", F.coalesce("flaw", flaw)).select(*days.columns)
 
 
+def _blame_for_fall(before: Column, high: Column, low: Column, after: Column) -> Column:
+    """Of four successive readings, which of the middle two makes the series fall, if one does.
+
+    A reading is to blame if its neighbours agree without it. If that holds for both, it is the one
+    further from the line between the outer two.
+    """
+    noise = COUNTER_NOISE_KM
+    agree_without_high, agree_without_low = low >= or_zero(before) - noise, after >= high - noise
+    high_is_further = agree_without_high & (high + low > before + after)
+    blamed = F.when(high_is_further, "high").when(agree_without_low, "low")
+    return F.when(high - low > noise, blamed.when(agree_without_high, "high"))
+
+
 def _accumulate(days: DataFrame) -> DataFrame:
-    """Add up the trusted readings across restarts, and level out small dips."""
+    """Add up the trusted readings across restarts, and level out other falls."""
     trusted = [*TERM, "flaw"]
-    km = F.col("km_reported")
-    change = km - or_zero(F.lag(km).over(Window.partitionBy(*trusted).orderBy("di_datafile")))
-    restarted = change < -COUNTER_NOISE_KM
-    stepped = days.withColumns(
-        {
-            "status": F.coalesce("flaw", F.when(restarted, "restart").otherwise("ok")),
-            "step": F.when(F.col("flaw").isNull(), F.when(restarted, km).otherwise(change)),
-        }
+    in_order = Window.partitionBy(*trusted).orderBy("di_datafile")
+    km, day = F.col("km_reported"), F.col("di_datafile")
+    previous, since = or_zero(F.lag(km).over(in_order)), F.lag(day).over(in_order)
+
+    elapsed = _days_between(since, day)
+    usual = previous * elapsed / _days_between(F.col("data_attivazione"), since)
+    is_low = (km * 2 < previous) | (km <= usual * _MAX_PACE_FACTOR)
+    drivable = is_low & (km <= elapsed * _MAX_KM_PER_DAY)
+    reach = _days_between(day, F.lead(day).over(in_order)) * _MAX_KM_PER_DAY
+    goes_on = or_zero(F.lead(km).over(in_order) - km).between(-COUNTER_NOISE_KM, reach)
+
+    status = F.when(km >= previous - COUNTER_NOISE_KM, "ok").when(drivable & goes_on, "restart")
+    judged = days.withColumns(
+        {"status": F.coalesce("flaw", status.otherwise("setback")), "change": km - previous}
     )
-    summed = stepped.withColumn("total", F.sum("step").over(so_far(trusted, "di_datafile")))
+    step = F.when(F.col("status") == "restart", km).when(F.col("flaw").isNull(), F.col("change"))
+    summed = judged.withColumn("total", F.sum(step).over(so_far(trusted, "di_datafile")))
     return summed.withColumn("total", F.max("total").over(so_far(trusted, "di_datafile")))
 
 
 def _interpolate(days: DataFrame) -> DataFrame:
     """Draw a line through the gaps. A term starts from 0 and stays level after its last reading."""
-    known = F.when(F.col("total").isNotNull(), F.struct("di_datafile", "total"))
+    known = F.when(F.col("total").isNotNull(), F.struct("di_datafile", "total", "km_reported"))
     placed = days.withColumns(
         {
             "left": F.last(known, ignorenulls=True).over(so_far(TERM, "di_datafile")),
@@ -138,7 +189,12 @@ def _interpolate(days: DataFrame) -> DataFrame:
     elapsed = F.greatest(F.datediff("di_datafile", start), F.lit(0))
     span = F.datediff("right.di_datafile", start)
     gain = F.try_divide((F.col("right.total") - base) * elapsed, span)
-    return placed.withColumn("km_repaired", F.round(base + or_zero(gain), 2))
+    return placed.withColumns(
+        {
+            "km_repaired": F.round(base + or_zero(gain), 2),
+            "km_stand_in": F.coalesce("left.km_reported", "right.km_reported", "km_reported"),
+        }
+    )
 
 
 @job

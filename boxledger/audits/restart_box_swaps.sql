@@ -5,7 +5,7 @@ WITH restarts AS (
                WHERE e.targa_hmac = r.targa_hmac AND event_type = 'INSTALL'
                  AND event_ts::DATE BETWEEN prev_day AND di_datafile) AS swapped
     FROM ${counter_resets} r
-    WHERE cause NOT IN ('provider_change', 'new_term')
+    WHERE cause NOT IN ('first_reading', 'provider_change', 'new_term')
 )
 SELECT tsp, cause, count(*) AS restarts, count(*) FILTER (swapped) AS box_swaps,
        sum(if(swapped, 0, km_tot)::DECIMAL(18, 2))::DOUBLE AS km_without_swap

@@ -69,7 +69,8 @@ def add_box_messages(revocations: DataFrame, events: DataFrame) -> DataFrame:
 
 def measure_driving_after(snapshots: DataFrame) -> DataFrame:
     """For each standing revocation, the distance that its plate then reported on any contract."""
-    ledger = per_vehicle(snapshots_of_revoked_plates(snapshots), add_distance, "data_revoca")
+    relevant = snapshots_of_revoked_plates(snapshots)
+    ledger = checkpoint(per_vehicle(relevant, add_distance, "data_revoca"))
     standing = settle(outline(ledger)).where(F.col("data_revoca").isNotNull())
     return add_driving_after(standing.select(*CONTRACT, "data_revoca"), sum_plate_days(ledger))
 

@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxledger.jobs import job
+from boxledger.operators.columns import compute_once
 from boxledger.operators.measures import RunningSum
 from boxledger.operators.series import add_measures, find_crowded
 from boxledger.scheme import FAULT_TYPES
 from boxledger.sources.tables import read_table
 
+_SEALED_DETAIL = "array<struct<firmware: variant, volts: variant, seal: variant>>"
+
 
 def distinct_messages(events: DataFrame, *columns: Column | str) -> DataFrame:
     """``event_id`` and the given columns, once per message. A message sent again is unchanged."""
@@ -49,25 +52,32 @@ def pair_outages(events: DataFrame) -> DataFrame:
     )
 
 
-def _detail_member(name: str, json_types: str, kind: str) -> Column:
-    """A top-level member of ``detail``, if that is one whole JSON object and the type is right."""
-    # Spark's parser stops after the first value; inside brackets, trailing text is an error too.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "detail", F.lit("]")))
-    is_alone = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    whole = F.col("detail").rlike(r"\}\s*\z") & is_alone
-    member = F.try_variant_get(wrapped, f"$[0].{name}", "variant")
-    return F.when(whole & F.schema_of_variant(member).rlike(json_types), member.try_cast(kind))
+def _detail_members() -> Column:
+    """The members ``firmware`` and ``volts`` of ``detail``, if that is one whole JSON object."""
+    # Spark's parser ignores whatever follows the first value. So the text goes into an array with
+    # its own digest behind it, which is found in second place only after exactly one whole value.
+    seal = F.sha2("detail", 256)
+    sealed = F.concat(F.lit("["), "detail", F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(sealed, _SEALED_DETAIL, strict)
+    return F.when(F.get(values, 1)["seal"].try_cast("string") == seal, F.get(values, 0))
+
+
+def _member(name: str, json_types: str, kind: str) -> Column:
+    """One of the ``members``, if it has the right type."""
+    member = F.col("members")[name]
+    return F.when(F.schema_of_variant(member).rlike(json_types), member.try_cast(kind))
 
 
 def rate_firmware(events: DataFrame) -> DataFrame:
     """Per provider and firmware version, the faults per box and the mean supply voltage."""
     messages = distinct_messages(
-        events,
+        compute_once(events, {"members": _detail_members()}),
         "tsp",
         "box_id",
         is_fault().alias("fault"),
-        _detail_member("firmware", "^STRING", "string").alias("firmware"),
-        _detail_member("volts", "^(BIGINT|DECIMAL|DOUBLE)", "double").alias("volts"),
+        _member("firmware", "^STRING", "string").alias("firmware"),
+        _member("volts", "^(BIGINT|DECIMAL|DOUBLE)", "double").alias("volts"),
     )
     boxes, faults = F.count_distinct("box_id"), F.count_if("fault")
     return messages.groupBy("tsp", "firmware").agg(
