@@ -5,12 +5,16 @@ import inspect
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from boxledger.jobs import all_jobs
+from boxledger.plans.nightly import run_nightly
 from boxledger.plans.report import run_daily_job
 from boxledger.plans.reruns import backfill, refresh
 from boxledger.plans.staged import run_in_stages
 from boxledger.session import build_session
 from boxledger.sources.reports import ReportTables
+from boxledger.sources.tables import read_source, read_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -19,12 +23,30 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
+def session_options() -> argparse.ArgumentParser:
+    """A parent parser whose ``conf`` is a list of (name, value) for the Spark session."""
+
+    def setting(text: str) -> tuple[str, str]:
+        name, value = text.split("=", 1)
+        return name, value
+
+    parser = argparse.ArgumentParser(add_help=False)
+    about = "a Spark setting, such as the catalog's; may be repeated"
+    parser.add_argument(
+        "--conf", type=setting, action="append", default=[], metavar="NAME=VALUE", help=about
+    )
+    return parser
+
+
 def _parser() -> argparse.ArgumentParser:
     day = date.fromisoformat
-    publishing = argparse.ArgumentParser(add_help=False)
-    publishing.add_argument("source", help="the snapshots: a Parquet path or a catalog table")
-    publishing.add_argument("target", help="the folder that holds the published tables")
-    publishing.add_argument("--name", default=ReportTables.name, help="table name before the date")
+    session = session_options()
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("source", help="the snapshots: a Parquet path, or a catalog table or view")
+    tables = argparse.ArgumentParser(add_help=False, parents=[session])
+    tables.add_argument("target", help="the folder that holds the published tables")
+    tables.add_argument("--name", default=ReportTables.name, help="table name before the date")
+    publishing = argparse.ArgumentParser(add_help=False, parents=[reading, tables])
 
     parser = argparse.ArgumentParser(prog="boxledger", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -40,9 +62,18 @@ def _parser() -> argparse.ArgumentParser:
     past.add_argument("run_dates", type=day, nargs="+", help="yyyy-mm-dd")
     past.set_defaults(command=_backfill)
 
+    nightly = commands.add_parser("nightly", parents=[publishing], help="load files, then publish")
+    nightly.add_argument("run_date", type=day, help="yyyy-mm-dd")
+    nightly.add_argument("landing", help="the folder that holds landing_lines.parquet")
+    nightly.set_defaults(command=_nightly)
+
+    register = commands.add_parser("register", parents=[tables], help="restore catalog entries")
+    register.add_argument("run_dates", type=day, nargs="+", help="yyyy-mm-dd")
+    register.set_defaults(command=_register)
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
-    run = commands.add_parser("run", help="run one job over a folder of tables")
+    run = commands.add_parser("run", parents=[session], help="run a job over a folder of tables")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data_dir", help="the folder that holds NAME.parquet for each table")
     run.add_argument("--run-date", type=day, help="yyyy-mm-dd, for jobs that depend on it")
@@ -52,8 +83,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(settings=dict(options.conf))
+
+
 def _tables(options: argparse.Namespace) -> ReportTables:
-    return ReportTables(build_session(), options.target, options.name)
+    return ReportTables(_session(options), options.target, options.name)
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -73,6 +108,17 @@ def _backfill(options: argparse.Namespace) -> None:
     print(*map(tables.path, options.run_dates), sep="\n")
 
 
+def _nightly(options: argparse.Namespace) -> None:
+    tables = _tables(options)
+    lines = read_table(tables.spark, options.landing, "landing_lines")
+    run_nightly(read_source(tables.spark, options.source), lines, tables, options.run_date)
+    print(tables.path(options.run_date))
+
+
+def _register(options: argparse.Namespace) -> None:
+    print(*map(_tables(options).register, options.run_dates), sep="\n")
+
+
 def _list(options: argparse.Namespace) -> None:
     for name, function in all_jobs().items():
         print(f"{name:31}{inspect.getdoc(function).splitlines()[0]}")
@@ -84,7 +130,7 @@ def _run(options: argparse.Namespace) -> None:
     given = {name: value for name, value in offered.items() if value}
     if unknown := given.keys() - inspect.signature(function).parameters:
         raise SystemExit(f"{options.job} takes no {' or '.join(sorted(unknown))}")
-    result = function(build_session(), options.data_dir, **given)
+    result = function(_session(options), options.data_dir, **given)
     if options.output:
         result.write.parquet(options.output)
     else:

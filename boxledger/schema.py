@@ -135,6 +135,12 @@ TABLES = {
         (["data_revoca", "reviewed_on"], _DATE),
         (["genuine"], T.BooleanType()),
     ),
+    "box_inspections": _struct(
+        (["inspection_id"], _LONG),
+        (["targa_hmac"], _TEXT),
+        (["inspected_on"], _DATE),
+        (["tampered"], T.BooleanType()),
+    ),
     "providers": _struct(
         (["tsp", "provider_name"], _TEXT),
         (["accredited_from", "accredited_to"], _DATE),

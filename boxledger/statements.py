@@ -24,6 +24,7 @@ _DEFAULTS = {
     "run_date": str(RUN_DATE),
     "reporting_start": str(REPORTING_START),
     "no_revocation": str(NO_REVOCATION),
+    "snapshots": "box_snapshots",
     "loaded_by": "infinity",
     "window_days": str(REVOCATION_WINDOW_DAYS),
 }

@@ -6,4 +6,4 @@ SELECT targa_hmac, targa, categoria_veicolo, tipo_adesione, alimentazione_veicol
            '$day_first'), '%d-%m-%Y')::DATE AS "\0",
        data_raggiungimento_km_max, km_max_percorribili, soglia,
        COLUMNS('^a[12]_'), COLUMNS('^di_')
-FROM box_snapshots
+FROM $snapshots

@@ -39,7 +39,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
     snapshots = _snapshots(random)
     return {
-        "box_snapshots": snapshots,
+        "box_snapshots": [*snapshots, snapshot(km=-150, plate="starts below zero")],
         "landing_lines": _with_copies(random, _lines(random, snapshots[:150])),
         "box_events": _with_copies(random, _messages(random)),
         "vehicle_registry": [_record(random, number) for number in range(70)],
@@ -51,6 +51,10 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "events": _with_copies(random, [_reading(random) for _ in range(200)]),
         "orders": [_order(random) for _ in range(40)],
         "customer": [{"c_custkey": number} for number in range(8)],
+        "box_inspections": [
+            {"inspection_id": number, "targa_hmac": plate, "inspected_on": day(number)}
+            for number, plate in enumerate([*PLATES, *PLATES, None, "unknown"])
+        ],
     }
 
 

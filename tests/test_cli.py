@@ -30,10 +30,24 @@ def test_publishing_prints_the_path_of_the_table(spark, data_dir, tmp_path, caps
         main(["backfill", *places, "2023-01-10"])
     main(["report", *places, "2023-01-31", *how])
     path = capsys.readouterr().out.splitlines()[-1]
-    assert path.endswith("reports/lifecycle_report_2023_01_31")
+    assert path.endswith("reports/lifecycle_report_2023_01_31/version-1")
     assert column(spark.read.orc(path), "diff_km_prev_day", "di_datafile") == [5, 4]
 
 
+def test_settings_reach_the_session_and_a_lost_catalog_entry_is_restored(
+    spark, data_dir, tmp_path, configure
+):
+    setting, target = "spark.sql.orc.compression.codec", str(tmp_path / "reports")
+    configure(setting, "snappy")
+    places = [table_path(data_dir, "box_snapshots"), target, "2023-02-01", data_dir]
+    main(["nightly", *places, "--conf", f"{setting}=zlib"])
+    assert list(Path(target).rglob("*.zlib.orc"))
+
+    spark.sql("DROP TABLE lifecycle_report_2023_02_01")
+    main(["register", target, "2023-02-01"])
+    assert spark.table("lifecycle_report_2023_02_01").count() == 2
+
+
 def test_a_job_writes_its_result(spark, data_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["run", "stamp_run_date", data_dir, "--run-date", "2023-01-31", "--output", output])
