@@ -1,7 +1,5 @@
 """Comparing Spark results with SQL statements and with each other."""
 
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -69,10 +67,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, approximate=frozense
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan, as ``explain`` prints it."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """The physical plan that ``explain`` would print. Unlike that, this is safe in any thread."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
 
 
 def files_in(folder: Path | str) -> dict[Path, int]:
