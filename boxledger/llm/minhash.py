@@ -13,6 +13,8 @@ collide in ``min_matches`` lists, and are then confirmed on their full shingle s
   first joined within their block. After that, a document visits another block only if that holds
   one of its keys in a different and larger group. So no candidate is lost, a huge group of copies
   costs linear work, and tasks emit one link for each document instead of pairs.
+* **Hopeless documents.** Many documents can share a long passage without being near copies. One
+  with too many shingles that nobody else has can link with nothing, and visits no block.
 """
 
 from functools import partial
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxledger.llm.arrays import from_lists, offsets_of, ranges, to_lists, to_matrix
+from boxledger.llm.arrays import from_lists, ranges, to_lists, to_matrix
 from boxledger.llm.cells import with_lanes, with_parts
 from boxledger.llm.shingles import MinHash, set_digest
 from boxledger.llm.workers import apply_to_cells, text_function
@@ -36,7 +38,8 @@ BLOCK_DOCUMENTS = 128
 _SHINGLES_PER_PLACE = 4096
 # Of a group that fills several blocks, one document in so many also visits a neighbouring block.
 _ENVOY_ODDS = 8
-_SKETCH = "struct<n_shingles: long, digest: binary, signature: array<long>, shingles: binary>"
+_SKETCH = "struct<n_shingles: long, digest: binary, signature: array<long>, shingles: array<long>>"
+_HASHES = pa.list_(pa.int64())
 
 
 def near_duplicate_groups(
@@ -69,9 +72,10 @@ def near_duplicate_groups(
 
     housed = _house(_prefixes(linkable, minhash).join(distinct, "node"), block_documents)
     residents = store(_with_sets(housed, texts, minhash))
-    at_home = _link(_home_cells(residents), minhash)
+    at_home = store(_link(_home_cells(residents), minhash))
     groups = connected_groups(copies.union(at_home), "doc_id", "other")
-    abroad = store(_link(_visited_cells(residents, groups, block_documents), minhash))
+    contenders = _without_hopeless(_in_mixed_lists(residents, groups), minhash)
+    abroad = store(_link(_visited_cells(contenders, block_documents), minhash))
     if not abroad.isEmpty():
         groups = connected_groups(abroad.union(groups), "doc_id", "other")
 
@@ -108,7 +112,7 @@ def _sketch(texts: DataFrame, minhash: MinHash, keep_sets: bool) -> Column:
             "n_shingles": pa.array(map(len, sets), pa.int64()),
             "digest": pa.array(map(set_digest, sets), pa.binary()),
             "signature": to_lists(minhash.signatures(sets).ravel(), rows),
-            "shingles": pa.array([s.tobytes() if keep_sets else None for s in sets], pa.binary()),
+            "shingles": pa.array([s.view(np.int64) if keep_sets else None for s in sets], _HASHES),
         }
         return pa.record_batch(fields).to_struct_array()
 
@@ -175,14 +179,32 @@ def _home_cells(residents: DataFrame) -> DataFrame:
     )
 
 
-def _visited_cells(residents: DataFrame, groups: DataFrame, block_documents: int) -> DataFrame:
+def _in_mixed_lists(residents: DataFrame, groups: DataFrame) -> DataFrame:
+    """The residents that share a key with another ``group``, and their group's ``standing``."""
+    grouped = residents.join(groups.toDF("doc_id", "least"), "doc_id", "left")
+    nodes = store(grouped.select("node", "prefix", F.coalesce("least", "doc_id").alias("group")))
+    postings = nodes.select("node", "group", F.explode("prefix").alias("key"))
+    lists = postings.groupBy("key").agg((F.min("group") < F.max("group")).alias("mixed"))
+    listed = join_back(postings, lists.where("mixed"), "key").select("node", "group").distinct()
+    sized = join_back(listed, nodes.groupBy("group").count(), "group")
+    ranked = sized.select("node", "group", F.struct("count", "group").alias("standing"))
+    return store(residents.join(ranked, "node"))
+
+
+def _without_hopeless(nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """Drop the nodes that would miss the threshold even with all that the others have together."""
+    shingles = nodes.select("node", F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n"))
+    private = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("n_private"))
+    size = F.col("n_shingles")
+    shared = size - F.coalesce("n_private", F.lit(0))
+    return store(nodes.join(private, "node", "left").where(minhash.confirms(shared, size, shared)))
+
+
+def _visited_cells(nodes: DataFrame, block_documents: int) -> DataFrame:
     """The blocks that share a key with a smaller group elsewhere, with those visitors."""
-    grouped = residents.join(groups.toDF("doc_id", "least"), "doc_id", "left").select(
-        "node", "n_shingles", "block", "prefix", F.coalesce("least", "doc_id").alias("group")
-    )
-    sized = join_back(grouped, grouped.groupBy("group").count(), "group")
-    nodes = store(sized.withColumn("standing", F.struct("count", "group")))
-    postings = nodes.withColumn("key", F.explode("prefix")).drop("prefix")
+    columns = "node", "n_shingles"
+    postings = nodes.select(*columns, "block", "standing", F.explode("prefix").alias("key"))
 
     # The largest group of a list never travels, so it is left out before lists meet their blocks.
     largest = F.max("standing").alias("largest")
@@ -191,13 +213,12 @@ def _visited_cells(residents: DataFrame, groups: DataFrame, block_documents: int
     directory = postings.groupBy("key", F.col("block").alias("host")).agg(largest)
     routes = outsiders.drop("largest").join(directory, "key")
     needed = routes.where(is_smaller & (F.col("host") != F.col("block")))
-    columns = "node", "n_shingles", "group"
     visits = store(needed.select(F.col("host").alias("block"), *columns).distinct())
 
     hosts = nodes.join(visits, "block", "semi").select("block", *columns, F.lit(True))
     both = visits.withColumn("resident", F.lit(False)).union(hosts)
     cells = with_lanes(both, "block", _places(), block_documents)
-    payloads = residents.select("node", "prefix", "signature", "shingles")
+    payloads = nodes.select("node", "group", "prefix", "signature", "shingles")
     return cells.withColumn("probes", ~F.col("resident")).join(payloads, "node")
 
 
@@ -214,10 +235,9 @@ def _join_cell(minhash: MinHash, min_matches: int, cell: pa.Table) -> pa.Table:
     order = np.argsort(signatures[residents], axis=None)
     keys, posted = signatures[residents].ravel()[order], residents[order // minhash.coordinates]
 
-    hashes = [np.frombuffer(shingles, np.uint64) for shingles in cell["shingles"].to_pylist()]
-    coded = pa.array(np.concatenate(hashes)).dictionary_encode()
-    borders = offsets_of([len(shingles) for shingles in hashes])[1:-1]
-    sets = np.split(coded.indices.to_numpy().astype(np.intp), borders)
+    hashes, borders = from_lists(cell["shingles"])
+    coded = pa.array(hashes).dictionary_encode()
+    sets = np.split(coded.indices.to_numpy().astype(np.intp), borders[1:-1])
     in_probe, groups = np.zeros(len(coded.dictionary), bool), before.copy()
 
     for probe in np.flatnonzero(cell["probes"].to_numpy()):
