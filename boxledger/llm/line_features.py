@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from boxledger.llm.arrays import offsets_of
+from boxledger.llm.arrays import ranges
 
 FEATURES = (
     "bias",
@@ -23,13 +23,14 @@ FEATURES = (
     "stuttered_words",
     "repeated_words",
     "repeated_word_pairs",
-    "starts_with_capital",
-    "ends_with_stop",
     "repeats_a_line",
 )
 
 _LETTER, _CAPITAL, _DIGIT, _SPACE, _STOP, _PAUSE, _SYMBOL = range(7)
 _SHORT_WORD_BYTES = 3
+# Any long text repeats its words. Repeats count within stretches of this many, and a line is no
+# longer than one stretch to the model, so text is judged alike with and without its line breaks.
+_STRETCH_WORDS = 64
 
 
 class Lines(NamedTuple):
@@ -58,11 +59,10 @@ def describe_lines(texts: pa.Array) -> Lines:
     lines, offsets = pc.utf8_trim_whitespace(split.flatten()), split.offsets.to_numpy()
     lengths, numbers = pc.utf8_length(lines).to_numpy(), np.arange(len(lines))
 
-    codes = np.frombuffer("".join([*lines.to_pylist(), " "]).encode("utf-32-le"), np.uint32)
-    classes, borders = _character_classes().take(codes, mode="clip"), offsets_of(lengths)
-    cells = np.repeat(numbers * 8, lengths) + classes[:-1]
+    codes = np.frombuffer("".join(lines.to_pylist()).encode("utf-32-le"), np.uint32)
+    cells = np.repeat(numbers * 8, lengths) + _character_classes().take(codes, mode="clip")
     counts = np.bincount(cells, minlength=8 * len(lines)).reshape(-1, 8)
-    # Square roots let the first few odd characters or words count for more than further ones.
+    # Square roots let the first few odd characters count for more than further ones.
     shares = np.sqrt(counts / np.maximum(lengths, 1)[:, None])
 
     worded = pc.ascii_split_whitespace(lines)
@@ -72,13 +72,15 @@ def describe_lines(texts: pa.Array) -> Lines:
     previous = np.roll(words, 1)
     previous[worded.offsets.to_numpy()[:-1]] = -1
     pairs = pa.array(previous << 32 | words).dictionary_encode().indices.to_numpy()
+    place_in_line = ranges(np.zeros_like(n_words), n_words)
+    stretch_starts = np.arange(len(words)) - place_in_line % _STRETCH_WORDS
 
     def share_of_words(lines_of_chosen: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.bincount(lines_of_chosen, minlength=len(lines)) / n_words)
+        return np.bincount(lines_of_chosen, minlength=len(lines)) / n_words
 
     def repeats(items: np.ndarray) -> np.ndarray:
-        keys = np.sort(line_of << 32 | items)
-        return share_of_words(keys[1:][keys[1:] == keys[:-1]] >> 32)
+        keys = np.sort(stretch_starts << 32 | items)
+        return share_of_words(line_of[keys[1:][keys[1:] == keys[:-1]] >> 32])
 
     text_of = np.repeat(np.arange(len(texts)), np.diff(offsets))
     line_keys = text_of << 32 | lines.dictionary_encode().indices.to_numpy()
@@ -86,7 +88,7 @@ def describe_lines(texts: pa.Array) -> Lines:
     is_short = pc.binary_length(worded.flatten()).to_numpy() <= _SHORT_WORD_BYTES
     columns = {
         "bias": np.ones(len(lines)),
-        "log_words": np.log(n_words) / 4,
+        "log_words": np.log(np.minimum(n_words, _STRETCH_WORDS)) / 4,
         "log_word_length": np.log1p(np.minimum(lengths / n_words, 30)) - 2,
         "capitals": shares[:, _CAPITAL],
         "digits": shares[:, _DIGIT],
@@ -97,8 +99,6 @@ def describe_lines(texts: pa.Array) -> Lines:
         "stuttered_words": share_of_words(line_of[words == previous]),
         "repeated_words": repeats(words),
         "repeated_word_pairs": repeats(pairs),
-        "starts_with_capital": (lengths > 0) & (classes[borders[:-1]] == _CAPITAL),
-        "ends_with_stop": (lengths > 0) & (classes[borders[1:] - 1] == _STOP),
         "repeats_a_line": (lengths > 0) & (occurrences[same_line] > 1),
     }
     features = np.stack([columns[name] for name in FEATURES], axis=1, dtype=np.float32)

@@ -1,11 +1,13 @@
 """Document quality: the share of a text that lies in good lines, as a random field sees them.
 
 Labels are known for documents only, so each line is trained with its document's label. Such chains
-never change label, and a model would learn that no text does. A few training chains are therefore
-joined end to end, which shows it what the border between good and bad text looks like.
+never change label, and a model would learn that no text does, and that no single line says much. So
+a few chains are joined end to end, which shows it the border between good and bad text, and the
+longest line of each is also a chain of its own.
 """
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -55,10 +57,19 @@ def fit_quality_model(
     chains = chains.toArrow().sort_by("draw")
 
     values, offsets = from_lists(chains["features"])
-    offsets //= len(FEATURES)
-    line_labels = np.repeat(chains["label"].to_numpy().astype(np.int64), np.diff(offsets))
-    joined = np.delete(offsets, np.arange(1, len(offsets) - 1, _CHAINS_PER_JOINT))
-    return fit_crf(values.reshape(-1, len(FEATURES)), joined, line_labels)
+    features = values.reshape(-1, len(FEATURES))
+    return _fit(features, offsets // len(FEATURES), chains["label"].to_numpy().astype(np.int64))
+
+
+def _fit(features: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> LineCrf:
+    sizes = features[:, FEATURES.index("log_words")]
+    longest = [start + sizes[start:end].argmax() for start, end in pairwise(offsets)]
+    joined = np.delete(offsets, np.arange(1, len(labels), _CHAINS_PER_JOINT))
+    return fit_crf(
+        np.concatenate([features, features[longest]]),
+        np.concatenate([joined, len(features) + 1 + np.arange(len(labels))]),
+        np.concatenate([np.repeat(labels, np.diff(offsets)), labels]),
+    )
 
 
 def _middle_lines(max_lines: int, texts: pa.Array) -> pa.Array:

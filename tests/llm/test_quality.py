@@ -56,8 +56,8 @@ def test_features_of_a_worked_text():
     assert (list(lengths), list(offsets)) == ([12, 0, 4, 0, 1, 1], [0, 3, 4, 6])
     assert columns["capitals"] ** 2 == pytest.approx([1 / 12, 0, 0, 0, 0, 0])
     assert columns["symbols"] ** 2 == pytest.approx([0, 0, 1 / 4, 0, 0, 0])
-    assert columns["stuttered_words"] ** 2 == pytest.approx([1 / 4, 0, 0, 0, 0, 0])
-    assert list(columns["ends_with_stop"]) == [1, 0, 0, 0, 0, 0]
+    assert columns["stuttered_words"] == pytest.approx([1 / 4, 0, 0, 0, 0, 0])
+    assert columns["stops"] ** 2 == pytest.approx([1 / 12, 0, 0, 0, 0, 0])
     assert list(columns["repeats_a_line"]) == [0, 0, 0, 0, 1, 1]
 
 
@@ -103,6 +103,15 @@ def test_held_out_accuracy(spark, data_root):
     assert accepted[1] > 0.99 and accepted[0] < 0.05
 
 
+def test_texts_are_judged_alike_without_their_line_breaks(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    model = corpus_quality_model(spark, data_dir)
+    scored = with_quality(read_corpus_table(spark, data_dir, "documents"), model)
+    unbroken = scored.select("score", F.translate("text", "\n", " ")).toDF("own", "text")
+    agrees = (F.col("own") >= 0.3) == (F.col("score") >= 0.3)
+    assert with_quality(unbroken, model).agg(F.avg(agrees.cast("int"))).first()[0] > 0.98
+
+
 def test_held_out_labels_are_never_learned(spark, sample_dir, tmp_path):
     flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels = read_corpus_table(spark, sample_dir, "labels").withColumn("quality", flipped)
