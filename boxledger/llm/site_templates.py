@@ -7,11 +7,12 @@ has.
 
 Recurrence cannot see adverts that change with every page, or anything on a host with few pages. So
 what a page itself marks as navigation, advert, comment and the like goes as well, as do lists of
-links and whatever lies outside an element that it marks as its article.
+links and whatever lies outside the element that holds the article.
 """
 
+from bisect import bisect_left
 from dataclasses import dataclass
-from itertools import compress
+from itertools import accumulate, compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from boxledger.operators.joins import join_back
 from boxledger.sources.folders import store
 
 _EXTRACTED = pa.struct([("text", pa.string()), ("n_template_subtrees", pa.int32())])
-_MENU_LINK_SHARE = 0.7
+_ARTICLE_SHARE = 1 / 3
 
 
 @dataclass(frozen=True)
@@ -127,8 +128,28 @@ def _main_text(page: Page, recurring: set[int], pervasive: set[int]) -> tuple[st
     shown = [True] * len(page.pieces)
     elements = _without_furniture(page, shown)
     articles = [element for element in elements if element.kind == ARTICLE]
+    articles = [article for article in articles if article.has_title] or articles
     scopes = articles or [element for element in elements if element.kind == MAIN]
+    n_deleted = _delete_template(elements, scopes, recurring, pervasive, shown)
+    scopes = articles or _around_title(page, elements, shown) or scopes or page.elements[:1]
 
+    lines, done = [], 0
+    for scope in scopes:
+        if scope.first >= done:
+            done = scope.end
+            pieces = compress(page.pieces[scope.first : done], shown[scope.first : done])
+            lines.extend(" ".join(line.split()) for line in "".join(pieces).split("\n"))
+    return "\n".join(filter(None, lines)), n_deleted
+
+
+def _delete_template(
+    elements: list[Element],
+    scopes: list[Element],
+    recurring: set[int],
+    pervasive: set[int],
+    shown: list[bool],
+) -> int:
+    """Hide the recurring subtrees and the lists of links, and count the former."""
     n_deleted = deleted_until = article_until = 0
     for element in elements:
         if element.first < deleted_until or not _can_recur(element):
@@ -136,27 +157,42 @@ def _main_text(page: Page, recurring: set[int], pervasive: set[int]) -> tuple[st
         if element.kind == ARTICLE:
             article_until = max(article_until, element.end)
         in_article = element.first < article_until
-        is_menu = element.n_links > 1 and element.n_link_chars >= _MENU_LINK_SHARE * element.n_chars
         is_template = element.digest in (pervasive if in_article else recurring)
-        if is_template or (is_menu and not in_article and _has_no_prose(element)):
-            if not any(_holds(element, scope) for scope in scopes):
+        if is_template or (_is_menu(element) and not in_article):
+            # An article that recurs as a whole is only a copy, and stays.
+            if not _holds_any(element, scopes):
                 deleted_until = _delete(element, shown)
                 n_deleted += is_template
+    return n_deleted
 
-    lines, done = [], 0
-    for scope in scopes or page.elements[:1]:
-        if scope.first >= done:
-            done = scope.end
-            pieces = compress(page.pieces[scope.first : done], shown[scope.first : done])
-            lines.extend(" ".join(line.split()) for line in "".join(pieces).split("\n"))
-    return "\n".join(filter(None, lines)), n_deleted
+
+def _around_title(page: Page, elements: list[Element], shown: list[bool]) -> list[Element]:
+    """The article of a page that marks none, if its only title is left.
+
+    That is the innermost block around the title with a fair share of the remaining text. It leaves
+    out the comments and teasers that follow in blocks of their own.
+    """
+    lengths = (len(piece.strip()) * is_shown for piece, is_shown in zip(page.pieces, shown))
+    before = list(accumulate(lengths, initial=0))
+
+    def size(element: Element) -> int:
+        return before[element.end] - before[element.first]
+
+    titles = [element for element in elements if element.tag == "h1" and size(element)]
+    if len(titles) != 1:
+        return []
+    enough = size(titles[0]) + _ARTICLE_SHARE * (before[-1] - size(titles[0]))
+    around = (element for element in elements if element.is_block and _holds_any(element, titles))
+    return [element for element in around if size(element) > enough][-1:]
 
 
-def _has_no_prose(element: Element) -> bool:
-    """Whether what is not link could be just a caption and separators."""
-    return element.n_chars - element.n_link_chars <= 20 + 2 * element.n_links
+def _is_menu(element: Element) -> bool:
+    """Whether it is several links, with no more beside them than a caption and separators."""
+    beside = element.n_chars - element.n_link_chars
+    return element.n_links > 1 and beside <= min(0.3 * element.n_chars, 20 + 2 * element.n_links)
 
 
-def _holds(outer: Element, inner: Element) -> bool:
-    """Whether ``outer`` spans all of ``inner``. An article that recurs whole is only a copy."""
-    return outer.first <= inner.first and inner.end <= outer.end
+def _holds_any(outer: Element, inner: list[Element]) -> bool:
+    """Whether it spans one of some elements, which are in the order of the page."""
+    place = bisect_left(inner, outer.first, key=lambda element: element.first)
+    return place < len(inner) and inner[place].end <= outer.end

@@ -18,7 +18,7 @@ def extract(spark, pages: list[tuple]) -> list[tuple]:
 
 
 def unmarked_page(number: int, body: str) -> str:
-    """Nothing but recurrence tells this page's frame from its text."""
+    """No tag or class tells this page's frame from its text."""
     return (
         f'<div class="c{number}"><div>The <b>Daily</b>{" " * number} Example</div>'
         f"<p>Since 1900</div><div><h1>Story {number}</h1>{body}<p>Thanks for reading.</p></div>"
@@ -36,8 +36,7 @@ def test_what_a_host_repeats_is_deleted_there_only(spark):
     assert results[:20] == [
         (f"Story {n}\nText of {n}." + "\nNow and then." * (n < 4), 3) for n in range(20)
     ]
-    whole = "The Daily Example\nSince 1900\nStory 0\nThanks for reading.\nImprint\nTerms"
-    assert results[20:] == [(whole, 0)] * 3
+    assert results[20:] == [("Story 0\nThanks for reading.", 0)] * 3
 
 
 def test_an_article_loses_only_what_nearly_all_articles_have(spark):
@@ -72,6 +71,10 @@ def test_single_pages(spark):
         '<p>out<div role="main"><p>a<p hidden>b<p class="shadow lead">c</div>': "a\nc",
         '<form><div class="has-sidebar"><h1>T</h1>a<p class="sidebar">s</div></form>': "T\na",
         f'<ul>{links}</ul><p>See <a href="/">this</a>.</p><ul><li>a<li>b</ul>': "See this.\na\nb",
+        "<div><div><h1>T</h1>By me</div><p>The whole story.</div><div>Nice!": (
+            "T\nBy me\nThe whole story."
+        ),
+        "<article><h1>T</h1>a</article><article>Nice!</article>": "T\na",
         "<nav>n</nav><p>out</p><article></article>": "",
         "<div><b>" * 20_000 + "deep": "deep",
         "<" * 50_000 + "&#" + "9" * 5000 + ";": "<" * 50_000 + "\ufffd",
