@@ -120,13 +120,18 @@ def _sketch(texts: DataFrame, minhash: MinHash, keep_sets: bool) -> Column:
 
 
 def _prefixes(sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ``prefix`` of each node that can have a candidate, without the keys it alone holds."""
+    """The ``prefix`` of each node that can have a candidate, without the keys it alone holds.
+
+    ``centrality`` counts its collisions with all other nodes.
+    """
     postings = sketches.select("node", F.explode("signature").alias("key"))
     shared = store(postings.groupBy("key").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "key")))["key"]
-    listed = postings.join(shared, "key").groupBy("node").agg(rarest_first.alias("keys"))
+    listed = postings.join(shared, "key").groupBy("node").agg(
+        rarest_first.alias("keys"), F.sum("count").alias("centrality")
+    )
     length = F.size("keys") - minhash.min_matches + 1
-    return listed.where(length > 0).select("node", F.slice("keys", 1, length).alias("prefix"))
+    return listed.where(length > 0).withColumn("prefix", F.slice("keys", 1, length)).drop("keys")
 
 
 def _places() -> Column:
@@ -134,13 +139,17 @@ def _places() -> Column:
 
 
 def _house(prefixed: DataFrame, block_documents: int) -> DataFrame:
-    """Give a ``home`` and a ``part`` to each node that shares a key of its prefix with another."""
+    """Give a ``home`` and a ``part`` to each node that shares a key of its prefix with another.
+
+    A home is named after its *hub*, the most central node in those lists.
+    """
     nodes = store(prefixed)
     postings = nodes.withColumn("key", F.explode("prefix")).drop("prefix")
-    lists = postings.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("size"))
+    hub = F.max(F.struct("centrality", "node")).alias("hub")
+    lists = postings.groupBy("key").agg(hub, F.count("*").alias("size"))
     listed = join_back(postings, lists.where("size > 1"), "key")
     homes = listed.groupBy("node", "doc_id", "digest", "n_shingles").agg(
-        F.min("head").alias("home"), F.collect_list("key").alias("prefix")
+        F.max("hub")["node"].alias("home"), F.collect_list("key").alias("prefix")
     )
     return with_parts(store(homes), "home", _places(), block_documents)
 
@@ -154,8 +163,10 @@ def _with_sets(housed: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFra
         "node",
         "doc_id",
         "n_shingles",
+        "home",
+        "part",
+        "parts",
         F.xxhash64("home", "part").alias("block"),
-        F.xxhash64("home", F.shiftright("part", 1)).alias("neighbour"),
         "prefix",
         "sketch.signature",
         "sketch.shingles",
@@ -163,14 +174,20 @@ def _with_sets(housed: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFra
 
 
 def _home_cells(residents: DataFrame) -> DataFrame:
-    """Each block on its own, with the envoys that tie the blocks of a large group together."""
+    """Each block on its own, with the guests that tie the blocks of a large home together.
+
+    The hub visits them all, as copies may resemble their original more than each other.
+    """
     is_envoy = F.pmod(F.xxhash64("node"), F.lit(_ENVOY_ODDS)) == 0
-    second = F.when(is_envoy, F.col("neighbour")).otherwise(F.col("block"))
-    stays = residents.withColumn("stay", F.explode(F.array_distinct(F.array("block", second))))
-    return stays.select(
-        F.col("stay").alias("block"),
+    parts = (
+        F.when(F.col("node") == F.col("home"), F.sequence(F.lit(0), F.col("parts") - 1))
+        .when(is_envoy, F.array_distinct(F.array("part", F.shiftright("part", 1))))
+        .otherwise(F.array("part"))
+    )
+    return residents.withColumn("stay", F.explode(parts)).select(
+        F.xxhash64("home", "stay").alias("block"),
         F.lit(0).alias("lane"),
-        (F.col("stay") == F.col("block")).alias("resident"),
+        (F.col("stay") == F.col("part")).alias("resident"),
         F.lit(True).alias("probes"),
         F.col("doc_id").alias("group"),
         "prefix",

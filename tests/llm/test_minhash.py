@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from boxledger.llm import minhash as minhash_module
 from boxledger.llm.jobs import document_duplicates
 from boxledger.llm.minhash import drop_near_duplicates, near_duplicate_groups
 from boxledger.llm.shingles import MinHash
@@ -59,6 +60,27 @@ def test_groups_equal_brute_force(spark, minhash, block_documents):
     assert sorted(map(tuple, groups.collect())) == by_brute_force(texts, minhash)
 
 
+def test_copies_that_resemble_only_their_original_need_no_visits(spark, monkeypatch):
+    draw, texts = random.Random(5), []
+    for copy in range(300):
+        edited = words(200, 1)
+        for place in draw.sample(range(200), 5):
+            edited[place] = f"edit{copy}"
+        texts.append(" ".join(edited))
+    texts.insert(150, " ".join(words(200, 1)))
+
+    planned, plan_visits = [], minhash_module._visited_cells
+
+    def record(*arguments):
+        planned.append(plan_visits(*arguments))
+        return planned[-1]
+
+    monkeypatch.setattr(minhash_module, "_visited_cells", record)
+    groups = near_duplicate_groups(documents(spark, texts), MinHash(3, 85), block_documents=8)
+    assert {row.component_id for row in groups.collect()} == {0}
+    assert planned[0].isEmpty()
+
+
 def test_signatures_agree_as_often_as_theory_says():
     minhash, texts = MinHash(words=1), []
     for pair in range(500):
