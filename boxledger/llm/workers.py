@@ -1,6 +1,7 @@
 """Running this package's Python on the executors, in bounded memory."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -18,21 +19,26 @@ from boxledger.sources.folders import Folder, target_folder
 SLICE_BYTES = 2 << 20
 
 _SUPPLIED_APPLICATIONS: set[str] = set()
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send the library's code to the executors, so that they need no installation of it."""
     context = spark.sparkContext
-    if context.applicationId in _SUPPLIED_APPLICATIONS:
-        return
+    with _SHIPPING:
+        if context.applicationId not in _SUPPLIED_APPLICATIONS:
+            folder = Folder(spark, target_folder(spark))
+            folder.write_file("boxledger-code.zip", _zipped_package())
+            context.addPyFile(f"{folder.uri()}/boxledger-code.zip")
+            _SUPPLIED_APPLICATIONS.add(context.applicationId)
+
+
+def _zipped_package() -> bytes:
     root, content = Path(boxledger.__file__).parent, io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in root.rglob("*.py"):
             archive.write(module, module.relative_to(root.parent))
-    folder = Folder(spark, target_folder(spark))
-    folder.write_file("boxledger-code.zip", content.getvalue())
-    context.addPyFile(f"{folder.uri()}/boxledger-code.zip")
-    _SUPPLIED_APPLICATIONS.add(context.applicationId)
+    return content.getvalue()
 
 
 def task_count(spark: SparkSession) -> int:
