@@ -1,8 +1,8 @@
 """Ranking vehicles by signs that their box was tampered with.
 
-There are no confirmed cases to learn from, so the score is a rule that an inspector can read. It
-orders vehicles for attention; it is not a calibrated probability. The signs are taken from the
-repaired counter series, so that a provider's glitches don't count against the owner.
+The score is a rule that an inspector can read. It orders vehicles for attention; for a probability
+learned from inspections, see ``models.inspections``. The signs are taken from the repaired counter
+series, so that a provider's glitches don't count against the owner.
 """
 
 from functools import reduce
@@ -22,7 +22,7 @@ from boxledger.sources.tables import read_snapshots, read_table
 
 # For each sign, the score that it can reach alone, and the amount per term at which it reaches half
 # of that. A parked vehicle also freezes its counters and a swapped box also restarts.
-_SIGNS = {
+SIGNS = {
     "frozen_days": (0.3, 60),
     "restarts": (0.2, 1),
     "long_outages": (0.4, 1),
@@ -50,20 +50,20 @@ def score_tampering(snapshots: DataFrame, events: DataFrame, checks: DataFrame)
     plates = _odometer_signs(days, checks).join(_message_signs(events), "targa_hmac", "left")
     signs = _counter_signs(days).join(plates, "targa_hmac").fillna(0)
 
-    score = 1 - reduce(mul, (1 - _strength(sign) for sign in _SIGNS))
-    strongest = F.greatest(*(F.struct(_strength(s), F.lit(s).alias("sign")) for s in _SIGNS))
+    score = 1 - reduce(mul, (1 - sign_strength(sign) for sign in SIGNS))
+    strongest = F.greatest(*(F.struct(sign_strength(s), F.lit(s).alias("sign")) for s in SIGNS))
     scored = signs.select(
         *VEHICLE,
         "terms",
-        *_SIGNS,
+        *SIGNS,
         F.when(score > 0, strongest["sign"]).alias("main_sign"),
         F.round(score, 4).alias("risk_score"),
     )
     return rank_descending(checkpoint(scored), [], "risk_score", "risk_rank").drop("group_size")
 
 
-def _strength(sign: str) -> Column:
-    most, half = _SIGNS[sign]
+def sign_strength(sign: str) -> Column:
+    most, half = SIGNS[sign]
     return most * F.col(sign) / (F.col(sign) + half * F.col("terms"))
 
 

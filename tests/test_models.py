@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxledger.functions.text import parse_date
-from boxledger.models import forecast, profiles, renewals, revocations
+from boxledger.models import forecast, inspections, profiles, renewals, revocations
 from boxledger.models.training import TEST_FROM
 from boxledger.schema import TERM, VEHICLE
 from boxledger.sources.tables import read_snapshots, read_table
@@ -39,6 +39,15 @@ def test_genuine_revocations_score_higher(spark, large_dir):
     assert area_under_roc(test.genuine, test.p_genuine) >= 0.75
 
 
+def test_learned_weights_rank_tampering_better_than_the_rule(spark, large_dir):
+    scored = inspections.tampering_model(spark, large_dir).toPandas()
+    test = scored[scored.split == "test"]
+    assert scored.targa_hmac.is_unique and scored.p_tampered.between(0, 1).all()
+    by_rule = area_under_roc(test.tampered, test.risk_score)
+    learned = area_under_roc(test.tampered, test.p_tampered)
+    assert 0.7 <= by_rule < learned and learned >= 0.75
+
+
 def test_every_claim_is_scored_without_looking_at_test_verdicts(spark, messy_dir):
     tables = ("box_snapshots", "box_events", "revocation_reviews")
     snapshots, events, reviews = (read_table(spark, messy_dir, name) for name in tables)
