@@ -14,11 +14,6 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def year_month(day: Column | str) -> Column:
-    """The month as a number that people can read and that sorts by time, like 202502."""
-    return F.year(day) * 100 + F.month(day)
-
-
 def iso_week(day: Column | str) -> Column:
     """The ISO week-year and week, like 2025-W07."""
     return F.format_string("%04d-W%02d", F.extract(F.lit("yearofweek"), day), F.weekofyear(day))

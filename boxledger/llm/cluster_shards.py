@@ -21,7 +21,6 @@ from boxledger.sources.folders import store
 SAMPLE_PER_CENTRE = 64
 
 _ROWS_PER_LANE = 4096
-_PLACED = "node long, vector array<double>, shard long, home boolean"
 
 
 def assign_shards(
@@ -35,9 +34,10 @@ def assign_shards(
     placed = points.select("node", "vector", dimension.alias("shard"), F.lit(True).alias("home"))
     expected_size = points.count()
     while expected_size > shard_size:
-        placed = store(_split(placed, shard_size, fanout, homes, probes, threshold))
         expected_size *= homes / fanout
-    return placed
+        placed = _split(placed, shard_size, fanout, homes, probes, threshold)
+        placed = store(placed if expected_size > shard_size else placed.drop("vector"))
+    return placed.drop("vector")
 
 
 def _split(
@@ -60,7 +60,7 @@ def _split(
     centres = fitted.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     rows = sized.withColumn("lane", F.pmod(F.xxhash64("node"), "lanes"))
     together = rows.groupBy("shard", "lane").cogroup(centres.groupBy("shard", "lane"))
-    return together.applyInArrow(lambda lane, own: _assign(homes, probes, lane, own), _PLACED)
+    return together.applyInArrow(lambda lane, own: _assign(homes, probes, lane, own), placed.schema)
 
 
 def _fit_centres(threshold: float, sample: pa.Table) -> pa.Table:

@@ -88,9 +88,9 @@ def embedding_groups(
     are never linked. Rows that repeat a key count as one, with the greatest of their usable
     vectors. Other columns are ignored, and no rows give no rows.
     """
-    rows = embeddings.select(
-        F.col(key).cast("long").alias("id"), F.col(embedding).cast("array<double>").alias("vector")
-    )
+    rows = embeddings.select(F.col(key).cast("long").alias("id"), F.col(embedding).alias("vector"))
+    if rows.dtypes[1] != ("vector", "array<float>"):
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda v: v != 0))
     vectors = store(usable.groupBy("id").agg(F.max("vector").alias("vector")))
@@ -109,7 +109,8 @@ def embedding_groups(
         raise RecallTooLow(f"found {recall:.3f} of the audited links")
 
     groups = connected_groups(found, "node", "root")
-    nodes = vectors.join(points, "vector").select("id", "node", "copies")
+    digest = F.struct(*(F.xxhash64(F.lit(seed), "vector") for seed in range(2))).alias("digest")
+    nodes = vectors.select("id", digest).join(points.select("node", "copies", digest), "digest")
     described = nodes.join(store(counts.join(groups, "node", "left")), "node", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     component = F.coalesce("least", "node", "id")
@@ -129,11 +130,11 @@ def _search(points: DataFrame, search: GraphSearch) -> DataFrame:
     )
     # Near copies cannot be told apart by clustering. Their shard is cut into cells at random.
     living_there = F.col("home").cast("int")
-    parted = with_parts(placed, "shard", living_there, 2 * search.shard_size)
+    parted = store(with_parts(placed, "shard", living_there, 2 * search.shard_size))
 
     build = partial(_build_cell, search)
-    schema = "node long, neighbours array<long>"
-    lists = apply_to_cells(parted.where("home"), ["shard", "part"], build, schema)
+    members = parted.where("home").join(points, "node")
+    lists = apply_to_cells(members, ["shard", "part"], build, "node long, neighbours array<long>")
     united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
     graph = lists.groupBy("node").agg(united.alias("neighbours"))
     routes = placed.groupBy("node").agg(
@@ -149,7 +150,7 @@ def _search(points: DataFrame, search: GraphSearch) -> DataFrame:
         F.xxhash64("shard", "stay").alias("cell"),
         (F.col("home") & (F.col("stay") == F.col("part"))).alias("resident"),
     )
-    cells = with_lanes(store(stays), "cell", F.lit(1), 2 * search.shard_size)
+    cells = with_lanes(stays, "cell", F.lit(1), 2 * search.shard_size)
     filled = cells.join(points, "node").join(routes, "node").join(graph, "node")
     found = "node long, n_links long, root long"
     return apply_to_cells(filled, ["cell", "lane"], partial(_search_cell, search), found)

@@ -13,17 +13,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def tabulate(count: Column, element: Callable[[Column], Column]) -> Column:
-    """The array of ``element(i)`` for i from 0 below ``count``."""
-    return F.transform(F.array_repeat(F.lit(0), count), lambda _, index: element(index))
-
-
 def scan(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
     """``start`` and each state of a fold. Every step copies the states, so keep arrays short."""
     return F.aggregate(
         values,
         F.array(start),
-        lambda states, value: F.concat(states, F.array(step(F.element_at(states, -1), value))),
+        lambda states, value: F.array_append(states, step(F.element_at(states, -1), value)),
     )
 
 
@@ -33,7 +28,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def in_blocks(whole: Column) -> Column:
         def block(first: Column) -> Column:
             count = F.least(F.size(whole) - first, F.lit(_SCAN_BLOCK))
-            return tabulate(count, lambda index: whole[first + index])
+            return F.transform(F.array_repeat(F.lit(0), count), lambda _, at: whole[first + at])
 
         return F.transform(F.sequence(F.lit(0), F.size(whole), F.lit(_SCAN_BLOCK)), block)
 

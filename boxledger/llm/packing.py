@@ -83,7 +83,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, order: Sequence[str]) -> DataF
     histogram = dict(stored.groupBy("length").count().collect())
     places = pieces.sparkSession.createDataFrame(list(_places(histogram, capacity)), _PLACES)
 
-    ranked = _rank_within_length(stored, [F.col("row")[name] for name in order])
+    ranked = _rank_within_length(stored, histogram, [F.col("row")[name] for name in order])
     in_range = (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank"))
     placed = ranked.join(F.broadcast(places), "length").where(in_range)
     added = {
@@ -109,15 +109,23 @@ def _places(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple]:
             sequence += count
 
 
-def _rank_within_length(pieces: DataFrame, order: list) -> DataFrame:
-    """Number the pieces of each length from 0. One length may hold most rows, so it is split."""
-    lanes = _LANES_PER_TASK * task_count(pieces.sparkSession)
+def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int], order: list) -> DataFrame:
+    """Number the pieces of each length from 0.
+
+    One length may hold most rows, so each is split into lanes by its share. There are then a few
+    lanes for each task, and at most one more for each length.
+    """
+    all_lanes, total = _LANES_PER_TASK * task_count(pieces.sparkSession), sum(histogram.values())
+    shares = [(length, -(-all_lanes * count // total)) for length, count in histogram.items()]
+    lanes = pieces.sparkSession.createDataFrame(shares, "length long, lanes long")
     # Lanes are ranges of the hash, so that ranks do not depend on their number.
     hashed = pieces.withColumn("hash", F.shiftrightunsigned(F.xxhash64(*order), 32))
-    laned = hashed.withColumn("lane", F.shiftright(F.col("hash") * lanes, 32))
+    lane = F.shiftright(F.col("hash") * F.col("lanes"), 32)
+    laned = hashed.join(F.broadcast(lanes), "length").withColumn("lane", lane)
+
     through = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     counts = laned.groupBy("length", "lane").count()
-    before = counts.select("length", "lane", (through - F.col("count")).alias("before"))
+    before = F.broadcast(counts.withColumn("before", through - F.col("count")))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("hash", *order))
     return laned.join(before, ["length", "lane"]).withColumn("rank", F.col("before") + in_lane - 1)
 

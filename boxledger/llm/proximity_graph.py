@@ -20,8 +20,8 @@ _SLACK = 0.05
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
-    """Finite, non-zero rows at length 1. Scaling first keeps extreme values from overflowing."""
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    """Finite, non-zero rows at length 1, in doubles. Scaling first keeps them from overflowing."""
+    scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 

@@ -7,26 +7,29 @@ kept with its position, the rightmost one if several are equal. Two texts that s
 tokens is never reported.
 
 The hash is a cyclic polynomial: each one is rolled from the one before by a rotation, taking out
-the token that leaves and putting in the one that enters.
+the token that leaves and putting in the one that enters. Their top 32 bits order the hashes.
 """
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from string import punctuation, whitespace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxledger.llm.expressions import let, scan, tabulate
+from boxledger.llm.expressions import let, scan
 from boxledger.operators.joins import join_back
 
 # What counts as a token. Among words, each Chinese or Japanese character is one of its own.
-WORDS = r"[^\s\p{Punct}\u2000-\u206f\u3000-\u9fff]+|[\u3040-\u9fff]"
+# Java tests characters that are listed one by one much faster than named classes.
+WORDS = rf"[^{re.escape(whitespace + punctuation)}\u2000-\u9fff]+|[\u2c00-\u2dff\u3040-\u9fff]"
 CHARACTERS = r"[\p{L}\p{N}]"
 
-_HASH_BITS = 48
-_PLACE_BITS = 12
-_LAST_PLACE = (1 << _PLACE_BITS) - 1
-# Rolling copies its array at every step, so it starts afresh after so many windows.
-_WINDOWS_PER_STRETCH = 48
+_POSITION_BITS = 32
+_LAST_POSITION = (1 << _POSITION_BITS) - 1
+# Spark copies the hashes so far at every step of a fold, so rolling starts afresh after so many.
+_HASHES_PER_ROLL = 12
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,7 @@ class Winnowing:
     tokens: str = WORDS
 
     def __post_init__(self):
-        if not (0 < self.k < 64 and 0 < self.window <= _LAST_PLACE - _WINDOWS_PER_STRETCH):
+        if not (0 < self.k < 64 and self.window > 0):
             raise ValueError(f"unsupported k or window: {self.k}, {self.window}")
 
     @property
@@ -53,48 +56,51 @@ class Winnowing:
         gram, and fewer hashes than ``window`` are one window. Time is linear in the text's length.
         """
         tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(self.tokens), 0)
-        return let(F.transform(tokens, lambda token: F.xxhash64(token)), self._winnow)
+        hashes = let(F.transform(tokens, lambda token: F.xxhash64(token)), self._roll)
+        return let(hashes, self._select)
 
-    def _winnow(self, tokens: Column) -> Column:
-        last_window = F.greatest(F.size(tokens) - self.guarantee, F.lit(0))
-        starts = F.sequence(F.lit(0), last_window, F.lit(_WINDOWS_PER_STRETCH))
-        stretches = F.filter(starts, lambda start: start < F.size(tokens))
-        kept = F.transform(stretches, lambda start: self._select(self._roll(tokens, start), start))
-        return let(F.flatten(kept), _without_repeats)
+    def _roll(self, tokens: Column) -> Column:
+        """The hash of every gram."""
+        n_grams = F.greatest(F.size(tokens) - self.k + 1, F.least(F.size(tokens), F.lit(1)))
 
-    def _roll(self, tokens: Column, start: Column) -> Column:
-        """The hashes of the grams that the windows of one stretch cover."""
-        left = F.size(tokens) - start
-        gram = tabulate(F.least(left, F.lit(self.k)), lambda at: tokens[start + at])
-        first = F.aggregate(gram, F.lit(0).cast("long"), _roll_in)
+        def change(leaving: Column, entering: Column) -> Column:
+            return _rotate(leaving, self.k).bitwiseXOR(entering)
 
-        def change(at: Column) -> Column:
-            return _rotate(tokens[start + at], self.k).bitwiseXOR(tokens[start + at + self.k])
+        def roll_from(start: Column, changes: Column) -> Column:
+            def take_in(so_far: Column, at: Column) -> Column:
+                return F.coalesce(_roll_in(so_far, F.get(tokens, at)), so_far)
 
-        steps = F.least(left - self.k, F.lit(_WINDOWS_PER_STRETCH + self.window - 2))
-        return scan(tabulate(steps, change), first, _roll_in)
+            gram = F.sequence(start, start + self.k - 1)
+            first = F.aggregate(gram, F.lit(0).cast("long"), take_in)
+            onward = F.sequence(start, start + _HASHES_PER_ROLL - 2)
+            return scan(onward, first, lambda before, at: _roll_in(before, F.get(changes, at)))
 
-    def _select(self, hashes: Column, start: Column) -> Column:
-        """The distinct minima of a stretch's windows."""
+        def roll_all(changes: Column) -> Column:
+            starts = F.sequence(F.lit(0), n_grams, F.lit(_HASHES_PER_ROLL))
+            return F.flatten(F.transform(starts, lambda start: roll_from(start, changes)))
 
-        # With the place counted downwards in the low bits, the least key is the rightmost minimum.
-        def key(value: Column, place: Column) -> Column:
-            shortened = F.shiftrightunsigned(value, 64 - _HASH_BITS)
-            return F.shiftleft(shortened, _PLACE_BITS) + (_LAST_PLACE - place)
+        return F.slice(let(_pair_up(tokens, self.k, change), roll_all), 1, n_grams)
+
+    def _select(self, hashes: Column) -> Column:
+        """The distinct minima of all windows."""
+
+        # With the position counted downwards in its low bits, the least key is the rightmost one.
+        def key(value: Column, position: Column) -> Column:
+            return value.bitwiseOR(_LAST_POSITION) - position
 
         def entry(least: Column) -> Column:
-            position = start + _LAST_PLACE - least.bitwiseAND(_LAST_PLACE).cast("int")
-            value = F.shiftright(least, _PLACE_BITS)
-            return F.struct(value.alias("hash"), position.alias("position"))
+            position = F.bitwise_not(least).bitwiseAND(_LAST_POSITION).cast("int")
+            return F.struct(hashes[position].alias("hash"), position.alias("position"))
 
-        def of_whole_windows(minima: Column) -> Column:
-            return F.slice(minima, 1, F.greatest(F.size(minima) - self.window + 1, F.lit(1)))
+        def widened(minima: Column, reach: int) -> Column:
+            return let(minima, lambda own: _pair_up(own, reach, lambda a, b: F.least(a, b)))
 
         minima, covered = F.transform(hashes, key), 1
         while covered < self.window:
             reach = min(covered, self.window - covered)
-            minima, covered = _widen(minima, reach), covered + reach
-        return F.transform(F.array_distinct(let(minima, of_whole_windows)), entry)
+            minima, covered = widened(minima, reach), covered + reach
+        n_windows = F.greatest(F.size(hashes) - self.window + 1, F.lit(1))
+        return F.transform(F.array_distinct(F.slice(minima, 1, n_windows)), entry)
 
 
 def _rotate(value: Column, bits: int) -> Column:
@@ -105,18 +111,9 @@ def _roll_in(so_far: Column, change: Column) -> Column:
     return _rotate(so_far, 1).bitwiseXOR(change)
 
 
-def _widen(minima: Column, reach: int) -> Column:
-    """From the minima of windows, those of windows that are longer by ``reach``."""
-    return let(
-        minima, lambda own: F.transform(own, lambda low, at: F.least(low, F.get(own, at + reach)))
-    )
-
-
-def _without_repeats(kept: Column) -> Column:
-    """Drop an entry that two neighbouring stretches both kept."""
-    return F.filter(
-        kept, lambda entry, at: ~entry["position"].eqNullSafe(F.get(kept, at - 1)["position"])
-    )
+def _pair_up(values: Column, distance: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each value with the one ``distance`` further on, which is null beyond the end."""
+    return F.zip_with(values, F.slice(values, distance + 1, F.size(values)), combine)
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -130,7 +127,7 @@ def as_text(fingerprint: Column) -> Column:
     """A fingerprint as ``hash:position``, joined by commas, with hashes in hexadecimal."""
 
     def spell(entry: Column) -> Column:
-        return F.concat(F.hex(entry["hash"]), F.lit(":"), entry["position"].cast("string"))
+        return F.concat_ws(":", F.hex(entry["hash"]), entry["position"])
 
     return F.concat_ws(",", F.transform(fingerprint, spell))
 

@@ -92,9 +92,6 @@ def _mark(rows: DataFrame, expired: DataFrame) -> DataFrame:
 
 def _erase(table: VersionedTable, expired: DataFrame, cutoff: date) -> list[int]:
     """The rows and plates erased and the links cleared, which are noted with the new version."""
-    noted = json.loads(table.current().note() or "{}")
-    if noted.get("erased_before") == str(cutoff):
-        return noted["counts"]
     stored = table.read()
     marked = _mark(stored, expired)
     counts = marked.selectExpr(
@@ -102,6 +99,9 @@ def _erase(table: VersionedTable, expired: DataFrame, cutoff: date) -> list[int]
         "count(DISTINCT if(_erased, targa_hmac, NULL))",
         "count_if(_linked AND NOT _erased)",
     ).first()
+    if not any(counts):
+        noted = json.loads(table.current().note() or "{}")
+        return noted["counts"] if noted.get("erased_before") == str(cutoff) else list(counts)
     kept = marked.where("NOT _erased")
     if "replaces_hmac" in stored.columns:
         kept = kept.withColumn("replaces_hmac", F.expr("if(_linked, NULL, replaces_hmac)"))

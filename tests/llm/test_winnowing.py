@@ -24,7 +24,7 @@ def winnow_plainly(tokens: list[str], k: int, window: int) -> list[dict]:
         return (so_far << 1 | so_far >> 63) % 2**64 ^ xxhash.xxh64_intdigest(token.encode(), 42)
 
     grams = range(max(1, len(tokens) - k + 1))
-    hashes = [reduce(add, tokens[at : at + k], 0) >> 16 for at in grams]
+    hashes = [(reduce(add, tokens[at : at + k], 0) + 2**63) % 2**64 - 2**63 for at in grams]
     windows = [grams[at : at + window] for at in range(max(1, len(grams) - window + 1))]
     kept = {min(reversed(places), key=hashes.__getitem__) for places in windows if tokens}
     return [{"hash": hashes[at], "position": at} for at in sorted(kept)]
@@ -63,7 +63,7 @@ def test_likeness_and_text_form(spark):
     rows = spark.createDataFrame(pairs, "a string, b string")
     shares, texts = zip(*rows.select(likeness(left, right), as_text(right)).collect())
     assert shares == (1, pytest.approx(0.5, abs=0.05), 0, 1, 0)
-    assert texts[3:] == ("", f"{winnow_plainly(['a'], 5, 8)[0]['hash']:X}:0")
+    assert texts[3:] == ("", f"{winnow_plainly(['a'], 5, 8)[0]['hash'] % 2**64:X}:0")
 
 
 def test_odd_rows_need_neither_python_nor_a_shuffle(spark):
