@@ -33,6 +33,7 @@ class Recurrence:
     """When a subtree is template: on ``min_pages`` and ``min_share`` of a host's distinct pages.
 
     Articles repeat stock sentences too, so inside a marked article it takes ``article_share``.
+    An article whose own title recurs is one of many versions, and loses nothing.
     """
 
     min_pages: int = 4
@@ -130,6 +131,8 @@ def _main_text(page: Page, recurring: set[int], pervasive: set[int]) -> tuple[st
     articles = [element for element in elements if element.kind == ARTICLE]
     articles = [article for article in articles if article.has_title] or articles
     scopes = articles or [element for element in elements if element.kind == MAIN]
+    if _has_recurring_title(articles, elements, recurring):
+        pervasive = set()
     n_deleted = _delete_template(elements, scopes, recurring, pervasive, shown)
     scopes = articles or _around_title(page, elements, shown) or scopes or page.elements[:1]
 
@@ -142,6 +145,15 @@ def _main_text(page: Page, recurring: set[int], pervasive: set[int]) -> tuple[st
     return "\n".join(filter(None, lines)), n_deleted
 
 
+def _has_recurring_title(
+    articles: list[Element], elements: list[Element], recurring: set[int]
+) -> bool:
+    """Whether many of the host's pages are versions of this article, and so share its text."""
+    titles = [element for element in elements if element.tag == "h1"]
+    repeated = [title for title in titles if title.digest in recurring]
+    return any(_holds_any(article, repeated) for article in articles)
+
+
 def _delete_template(
     elements: list[Element],
     scopes: list[Element],

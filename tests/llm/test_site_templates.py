@@ -54,6 +54,14 @@ def test_copies_of_one_page_are_no_template(spark):
     assert extract(spark, copies + framed) == [("The only story.", 0)] * 18
 
 
+def test_versions_of_one_article_keep_what_they_share(spark):
+    def version(number: int) -> str:
+        return f"<article><h1>Storm</h1><p>The story so far.</p><p>Update {number}</p></article>"
+
+    results = extract(spark, [("x://a/", version(n)) for n in range(9)])
+    assert results == [(f"Storm\nThe story so far.\nUpdate {n}", 0) for n in range(9)]
+
+
 def test_single_pages(spark):
     long = prose(100_000, 1).replace("\n", " ")
     links = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5))
