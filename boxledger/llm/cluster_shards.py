@@ -2,14 +2,15 @@
 
 A vector lives in the shards of its nearest centres, and visits those of a few more. Shards that
 are still too large are clustered again, so that no task ever holds more than ``fanout`` centres,
-and none are collected.
+and none are collected. At each level a vector keeps only the best of all the centres that its
+shards offer, so it is in no more shards among a trillion vectors than among a million.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxledger.llm.arrays import mix, to_matrix
@@ -21,6 +22,7 @@ from boxledger.sources.folders import store
 SAMPLE_PER_CENTRE = 64
 
 _ROWS_PER_LANE = 4096
+_OFFERS = pa.schema({"node": pa.int64(), "shard": pa.int64(), "cosine": pa.float64()})
 
 
 def assign_shards(
@@ -32,19 +34,25 @@ def assign_shards(
     """
     dimension = F.size("vector").cast("long")
     placed = points.select("node", "vector", dimension.alias("shard"), F.lit(True).alias("home"))
-    expected_size = points.count()
+    located, expected_size, overlap = placed, points.count(), homes
+    nearest_first = Window.partitionBy("node").orderBy(F.desc("cosine"), "shard")
     while expected_size > shard_size:
-        expected_size *= homes / fanout
-        placed = _split(placed, shard_size, fanout, homes, probes, threshold)
-        placed = store(placed if expected_size > shard_size else placed.drop("vector"))
+        offers = _offers(located, shard_size, fanout, overlap, probes, threshold)
+        ranked = offers.withColumn("rank", F.row_number().over(nearest_first))
+        taken = ranked.where(F.col("rank") <= probes)
+        placed = store(taken.select("node", "shard", (F.col("rank") <= homes).alias("home")))
+        located = placed.join(points.select("node", "vector"), "node")
+        # Only the first level adds to the number of homes.
+        expected_size, overlap = expected_size * overlap / fanout, 1
     return placed.drop("vector")
 
 
-def _split(
-    placed: DataFrame, shard_size: int, fanout: int, homes: int, probes: int, threshold: float
+def _offers(
+    placed: DataFrame, shard_size: int, fanout: int, overlap: int, probes: int, threshold: float
 ) -> DataFrame:
+    """Cluster every shard, and offer each of its nodes the nearest of the new ones."""
     size = F.count_if("home")
-    wanted = F.least(F.ceil(size * homes / shard_size), F.lit(fanout))
+    wanted = F.least(F.ceil(size * overlap / shard_size), F.lit(fanout))
     sizes = placed.groupBy("shard").agg(
         size.alias("size"),
         F.when(size > shard_size, wanted).otherwise(1).alias("n_centres"),
@@ -60,7 +68,9 @@ def _split(
     centres = fitted.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     rows = sized.withColumn("lane", F.pmod(F.xxhash64("node"), "lanes"))
     together = rows.groupBy("shard", "lane").cogroup(centres.groupBy("shard", "lane"))
-    return together.applyInArrow(lambda lane, own: _assign(homes, probes, lane, own), placed.schema)
+    return together.applyInArrow(
+        lambda lane, own: _nearest(probes, lane, own), "node long, shard long, cosine double"
+    )
 
 
 def _fit_centres(threshold: float, sample: pa.Table) -> pa.Table:
@@ -69,14 +79,17 @@ def _fit_centres(threshold: float, sample: pa.Table) -> pa.Table:
     return sample.select(["shard", "lanes"])[:1].append_column("centres", [[centres.tobytes()]])
 
 
-def _assign(homes: int, probes: int, lane: pa.Table, fitted: pa.Table) -> pa.Table:
+def _nearest(probes: int, lane: pa.Table, fitted: pa.Table) -> pa.Table:
     if not len(lane):
-        return lane.select(["node", "vector", "shard", "home"])
+        return _OFFERS.empty_table()
     vectors = unit_rows(to_matrix(lane["vector"]))
     centres = np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, vectors.shape[1])
-    nearest = np.argsort(-(vectors @ centres.T), axis=1, kind="stable")[:, :probes]
+    cosines = vectors @ centres.T
+    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :probes]
     shards = mix(mix(lane["shard"].to_numpy())[:, None] + nearest.astype(np.uint64))
-    is_home = lane["home"].to_numpy()[:, None] & (np.arange(nearest.shape[1]) < homes)
-    repeated = lane.select(["node", "vector"]).take(np.arange(len(lane)).repeat(nearest.shape[1]))
-    with_shards = repeated.append_column("shard", [shards.view(np.int64).ravel()])
-    return with_shards.append_column("home", [is_home.ravel()])
+    offers = {
+        "node": lane["node"].to_numpy().repeat(nearest.shape[1]),
+        "shard": shards.view(np.int64).ravel(),
+        "cosine": np.take_along_axis(cosines, nearest, axis=1).ravel(),
+    }
+    return pa.table(offers, _OFFERS)

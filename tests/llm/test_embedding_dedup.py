@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from boxledger.llm.cluster_shards import assign_shards
 from boxledger.llm.embedding_dedup import GraphSearch, RecallTooLow, embedding_groups
 from boxledger.llm.proximity_graph import (
     NO_NODE,
@@ -80,6 +81,16 @@ def test_the_audit_widens_a_search_that_misses_links(spark):
     assert groups_of(spark, vectors, narrow)["n_links"].to_numpy().mean() >= 0.9
 
 
+def test_further_levels_put_a_vector_into_no_more_shards(spark):
+    vectors = scattered(600, 3, dimension=8).tolist()
+    points = spark.createDataFrame(list(enumerate(vectors)), "node long, vector array<double>")
+    placed = assign_shards(points, shard_size=30, fanout=4, homes=2, probes=3, threshold=0.9)
+    per_node = placed.groupBy("node").agg(F.count("*"), F.count_if("home")).collect()
+    assert sorted(per_node) == [(node, 3, 2) for node in range(600)]
+    sizes = [size for _, size in placed.where("home").groupBy("shard").count().collect()]
+    assert len(sizes) > 4**2 and max(sizes) <= 60
+
+
 def test_odd_rows(spark):
     inf, nan = float("inf"), float("nan")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]] * 2
