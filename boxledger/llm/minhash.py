@@ -1,6 +1,6 @@
 """Groups of near copies, by an inverted join on the coordinates of MinHash signatures.
 
-Each document is posted under its (coordinate, value) pairs, here called *keys*. Candidates must
+Each distinct set is posted under its (coordinate, value) pairs, here called *keys*. Candidates must
 collide in ``min_matches`` lists, and are then confirmed on their full shingle sets.
 
 * **Prefix.** With a document's keys ordered from rare to common, a candidate must turn up before
@@ -65,12 +65,13 @@ def near_duplicate_groups(
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
 
     # Of the documents with one and the same set, the first stands for all.
-    first = F.min(F.struct("doc_id", "node", "n_shingles")).alias("first")
+    first = F.min(F.struct("doc_id", "node", "n_shingles", "signature")).alias("first")
     distinct = store(linkable.groupBy("digest").agg(first).select("digest", "first.*"))
     originals = distinct.select("digest", F.col("doc_id").alias("other"))
     copies = linkable.join(originals, "digest").select("doc_id", "other")
 
-    housed = _house(_prefixes(linkable, minhash).join(distinct, "node"), block_documents)
+    prefixed = _prefixes(distinct, minhash).join(distinct.drop("signature"), "node")
+    housed = _house(prefixed, block_documents)
     residents = store(_with_sets(housed, texts, minhash))
     at_home = store(_link(_home_cells(residents), minhash))
     groups = connected_groups(copies.union(at_home), "doc_id", "other")
