@@ -111,12 +111,15 @@ def write_training_shards(
     seed: int = 0,
     key: str = "doc_id",
     text: str = "text",
+    streams: int | None = None,
 ) -> TrainingShards:
     """Tokenize the documents and write their sequences to ``target`` in an order set by ``seed``.
 
     Each input partition strings its documents together, each closed by the end id, and cuts them
     into sequences. Its last sequence is padded with the end id, so no token is dropped. The same
-    partitions and seed give the same bytes.
+    partitions and seed give the same bytes. With ``streams``, the documents are first dealt out by
+    key to that many sorted partitions. That costs a shuffle of the texts, and the bytes then depend
+    on neither the order of the rows nor the size of the cluster.
 
     A null or empty text is just the end id, and a long one runs over many sequences. Repeated rows
     are written as often as they come, null keys appear as null in the index, and other columns are
@@ -128,6 +131,8 @@ def write_training_shards(
         raise FileExistsError(f"{target} already holds training shards")
     ship_package(spark)
     rows = documents.select(F.col(key).alias("key"), whole_text(text).alias("text"))
+    if streams:
+        rows = rows.repartition(streams, "key").sortWithinPartitions("key", "text")
     contents = f"n_tokens long, doc_ids array<{rows.schema['key'].dataType.simpleString()}>"
     id_type = vocabulary.id_type
 

@@ -85,6 +85,13 @@ def test_the_seed_alone_sets_the_order(spark, write, written, configure):
     assert sorted(other.tolist()) == sorted(first)
 
 
+def test_streams_give_the_same_bytes_however_the_rows_arrive(spark, write):
+    rows = [*enumerate(TEXTS), (None, "no key"), (3, "a second text for one key")]
+    arrivals = keyed(spark, rows).coalesce(1), keyed(spark, rows[::-1]).repartition(5)
+    one, other = (np.concatenate(list(write(own, streams=4)[1].batches())) for own in arrivals)
+    assert np.array_equal(one, other)
+
+
 def test_null_keys_repeated_rows_and_clashing_columns(spark, write, plain_ids):
     rows = [(None, prose(30, 1)), (1, "twice"), (1, "twice"), (2, None), (3, prose(30, 2))]
     _, shards = write(keyed(spark, rows).withColumns({"slot": F.lit(0), "key": F.lit("x")}))
