@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +43,23 @@ def test_each_stage_takes_effect(spark, data_dir, tmp_path, plain_ids):
         assert sum(row.length for row in pieces if row.doc_id == doc_id) == len(plain_ids(text))
 
 
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark, data_dir, plain_ids):
+    long = prose(30_000, 300)
+    texts = [(None, CLEAN[9]), (None, None), (1, ""), (2, long), (2, long), (3, long), (4, None)]
+    names = "n_chars id row place score node kept length piece ids offset spans a.b".split()
+    docs = keyed(spark, texts).withColumns(dict.fromkeys(names, F.lit(None).cast("long")))
+    *filtered, pieces = (stage(spark, docs, data_dir) for _, stage in corpus_pipeline.STAGES)
+
+    assert all(result.dtypes == docs.dtypes for result in filtered)
+    good, distinct, masked = (Counter(row.doc_id for row in rows.collect()) for rows in filtered)
+    assert good == {None: 1, 2: 2, 3: 1}
+    assert distinct == {None: 2, 1: 1, 2: 1, 4: 1}
+    assert masked == Counter(doc_id for doc_id, _ in texts)
+    placed = pieces.collect()
+    assert_gapless(placed, 1024)
+    assert sum(row.length for row in placed) == sum(len(plain_ids(text)) for _, text in texts)
+
+
 def test_no_rows_give_no_rows(spark, data_dir):
     nothing = spark.read.parquet(f"{data_dir}/documents.parquet").where("doc_id < 0")
     assert all(stage(spark, nothing, data_dir).isEmpty() for _, stage in corpus_pipeline.STAGES)
