@@ -2,8 +2,9 @@
 
 import json
 import os
+import re
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 
@@ -53,8 +54,8 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A ragged array of each text's ids, followed by ``end_id`` and no other added token."""
         shortcut = _word_encoder(self.definition)
-        encoded = shortcut.encode(texts) if shortcut else None
-        ids, offsets = encoded or _encode_plainly(self.definition, texts)
+        encode = shortcut.encode if shortcut else partial(_encode_plainly, self.definition)
+        ids, offsets = encode(texts)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
@@ -67,8 +68,10 @@ def _tokenizer(definition: str) -> Tokenizer:
 
 
 def _encode_plainly(definition: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    tokenizer = _tokenizer(definition)
-    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+    ids = [
+        _tokenizer(definition).encode(text, add_special_tokens=False).ids
+        for text in texts.to_pylist()
+    ]
     return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of([len(row) for row in ids])
 
 
@@ -76,30 +79,40 @@ def _encode_plainly(definition: str, texts: pa.Array) -> tuple[np.ndarray, np.nd
 class _WordEncoder:
     """The same ids for byte-level BPE, several times faster: each distinct word is merged once."""
 
+    definition: str
     encoding: tiktoken.Encoding
     reserved: tuple[str, ...]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray] | None:
-        """None if the texts spell a special token or hold an extremely long word."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = utf8_bytes(texts)
         borders = _word_borders(data, offsets)
-        if not 0 < np.diff(borders).max(initial=0) <= _LONGEST_WORD_BYTES:
-            return None
         words = pa.LargeStringArray.from_buffers(
             len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(data)
         ).dictionary_encode()
-        listed = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary)
+        ids, starts, lengths = self._encode_words(words.dictionary)
+        used = words.indices.to_numpy()
+        starts, lengths = starts[used], lengths[used]
+        return ids[ranges(starts, lengths)], offsets_of(lengths)[np.searchsorted(borders, offsets)]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, with the start and the length of each word among them.
+
+        The few words that spell a special token or are extremely long go to the tokenizer itself.
+        """
+        special = "|".join(map(re.escape, (_SEPARATOR, *self.reserved)))
+        is_long = pc.greater(pc.binary_length(words), _LONGEST_WORD_BYTES)
+        is_odd = pc.or_(is_long, pc.match_substring_regex(words, special))
+        listed = pa.ListArray.from_arrays([0, len(words)], pc.if_else(is_odd, "", words))
         joined = pc.binary_join(listed, pa.scalar(_SEPARATOR, pa.large_string()))[0].as_py()
-        if any(token in joined for token in self.reserved):
-            return None
         ids = self.encoding.encode_to_numpy(joined + _SEPARATOR, allowed_special="all")
         ends = np.flatnonzero(ids == _SEPARATOR_ID)
-        if len(ends) != len(words.dictionary):
-            return None
-        used = words.indices.to_numpy()
-        lengths = (np.diff(ends, prepend=-1) - 1)[used]
-        first_words = np.searchsorted(borders, offsets)
-        return ids[ranges(ends[used] - lengths, lengths)], offsets_of(lengths)[first_words]
+        lengths = np.diff(ends, prepend=-1) - 1
+        starts = ends - lengths
+
+        odd = np.flatnonzero(is_odd)
+        odd_ids, odd_offsets = _encode_plainly(self.definition, words.take(odd))
+        starts[odd], lengths[odd] = len(ids) + odd_offsets[:-1], np.diff(odd_offsets)
+        return np.concatenate([ids, odd_ids]), starts, lengths
 
 
 def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -129,7 +142,8 @@ def _word_encoder(definition: str) -> _WordEncoder | None:
         return None
     reserved = tuple(token["content"] for token in parts["added_tokens"])
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
-    if merged != sorted(set(merged)) or any(" " in token for token in reserved):
+    spans_words = any(" " in token["content"] or token["rstrip"] for token in parts["added_tokens"])
+    if merged != sorted(set(merged)) or spans_words:
         return None
     # The file spells printable bytes as themselves, and the others as letters from U+0100 on.
     unprintable = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
@@ -143,4 +157,4 @@ def _word_encoder(definition: str) -> _WordEncoder | None:
     encoding = tiktoken.Encoding(
         "words", pat_str=_PRE_TOKENS, mergeable_ranks=ranks, special_tokens=special
     )
-    return _WordEncoder(encoding, reserved)
+    return _WordEncoder(definition, encoding, reserved)
