@@ -32,6 +32,8 @@ _IDLE = np.iinfo(np.int64).max
 # A longer run would keep all others waiting for its many steps, so it gets a heap instead.
 _LONGEST_RUN_IN_STEP = 48
 _SLICE_BYTES = 256 << 10
+# Agendas take far more memory than text, so a longer text is merged in stretches.
+_STRETCH_CHARACTERS = 512 << 10
 
 
 def encode_with_dropout(
@@ -118,13 +120,43 @@ class Pieces:
         self._urgency = np.unique(-scores, return_inverse=True)[1] << _POSITION_BITS
         self._urgency[self.unknown] = _IDLE
 
-    def encode(self, texts: list[str], row_keys: np.ndarray, dropout: float) -> tuple:
-        """The texts' ids as a ragged array."""
+    def encode(
+        self,
+        texts: list[str],
+        row_keys: np.ndarray,
+        dropout: float,
+        stretch: int = _STRETCH_CHARACTERS,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' ids as a ragged array. They do not depend on ``stretch``."""
         spaced = [text and f" {text}" for text in texts]
-        offsets = offsets_of([len(text) for text in spaced])
-        codes = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32)
-        starts_at = row_keys.astype(np.uint64) - offsets[:-1].astype(np.uint64)
-        draws = np.repeat(starts_at, np.diff(offsets)) + np.arange(len(codes), dtype=np.uint64)
+        joined, offsets = "".join(spaced), offsets_of([len(text) for text in spaced])
+        parts, ids_before = [], np.zeros_like(offsets)
+        for start, end in pairwise(self._cuts(joined, stretch)):
+            shifts = row_keys.astype(np.uint64) + (start - offsets[:-1]).astype(np.uint64)
+            inside = np.clip(offsets, start, end) - start
+            ids, id_offsets = self._encode_stretch(joined[start:end], inside, shifts, dropout)
+            parts.append(ids)
+            ids_before += id_offsets
+        return np.concatenate(parts), ids_before
+
+    def _cuts(self, text: str, stretch: int) -> list[int]:
+        """Both ends, and places at least ``stretch`` apart that no piece can span."""
+        cuts, place = [0], stretch
+        while place < len(text):
+            left, right = self._character_ids[[ord(text[place - 1]), ord(text[place])]].tolist()
+            if left * self.size + right in self._merges:
+                place += 1
+            else:
+                cuts.append(place)
+                place += stretch
+        return [*cuts, len(text)]
+
+    def _encode_stretch(
+        self, text: str, offsets: np.ndarray, shifts: np.ndarray, dropout: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """``shifts`` turn the positions of each row into its draws."""
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        draws = np.repeat(shifts, np.diff(offsets)) + np.arange(len(codes), dtype=np.uint64)
         accepts = partial(survives, draws, dropout)
         symbols = self._merge(self._character_ids[codes], offsets, accepts)
 

@@ -72,6 +72,14 @@ def test_dropout_equals_a_plain_agenda(model_file, model, texts, dropout):
     assert encode(model_file, texts, dropout) == expected
 
 
+@settings(deadline=None, max_examples=100)
+@given(_TEXTS, st.integers(1, 40))
+def test_long_texts_are_cut_without_changing_their_ids(model_file, texts, stretch):
+    pieces, row_keys = load_pieces(model_file.read_bytes()), np.arange(len(texts)) * 999 - 5
+    whole, cut = pieces.encode(texts, row_keys, 0.3), pieces.encode(texts, row_keys, 0.3, stretch)
+    assert all(map(np.array_equal, whole, cut))
+
+
 def test_merges_are_skipped_at_the_given_rate(model_file):
     (ids,) = encode(model_file, [" ".join("a" * 20_000)], 0.1)
     assert len(ids) == pytest.approx(22_000, rel=0.01)
