@@ -9,7 +9,8 @@ from tokenizers import Tokenizer
 from boxledger.llm.tokens import Vocabulary, tokenizer_file
 from tests.llm.corpus import prose
 
-_TRICKY = [*"  \n\t\x1c\x85\xa0\u1680\u2003\u2028\u3000\uffffaé1.'s東", "'ll", "the", "<|endoftext|>"]
+_CHARACTERS = "  \n\t\x1c\x85\xa0\u1680\u2003\u2028\u3000\uffffaé1.'s東"
+_TRICKY = [*_CHARACTERS, "'ll", "the", "<|endoftext|>"]
 
 
 def encode(vocabulary: Vocabulary, texts: list[str]) -> list[list[int]]:
