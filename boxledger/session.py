@@ -32,6 +32,23 @@ def build_session(
     return SparkSession.builder.appName("boxledger").config(conf=conf).getOrCreate()
 
 
+def copy_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of ``spark``, and ``defaults`` that reach no other job."""
+    session = spark.newSession()
+    for setting, value in {**defaults, **spark.conf.getAll}.items():
+        if session.conf.get(setting, None) != value:
+            session.conf.set(setting, value)
+    return session
+
+
+def scratch_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which Spark frees a query's shuffle space as soon as it ends.
+
+    It suits a chain of steps that each store their result, as no shuffle is then read again.
+    """
+    return copy_session(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def map_side_by_side(
     spark: SparkSession, action: Callable, items: Iterable, at_once: int = 4
 ) -> list:

@@ -46,10 +46,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, compression_level: int = 1) -> DataFrame:
+def store(
+    rows: DataFrame, compression_level: int = 1, reader: SparkSession | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a new table in the shared folder, which goes with the session.
 
     Unlike a checkpoint, the table is read by column, and Spark knows its size when planning joins.
+    The result belongs to the session ``reader``, if one is given.
     """
     spark = rows.sparkSession
     path = target_folder(spark)
@@ -57,7 +60,7 @@ def store(rows: DataFrame, compression_level: int = 1) -> DataFrame:
     rows.write.options(**options).parquet(path)
     files, written = Folder(spark, path)._locate(".")
     files.deleteOnExit(written)
-    return read_parquet(spark, rows.schema, path)
+    return read_parquet(reader or spark, rows.schema, path)
 
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from boxledger.schema import TABLES
+from boxledger.session import copy_session
 from boxledger.sources.batches import KeyedTable
 from boxledger.sources.folders import Folder, read_parquet
 
@@ -50,10 +51,7 @@ def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     The stream belongs to a copy of the session, so that its state settings reach no other job.
     """
-    session = spark.newSession()
-    for setting, value in {**_STATE_SETTINGS, **spark.conf.getAll}.items():
-        if session.conf.get(setting, None) != value:
-            session.conf.set(setting, value)
+    session = copy_session(spark, _STATE_SETTINGS)
     parts = spark.conf.get(STATE_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
     session.conf.set("spark.sql.shuffle.partitions", parts)
     return session.readStream.schema(TABLES[name]).parquet(path, recursiveFileLookup=True)
