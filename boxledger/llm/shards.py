@@ -26,6 +26,7 @@ from boxledger.llm.arrays import offsets_of, ranges, to_lists
 from boxledger.llm.feistel import FeistelPermutation
 from boxledger.llm.tokens import TOKENIZING_BYTES, Vocabulary
 from boxledger.llm.workers import ship_package, text_slices, whole_text
+from boxledger.session import scratch_session
 from boxledger.sources.folders import Folder, store
 
 _ROWS_PER_READ = 1024
@@ -112,6 +113,7 @@ def write_training_shards(
     key: str = "doc_id",
     text: str = "text",
     streams: int | None = None,
+    waves: int = 4,
 ) -> TrainingShards:
     """Tokenize the documents and write their sequences to ``target`` in an order set by ``seed``.
 
@@ -121,6 +123,10 @@ def write_training_shards(
     key to that many sorted partitions. That costs a shuffle of the texts, and the bytes then depend
     on neither the order of the rows nor the size of the cluster.
 
+    The shards are written in ``waves``, each of which reads the stored sequences and shuffles only
+    its own. More waves need less shuffle space, and lose less with an executor. The bytes are the
+    same for any number.
+
     A null or empty text is just the end id, and a long one runs over many sequences. Repeated rows
     are written as often as they come, null keys appear as null in the index, and other columns are
     ignored. No documents give a finished folder without shards. A folder that is already finished
@@ -139,7 +145,7 @@ def write_training_shards(
     # Once stored, a sequence keeps its number whichever tasks are run again.
     cut = partial(_cut_sequences, vocabulary, id_type, sequence_length)
     sequences = rows.mapInArrow(cut, f"part long, place long, {contents}, ids binary")
-    sequences = store(sequences, compression_level=6)
+    sequences = store(sequences, compression_level=6, reader=scratch_session(spark))
     counts = dict(sorted(sequences.groupBy("part").count().collect()))
     firsts = list(zip(counts, accumulate(counts.values(), initial=0)))
     one_per_partition = F.broadcast(spark.createDataFrame(firsts, "part long, first long"))
@@ -151,16 +157,24 @@ def write_training_shards(
         folder.uri(), id_type, sequence_length, sequences_per_shard, sum(counts.values()), seed
     )
     entry = f"slot long, sequence long, {contents}"
-    slotted = numbered.mapInArrow(partial(_assign_slots, shards), f"{entry}, ids binary")
+    numbers = range(max(1, shards.n_shards))
+    per_wave = -(-len(numbers) // waves)
+    for first in numbers[::per_wave]:
+        _write_wave(numbered, entry, shards, numbers[first : first + per_wave])
+    folder.mark_finished(json.dumps(asdict(shards)))
+    return shards
+
+
+def _write_wave(numbered: DataFrame, entry: str, shards: TrainingShards, wave: range) -> None:
+    """Write the shards whose numbers are in ``wave``, and add their slots to the index."""
+    slotted = numbered.mapInArrow(partial(_assign_slots, shards, wave), f"{entry}, ids binary")
     # Slots are dense, so the borders of the ranges are known without sampling.
-    shard = F.expr(f"int(slot div {sequences_per_shard})")
-    ranged = slotted.repartitionById(max(1, shards.n_shards), shard).sortWithinPartitions("slot")
+    task = F.expr(f"int(slot div {shards.sequences_per_shard})") - wave.start
+    ranged = slotted.repartitionById(len(wave), task).sortWithinPartitions("slot")
     index = ranged.mapInArrow(
         partial(_write_shard, shards), f"{entry}, shard long, byte_offset long, crc32 long"
     )
-    index.write.parquet(f"{shards.uri}/index")
-    folder.mark_finished(json.dumps(asdict(shards)))
-    return shards
+    index.write.parquet(f"{shards.uri}/index", mode="append" if wave.start else "error")
 
 
 def _cut_sequences(
@@ -201,17 +215,19 @@ def _cut_sequences(
 
 
 def _assign_slots(
-    shards: TrainingShards, batches: Iterable[pa.RecordBatch]
+    shards: TrainingShards, wave: range, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     permutation = FeistelPermutation(shards.n_sequences, shards.seed)
     # The shuffle's own codec does little for ids, as it has no entropy coding.
     compress = zstandard.ZstdCompressor().compress
     for batch in batches:
-        for start in range(0, len(batch), _ROWS_PER_READ):
-            rows = batch.slice(start, _ROWS_PER_READ)
-            slots = pa.array(permutation.forward(rows["sequence"].to_numpy()))
+        slots = permutation.forward(batch["sequence"].to_numpy())
+        slotted, shard = batch.add_column(0, "slot", slots), slots // shards.sequences_per_shard
+        due = np.flatnonzero((wave.start <= shard) & (shard < wave.stop))
+        for start in range(0, len(due), _ROWS_PER_READ):
+            rows = slotted.take(due[start : start + _ROWS_PER_READ])
             packed = pa.array([compress(ids) for ids in rows["ids"].to_pylist()], pa.binary())
-            yield rows.drop_columns("ids").add_column(0, "slot", slots).append_column("ids", packed)
+            yield rows.drop_columns("ids").append_column("ids", packed)
 
 
 def _write_shard(

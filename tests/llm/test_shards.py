@@ -85,6 +85,14 @@ def test_the_seed_alone_sets_the_order(spark, write, written, configure):
     assert sorted(other.tolist()) == sorted(first)
 
 
+@pytest.mark.parametrize("waves", [1, 7])
+def test_waves_change_neither_the_bytes_nor_the_index(spark, write, written, waves):
+    both = written[1], write(documents(spark, TEXTS).coalesce(1), waves=waves)[1]
+    assert np.array_equal(*(np.concatenate(list(shards.batches())) for shards in both))
+    one, other = (sorted(shards.index(spark).collect()) for shards in both)
+    assert one == other
+
+
 def test_streams_give_the_same_bytes_however_the_rows_arrive(spark, write):
     rows = [*enumerate(TEXTS), (None, "no key"), (3, "a second text for one key")]
     arrivals = keyed(spark, rows).coalesce(1), keyed(spark, rows[::-1]).repartition(5)
