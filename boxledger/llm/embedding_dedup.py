@@ -2,8 +2,10 @@
 
 1. Equal vectors become one node, and nodes are dealt out to overlapping shards of bounded size.
 2. Each shard builds a robust-pruned graph, and a node's adjacency lists are united.
-3. Every node searches its nearest shards. Each result is verified in double precision.
-4. A sample of nodes is compared with all nodes. If too few of its links were found, the search is
+3. Every node searches its nearest shards. Up to here, vectors travel as one byte a component.
+4. Only the nodes that found a candidate fetch their full vectors, to be verified in double
+   precision.
+5. A sample of nodes is compared with all nodes. If too few of its links were found, the search is
    widened and run again.
 
 Pairs never leave a task. Each pair is counted by one of the shards in which it meets, and a task
@@ -31,13 +33,16 @@ from boxledger.llm.proximity_graph import (
     range_search,
     unit_rows,
 )
+from boxledger.llm.vector_codes import byte_code
 from boxledger.llm.workers import apply_to_cells
 from boxledger.operators.graphs import connected_groups
+from boxledger.session import scratch_session
 from boxledger.sources.folders import store
 
 _NO_SHARD = np.iinfo(np.int64).max
 _PAIRS_AT_ONCE = 1 << 15
-_AUDIT_ROWS_AT_ONCE = 512
+_ROWS_AT_ONCE = 512
+_STAY = {"cell": "long", "lane": "long", "shard": "long", "node": "long", "resident": "boolean"}
 
 
 class RecallTooLow(RuntimeError):
@@ -85,18 +90,20 @@ def embedding_groups(
 
     A vector links with nothing if it is null, empty or zero, has a null or non-finite component, or
     has a null key; then ``component_id`` is its key and it is kept. Vectors of different dimensions
-    are never linked. Rows that repeat a key count as one, with the greatest of their usable
-    vectors. Other columns are ignored, and no rows give no rows.
+    are never linked. Rows that repeat a key count as one, with the usable vector that hashes
+    highest. Other columns are ignored, and no rows give no rows.
     """
     rows = embeddings.select(F.col(key).cast("long").alias("id"), F.col(embedding).alias("vector"))
     if rows.dtypes[1] != ("vector", "array<float>"):
         rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda v: v != 0))
-    vectors = store(usable.groupBy("id").agg(F.max("vector").alias("vector")))
-    points = store(
-        vectors.groupBy("vector").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-    )
+    digest = F.struct(*(F.xxhash64(F.lit(seed), "vector") for seed in range(2))).alias("digest")
+    keyed = usable.groupBy("id").agg(F.max(digest).alias("digest"))
+    digests = store(keyed, reader=scratch_session(rows.sparkSession))
+    named = digests.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    distinct = usable.select(digest, "vector").dropDuplicates(["digest"])
+    points = store(named.join(distinct, "digest").withColumn("code", byte_code("vector")))
 
     for _ in range(search.attempts):
         found = store(_search(points, search))
@@ -109,8 +116,7 @@ def embedding_groups(
         raise RecallTooLow(f"found {recall:.3f} of the audited links")
 
     groups = connected_groups(found, "node", "root")
-    digest = F.struct(*(F.xxhash64(F.lit(seed), "vector") for seed in range(2))).alias("digest")
-    nodes = vectors.select("id", digest).join(points.select("node", "copies", digest), "digest")
+    nodes = digests.join(points.select("node", "copies", "digest"), "digest")
     described = nodes.join(store(counts.join(groups, "node", "left")), "node", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     component = F.coalesce("least", "node", "id")
@@ -125,18 +131,19 @@ def embedding_groups(
 
 def _search(points: DataFrame, search: GraphSearch) -> DataFrame:
     """Rows of ``node``, some of its ``n_links``, and a ``root`` that those lead to."""
+    codes = points.select("node", F.col("code").alias("vector"))
     placed = assign_shards(
-        points, search.shard_size, search.fanout, search.homes, search.probes, search.threshold
+        codes, search.shard_size, search.fanout, search.homes, search.probes, search.threshold
     )
     # Near copies cannot be told apart by clustering. Their shard is cut into cells at random.
     living_there = F.col("home").cast("int")
     parted = store(with_parts(placed, "shard", living_there, 2 * search.shard_size))
 
     build = partial(_build_cell, search)
-    members = parted.where("home").join(points, "node")
+    members = parted.where("home").select("shard", "part", "node").join(codes, "node")
     lists = apply_to_cells(members, ["shard", "part"], build, "node long, neighbours array<long>")
     united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
-    graph = lists.groupBy("node").agg(united.alias("neighbours"))
+    graph = store(lists.groupBy("node").agg(united.alias("neighbours")))
     routes = placed.groupBy("node").agg(
         F.collect_list(F.when(F.col("home"), F.col("shard"))).alias("homes"),
         F.collect_list("shard").alias("probes"),
@@ -151,9 +158,15 @@ def _search(points: DataFrame, search: GraphSearch) -> DataFrame:
         (F.col("home") & (F.col("stay") == F.col("part"))).alias("resident"),
     )
     cells = with_lanes(stays, "cell", F.lit(1), 2 * search.shard_size)
-    filled = cells.join(points, "node").join(routes, "node").join(graph, "node")
+    coded = cells.join(codes, "node").join(routes, "node").join(graph, "node")
+    coded = coded.withColumn("neighbours", F.when(F.col("resident"), F.col("neighbours")))
+    listed = ", ".join(f"{name} {kind}" for name, kind in {**_STAY, "root": "long"}.items())
+    shortlist = apply_to_cells(coded, ["cell", "lane"], partial(_search_cell, search), listed)
+
+    full = store(shortlist).join(points.select("node", "copies", "vector"), "node")
+    verify = partial(_verify_cell, search.threshold)
     found = "node long, n_links long, root long"
-    return apply_to_cells(filled, ["cell", "lane"], partial(_search_cell, search), found)
+    return apply_to_cells(full.join(routes, "node"), ["cell", "lane"], verify, found)
 
 
 def _build_cell(search: GraphSearch, cell: pa.Table) -> pa.Table:
@@ -167,24 +180,47 @@ def _build_cell(search: GraphSearch, cell: pa.Table) -> pa.Table:
 
 
 def _search_cell(search: GraphSearch, cell: pa.Table) -> pa.Table:
-    cell = cell.sort_by([("resident", "descending"), ("node", "ascending")])
+    """The nodes that have a candidate here. Those that candidates connect share a ``root``."""
+    cell = _residents_first(cell)
+    vectors, roots = unit_rows(to_matrix(cell["vector"])).astype(np.float32), np.arange(len(cell))
+    for left, right in _own_pairs(cell, _candidates(search, cell, vectors)):
+        roots = merge_labels(roots, left, right)
+    has_candidate = np.bincount(roots)[roots] > 1
+    return cell.select(list(_STAY)).append_column("root", [roots]).filter(has_candidate)
+
+
+def _verify_cell(threshold: float, cell: pa.Table) -> pa.Table:
+    cell = _residents_first(cell)
     nodes, copies = cell["node"].to_numpy(), cell["copies"].to_numpy()
     vectors = unit_rows(to_matrix(cell["vector"]))
-    homes, probes = to_matrix(cell["homes"], _NO_SHARD), to_matrix(cell["probes"], _NO_SHARD)
     n_links, roots = np.zeros(len(cell), np.int64), np.arange(len(cell))
-    for all_left, all_right in _candidates(search, cell, vectors.astype(np.float32)):
-        for start in range(0, len(all_left), _PAIRS_AT_ONCE):
-            left, right = (side[start : start + _PAIRS_AT_ONCE] for side in (all_left, all_right))
-            own = _counting_shard(homes, probes, left, right) == cell["shard"][0].as_py()
-            left, right = left[own], right[own]
-            verified = cosines(vectors, left, vectors, right) >= search.threshold
-            left, right = left[verified], right[verified]
-            np.add.at(n_links, left, copies[right])
-            np.add.at(n_links, right, copies[left])
-            roots = merge_labels(roots, left, right)
+    for left, right in _own_pairs(cell, _connected_candidates(cell)):
+        verified = cosines(vectors, left, vectors, right) >= threshold
+        left, right = left[verified], right[verified]
+        np.add.at(n_links, left, copies[right])
+        np.add.at(n_links, right, copies[left])
+        roots = merge_labels(roots, left, right)
     return pa.table({"node": nodes, "n_links": n_links, "root": nodes[roots]}).filter(n_links > 0)
 
 
+def _residents_first(cell: pa.Table) -> pa.Table:
+    return cell.sort_by([("resident", "descending"), ("node", "ascending")])
+
+
+def _residents_meet(cell: pa.Table) -> bool:
+    """Whether the links among the residents are sought here. All lanes have the same residents."""
+    return cell["lane"][0].as_py() == 0
+
+
+def _connected_candidates(cell: pa.Table) -> Iterator[tuple]:
+    """Each row with the earlier residents that have its root."""
+    size, roots = int(cell["resident"].to_numpy().sum()), cell["root"].to_numpy()
+    for start in range(0 if _residents_meet(cell) else size, len(cell), _ROWS_AT_ONCE):
+        together = roots[start : start + _ROWS_AT_ONCE, None] == roots[:size]
+        row, resident = np.nonzero(np.tril(together, start - 1))
+        yield start + row, resident
+
+
 def _candidates(search: GraphSearch, cell: pa.Table, vectors: np.ndarray) -> Iterator[tuple]:
     """Pairs of row numbers, each once. The residents come first in the cell, ordered by node."""
     size = int(cell["resident"].to_numpy().sum())
@@ -209,6 +245,16 @@ def _candidates(search: GraphSearch, cell: pa.Table, vectors: np.ndarray) -> Ite
         yield np.nonzero(np.triu(met | met.T, 1))
 
 
+def _own_pairs(cell: pa.Table, pairs: Iterable[tuple]) -> Iterator[tuple]:
+    """Those pairs of row numbers that are this shard's to count, in batches of bounded size."""
+    homes, probes = to_matrix(cell["homes"], _NO_SHARD), to_matrix(cell["probes"], _NO_SHARD)
+    for sides in pairs:
+        for start in range(0, len(sides[0]), _PAIRS_AT_ONCE):
+            left, right = (side[start : start + _PAIRS_AT_ONCE] for side in sides)
+            own = _counting_shard(homes, probes, left, right) == cell["shard"][0].as_py()
+            yield left[own], right[own]
+
+
 def _counting_shard(
     homes: np.ndarray, probes: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:
@@ -253,8 +299,8 @@ def _count_links(
             asking = np.flatnonzero(dimensions == dimension)
             queries = unit_rows(to_matrix(sample["vector"].take(asking)))
             alike = batch.filter(pc.list_value_length(batch["vector"]).to_numpy() == dimension)
-            for start in range(0, len(alike), _AUDIT_ROWS_AT_ONCE):
-                block = alike.slice(start, _AUDIT_ROWS_AT_ONCE)
+            for start in range(0, len(alike), _ROWS_AT_ONCE):
+                block = alike.slice(start, _ROWS_AT_ONCE)
                 at, to = np.nonzero(queries @ unit_rows(to_matrix(block["vector"])).T >= threshold)
                 other = nodes[asking[at]] != block["node"].to_numpy()[to]
                 np.add.at(due, asking[at[other]], block["copies"].to_numpy()[to[other]])
