@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from boxledger.llm.arrays import mix, to_matrix
 from boxledger.llm.proximity_graph import cluster_centres, unit_rows
+from boxledger.llm.vector_codes import rounding_angles
 from boxledger.llm.workers import apply_to_cells
 from boxledger.sources.folders import store
 
@@ -22,7 +23,9 @@ from boxledger.sources.folders import store
 SAMPLE_PER_CENTRE = 64
 
 _ROWS_PER_LANE = 4096
-_OFFERS = pa.schema({"node": pa.int64(), "shard": pa.int64(), "cosine": pa.float64()})
+_OFFERS = pa.schema(
+    {"node": pa.int64(), "shard": pa.int64(), "cosine": pa.float64(), "central": pa.bool_()}
+)
 
 
 def assign_shards(
@@ -30,17 +33,20 @@ def assign_shards(
 ) -> DataFrame:
     """One row for each ``node`` and ``shard`` that it searches; ``home`` if it lives there.
 
-    Vectors of different dimensions never share a shard.
+    The vectors are byte codes, and those of different dimensions never share a shard. A node is
+    ``central`` if its full vector surely lies within half the threshold's angle of the centre.
     """
     dimension = F.size("vector").cast("long")
     placed = points.select("node", "vector", dimension.alias("shard"), F.lit(True).alias("home"))
     located, expected_size, overlap = placed, points.count(), homes
+    placed = placed.withColumn("central", F.lit(False))
     nearest_first = Window.partitionBy("node").orderBy(F.desc("cosine"), "shard")
     while expected_size > shard_size:
         offers = _offers(located, shard_size, fanout, overlap, probes, threshold)
         ranked = offers.withColumn("rank", F.row_number().over(nearest_first))
         taken = ranked.where(F.col("rank") <= probes)
-        placed = store(taken.select("node", "shard", (F.col("rank") <= homes).alias("home")))
+        is_home = (F.col("rank") <= homes).alias("home")
+        placed = store(taken.select("node", "shard", is_home, "central"))
         located = placed.join(points.select("node", "vector"), "node")
         # Only the first level adds to the number of homes.
         expected_size, overlap = expected_size * overlap / fanout, 1
@@ -69,7 +75,8 @@ def _offers(
     rows = sized.withColumn("lane", F.pmod(F.xxhash64("node"), "lanes"))
     together = rows.groupBy("shard", "lane").cogroup(centres.groupBy("shard", "lane"))
     return together.applyInArrow(
-        lambda lane, own: _nearest(probes, lane, own), "node long, shard long, cosine double"
+        lambda lane, own: _nearest(probes, threshold, lane, own),
+        "node long, shard long, cosine double, central boolean",
     )
 
 
@@ -79,17 +86,20 @@ def _fit_centres(threshold: float, sample: pa.Table) -> pa.Table:
     return sample.select(["shard", "lanes"])[:1].append_column("centres", [[centres.tobytes()]])
 
 
-def _nearest(probes: int, lane: pa.Table, fitted: pa.Table) -> pa.Table:
+def _nearest(probes: int, threshold: float, lane: pa.Table, fitted: pa.Table) -> pa.Table:
     if not len(lane):
         return _OFFERS.empty_table()
-    vectors = unit_rows(to_matrix(lane["vector"]))
-    centres = np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, vectors.shape[1])
-    cosines = vectors @ centres.T
+    codes = to_matrix(lane["vector"])
+    centres = np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, codes.shape[1])
+    cosines = unit_rows(codes) @ centres.T
     nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :probes]
+    cosines = np.take_along_axis(cosines, nearest, axis=1)
+    farthest = np.arccos(cosines.clip(-1, 1)) + rounding_angles(codes)[:, None]
     shards = mix(mix(lane["shard"].to_numpy())[:, None] + nearest.astype(np.uint64))
     offers = {
         "node": lane["node"].to_numpy().repeat(nearest.shape[1]),
         "shard": shards.view(np.int64).ravel(),
-        "cosine": np.take_along_axis(cosines, nearest, axis=1).ravel(),
+        "cosine": cosines.ravel(),
+        "central": (2 * farthest < np.arccos(threshold)).ravel(),
     }
     return pa.table(offers, _OFFERS)

@@ -9,7 +9,8 @@
    widened and run again.
 
 Pairs never leave a task. Each pair is counted by one of the shards in which it meets, and a task
-emits one row for each linked node.
+emits one row for each linked node. The links inside a large group of near copies follow from the
+triangle inequality, and are counted without a search (see ``shard_cores``).
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxledger.llm.arrays import merge_labels, offsets_of, to_lists, to_matrix
-from boxledger.llm.cells import with_lanes, with_parts
+from boxledger.llm.cells import with_lanes
 from boxledger.llm.cluster_shards import assign_shards
 from boxledger.llm.proximity_graph import (
     NO_NODE,
@@ -33,6 +34,7 @@ from boxledger.llm.proximity_graph import (
     range_search,
     unit_rows,
 )
+from boxledger.llm.shard_cores import find_cores, links_within, stays, with_cells
 from boxledger.llm.vector_codes import byte_code
 from boxledger.llm.workers import apply_to_cells
 from boxledger.operators.graphs import connected_groups
@@ -42,7 +44,8 @@ from boxledger.sources.folders import store
 _NO_SHARD = np.iinfo(np.int64).max
 _PAIRS_AT_ONCE = 1 << 15
 _ROWS_AT_ONCE = 512
-_STAY = {"cell": "long", "lane": "long", "shard": "long", "node": "long", "resident": "boolean"}
+_STAY = ["cell", "lane", "shard", "node", "resident", "open"]
+_LISTED = "cell long, lane long, shard long, node long, resident boolean, open boolean, root long"
 
 
 class RecallTooLow(RuntimeError):
@@ -135,13 +138,12 @@ def _search(points: DataFrame, search: GraphSearch) -> DataFrame:
     placed = assign_shards(
         codes, search.shard_size, search.fanout, search.homes, search.probes, search.threshold
     )
-    # Near copies cannot be told apart by clustering. Their shard is cut into cells at random.
-    living_there = F.col("home").cast("int")
-    parted = store(with_parts(placed, "shard", living_there, 2 * search.shard_size))
+    cores = find_cores(placed, search.shard_size // 4)
+    housed = with_cells(placed, cores, 2 * search.shard_size)
 
     build = partial(_build_cell, search)
-    members = parted.where("home").select("shard", "part", "node").join(codes, "node")
-    lists = apply_to_cells(members, ["shard", "part"], build, "node long, neighbours array<long>")
+    members = housed.where("home").select("cell", "node").join(codes, "node")
+    lists = apply_to_cells(members, ["cell"], build, "node long, neighbours array<long>")
     united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
     graph = store(lists.groupBy("node").agg(united.alias("neighbours")))
     routes = placed.groupBy("node").agg(
@@ -149,24 +151,16 @@ def _search(points: DataFrame, search: GraphSearch) -> DataFrame:
         F.collect_list("shard").alias("probes"),
     )
 
-    # Two nodes that live in different cells of a shard meet in the lower one.
-    last = F.when(F.col("home"), F.col("part")).otherwise(F.col("parts") - 1)
-    stays = parted.withColumn("stay", F.explode(F.sequence(F.lit(0), last))).select(
-        "node",
-        "shard",
-        F.xxhash64("shard", "stay").alias("cell"),
-        (F.col("home") & (F.col("stay") == F.col("part"))).alias("resident"),
-    )
-    cells = with_lanes(stays, "cell", F.lit(1), 2 * search.shard_size)
+    cells = with_lanes(stays(housed), "cell", F.lit(1), 2 * search.shard_size)
     coded = cells.join(codes, "node").join(routes, "node").join(graph, "node")
     coded = coded.withColumn("neighbours", F.when(F.col("resident"), F.col("neighbours")))
-    listed = ", ".join(f"{name} {kind}" for name, kind in {**_STAY, "root": "long"}.items())
-    shortlist = apply_to_cells(coded, ["cell", "lane"], partial(_search_cell, search), listed)
+    shortlist = apply_to_cells(coded, ["cell", "lane"], partial(_search_cell, search), _LISTED)
 
     full = store(shortlist).join(points.select("node", "copies", "vector"), "node")
     verify = partial(_verify_cell, search.threshold)
     found = "node long, n_links long, root long"
-    return apply_to_cells(full.join(routes, "node"), ["cell", "lane"], verify, found)
+    verified = apply_to_cells(full.join(routes, "node"), ["cell", "lane"], verify, found)
+    return verified.union(links_within(cores, points))
 
 
 def _build_cell(search: GraphSearch, cell: pa.Table) -> pa.Table:
@@ -209,7 +203,7 @@ def _residents_first(cell: pa.Table) -> pa.Table:
 
 def _residents_meet(cell: pa.Table) -> bool:
     """Whether the links among the residents are sought here. All lanes have the same residents."""
-    return cell["lane"][0].as_py() == 0
+    return cell["open"][0].as_py() and cell["lane"][0].as_py() == 0
 
 
 def _connected_candidates(cell: pa.Table) -> Iterator[tuple]:
@@ -238,7 +232,7 @@ def _candidates(search: GraphSearch, cell: pa.Table, vectors: np.ndarray) -> Ite
 
     for visitor, resident in find(vectors[size:], np.full(len(cell) - size, NO_NODE)):
         yield size + visitor, resident
-    if cell["lane"][0].as_py() == 0:
+    if _residents_meet(cell):
         met = np.zeros((size, size), bool)
         for pairs in find(vectors[:size], np.arange(size)):
             met[pairs] = True

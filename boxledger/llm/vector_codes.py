@@ -1,5 +1,6 @@
 """Vectors rounded to one byte a component, which is all that finding candidates needs."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +16,9 @@ def byte_code(vector: Column | str) -> Column:
         return F.transform(vector, lambda value: F.rint(value / top * _LARGEST).cast("byte"))
 
     return let(F.greatest(F.array_max(vector), -F.array_min(vector)), rounded)
+
+
+def rounding_angles(codes: np.ndarray) -> np.ndarray:
+    """How far each code can have turned from its vector, as no component moved by over a half."""
+    moved = np.sqrt(codes.shape[1]) / 2
+    return np.arcsin(np.minimum(moved / np.linalg.norm(codes, axis=1), 1))

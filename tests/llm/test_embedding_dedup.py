@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from boxledger.llm.arrays import to_matrix
 from boxledger.llm.cluster_shards import assign_shards
 from boxledger.llm.embedding_dedup import GraphSearch, RecallTooLow, embedding_groups
 from boxledger.llm.proximity_graph import (
@@ -14,6 +15,8 @@ from boxledger.llm.proximity_graph import (
     robust_prune,
     unit_rows,
 )
+from boxledger.llm.shard_cores import find_cores, stays, with_cells
+from boxledger.llm.vector_codes import byte_code, rounding_angles
 from tests.llm.corpus import least_connected
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -35,6 +38,19 @@ def groups_of(spark, vectors: np.ndarray, search: GraphSearch):
     return embedding_groups(rows, search).toArrow().sort_by("vec_id")
 
 
+def codes_of(spark, vectors: np.ndarray):
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    return rows.select(F.col("vec_id").alias("node"), byte_code("embedding").alias("vector"))
+
+
+def test_a_code_turns_no_further_from_its_vector_than_stated(spark):
+    vectors = scattered(200, 1) * np.logspace(-300, 300, 200)[:, None]
+    vectors[::2, 0] *= 100
+    codes = to_matrix(codes_of(spark, vectors).toArrow().sort_by("node")["vector"])
+    angles = np.arccos((unit_rows(codes) * unit_rows(vectors)).sum(axis=1))
+    assert (angles <= rounding_angles(codes)).all() and rounding_angles(codes).max() < 0.03
+
+
 def test_pruning_keeps_one_neighbour_in_each_direction():
     angles = np.radians([0, 1, 10, 20, -30])
     circle = np.stack([np.cos(angles), np.sin(angles)], axis=1)
@@ -72,6 +88,24 @@ def test_links_are_true_and_nearly_all_are_found(spark):
     assert result["recall"][0].as_py() == pytest.approx(true_recall, abs=0.01)
 
 
+def test_a_crowd_and_its_fringe_are_counted_exactly(spark):
+    centre = np.tile(scattered(1, 2), (700, 1))
+    rings = [turned(centre[:n], cosine, n) for n, cosine in ((700, 0.99), (90, 0.976), (60, 0.91))]
+    vectors = np.concatenate([*rings, rings[0][:30], scattered(400, 1)])
+    due = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.9).sum(axis=1) - 1
+    result = groups_of(spark, vectors, GraphSearch(shard_size=128, fanout=32))
+    assert result["n_links"].to_pylist() == due.tolist()
+    assert result["component_id"].to_pylist() == [0] * 880 + list(range(880, 1280))
+
+
+def test_a_crowd_of_near_copies_does_not_visit_itself(spark):
+    crowd = turned(np.tile(scattered(1, 2), (3000, 1)), 0.99, 3)
+    codes = codes_of(spark, np.concatenate([crowd, scattered(100, 1)]))
+    placed = assign_shards(codes, shard_size=50, fanout=256, homes=2, probes=4, threshold=0.9)
+    visited = stays(with_cells(placed, find_cores(placed, min_size=12), capacity=100))
+    assert visited.where("node < 3000").count() <= 2 * 4 * 3000
+
+
 def test_the_audit_widens_a_search_that_misses_links(spark):
     base = scattered(300, 1)
     vectors = np.concatenate([base, turned(base, 0.91, 2)])
