@@ -38,6 +38,11 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray, fill: int = 0) -> np.ndarray:
     return matrix
 
 
+def true_cells(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns where a matrix is true. NumPy finds them much faster in a flat array."""
+    return np.divmod(np.flatnonzero(matrix), max(1, matrix.shape[1]))
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an Arrow text column without nulls, as a ragged array. Nothing is copied."""
     texts = texts.cast(pa.large_binary())

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxledger.llm.arrays import merge_labels, offsets_of, to_lists, to_matrix
+from boxledger.llm.arrays import merge_labels, offsets_of, to_lists, to_matrix, true_cells
 from boxledger.llm.cells import with_lanes
 from boxledger.llm.cluster_shards import assign_shards
 from boxledger.llm.proximity_graph import (
@@ -226,6 +226,7 @@ def _candidates(search: GraphSearch, cell: pa.Table, vectors: np.ndarray) -> Ite
     graph = np.minimum(np.searchsorted(nodes, neighbours), size - 1)
     graph = -np.sort(-np.where(nodes[graph] == neighbours, graph, NO_NODE), axis=1)
     graph[:, 1:][graph[:, 1:] == graph[:, :-1]] = NO_NODE
+    graph = -np.sort(-graph, axis=1)[:, : (graph != NO_NODE).sum(axis=1).max()]
     find = partial(
         range_search, vectors[:size], graph, beam=search.beam, threshold=search.threshold
     )
@@ -234,9 +235,9 @@ def _candidates(search: GraphSearch, cell: pa.Table, vectors: np.ndarray) -> Ite
         yield size + visitor, resident
     if _residents_meet(cell):
         met = np.zeros((size, size), bool)
-        for pairs in find(vectors[:size], np.arange(size)):
-            met[pairs] = True
-        yield np.nonzero(np.triu(met | met.T, 1))
+        for one, other in find(vectors[:size], np.arange(size)):
+            met[np.minimum(one, other), np.maximum(one, other)] = one != other
+        yield true_cells(met)
 
 
 def _own_pairs(cell: pa.Table, pairs: Iterable[tuple]) -> Iterator[tuple]:
@@ -295,7 +296,7 @@ def _count_links(
             alike = batch.filter(pc.list_value_length(batch["vector"]).to_numpy() == dimension)
             for start in range(0, len(alike), _ROWS_AT_ONCE):
                 block = alike.slice(start, _ROWS_AT_ONCE)
-                at, to = np.nonzero(queries @ unit_rows(to_matrix(block["vector"])).T >= threshold)
+                at, to = true_cells(queries @ unit_rows(to_matrix(block["vector"])).T >= threshold)
                 other = nodes[asking[at]] != block["node"].to_numpy()[to]
                 np.add.at(due, asking[at[other]], block["copies"].to_numpy()[to[other]])
     yield pa.record_batch({"node": nodes, "due": due}).filter(due > 0)

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from boxledger.llm.arrays import merge_labels
+from boxledger.llm.arrays import merge_labels, true_cells
 
 NO_NODE = -1
 
@@ -17,6 +17,8 @@ _QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 8192
 # Nodes this far below the threshold are expanded too, as they may lead to others above it.
 _SLACK = 0.05
+# An empty place in a beam: infinitely far, no node, and nothing to expand.
+_VACANT = 0x7F800000_FFFFFFFF
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -60,30 +62,37 @@ def medoids(vectors: np.ndarray, threshold: float) -> np.ndarray:
 def greedy_search(
     vectors: np.ndarray, graph: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each query the best nodes found, their cosines, and the nodes expanded on the way."""
+    """For each query the best nodes found, their cosines, and the nodes expanded on the way.
+
+    A place in a beam is one number, so that a plain sort orders it: the bits of a single-precision
+    distance, then the node, then a bit that is set once the node has been expanded.
+    """
     seen = np.zeros((len(queries), len(vectors) + 1), bool)
     seen[:, NO_NODE] = True
-    nodes = np.full((len(queries), beam), NO_NODE)
-    scores = np.full(nodes.shape, -np.inf, np.float32)
-    pending = np.zeros(nodes.shape, bool)
+    beams = np.full((len(queries), beam), _VACANT)
     live, offered, path = np.arange(len(queries)), np.tile(entries, (len(queries), 1)), []
     while len(live):
-        is_new = ~seen[live[:, None], offered]
-        seen[live[:, None], offered] = True
-        found = np.where(is_new, (vectors[offered] @ queries[live, :, None])[..., 0], -np.inf)
-        merged = np.hstack([scores[live], found])
-        best = np.arange(len(live))[:, None], np.argsort(-merged, axis=1, kind="stable")[:, :beam]
-        scores[live] = merged[best]
-        nodes[live] = np.hstack([nodes[live], offered])[best]
-        pending[live] = np.hstack([pending[live], is_new])[best]
-
-        live = live[pending[live].any(axis=1)]
-        chosen = live, pending[live].argmax(axis=1)
-        pending[chosen] = False
-        offered = graph[nodes[chosen]]
+        marks = live[:, None] * seen.shape[1] + offered
+        away = 2 - (vectors.take(offered, axis=0) @ queries[live, :, None])[..., 0]
+        bits = away.astype(np.float32, copy=False).view(np.int32).astype(np.int64)
+        found = np.where(seen.take(marks), _VACANT, bits << 32 | offered << 1)
+        seen.put(marks, True)
+        best = np.sort(np.hstack([beams[live], found]), axis=1)[:, :beam]
+
+        first_pending = np.arange(len(live)), (best & 1).argmin(axis=1)
+        chosen = best[first_pending]
+        best[first_pending] = chosen | 1
+        beams[live] = best
+        live, nodes = live[chosen & 1 == 0], _node_of(chosen[chosen & 1 == 0])
+        offered = graph.take(nodes, axis=0)
         path.append(np.full(len(queries), NO_NODE))
-        path[-1][live] = nodes[chosen]
-    return nodes, scores, np.stack(path, axis=1)
+        path[-1][live] = nodes
+    scores = 2 - (beams >> 32).astype(np.int32).view(np.float32)
+    return _node_of(beams), scores, np.stack(path, axis=1)
+
+
+def _node_of(places: np.ndarray) -> np.ndarray:
+    return places.astype(np.int32) >> 1
 
 
 def robust_prune(
@@ -95,7 +104,7 @@ def robust_prune(
     are added that no neighbour is ``alpha`` times nearer to.
     """
     rows = np.arange(len(nodes))
-    points = vectors[candidates]
+    points = vectors.take(candidates, axis=0)
 
     def distances(origins: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(2 - 2 * (points @ origins[:, :, None])[..., 0], 1e-6))
@@ -172,15 +181,15 @@ def range_search(
         inside[rows, own_nodes[start + rows]] = True
         inside = inside[:, :size]
         tried = inside.copy()
-        at, to = np.nonzero(inside)
+        at, to = true_cells(inside)
         while len(at):
             growing, firsts = np.unique(at, return_index=True)
             reached = np.bitwise_or.reduceat(edge_bits[to], firsts)
-            at, to = np.nonzero(np.unpackbits(reached, axis=1, count=size) & ~tried[growing])
+            at, to = true_cells(np.unpackbits(reached, axis=1, count=size) & ~tried[growing])
             at = growing[at]
             tried[at, to] = True
             near = cosines(asking, at, vectors, to) >= threshold - _SLACK
             at, to = at[near], to[near]
             inside[at, to] = True
-        at, to = np.nonzero(inside)
+        at, to = true_cells(inside)
         yield start + at, to
