@@ -123,9 +123,9 @@ def write_training_shards(
     key to that many sorted partitions. That costs a shuffle of the texts, and the bytes then depend
     on neither the order of the rows nor the size of the cluster.
 
-    The shards are written in ``waves``, each of which reads the stored sequences and shuffles only
-    its own. More waves need less shuffle space, and lose less with an executor. The bytes are the
-    same for any number.
+    The shards are written in up to ``waves`` passes, each with a shard for every core at least. A
+    wave reads the stored sequences and shuffles only its own, so more waves need less shuffle space
+    and lose less with an executor. The bytes are the same for any number.
 
     A null or empty text is just the end id, and a long one runs over many sequences. Repeated rows
     are written as often as they come, null keys appear as null in the index, and other columns are
@@ -158,7 +158,7 @@ def write_training_shards(
     )
     entry = f"slot long, sequence long, {contents}"
     numbers = range(max(1, shards.n_shards))
-    per_wave = -(-len(numbers) // waves)
+    per_wave = max(-(-len(numbers) // waves), spark.sparkContext.defaultParallelism)
     for first in numbers[::per_wave]:
         _write_wave(numbered, entry, shards, numbers[first : first + per_wave])
     folder.mark_finished(json.dumps(asdict(shards)))
