@@ -67,19 +67,25 @@ class Element:
 
     ``digest`` hashes its subtree: its tag, its text and the digests of its children. Attributes and
     white space are left out, as they vary within one template.
+
+    ``shape`` hashes the subtree without its text: its ``path`` of tags and class names from the
+    root, and the distinct shapes of its children. Shapes are negative, and digests are not.
     """
 
     tag: str
     kind: int
     first: int
     in_content: bool
+    path: int = 0
     end: int = 0
     digest: int = 0
+    shape: int = 0
     n_chars: int = 0
     n_link_chars: int = 0
     n_links: int = 0
     has_title: bool = False
     parts: list[str] = field(default_factory=list)
+    child_shapes: set[int] = field(default_factory=set)
 
     @property
     def is_block(self) -> bool:
@@ -136,7 +142,8 @@ class Page:
             return
         parent = self._open[-1]
         in_content = parent.in_content or parent.kind in (ARTICLE, MAIN)
-        element = Element(tag, _kind(tag, attributes), len(self.pieces), in_content)
+        path = xxhash.xxh3_64_intdigest(_selector(tag, attributes), parent.path)
+        element = Element(tag, _kind(tag, attributes), len(self.pieces), in_content, path)
         element.has_title = tag == "h1" or element.kind == MAIN
         self.elements.append(element)
         self._open.append(element)
@@ -161,7 +168,10 @@ class Page:
         if element.n_chars:
             element.digest = xxhash.xxh3_64_intdigest(" ".join([element.tag, *element.parts])) >> 1
             element.parts.clear()
+            outline = str(sorted(element.child_shapes))
+            element.shape = ~(xxhash.xxh3_64_intdigest(outline, element.path) >> 1)
             parent = self._open[-1]
+            parent.child_shapes.add(element.shape)
             if element.kind != FURNITURE:
                 parent.parts.append(f"<{element.digest}>")
             parent.n_chars += element.n_chars
@@ -171,9 +181,19 @@ class Page:
         return element
 
 
+def _values(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+@lru_cache(maxsize=1024)
+def _selector(tag: str, attributes: str) -> str:
+    """The tag with the words of its class. Numbers are left out, as they often name the page."""
+    return ".".join([tag, *_WORD.findall(_values(attributes).get("class", ""))])
+
+
 @lru_cache(maxsize=1024)
 def _kind(tag: str, attributes: str) -> int:
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    values = _values(attributes)
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if hidden or tag in _FURNITURE_TAGS:
         return FURNITURE

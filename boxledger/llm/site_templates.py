@@ -5,12 +5,17 @@ recur on many of a host's pages are its template, and a second pass deletes them
 shuffled to count them, and a host's template is no larger than a few of its pages, however many it
 has.
 
-Recurrence cannot see adverts that change with every page, or anything on a host with few pages. So
-what a page itself marks as navigation, advert, comment and the like goes as well, as do lists of
-links and whatever lies outside the element that holds the article.
+A subtree is hashed twice. With its text, it finds what is the same on every page. By its shape
+alone, it finds *slots*, such as adverts and teasers, whose text changes from page to page. Articles
+have recurring shapes too, so a page counts only the shapes that lie beside the bulk of its text.
+
+Recurrence cannot see anything on a host with few pages. So what a page itself marks as navigation,
+advert, comment and the like goes as well, as do lists of links and whatever lies outside the
+element that holds the article.
 """
 
 from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate, compress
 
@@ -26,6 +31,8 @@ from boxledger.sources.folders import store
 
 _EXTRACTED = pa.struct([("text", pa.string()), ("n_template_subtrees", pa.int32())])
 _ARTICLE_SHARE = 1 / 3
+# The elements that pages are laid out with, as opposed to those that texts are written in.
+_CONTAINERS = frozenset("article aside div footer form header main nav section table td".split())
 
 
 @dataclass(frozen=True)
@@ -33,7 +40,8 @@ class Recurrence:
     """When a subtree is template: on ``min_pages`` and ``min_share`` of a host's distinct pages.
 
     Articles repeat stock sentences too, so inside a marked article it takes ``article_share``.
-    An article whose own title recurs is one of many versions, and loses nothing.
+    An article whose own title recurs is one of many versions, and loses nothing. A slot takes
+    ``article_share`` as well.
     """
 
     min_pages: int = 4
@@ -50,7 +58,9 @@ def find_templates(
     """
     hash_subtrees = text_function(pages.sparkSession, _subtree_digests, "array<long>")
     hosted = pages.select(host_of(url).alias("host"), F.col(html).alias("html")).where("host != ''")
-    outlines = store(hosted.select("host", hash_subtrees("html").alias("digests")).distinct())
+    hashed = hosted.select("host", hash_subtrees("html").alias("digests"))
+    content = F.xxhash64(F.filter("digests", lambda digest: digest >= 0)).alias("content")
+    outlines = store(hashed.groupBy("host", content).agg(F.max("digests").alias("digests")))
 
     sizes = outlines.groupBy("host").agg(F.count("*").alias("n_pages"))
     subtrees = outlines.select("host", F.explode("digests").alias("digest"))
@@ -88,8 +98,10 @@ def extract_main_text(
 
 def _subtree_digests(htmls: pa.Array) -> pa.Array:
     def digests(page: Page) -> list[int]:
-        elements = _without_furniture(page, [True] * len(page.pieces))
-        return sorted({element.digest for element in elements if _can_recur(element)})
+        shown = [True] * len(page.pieces)
+        elements = _without_furniture(page, shown)
+        texts = {element.digest for element in elements if _can_recur(element)}
+        return sorted(texts | _shapes_beside_bulk(page, elements, shown))
 
     return pa.array([digests(Page(html)) for html in htmls.to_pylist()], pa.list_(pa.int64()))
 
@@ -104,6 +116,31 @@ def _can_recur(element: Element) -> bool:
     return element.is_block and element.n_chars > 0
 
 
+def _sizes(page: Page, shown: list[bool]) -> Callable[[Element], int]:
+    """A function that tells how much of an element's text is shown now."""
+    lengths = (len(piece.strip()) * is_shown for piece, is_shown in zip(page.pieces, shown))
+    before = list(accumulate(lengths, initial=0))
+    return lambda element: before[element.end] - before[element.first]
+
+
+def _possible_slots(page: Page, elements: list[Element]) -> list[Element]:
+    """The containers that hold no headline, and neither hold a marked article nor lie in one."""
+    vital = [e for e in elements if e.tag in ("h1", "h2") or e.kind in (ARTICLE, MAIN)]
+    outside = (e for e in page.elements if e.tag in _CONTAINERS and not e.in_content)
+    return [element for element in outside if element.n_chars and not _holds_any(element, vital)]
+
+
+def _shapes_beside_bulk(page: Page, elements: list[Element], shown: list[bool]) -> set[int]:
+    """The shapes found only outside the innermost container with the title and most of the text."""
+    size, whole = _sizes(page, shown), page.elements[0]
+    titled = (e for e in elements if e.tag in _CONTAINERS and e.has_title == whole.has_title)
+    bulks = [element for element in titled if 2 * size(element) > size(whole)]
+    if not bulks:
+        return set()
+    touching = {e.shape for e in elements if e.first < bulks[-1].end and bulks[-1].first < e.end}
+    return {slot.shape for slot in _possible_slots(page, elements)} - touching
+
+
 def _delete(element: Element, shown: list[bool]) -> int:
     shown[element.first : element.end] = [False] * (element.end - element.first)
     return element.end
@@ -131,9 +168,11 @@ def _main_text(page: Page, recurring: set[int], pervasive: set[int]) -> tuple[st
     articles = [element for element in elements if element.kind == ARTICLE]
     articles = [article for article in articles if article.has_title] or articles
     scopes = articles or [element for element in elements if element.kind == MAIN]
+    slots = [slot for slot in _possible_slots(page, elements) if slot.shape in pervasive]
     if _has_recurring_title(articles, elements, recurring):
         pervasive = set()
     n_deleted = _delete_template(elements, scopes, recurring, pervasive, shown)
+    n_deleted += _delete_slots(slots, recurring, shown)
     scopes = articles or _around_title(page, elements, shown) or scopes or page.elements[:1]
 
     lines, done = [], 0
@@ -178,22 +217,27 @@ def _delete_template(
     return n_deleted
 
 
+def _delete_slots(slots: list[Element], recurring: set[int], shown: list[bool]) -> int:
+    """Hide the outermost slots, and count those that did not recur with their text."""
+    n_deleted = deleted_until = 0
+    for slot in slots:
+        if slot.first >= deleted_until:
+            deleted_until = _delete(slot, shown)
+            n_deleted += slot.digest not in recurring
+    return n_deleted
+
+
 def _around_title(page: Page, elements: list[Element], shown: list[bool]) -> list[Element]:
     """The article of a page that marks none, if its only title is left.
 
     That is the innermost block around the title with a fair share of the remaining text. It leaves
     out the comments and teasers that follow in blocks of their own.
     """
-    lengths = (len(piece.strip()) * is_shown for piece, is_shown in zip(page.pieces, shown))
-    before = list(accumulate(lengths, initial=0))
-
-    def size(element: Element) -> int:
-        return before[element.end] - before[element.first]
-
+    size = _sizes(page, shown)
     titles = [element for element in elements if element.tag == "h1" and size(element)]
     if len(titles) != 1:
         return []
-    enough = size(titles[0]) + _ARTICLE_SHARE * (before[-1] - size(titles[0]))
+    enough = size(titles[0]) + _ARTICLE_SHARE * (size(page.elements[0]) - size(titles[0]))
     around = (element for element in elements if element.is_block and _holds_any(element, titles))
     return [element for element in around if size(element) > enough][-1:]
 

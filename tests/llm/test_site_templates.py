@@ -39,6 +39,28 @@ def test_what_a_host_repeats_is_deleted_there_only(spark):
     assert results[20:] == [("Story 0\nThanks for reading.", 0)] * 3
 
 
+def test_slots_whose_text_changes_are_found_by_their_shape(spark):
+    def story(number: int) -> list[str]:
+        return [" ".join(prose(60, number).split()), f"End {number}"] if number else ["Brief", "0"]
+
+    def page(number: int) -> str:
+        teasers = "".join(f"<p>Teaser {number}.{n}" for n in range(1 + number % 3))
+        return (
+            f"<div><h2>Head {number}</h2></div><div class='x{number}'>Offer {number}</div>"
+            f"<div><p>{'<p>'.join(story(number))}</div><div class='more'>{teasers}</div>"
+        )
+
+    *results, lone = extract(spark, [(f"x://{n // 10}/", page(n)) for n in range(11)])
+    assert results == [("\n".join([f"Head {n}", *story(n)]), 2) for n in range(10)]
+    assert "Offer 10" in lone[0] and lone[1] == 0
+
+
+def test_a_shape_that_the_text_has_too_is_no_slot(spark):
+    stories = [(" ".join(prose(60, n).split()), f"Last words {n}") for n in range(9)]
+    pages = [("x://a/", "<div>{}</div><div>{}</div>".format(*story)) for story in stories]
+    assert extract(spark, pages) == [("\n".join(story), 0) for story in stories]
+
+
 def test_an_article_loses_only_what_nearly_all_articles_have(spark):
     def page(number: int) -> str:
         stock = "<p>A stock phrase.</p>" * (number % 2)
@@ -108,3 +130,18 @@ def test_the_sample_pages_give_their_articles(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     pages = by_id(read_corpus_table(spark, data_dir, "pages"), "html", "page_id")
     assert by_id(page_texts(spark, data_dir), "text", "page_id") == list(map(article, pages))
+
+
+def test_counting_alone_finds_the_articles_of_the_sample_pages(spark, data_root):
+    disguises = {
+        "<(nav|article|footer)>": "<div class=some$1>",
+        "</(nav|article|footer)>": "</div>",
+        'class="ad"': "class=box",
+        "<(/?)h1>": "<$1h3>",
+        r"<(/?)a\b": "<$1span",
+    }
+    unmarked = pages = read_corpus_table(spark, str(data_root / "sf0.1"), "pages")
+    for mark, plain in disguises.items():
+        unmarked = unmarked.withColumn("html", F.regexp_replace("html", mark, plain))
+    texts, due = (by_id(extract_main_text(rows), "text", "page_id") for rows in (unmarked, pages))
+    assert texts == due
