@@ -176,8 +176,12 @@ def _measure(
 def _cut_into_pieces(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece_rows: int
 ) -> DataFrame:
-    """Number the rows in order. The checkpoint gives all later passes the same numbers."""
-    numbered = sort_evenly(rows, *keys, *order).withColumn(_PLACE, F.monotonically_increasing_id())
+    """Number the rows in order. The checkpoint gives all later passes the same numbers.
+
+    The rows are dealt out first, so that the sort samples a shuffle and the source is read once.
+    """
+    ordered = _spread(rows).orderBy(*keys, *order, F.spark_partition_id())
+    numbered = ordered.withColumn(_PLACE, F.monotonically_increasing_id())
     pieces = checkpoint(numbered).withColumn(_PIECE, F.expr(f"{_PLACE} div {piece_rows}"))
     return _spread(pieces, _PIECE).withColumn(_KEY, F.struct(*keys))
 
