@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from boxledger.session import scratch_session
 from boxledger.sources import batches
 from boxledger.sources.batches import AppendLog, KeyedTable
 from boxledger.sources.exports import export_delimited, export_json
-from boxledger.sources.folders import SHARED_FOLDER_SETTING, Folder, target_folder
+from boxledger.sources.folders import SHARED_FOLDER_SETTING, Folder, store, target_folder
 from boxledger.sources.reports import publish_partition
 from boxledger.sources.stages import write_stage
 from tests.builders import column, day, failing
@@ -121,3 +122,13 @@ def test_only_folders_made_in_this_run_are_removed(folder, tmp_path):
         (folder / "given").create()
     assert [(folder / name).remove_if_own() for name in ("given", "own")] == [False, True]
     assert [path.name for path in tmp_path.iterdir()] == ["given"]
+
+
+def test_only_the_scratch_session_frees_its_shuffles(spark, configure):
+    configure("spark.sql.shuffle.partitions", 5)
+    stored = store(spark.range(10), reader=scratch_session(spark))
+    settings = stored.sparkSession.conf
+    frees = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    assert (settings.get(frees), spark.conf.get(frees)) == ("true", "false")
+    assert settings.get("spark.sql.shuffle.partitions") == "5"
+    assert sorted(store(stored.groupBy(F.col("id") < 3).count()).collect()) == [(0, 7), (1, 3)]
