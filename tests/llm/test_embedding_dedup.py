@@ -138,5 +138,13 @@ def test_odd_rows(spark):
     assert sorted(result, key=str) == sorted(expected, key=str)
 
 
+def test_a_key_with_two_vectors_links_through_one_of_them(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0])]
+    table = spark.createDataFrame(rows, SCHEMA)
+    chosen = table.where("vec_id > 1").orderBy(F.xxhash64(F.lit(0), "embedding").desc()).first()
+    linked = embedding_groups(table).where("n_links = 1 AND component_id = 1")
+    assert sorted(row.vec_id for row in linked.collect()) == [1, 1, chosen.vec_id]
+
+
 def test_no_vectors(spark):
     assert embedding_groups(spark.createDataFrame([], SCHEMA)).isEmpty()
