@@ -3,7 +3,7 @@
 A vector lives in the shards of its nearest centres, and visits those of a few more. Shards that
 are still too large are clustered again, so that no task ever holds more than ``fanout`` centres,
 and none are collected. At each level a vector keeps only the best of all the centres that its
-shards offer, so it is in no more shards among a trillion vectors than among a million.
+shards offer, so the number of its shards does not multiply from level to level.
 """
 
 from functools import partial
@@ -28,6 +28,15 @@ _OFFERS = pa.schema(
 )
 
 
+def shard_levels(count: int, shard_size: int, fanout: int, homes: int) -> int:
+    """How often ``count`` vectors are clustered before their shards are small enough."""
+    levels, expected_size, overlap = 0, count, homes
+    while expected_size > shard_size:
+        # Only the first level adds to the number of homes.
+        levels, expected_size, overlap = levels + 1, expected_size * overlap / fanout, 1
+    return levels
+
+
 def assign_shards(
     points: DataFrame, shard_size: int, fanout: int, homes: int, probes: int, threshold: float
 ) -> DataFrame:
@@ -38,18 +47,16 @@ def assign_shards(
     """
     dimension = F.size("vector").cast("long")
     placed = points.select("node", "vector", dimension.alias("shard"), F.lit(True).alias("home"))
-    located, expected_size, overlap = placed, points.count(), homes
+    located = placed
     placed = placed.withColumn("central", F.lit(False))
     nearest_first = Window.partitionBy("node").orderBy(F.desc("cosine"), "shard")
-    while expected_size > shard_size:
-        offers = _offers(located, shard_size, fanout, overlap, probes, threshold)
+    for level in range(shard_levels(points.count(), shard_size, fanout, homes)):
+        offers = _offers(located, shard_size, fanout, 1 if level else homes, probes, threshold)
         ranked = offers.withColumn("rank", F.row_number().over(nearest_first))
         taken = ranked.where(F.col("rank") <= probes)
         is_home = (F.col("rank") <= homes).alias("home")
         placed = store(taken.select("node", "shard", is_home, "central"))
         located = placed.join(points.select("node", "vector"), "node")
-        # Only the first level adds to the number of homes.
-        expected_size, overlap = expected_size * overlap / fanout, 1
     return placed.drop("vector")
 
 

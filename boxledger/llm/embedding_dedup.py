@@ -5,14 +5,15 @@
 3. Every node searches its nearest shards. Up to here, vectors travel as one byte a component.
 4. Only the nodes that found a candidate fetch their full vectors, to be verified in double
    precision.
-5. A sample of nodes is compared with all nodes. If too few of its links were found, the search is
-   widened and run again.
+5. Nodes are sorted into strata by the size of their group, and a sample of each is compared with
+   all nodes. If too few links were found in any stratum, the search is widened and run again.
 
 Pairs never leave a task. Each pair is counted by one of the shards in which it meets, and a task
 emits one row for each linked node. The links inside a large group of near copies follow from the
 triangle inequality, and are counted without a search (see ``shard_cores``).
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from boxledger.llm.arrays import merge_labels, offsets_of, to_lists, to_matrix, true_cells
 from boxledger.llm.cells import with_lanes
-from boxledger.llm.cluster_shards import assign_shards
+from boxledger.llm.cluster_shards import assign_shards, shard_levels
 from boxledger.llm.proximity_graph import (
     NO_NODE,
     build_graph,
@@ -38,12 +39,14 @@ from boxledger.llm.shard_cores import find_cores, links_within, stays, with_cell
 from boxledger.llm.vector_codes import byte_code
 from boxledger.llm.workers import apply_to_cells
 from boxledger.operators.graphs import connected_groups
+from boxledger.operators.joins import join_back
 from boxledger.session import scratch_session
 from boxledger.sources.folders import store
 
 _NO_SHARD = np.iinfo(np.int64).max
 _PAIRS_AT_ONCE = 1 << 15
 _ROWS_AT_ONCE = 512
+_DRAWN_AT_ONCE = 1 << 13
 _STAY = ["cell", "lane", "shard", "node", "resident", "open"]
 _LISTED = "cell long, lane long, shard long, node long, resident boolean, open boolean, root long"
 
@@ -56,10 +59,13 @@ class RecallTooLow(RuntimeError):
 class GraphSearch:
     """What counts as a link, and how hard to look for one.
 
-    A node lives in ``homes`` shards of about ``shard_size`` nodes and searches ``probes``.
-    ``degree`` and ``alpha`` shape the graph, and ``beam`` is the width of a greedy search. Recall
-    is measured on ``audit_size`` nodes; below ``min_recall``, probes and beam are doubled, for at
-    most ``attempts`` searches in all.
+    A node lives in ``homes`` shards of about ``shard_size`` nodes. It searches ``probes`` shards
+    for each level of clustering, as every level can part it from a neighbour. ``degree`` and
+    ``alpha`` shape the graph, and ``beam`` is the width of a greedy search.
+
+    Recall is measured on about ``audit_size`` nodes of each stratum, and on further ones until
+    ``audit_linked`` of them truly have a link or none is left. If any stratum is below
+    ``min_recall``, probes and beam are doubled, for at most ``attempts`` searches in all.
     """
 
     threshold: float = 0.9
@@ -73,10 +79,13 @@ class GraphSearch:
     audit_size: int = 2000
     min_recall: float = 0.95
     attempts: int = 4
+    audit_linked: int = 500
 
     def __post_init__(self):
         if not 0 < self.homes <= self.probes or self.fanout <= self.homes:
             raise ValueError("homes must be positive, at most probes, and less than fanout")
+        if min(self.audit_size, self.audit_linked) < 1:
+            raise ValueError("audit_size and audit_linked must be positive")
 
 
 def embedding_groups(
@@ -89,7 +98,7 @@ def embedding_groups(
 
     ``n_links`` counts the other vectors found at or above the threshold, ``component_id`` is the
     least key that links lead to, and the row that has this key is kept. ``recall`` is the audit's
-    result for the whole run.
+    result for the run's worst stratum. Without any link it is 1, once all pairs have been compared.
 
     A vector links with nothing if it is null, empty or zero, has a null or non-finite component, or
     has a null key; then ``component_id`` is its key and it is kept. Vectors of different dimensions
@@ -108,19 +117,21 @@ def embedding_groups(
     distinct = usable.select(digest, "vector").dropDuplicates(["digest"])
     points = store(named.join(distinct, "digest").withColumn("code", byte_code("vector")))
 
+    levels = shard_levels(points.count(), search.shard_size, search.fanout, search.homes)
+    search = replace(search, probes=search.probes * max(levels, 1))
     for _ in range(search.attempts):
         found = store(_search(points, search))
         counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        recall = _audit(points, counts, search)
+        linked = store(counts.join(connected_groups(found, "node", "root"), "node", "left"))
+        recall = _audit(points, linked, search)
         if recall >= search.min_recall:
             break
         search = replace(search, probes=2 * search.probes, beam=2 * search.beam)
     else:
-        raise RecallTooLow(f"found {recall:.3f} of the audited links")
+        raise RecallTooLow(f"found {recall:.3f} of the audited links in the worst stratum")
 
-    groups = connected_groups(found, "node", "root")
     nodes = digests.join(points.select("node", "copies", "digest"), "digest")
-    described = nodes.join(store(counts.join(groups, "node", "left")), "node", "left")
+    described = nodes.join(linked, "node", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     component = F.coalesce("least", "node", "id")
     return rows.join(described, "id", "left").select(
@@ -267,20 +278,58 @@ def _counting_shard(
     return shards
 
 
-def _audit(points: DataFrame, counts: DataFrame, search: GraphSearch) -> float:
-    """The share of the sampled nodes' true links that was found: 1 if they have none.
+def _audit(points: DataFrame, linked: DataFrame, search: GraphSearch) -> float:
+    """The share of the sampled nodes' true links that was found, in the worst stratum.
 
-    It is taken over all links and as a mean over nodes, and the worse of the two counts. Otherwise
-    one large group would hide the loss of many small ones.
+    It is taken over all links and as a mean over nodes, and the worse of the two counts. The rarer
+    links are, the more nodes are drawn, so a stratum passes for having none only if all were drawn.
+    """
+    strata = store(_strata(points, linked))
+    pending = dict(strata.groupBy("stratum").count().collect())
+    totals = {stratum: Counter() for stratum in pending}
+    start, end = 0, search.audit_size
+    while pending:
+        sizes = F.create_map(*(F.lit(n).cast("long") for pair in pending.items() for n in pair))
+        ticket = F.pmod(F.xxhash64("node"), F.try_element_at(sizes, "stratum"))
+        drawn = strata.where(ticket.between(start, end - 1))
+        for stratum, sums in _compare(points, drawn, search.threshold).collect():
+            totals[stratum].update(sums.asDict())
+        pending = {
+            stratum: size
+            for stratum, size in pending.items()
+            if end < size and totals[stratum]["nodes"] < search.audit_linked
+        }
+        start, end = end, end + min(3 * end, _DRAWN_AT_ONCE)
+    recalls = (min(s["found"] / s["due"], s["shares"] / s["nodes"]) for s in totals.values() if s)
+    return min(recalls, default=1.0)
+
+
+def _strata(points: DataFrame, linked: DataFrame) -> DataFrame:
+    """Each ``node``, its ``n_links`` and its ``stratum``: groups of 1 to 3 nodes, 4 to 15, etc.
+
+    Large groups are easy to find, and in a common sample they would hide the loss of small ones.
     """
-    drawn = points.orderBy(F.xxhash64("node"), "node").limit(search.audit_size)
-    count_links = partial(_count_links, drawn.toArrow(), search.threshold)
-    partial_counts = points.mapInArrow(count_links, "node long, due long")
+    grouped = linked.withColumn("least", F.coalesce("least", "node"))
+    sized = join_back(grouped, grouped.groupBy("least").count(), "least")
+    nodes = points.select("node").join(sized, "node", "left").fillna({"n_links": 0, "count": 1})
+    return nodes.select("node", "n_links", F.floor(F.log2("count") / 2).alias("stratum"))
+
+
+def _compare(points: DataFrame, drawn: DataFrame, threshold: float) -> DataFrame:
+    """For each ``stratum``, sums over those of the drawn nodes that truly have links."""
+    sample = points.join(drawn, "node", "left_semi").select("node", "vector").toArrow()
+    count_links = partial(_count_links, sample, threshold)
+    others = points.select("node", "copies", "vector")
+    partial_counts = others.mapInArrow(count_links, "node long, due long")
     due = partial_counts.groupBy("node").agg(F.sum("due").alias("due"))
-    found = F.least(F.coalesce("n_links", F.lit(0)), "due")
-    compared = due.join(counts, "node", "left")
-    shares = compared.agg(F.sum(found) / F.sum("due"), F.avg(found / F.col("due"))).first()
-    return 1.0 if shares[0] is None else min(shares)
+    found = F.least("n_links", "due")
+    sums = F.struct(
+        F.count("*").alias("nodes"),
+        F.sum("due").alias("due"),
+        F.sum(found).alias("found"),
+        F.sum(found / F.col("due")).alias("shares"),
+    )
+    return due.join(drawn, "node").groupBy("stratum").agg(sums.alias("sums"))
 
 
 def _count_links(

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from boxledger.llm import embedding_dedup
 from boxledger.llm.arrays import to_matrix
 from boxledger.llm.cluster_shards import assign_shards
 from boxledger.llm.embedding_dedup import GraphSearch, RecallTooLow, embedding_groups
@@ -115,6 +116,34 @@ def test_the_audit_widens_a_search_that_misses_links(spark):
     assert groups_of(spark, vectors, narrow)["n_links"].to_numpy().mean() >= 0.9
 
 
+def test_a_crowd_does_not_hide_the_loss_of_ordinary_pairs(spark):
+    base, crowd = scattered(600, 1), turned(np.tile(scattered(1, 2), (1200, 1)), 0.995, 3)
+    vectors = np.concatenate([turned(base[:40], 0.91, 4), base, crowd])
+    result = groups_of(spark, vectors, GraphSearch(shard_size=100, homes=1, probes=1))
+    found = result["n_links"].to_numpy()[:80].mean()
+    assert found >= 0.95 and result["recall"][0].as_py() == pytest.approx(found)
+
+
+def test_the_audit_draws_on_where_links_are_rare(spark):
+    base = scattered(1500, 1)
+    vectors = np.concatenate([turned(base[:12], 0.901, 2), base])
+    narrow = GraphSearch(shard_size=50, homes=1, probes=1, audit_size=20, attempts=1)
+    with pytest.raises(RecallTooLow):
+        groups_of(spark, vectors, narrow)
+
+
+def test_a_vector_searches_more_shards_with_each_level(spark, monkeypatch):
+    placements = []
+
+    def recording(*arguments):
+        placements.append(assign_shards(*arguments))
+        return placements[-1]
+
+    monkeypatch.setattr(embedding_dedup, "assign_shards", recording)
+    groups_of(spark, scattered(500, 1), GraphSearch(shard_size=40, fanout=8))
+    assert {count for _, count in placements[0].groupBy("node").count().collect()} == {2 * 4}
+
+
 def test_further_levels_put_a_vector_into_no_more_shards(spark):
     vectors = scattered(600, 3, dimension=8).tolist()
     points = spark.createDataFrame(list(enumerate(vectors)), "node long, vector array<double>")
