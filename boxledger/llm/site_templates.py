@@ -10,13 +10,13 @@ alone, it finds *slots*, such as adverts and teasers, whose text changes from pa
 have recurring shapes too, so a page counts only the shapes that lie beside the bulk of its text.
 
 Recurrence cannot see anything on a host with few pages. So what a page itself marks as navigation,
-advert, comment and the like goes as well, as do lists of links and whatever lies outside the
-element that holds the article.
+advert, comment and the like goes as well, as do lists of links and whatever lies outside a marked
+article. A page that marks none keeps all its prose, and loses the short labels around it.
 """
 
 from bisect import bisect_left
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate, compress
 
 import pyarrow as pa
@@ -31,8 +31,11 @@ from boxledger.sources.folders import store
 
 _EXTRACTED = pa.struct([("text", pa.string()), ("n_template_subtrees", pa.int32())])
 _ARTICLE_SHARE = 1 / 3
+# Less text than this may be a mere label, such as the name of the site.
+_PROSE_CHARS = 25
 # The elements that pages are laid out with, as opposed to those that texts are written in.
 _CONTAINERS = frozenset("article aside div footer form header main nav section table td".split())
+_PROSE_TAGS = frozenset("blockquote dd dt figcaption h2 h3 h4 h5 h6 li p pre".split())
 
 
 @dataclass(frozen=True)
@@ -173,7 +176,7 @@ def _main_text(page: Page, recurring: set[int], pervasive: set[int]) -> tuple[st
         pervasive = set()
     n_deleted = _delete_template(elements, scopes, recurring, pervasive, shown)
     n_deleted += _delete_slots(slots, recurring, shown)
-    scopes = articles or _around_title(page, elements, shown) or scopes or page.elements[:1]
+    scopes = articles or _without_article(page, elements, scopes, shown)
 
     lines, done = [], 0
     for scope in scopes:
@@ -227,19 +230,43 @@ def _delete_slots(slots: list[Element], recurring: set[int], shown: list[bool])
     return n_deleted
 
 
-def _around_title(page: Page, elements: list[Element], shown: list[bool]) -> list[Element]:
-    """The article of a page that marks none, if its only title is left.
+def _without_article(
+    page: Page, elements: list[Element], mains: list[Element], shown: list[bool]
+) -> list[Element]:
+    """Where the text of a page lies that marks no article, in the order of the page.
 
-    That is the innermost block around the title with a fair share of the remaining text. It leaves
-    out the comments and teasers that follow in blocks of their own.
+    A marked main part counts whole, and so does the block of a title outside it. That is the
+    innermost block around the page's only title with a fair share of the remaining text. If no main
+    part is marked, the prose around this block belongs to it.
     """
     size = _sizes(page, shown)
     titles = [element for element in elements if element.tag == "h1" and size(element)]
-    if len(titles) != 1:
-        return []
+    if len(titles) != 1 or any(_holds_any(main, titles) for main in mains):
+        return mains or page.elements[:1]
     enough = size(titles[0]) + _ARTICLE_SHARE * (size(page.elements[0]) - size(titles[0]))
     around = (element for element in elements if element.is_block and _holds_any(element, titles))
-    return [element for element in around if size(element) > enough][-1:]
+    titled = [element for element in around if size(element) > enough][-1:]
+    if mains:
+        return sorted(titled + mains, key=lambda element: (element.first, -element.end))
+    return [_with_prose(block, page, elements, shown) for block in titled] or page.elements[:1]
+
+
+def _with_prose(block: Element, page: Page, elements: list[Element], shown: list[bool]) -> Element:
+    """A block, widened to reach from the first line of prose on its page to the last."""
+    size, whole = _sizes(page, shown), page.elements[0]
+    written = (e for e in elements if e.tag in _PROSE_TAGS and e.n_chars > e.n_link_chars)
+    end = max([block.end, *(element.end for element in written if size(element))])
+    if size(replace(whole, first=end)) >= _PROSE_CHARS:
+        end = whole.end
+
+    line_start = n_chars = 0
+    for place, piece in enumerate(page.pieces[: block.first]):
+        if piece == "\n":
+            line_start, n_chars = place, 0
+        n_chars += len(piece.strip()) * shown[place]
+        if n_chars >= _PROSE_CHARS:
+            return replace(block, first=line_start, end=end)
+    return replace(block, end=end)
 
 
 def _is_menu(element: Element) -> bool:

@@ -114,6 +114,23 @@ def test_single_pages(spark):
     assert [text for text, _ in results] == list(cases.values())
 
 
+def test_an_article_in_several_blocks_stays_whole(spark):
+    one, two = " ".join(["one"] * 100), " ".join(["two"] * 150)
+    titled, whole = f"<section><h1>T</h1><p>{one}</p></section>", f"T\n{one}\n{two}"
+    cases = {
+        f"<main>{titled}<section><p>{two}</p></section></main><p>out": whole,
+        f"<div role=main>{titled}<div>End</div></div>": f"T\n{one}\nEnd",
+        f"<div><main><h1>T</h1>a</main><p>{two}</div>": "T\na",
+        f"{titled}<main>{two}</main><p>out": whole,
+        f"{titled}<section><p>{two}</p></section><div>Imprint</div>": whole,
+        f"<div>{titled}</div><div class=ad>Offer</div>{two}<div class=comments><p>{one}": whole,
+        f"{titled}<div>Part 2</div><p>{two}<ul><li>End</ul>": f"T\n{one}\nPart 2\n{two}\nEnd",
+        f"<div>The Site</div><p>{two}</p>{titled}": f"{two}\nT\n{one}",
+    }
+    results = extract(spark, [(None, html) for html in cases])
+    assert [text for text, _ in results] == list(cases.values())
+
+
 def test_odd_rows(spark):
     rows = spark.createDataFrame([(None, "x://a/", "<p>a")] * 2, SCHEMA)
     clashing = {name: F.lit(1) for name in ("text", "host", "row", "recurring")}
