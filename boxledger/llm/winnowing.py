@@ -34,11 +34,16 @@ _HASHES_PER_ROLL = 12
 
 @dataclass(frozen=True)
 class Winnowing:
-    """The settings of a fingerprint. Case and whatever lies between tokens are ignored."""
+    """The settings of a fingerprint. Case and whatever lies between tokens are ignored.
+
+    A short text keeps so few hashes that one edit may change them all. If ``finer`` settings are
+    given, a text of at most twice the guaranteed length keeps their hashes as well.
+    """
 
     k: int = 5
     window: int = 8
     tokens: str = WORDS
+    finer: "Winnowing | None" = None
 
     def __post_init__(self):
         if not (0 < self.k < 64 and self.window > 0):
@@ -54,10 +59,22 @@ class Winnowing:
 
         It is empty for a null text or one without tokens. A text of fewer than ``k`` tokens is one
         gram, and fewer hashes than ``window`` are one window. Time is linear in the text's length.
+        Finer hashes come last, and their positions count from -1 downwards to tell them apart.
         """
-        tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(self.tokens), 0)
-        hashes = let(F.transform(tokens, lambda token: F.xxhash64(token)), self._roll)
-        return let(hashes, self._select)
+
+        def marked(entry: Column) -> Column:
+            return entry.withField("position", F.bitwise_not(entry["position"]))
+
+        def winnowed(hashed: Column) -> Column:
+            kept = let(self._roll(hashed), self._select)
+            if self.finer is None:
+                return kept
+            short_text = F.when(F.size(hashed) <= 2 * self.guarantee, whole)
+            return F.concat(kept, F.transform(self.finer.fingerprint(short_text), marked))
+
+        whole = F.coalesce(text, F.lit(""))
+        tokens = F.regexp_extract_all(F.lower(whole), F.lit(self.tokens), 0)
+        return let(F.transform(tokens, lambda token: F.xxhash64(token)), winnowed)
 
     def _roll(self, tokens: Column) -> Column:
         """The hash of every gram."""
@@ -103,6 +120,10 @@ class Winnowing:
         return F.transform(F.array_distinct(F.slice(minima, 1, n_windows)), entry)
 
 
+# Words for every text, and for short ones every run of three letters or digits too.
+WITH_SHORT_TEXTS = Winnowing(finer=Winnowing(k=3, window=1, tokens=CHARACTERS))
+
+
 def _rotate(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
 
@@ -117,10 +138,24 @@ def _pair_up(values: Column, distance: int, combine: Callable[[Column, Column],
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The Jaccard similarity of two fingerprints' hashes: 1 if both are empty."""
-    hashes = left["hash"], right["hash"]
-    shared, in_all = F.size(F.array_intersect(*hashes)), F.size(F.array_union(*hashes))
-    return F.coalesce(F.try_divide(shared, in_all), F.lit(1.0))
+    """The Jaccard similarity of two fingerprints' hashes: 1 if both are empty.
+
+    Finer hashes count only if both have some.
+    """
+
+    def has_finer(fingerprint: Column) -> Column:
+        return F.try_element_at(fingerprint, F.lit(-1))["position"] < 0
+
+    def comparable(own: Column, other: Column) -> Column:
+        coarse = F.filter(own, lambda entry: entry["position"] >= 0)
+        return F.when(has_finer(own) & ~has_finer(other), coarse).otherwise(own)["hash"]
+
+    def jaccard(both: Column) -> Column:
+        hashes = comparable(both[0], both[1]), comparable(both[1], both[0])
+        shared, in_all = F.size(F.array_intersect(*hashes)), F.size(F.array_union(*hashes))
+        return F.coalesce(F.try_divide(shared, in_all), F.lit(1.0))
+
+    return let(F.array(left, right), jaccard)
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -143,10 +178,10 @@ def earlier_matches(fingerprinted: DataFrame, key: str = "doc_id") -> DataFrame:
     """Locate shared passages: ``key``, ``position``, ``source`` and ``source_position``.
 
     Each kept hash is traced to the least key that has it, so a passage that n documents share gives
-    n - 1 matches for each hash, and not all pairs. Rows with a null key take no part.
+    n - 1 matches for each hash, and not all pairs. Null keys and finer hashes take no part.
     """
     keyed = fingerprinted.where(F.col(key).isNotNull())
-    entries = keyed.select(F.col(key).alias("key"), F.inline("fingerprint"))
+    entries = keyed.select(F.col(key).alias("key"), F.inline("fingerprint")).where("position >= 0")
     sources = entries.groupBy("hash").agg(F.min(F.struct("key", "position")).alias("first"))
     matches = join_back(entries, sources, "hash").where(F.col("key") != F.col("first.key"))
     return matches.select("key", "position", "first.*").toDF(

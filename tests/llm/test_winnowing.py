@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boxledger.llm.winnowing import (
     CHARACTERS,
+    WITH_SHORT_TEXTS,
     Winnowing,
     as_text,
     earlier_matches,
@@ -66,6 +67,22 @@ def test_likeness_and_text_form(spark):
     assert texts[3:] == ("", f"{winnow_plainly(['a'], 5, 8)[0]['hash'] % 2**64:X}:0")
 
 
+def test_short_texts_keep_hashes_of_their_characters_too(spark):
+    token_lists = [[f"w{n}" for n in range(count)] for count in (0, 1, 5, 24, 25)]
+    rows = with_fingerprints(documents(spark, map(" ".join, token_lists)), WITH_SHORT_TEXTS)
+    for tokens, fingerprint in zip(token_lists, by_id(rows, "fingerprint"), strict=True):
+        finer = winnow_plainly(list("".join(tokens)), 3, 1) if len(tokens) <= 24 else []
+        marked = [{**entry, "position": ~entry["position"]} for entry in finer]
+        assert fingerprint == winnow_plainly(tokens, 5, 8) + marked
+
+
+def test_a_short_and_a_long_text_are_compared_by_their_words(spark):
+    pair = tuple(" ".join(f"w{n}" for n in range(count)) for count in (24, 30))
+    shares = (likeness(*map(way.fingerprint, "ab")) for way in (Winnowing(), WITH_SHORT_TEXTS))
+    by_words, by_both = spark.createDataFrame([pair], "a string, b string").select(*shares).first()
+    assert by_both == by_words > 0
+
+
 def test_odd_rows_need_neither_python_nor_a_shuffle(spark):
     rows = keyed(spark, [(None, "a b"), (1, "a b"), (1, "a b")]).withColumn("fingerprint", F.lit(0))
     result = with_fingerprints(rows)
