@@ -29,6 +29,7 @@ from boxledger.sources.tables import table_path
 BYTE_BPE_FILE, PIECE_BPE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 PACKED_LENGTH, PACKED_END_ID = 1024, 2
 END_OF_TEXT_ID = 50256
+_PIECE_ORDER = ("doc_id", "piece", "ids_crc32")
 
 # Verdict, host and path.
 URL_RULES = (
@@ -71,12 +72,20 @@ def training_shards(
     return write_training_shards(documents, vocabulary, target_folder(spark, target)).index(spark)
 
 
+def _summed_pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    vocabulary = Vocabulary.from_file(tokenizer_file(BYTE_BPE_FILE, tokenizer_dir), PACKED_END_ID)
+    return cut_pieces(documents, vocabulary, PACKED_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def pack_tokens(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece of the documents with its ``ids``, their checksum, and where it goes."""
+    return pack_pieces(_summed_pieces(documents, tokenizer_dir), PACKED_LENGTH, _PIECE_ORDER)
+
+
 def place_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents goes, with a checksum in the place of its ids."""
-    vocabulary = Vocabulary.from_file(tokenizer_file(BYTE_BPE_FILE, tokenizer_dir), PACKED_END_ID)
-    pieces = cut_pieces(documents, vocabulary, PACKED_LENGTH)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(summed, PACKED_LENGTH, order=["doc_id", "piece", "ids_crc32"])
+    pieces = _summed_pieces(documents, tokenizer_dir).drop("ids")
+    return pack_pieces(pieces, PACKED_LENGTH, _PIECE_ORDER)
 
 
 def packed_documents(

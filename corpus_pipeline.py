@@ -8,7 +8,7 @@ whatever further columns those include, and each gives no rows for no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxledger.llm.jobs import corpus_quality_model, place_documents, read_corpus_table
+from boxledger.llm.jobs import corpus_quality_model, pack_tokens, read_corpus_table
 from boxledger.llm.minhash import drop_near_duplicates
 from boxledger.llm.personal_data import mask_personal_data
 from boxledger.llm.quality import drop_low_quality
@@ -38,8 +38,11 @@ def mask_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's pieces in sequences of 1024 tokens. A null text is an empty one."""
-    return place_documents(docs)
+    """Place every row's pieces in sequences of 1024 tokens. A null text is an empty one.
+
+    Each piece carries its token ``ids``, so ``assemble_sequences`` needs nothing but this result.
+    """
+    return pack_tokens(docs)
 
 
 STAGES = [

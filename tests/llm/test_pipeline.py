@@ -1,9 +1,12 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from boxledger.llm.jobs import place_documents
+from boxledger.llm.packing import assemble_sequences
 from tests.llm.corpus import keyed, prose
 from tests.llm.test_packing import assert_gapless
 from tests.llm.test_quality import LABELS, junk
@@ -43,6 +46,19 @@ def test_each_stage_takes_effect(spark, data_dir, tmp_path, plain_ids):
         assert sum(row.length for row in pieces if row.doc_id == doc_id) == len(plain_ids(text))
 
 
+def test_the_last_stage_holds_the_tokens_of_its_sequences(spark, plain_ids):
+    texts = [prose(2000, 1), CLEAN[3], CLEAN[9], "", None]
+    docs = keyed(spark, list(enumerate(texts)))
+    packed = corpus_pipeline.pack_documents(spark, docs, "")
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
+    places, ids = sorted(packed.drop("ids").collect()), [[] for _ in texts]
+    for row in places:
+        ids[row.doc_id] += sequences[row.sequence_id][row.offset : row.offset + row.length].tolist()
+    assert ids == list(map(plain_ids, texts))
+    assert places == sorted(place_documents(docs).collect())
+
+
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, data_dir, plain_ids):
     long = prose(30_000, 300)
     texts = [(None, CLEAN[9]), (None, None), (1, ""), (2, long), (2, long), (3, long), (4, None)]
