@@ -17,6 +17,7 @@ from boxledger.llm.arrays import mix, to_matrix
 from boxledger.llm.proximity_graph import cluster_centres, unit_rows
 from boxledger.llm.vector_codes import rounding_angles
 from boxledger.llm.workers import apply_to_cells
+from boxledger.operators.joins import broadcast_if_small
 from boxledger.sources.folders import store
 
 # Centres are fitted on about this many vectors each. Every vector is then assigned.
@@ -71,7 +72,7 @@ def _offers(
         F.when(size > shard_size, wanted).otherwise(1).alias("n_centres"),
         F.ceil(F.count("*") / _ROWS_PER_LANE).alias("lanes"),
     )
-    sized = placed.join(store(sizes.where("size > 0")), "shard")
+    sized = placed.join(broadcast_if_small(store(sizes.where("size > 0"))), "shard")
 
     draw = F.pmod(F.xxhash64("node", "shard"), "size")
     sample = sized.where(F.col("home") & (draw < F.col("n_centres") * SAMPLE_PER_CENTRE))

@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxledger.llm.arrays import merge_labels, offsets_of, to_lists, to_matrix, true_cells
@@ -40,13 +40,14 @@ from boxledger.llm.vector_codes import byte_code
 from boxledger.llm.workers import apply_to_cells
 from boxledger.operators.graphs import connected_groups
 from boxledger.operators.joins import join_back
-from boxledger.session import scratch_session
+from boxledger.session import in_session, scratch_session
 from boxledger.sources.folders import store
 
 _NO_SHARD = np.iinfo(np.int64).max
 _PAIRS_AT_ONCE = 1 << 15
 _ROWS_AT_ONCE = 512
 _DRAWN_AT_ONCE = 1 << 13
+_MEASURED_BROADCAST_BYTES = 1 << 18
 _STAY = ["cell", "lane", "shard", "node", "resident", "open"]
 _LISTED = "cell long, lane long, shard long, node long, resident boolean, open boolean, root long"
 
@@ -105,14 +106,15 @@ def embedding_groups(
     are never linked. Rows that repeat a key count as one, with the usable vector that hashes
     highest. Other columns are ignored, and no rows give no rows.
     """
+    caller = embeddings.sparkSession
+    embeddings = in_session(_search_session(caller), embeddings)
     rows = embeddings.select(F.col(key).cast("long").alias("id"), F.col(embedding).alias("vector"))
     if rows.dtypes[1] != ("vector", "array<float>"):
         rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda v: v != 0))
     digest = F.struct(*(F.xxhash64(F.lit(seed), "vector") for seed in range(2))).alias("digest")
-    keyed = usable.groupBy("id").agg(F.max(digest).alias("digest"))
-    digests = store(keyed, reader=scratch_session(rows.sparkSession))
+    digests = store(usable.groupBy("id").agg(F.max(digest).alias("digest")))
     named = digests.groupBy("digest").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     distinct = usable.select(digest, "vector").dropDuplicates(["digest"])
     points = store(named.join(distinct, "digest").withColumn("code", byte_code("vector")))
@@ -134,13 +136,26 @@ def embedding_groups(
     described = nodes.join(linked, "node", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     component = F.coalesce("least", "node", "id")
-    return rows.join(described, "id", "left").select(
+    groups = rows.join(described, "id", "left").select(
         F.col("id").alias(key),
         n_links.alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("id")).alias("kept"),
         F.lit(recall).alias("recall"),
     )
+    return store(groups, reader=caller)
+
+
+def _search_session(spark: SparkSession) -> SparkSession:
+    """A scratch session in which Spark broadcasts only what it has measured to be tiny.
+
+    It would otherwise go by the size of the stored files. Tables of node numbers compress so well
+    that several with a row for every node would be collected and hashed in one process at once.
+    """
+    session = scratch_session(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", _MEASURED_BROADCAST_BYTES)
+    return session
 
 
 def _search(points: DataFrame, search: GraphSearch) -> DataFrame:
@@ -317,7 +332,9 @@ def _strata(points: DataFrame, linked: DataFrame) -> DataFrame:
 
 def _compare(points: DataFrame, drawn: DataFrame, threshold: float) -> DataFrame:
     """For each ``stratum``, sums over those of the drawn nodes that truly have links."""
-    sample = points.join(drawn, "node", "left_semi").select("node", "vector").toArrow()
+    # A draw has a bounded size.
+    chosen = points.join(F.broadcast(drawn.select("node")), "node", "left_semi")
+    sample = chosen.select("node", "vector").toArrow()
     count_links = partial(_count_links, sample, threshold)
     others = points.select("node", "copies", "vector")
     partial_counts = others.mapInArrow(count_links, "node long, due long")

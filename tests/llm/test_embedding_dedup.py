@@ -18,6 +18,7 @@ from boxledger.llm.proximity_graph import (
 )
 from boxledger.llm.shard_cores import find_cores, stays, with_cells
 from boxledger.llm.vector_codes import byte_code, rounding_angles
+from tests.comparison import plan_of
 from tests.llm.corpus import least_connected
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -177,3 +178,18 @@ def test_a_key_with_two_vectors_links_through_one_of_them(spark):
 
 def test_no_vectors(spark):
     assert embedding_groups(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def test_no_table_of_all_nodes_is_broadcast_for_its_small_files(spark, monkeypatch):
+    plans, store = [], embedding_dedup.store
+
+    def record(rows, **options):
+        plans.append(plan_of(rows))
+        return store(rows, **options)
+
+    monkeypatch.setattr(embedding_dedup, "store", record)
+    vectors = scattered(20, 1)
+    groups = groups_of(spark, np.concatenate([vectors, turned(vectors, 0.95, 2)]), GraphSearch())
+    assert groups["component_id"].to_pylist() == [*range(20)] * 2
+    assert not [plan for plan in plans if "BroadcastExchange" in plan]
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
