@@ -1,27 +1,39 @@
 """The daily job in nine stored stages, for audits and for runs that must be resumable.
 
-It publishes the same rows as :func:`boxledger.plans.report.build_report`, but writes and shuffles
-every row several times over. Use it only where the intermediate tables are wanted.
+It publishes the same rows as :func:`boxledger.plans.report.build_report`, but writes every row
+nine times. Use it only where the intermediate tables are wanted. The stages are bucketed by
+vehicle, so an ordinary vehicle's rows are shuffled once, on their way into the first.
 """
 
 from collections.abc import Callable
 from contextlib import suppress
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxledger.jobs import job
-from boxledger.operators.series import CrowdedKeys, find_crowded, per_series
+from boxledger.operators.joins import as_lookup
+from boxledger.operators.series import (
+    NONE_CROWDED,
+    CrowdedKeys,
+    Series,
+    find_crowded,
+    per_crowded_series,
+)
+from boxledger.operators.tasks import tasks_for
 from boxledger.plans import cleaning, revocations, terms
 from boxledger.plans.distance import LEDGER_ORDER, add_distance
+from boxledger.plans.outline import apply_to_ends
 from boxledger.plans.report import project_report
 from boxledger.schema import VEHICLE
 from boxledger.scheme import RUN_DATE
-from boxledger.sources.folders import target_folder
+from boxledger.session import in_session, scratch_session
+from boxledger.sources.folders import checkpoint, target_folder
 from boxledger.sources.reports import Coverage, ReportTables
-from boxledger.sources.stages import run_folder, write_stage
+from boxledger.sources.stages import BucketedStage, run_folder
 from boxledger.sources.tables import read_source, table_path
 
 
@@ -29,20 +41,61 @@ class StoppedInStage(RuntimeError):
     """A restart drill stopped the job on purpose."""
 
 
-def _stages(run_date: date, crowded: CrowdedKeys) -> dict[str, Callable[[DataFrame], DataFrame]]:
+class _Step(NamedTuple):
+    """How a stage follows from the one before, for ordinary vehicles and for crowded ones.
+
+    A vehicle's rows are stored in ``order``, if one is given, and otherwise as they come.
+    """
+
+    ordinary: Callable[[DataFrame], DataFrame]
+    crowded: Callable[[DataFrame], DataFrame]
+    order: tuple[str, ...] = ()
+
+
+def _stages(run_date: date, crowded: CrowdedKeys, buckets: int) -> dict[str, _Step]:
+    gate = partial(cleaning.clean_snapshots, run_date=run_date)
+
+    def lifecycle(rule: Callable[..., DataFrame], looks_back: bool = False) -> _Step:
+        plain = partial(rule, crowded=NONE_CROWDED)
+        return _Step(plain, partial(apply_to_ends, rule=plain, looks_back=looks_back))
+
+    def join_figures(rows: DataFrame) -> DataFrame:
+        return terms.join_completion(terms.join_totals(rows), rows)
+
+    def measured(figures: DataFrame) -> DataFrame:
+        return as_lookup(checkpoint(figures))
+
+    def look_up_figures(rows: DataFrame) -> DataFrame:
+        return terms.join_completion(terms.join_totals(rows, measured), rows, measured)
+
     return {
-        "1_gated_rows": partial(cleaning.clean_snapshots, run_date=run_date),
-        "2_parsed_counters": cleaning.parse_counters,
-        "3_totals": cleaning.total_counters,
-        "4_distance": lambda rows: per_series(rows, VEHICLE, LEDGER_ORDER, add_distance, crowded),
-        "5_cleared_revocations": partial(revocations.clear_box_errors, crowded=crowded),
-        "6_earliest_join_day": partial(revocations.backdate_join_day, crowded=crowded),
-        "7_checked_revocations": partial(revocations.clear_at_next_activation, crowded=crowded),
-        "8_days_served": partial(terms.add_days_served, crowded=crowded),
-        "9_joined_rows": lambda rows: terms.join_completion(terms.join_totals(rows), rows),
+        "1_gated_rows": _Step(
+            lambda rows: gate(rows).repartition(buckets, *VEHICLE), gate, ("di_datafile",)
+        ),
+        "2_parsed_counters": _Step(cleaning.parse_counters, cleaning.parse_counters),
+        "3_totals": _Step(cleaning.total_counters, cleaning.total_counters),
+        "4_distance": _Step(
+            lambda rows: add_distance(rows, Series(VEHICLE, LEDGER_ORDER)),
+            lambda rows: per_crowded_series(rows, VEHICLE, LEDGER_ORDER, add_distance, crowded),
+        ),
+        "5_cleared_revocations": lifecycle(revocations.clear_box_errors, looks_back=True),
+        "6_earliest_join_day": lifecycle(revocations.backdate_join_day),
+        "7_checked_revocations": lifecycle(revocations.clear_at_next_activation),
+        "8_days_served": lifecycle(terms.add_days_served),
+        "9_joined_rows": _Step(join_figures, look_up_figures),
     }
 
 
+def _staging_session(spark: SparkSession) -> SparkSession:
+    """A scratch session in which a join by contract can use buckets by vehicle."""
+    session = scratch_session(spark)
+    session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    session.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    # Row-wise stages read bucket by bucket too, or each task would sort many to write them.
+    session.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    return session
+
+
 def run_in_stages(
     source: str,
     target: ReportTables,
@@ -56,20 +109,25 @@ def run_in_stages(
     crash, and :class:`StoppedInStage` is raised. A ``source_version`` that changes whenever the
     source does saves the pass that tells whether it has changed.
     """
-    rows = read_source(target.spark, source)
+    rows = in_session(_staging_session(target.spark), read_source(target.spark, source))
     run = run_folder(rows, target.folder, run_date, source_version and f"{source} {source_version}")
-    stages, coverage = _stages(run_date, find_crowded(rows, VEHICLE)), Coverage.of(rows)
-    for number, (name, compute) in enumerate(stages.items(), start=1):
-        folder = run / name
-        if folder.is_finished():
-            rows = target.spark.read.parquet(folder.path)
-        elif number == stop_in:
-            first_task = compute(rows).where(F.spark_partition_id() == 0)
-            first_task.write.mode("overwrite").parquet(folder.path)
-            raise StoppedInStage(name)
-        else:
-            rows = write_stage(compute(rows), name, run.path)
-    return target.publish(project_report(rows).distinct(), run_date, coverage)
+    crowded, coverage = find_crowded(rows, VEHICLE), Coverage.of(rows)
+    buckets = tasks_for(target.spark, coverage.n_snapshots) or 1
+    ordinary, crowding = (rows, rows.limit(0)) if crowded.hashes is None else crowded.split(rows)
+    for number, (name, step) in enumerate(_stages(run_date, crowded, buckets).items(), start=1):
+        stage = BucketedStage(run / name, VEHICLE, target.name)
+        if not stage.folder.is_finished():
+            computed = step.ordinary(ordinary)
+            if number == stop_in:
+                stage.write_ordinary(computed.where(F.spark_partition_id() == 0), buckets)
+                raise StoppedInStage(name)
+            stage.write_ordinary(computed, buckets, step.order)
+            others = computed.limit(0) if crowding.isEmpty() else step.crowded(crowding)
+            stage.write_crowded(others.select(computed.columns))
+            stage.mark_finished(buckets)
+        (ordinary, crowding), buckets = stage.read(), stage.buckets()
+    report = project_report(ordinary).distinct().union(project_report(crowding).distinct())
+    return target.publish(report, run_date, coverage)
 
 
 @job

@@ -1,13 +1,12 @@
 """Figures per term and per contract, from settled ledger rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxledger.jobs import job
 from boxledger.operators import events, terms
-from boxledger.operators.joins import join_null_safe
 from boxledger.operators.series import NONE_CROWDED, CrowdedKeys
 from boxledger.plans.revocations import settled_outline
 from boxledger.schema import CONTRACT, LIFECYCLE_DATES, REQUIRED_DATES, TERM_SPAN
@@ -17,6 +16,9 @@ from boxledger.sources.tables import read_snapshots
 TOTALS = ("totale_rinnovi", "totale_revoche")
 COMPLETION = "perc_compl_del_serv_da_rinnovo"
 
+# What is done to an aggregate before it is joined back, such as measuring it for a broadcast.
+_Preparation = Callable[[DataFrame], DataFrame]
+
 
 def is_identified() -> Column:
     """Whether all six contract columns are known.
@@ -70,17 +72,21 @@ def count_revocations(settled: DataFrame) -> DataFrame:
     return events.count_events(settled, CONTRACT, "data_revoca", "totale_revoche")
 
 
-def join_totals(settled: DataFrame) -> DataFrame:
+def join_totals(settled: DataFrame, prepare: _Preparation = lambda rows: rows) -> DataFrame:
     """Add the contract's totals to any number of rows, by aggregating and joining back."""
     totals = count_renewals(settled).join(count_revocations(settled), list(CONTRACT), "full")
-    return settled.join(totals, list(CONTRACT), "left").fillna(0, TOTALS)
+    return settled.join(prepare(totals), list(CONTRACT), "left").fillna(0, TOTALS)
 
 
-def join_completion(rows: DataFrame, served: DataFrame) -> DataFrame:
+def join_completion(
+    rows: DataFrame, served: DataFrame, prepare: _Preparation = lambda rows: rows
+) -> DataFrame:
     """Add the fraction completed to any number of rows, by aggregating and joining back."""
-    keys = [*CONTRACT, *LIFECYCLE_DATES]
-    completed = complete_terms(served.where(is_identified())).select(*keys, COMPLETION)
-    return join_null_safe(rows, completed, keys, "left")
+    # Inside a struct null matches null, and plain contract keys let the join use a stage's buckets.
+    dates = F.struct(*LIFECYCLE_DATES).alias("dates")
+    completed = complete_terms(served.where(is_identified())).select(*CONTRACT, dates, COMPLETION)
+    joined = rows.select("*", dates).join(prepare(completed), [*CONTRACT, "dates"], "left")
+    return joined.select(*rows.columns, COMPLETION)
 
 
 def window_totals(settled: DataFrame, contract: Sequence[str] = CONTRACT) -> DataFrame:

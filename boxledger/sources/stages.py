@@ -1,13 +1,20 @@
 """Intermediate results kept as Parquet folders."""
 
 import hashlib
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from boxledger.sources.folders import Folder, read_parquet, target_folder
 
+_ORDINARY, _CROWDED = "keys=ordinary", "keys=crowded"
+
 
 def write_stage(rows: DataFrame, name: str, target: str | None = None) -> DataFrame:
     """Store ``rows`` as the stage ``name`` in ``target``, replacing an earlier one, and read it."""
@@ -18,6 +25,65 @@ def write_stage(rows: DataFrame, name: str, target: str | None = None) -> DataFr
     return read_parquet(spark, rows.schema, folder.path)
 
 
+@dataclass(frozen=True)
+class BucketedStage:
+    """A Parquet folder whose readers find the rows of each key together, without a shuffle.
+
+    The rows of crowded keys would overfill a bucket, and lie in a partition of their own. Spark
+    knows of buckets only through its catalog, so an entry that starts with ``table_prefix`` points
+    at the folder while that is written or opened. The folder alone holds all that a restart needs.
+    """
+
+    folder: Folder
+    keys: Sequence[str]
+    table_prefix: str
+
+    def write_ordinary(self, rows: DataFrame, buckets: int, order: Sequence[str] = ()) -> None:
+        """Write rows that are already partitioned like the buckets, so that each is one file."""
+        path = (self.folder / _ORDINARY).uri()
+        writer = _series_writer(rows).bucketBy(buckets, *self.keys)
+        if order:
+            writer = writer.sortBy(*self.keys, *order)
+        with self._entry() as table:
+            writer.saveAsTable(table, "parquet", "overwrite", path=path)
+
+    def write_crowded(self, rows: DataFrame) -> None:
+        _series_writer(rows).save((self.folder / _CROWDED).path, "parquet", "overwrite")
+
+    def mark_finished(self, buckets: int) -> None:
+        self.folder.mark_finished(str(buckets))
+
+    def buckets(self) -> int:
+        return int(self.folder.note())
+
+    def read(self) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of crowded ones."""
+        spark = self.folder.spark
+        crowding = spark.read.parquet((self.folder / _CROWDED).path)
+        layout = f"CLUSTERED BY ({', '.join(self.keys)}) INTO {self.buckets()} BUCKETS"
+        definition = f"({crowding.schema.toDDL()}) USING parquet {layout}"
+        with self._entry() as table:
+            statement = f"CREATE TABLE IDENTIFIER({{table}}) {definition} LOCATION {{uri}}"
+            spark.sql(statement, table=table, uri=(self.folder / _ORDINARY).uri())
+            return spark.table(table), crowding
+
+    @contextmanager
+    def _entry(self) -> Iterator[str]:
+        """A new name for an external table. Dropping one leaves its files alone."""
+        table = f"{self.table_prefix}_stage_{uuid.uuid4().hex}"
+        try:
+            yield table
+        finally:
+            self.folder.spark.sql("DROP TABLE IF EXISTS IDENTIFIER({table})", table=table)
+
+
+def _series_writer(rows: DataFrame) -> DataFrameWriter:
+    """Without a dictionary, Parquet's version 2 stores a rising counter as its short steps."""
+    counters = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    options = {f"parquet.enable.dictionary#{name}": False for name in counters}
+    return rows.write.options(**options, compression="zstd").option("parquet.writer.version", "v2")
+
+
 def run_folder(source: DataFrame, target: str, run_date: date, version: str | None) -> Folder:
     """The folder for the stages of one run date over one state of a source.
 
@@ -25,7 +91,8 @@ def run_folder(source: DataFrame, target: str, run_date: date, version: str | No
     source, or of the same source after a further load. If the caller knows no version, one pass
     over the rows gives a digest of them, which serves for files, tables and views alike.
     """
-    state = hashlib.sha256((version or _digest(source)).encode()).hexdigest()[:16]
+    # The layout is part of the state, so that stages without buckets are not taken for these.
+    state = hashlib.sha256(f"bucketed {version or _digest(source)}".encode()).hexdigest()[:16]
     return Folder(source.sparkSession, target) / f"stages_{run_date:%Y_%m_%d}_{state}"
 
 

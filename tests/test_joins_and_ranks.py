@@ -133,3 +133,10 @@ def test_chains_end_at_a_root_or_in_a_loop(spark):
         *((node, 0, node, 10 * node, False) for node, *_ in chain),
         *((node, None, None, None, True) for node, *_ in loops),
     ]
+
+
+def test_a_lookup_too_large_to_broadcast_is_hashed_while_a_share_of_it_is_small(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for max_bytes, way in [(100, "BroadcastHash"), (40, "ShuffledHash"), (10, "SortMerge")]:
+        found = spark.range(100).join(joins.as_lookup(spark.range(10), max_bytes), "id", "semi")
+        assert f"{way}Join" in plan_of(found) and found.count() == 10

@@ -48,5 +48,24 @@ def count_files(folder: Path, pattern: str) -> int:
     return len(list(folder.glob(f"{pattern}/part-*")))
 
 
+def test_the_nightly_stages_hold_one_file_for_each_bucket(run, fleet, tmp_path):
+    published = run("landing_to_catalog", target=str(tmp_path))
+    assert_matches_statement(published, "landing_to_catalog", fleet)
+    assert count_files(tmp_path, "stages_*/*/keys=ordinary") == 9 * TASKS
+
+
+def test_stages_are_the_same_for_crowded_vehicles(spark, messy_dir, tmp_path, configure):
+    all_jobs()["staged_report_restart"](spark, messy_dir, target=str(tmp_path / "whole"))
+    configure(PIECE_ROWS_SETTING, 2)
+    all_jobs()["staged_report_restart"](spark, messy_dir, target=str(tmp_path / "cut"))
+    whole, cut = (sorted(tmp_path.glob(f"{name}/stages_*/[0-9]*")) for name in ("whole", "cut"))
+    assert len(whole) == len(cut) == 9
+    for plain, crowded in zip(whole, cut):
+        stage = spark.read.parquet(str(crowded))
+        assert not stage.where("keys = 'crowded'").isEmpty()
+        assert_same_rows(stage.drop("keys"), spark.read.parquet(str(plain)).drop("keys"))
+    assert spark.sql("SHOW TABLES LIKE '*_stage_*'").isEmpty()
+
+
 def test_frozen_spells_get_tasks_by_their_rows(run):
     assert stated_tasks(run("frozen_counter_spells")) == [TASKS]
