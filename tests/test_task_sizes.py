@@ -67,5 +67,18 @@ def test_stages_are_the_same_for_crowded_vehicles(spark, messy_dir, tmp_path, co
     assert spark.sql("SHOW TABLES LIKE '*_stage_*'").isEmpty()
 
 
+def test_a_fold_shuffles_the_archive_and_the_report_once(run, fleet, monkeypatch):
+    plans, upsert = [], KeyedTable.upsert
+    frees = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def record(table, rows, batch):
+        plans.append((rows.sparkSession.conf.get(frees), "ENSURE_REQUIREMENTS" in plan_of(rows)))
+        upsert(table, rows, batch)
+
+    monkeypatch.setattr(KeyedTable, "upsert", record)
+    assert_matches_statement(run("report_archive"), "report_archive", fleet)
+    assert plans == [("true", False)] * 3
+
+
 def test_frozen_spells_get_tasks_by_their_rows(run):
     assert stated_tasks(run("frozen_counter_spells")) == [TASKS]
