@@ -80,5 +80,19 @@ def test_a_fold_shuffles_the_archive_and_the_report_once(run, fleet, monkeypatch
     assert plans == [("true", False)] * 3
 
 
+def test_only_the_first_stage_shuffles_the_snapshots(run, fleet, configure, monkeypatch):
+    shuffles, write = [], BucketedStage.write_ordinary
+
+    def record(stage, rows, *layout):
+        shuffles.append(len(re.findall(r"^\(\d+\) Exchange", plan_of(rows), re.MULTILINE)))
+        write(stage, rows, *layout)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(BucketedStage, "write_ordinary", record)
+    assert_matches_statement(run("staged_report_restart"), "lifecycle_report", fleet)
+    # The last stage shuffles one row of totals for each contract.
+    assert shuffles == [1, *[0] * 8, 1]
+
+
 def test_frozen_spells_get_tasks_by_their_rows(run):
     assert stated_tasks(run("frozen_counter_spells")) == [TASKS]
