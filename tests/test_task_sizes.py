@@ -94,5 +94,12 @@ def test_only_the_first_stage_shuffles_the_snapshots(run, fleet, configure, monk
     assert shuffles == [1, *[0] * 8, 1]
 
 
+def test_a_large_batch_of_a_stream_gets_more_tasks(run, fleet, tmp_path):
+    distances = run("stream_running_distance", target=str(tmp_path))
+    assert_matches_statement(distances, "stream_running_distance", fleet)
+    assert count_files(tmp_path, "*/readings/batch=0/*") == 6
+    assert count_files(tmp_path, "*/table/batch=0/*") == 6
+
+
 def test_frozen_spells_get_tasks_by_their_rows(run):
     assert stated_tasks(run("frozen_counter_spells")) == [TASKS]
