@@ -103,3 +103,7 @@ def test_a_large_batch_of_a_stream_gets_more_tasks(run, fleet, tmp_path):
 
 def test_frozen_spells_get_tasks_by_their_rows(run):
     assert stated_tasks(run("frozen_counter_spells")) == [TASKS]
+
+
+def test_repaired_series_get_tasks_by_their_rows(run):
+    assert stated_tasks(run("counter_series_repair")) == [TASKS]
