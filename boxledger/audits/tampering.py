@@ -16,7 +16,8 @@ from boxledger.audits.repair import TRUSTED, repair_series
 from boxledger.feeds.boxes import distinct_messages, pair_outages
 from boxledger.jobs import job
 from boxledger.operators.ranks import rank_descending
-from boxledger.schema import VEHICLE
+from boxledger.operators.tasks import deal
+from boxledger.schema import TERM, VEHICLE
 from boxledger.sources.folders import checkpoint
 from boxledger.sources.tables import read_snapshots, read_table
 
@@ -70,7 +71,7 @@ def sign_strength(sign: str) -> Column:
 def _counter_signs(days: DataFrame) -> DataFrame:
     """Per vehicle, the days of frozen counters without a revocation, and restarts within terms."""
     trusted = days.where(F.col("status").isin(*TRUSTED)).withColumnRenamed("km_reported", "km_tot")
-    spells = find_frozen_spells(trusted).where(~F.col("revocation_seen"))
+    spells = find_frozen_spells(deal(trusted, TERM, days.count())).where(~F.col("revocation_seen"))
     sightings = days.selectExpr(*VEHICLE, "0 AS frozen_days", "status").union(
         spells.selectExpr(*VEHICLE, "datediff(last_day, first_day)", "NULL")
     )

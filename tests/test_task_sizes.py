@@ -107,3 +107,8 @@ def test_frozen_spells_get_tasks_by_their_rows(run):
 
 def test_repaired_series_get_tasks_by_their_rows(run):
     assert stated_tasks(run("counter_series_repair")) == [TASKS]
+
+
+def test_signs_of_tampering_get_tasks_by_their_rows(run):
+    days = checkpoint(run("counter_series_repair"))
+    assert stated_tasks(tampering._counter_signs(days)) == [TASKS]
