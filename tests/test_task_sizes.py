@@ -112,3 +112,16 @@ def test_repaired_series_get_tasks_by_their_rows(run):
 def test_signs_of_tampering_get_tasks_by_their_rows(run):
     days = checkpoint(run("counter_series_repair"))
     assert stated_tasks(tampering._counter_signs(days)) == [TASKS]
+
+
+def test_the_tampering_model_learns_from_series_repaired_in_small_tasks(run, monkeypatch):
+    seen = []
+
+    def record(days):
+        seen.append(stated_tasks(days))
+        raise InterruptedError
+
+    monkeypatch.setattr(tampering, "checkpoint", record)
+    with pytest.raises(InterruptedError):
+        run("tampering_model")
+    assert seen == [[TASKS]]
