@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 
 from boxledger.jobs import job
 from boxledger.operators.latest import greatest_row
+from boxledger.operators.tasks import deal
 from boxledger.schema import SNAPSHOT_KEY, SNAPSHOTS
 from boxledger.sources.batches import KeyedTable, matching
-from boxledger.sources.folders import Folder, target_folder
+from boxledger.sources.folders import Folder, checkpoint, target_folder
 from boxledger.sources.tables import read_snapshots
 
 # The later run wins, then the greater file name. The other columns settle what ties remain.
 _LINEAGE = ("di_run", "di_filename")
 _PRECEDENCE = (*_LINEAGE, *(c for c in SNAPSHOTS.names if c not in (*SNAPSHOT_KEY, *_LINEAGE)))
 
+# What a provider's file covers. There are few of these, however large the fleet is.
+_PROVIDER_DAY = ("di_datafile", "tsp")
+
 
 def split_by_load_date(snapshots: DataFrame, borders: Sequence[date]) -> list[DataFrame]:
     """The loads before the first border, between each two, and from the last one on."""
@@ -37,10 +41,17 @@ def merge_delivery(table: KeyedTable, delivery: DataFrame) -> None:
     """Insert new snapshots and replace superseded ones, writing only the keys delivered.
 
     Stored and delivered rows compete on equal terms, so neither the order of deliveries nor
-    replaying one changes the outcome.
+    replaying one changes the outcome. Of the stored rows, only those of the delivered providers
+    and days are shuffled, and only once.
     """
-    rivals = table.read(matching(delivery, SNAPSHOT_KEY, "di_datafile"))
-    table.upsert(greatest_row(rivals.unionByName(delivery), SNAPSHOT_KEY, _PRECEDENCE))
+    days = checkpoint(delivery.select(*_PROVIDER_DAY).distinct())
+    same_days = matching(days, _PROVIDER_DAY, "di_datafile")
+    n_rows = delivery.count() + same_days(table.log.read()).count()
+    rivals = table.read(lambda rows: deal(same_days(rows), SNAPSHOT_KEY, n_rows))
+    delivered = deal(delivery, SNAPSHOT_KEY, n_rows).withColumn("delivered", F.lit(True))
+    both = rivals.withColumn("delivered", F.lit(False)).unionByName(delivered)
+    latest = greatest_row(both, SNAPSHOT_KEY, _PRECEDENCE, F.bool_or("delivered").alias("touched"))
+    table.upsert(latest.where("touched"))
 
 
 @job

@@ -125,3 +125,27 @@ def test_the_tampering_model_learns_from_series_repaired_in_small_tasks(run, mon
     with pytest.raises(InterruptedError):
         run("tampering_model")
     assert seen == [[TASKS]]
+
+
+def test_a_merge_shuffles_the_delivery_and_its_rivals_once(run, fleet, monkeypatch):
+    plans, upsert = [], KeyedTable.upsert
+
+    def record(table, rows):
+        plans.append(plan_of(rows))
+        upsert(table, rows)
+
+    monkeypatch.setattr(KeyedTable, "upsert", record)
+    borders = day(4), day(10)
+    assert_matches_statement(run("snapshot_upsert", borders=borders), "snapshot_upsert", fleet)
+    assert ["ENSURE_REQUIREMENTS" in plan for plan in plans] == [False] * 4
+
+
+def test_days_that_one_batch_alone_wrote_are_read_without_a_shuffle(spark, tmp_path, configure):
+    configure(TASK_ROWS_SETTING, 100)
+    old = spark.range(1200).selectExpr("nullif(id % 12, 0) AS day", "id", "'old' AS value")
+    new = old.where("day IS NULL").replace("old", "new")
+    table = KeyedTable(Folder(spark, str(tmp_path)), old.schema, ["day", "id"])
+    table.upsert(old)
+    table.upsert(new)
+    assert stated_tasks(table.read()) == [3]
+    assert_same_rows(table.read(), old.where("day IS NOT NULL").union(new))
