@@ -14,7 +14,7 @@ from boxledger.functions.text import parse_decimal_comma
 from boxledger.jobs import job
 from boxledger.operators.columns import as_doubles, compute_once, sum_buckets
 from boxledger.operators.counters import counter_step
-from boxledger.operators.joins import join_null_safe
+from boxledger.operators.joins import as_lookup, join_null_safe
 from boxledger.operators.latest import greatest_row
 from boxledger.operators.measures import Previous
 from boxledger.operators.series import CrowdedKeys, add_measures, find_crowded, per_key
@@ -57,7 +57,8 @@ def measure_overcount(snapshots: DataFrame) -> DataFrame:
     crowded = find_crowded(snapshots, VEHICLE)
     readings = store(_read_counters(snapshots).select(*VEHICLE, *order, "readable"))
     replaced = _repaired_days(readings, crowded).where(~F.col("status").isin(*TRUSTED))
-    marked = join_null_safe(readings, store(replaced.select(*day, "km_stand_in")), day, "left")
+    stand_ins = as_lookup(store(replaced.select(*day, "km_stand_in")))
+    marked = join_null_safe(readings, stand_ins, day, "left")
     both = marked.withColumn("km_mended", F.coalesce("km_stand_in", "km_tot"))
     placed = add_measures(both, VEHICLE, order, crowded, previous=Previous("km_tot", "km_mended"))
     replaced_day = F.when(F.col("km_stand_in").isNotNull(), F.col("di_datafile"))

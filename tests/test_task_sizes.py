@@ -149,3 +149,10 @@ def test_days_that_one_batch_alone_wrote_are_read_without_a_shuffle(spark, tmp_p
     table.upsert(new)
     assert stated_tasks(table.read()) == [3]
     assert_same_rows(table.read(), old.where("day IS NOT NULL").union(new))
+
+
+def test_the_overcount_sorts_its_readings_in_small_tasks_only(run, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    overcount = run("ledger_overcount")
+    assert stated_tasks(overcount) == [TASKS]
+    assert "SortMergeJoin" not in plan_of(overcount)
