@@ -156,3 +156,8 @@ def test_the_overcount_sorts_its_readings_in_small_tasks_only(run, configure):
     overcount = run("ledger_overcount")
     assert stated_tasks(overcount) == [TASKS]
     assert "SortMergeJoin" not in plan_of(overcount)
+
+
+def test_a_report_partition_gets_tasks_by_its_rows(run, tmp_path):
+    run("publish_report", target=str(tmp_path))
+    assert count_files(tmp_path, "report_history/*") == TASKS
