@@ -161,3 +161,9 @@ def test_the_overcount_sorts_its_readings_in_small_tasks_only(run, configure):
 def test_a_report_partition_gets_tasks_by_its_rows(run, tmp_path):
     run("publish_report", target=str(tmp_path))
     assert count_files(tmp_path, "report_history/*") == TASKS
+
+
+def test_a_refresh_gets_tasks_by_its_rows(run, fleet, tmp_path):
+    refreshed = run("report_incremental_refresh", target=str(tmp_path))
+    assert_matches_statement(refreshed, "lifecycle_report", fleet)
+    assert count_files(tmp_path, "refreshed_report_2025_06_24/*") == TASKS
