@@ -167,3 +167,7 @@ def test_a_refresh_gets_tasks_by_its_rows(run, fleet, tmp_path):
     refreshed = run("report_incremental_refresh", target=str(tmp_path))
     assert_matches_statement(refreshed, "lifecycle_report", fleet)
     assert count_files(tmp_path, "refreshed_report_2025_06_24/*") == TASKS
+
+
+def test_presented_dates_get_tasks_by_their_rows(run):
+    assert stated_tasks(run("present_dates")) == [TASKS]
