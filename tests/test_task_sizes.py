@@ -171,3 +171,8 @@ def test_a_refresh_gets_tasks_by_its_rows(run, fleet, tmp_path):
 
 def test_presented_dates_get_tasks_by_their_rows(run):
     assert stated_tasks(run("present_dates")) == [TASKS]
+
+
+def test_an_export_is_sorted_in_tasks_by_its_rows(run, tmp_path):
+    run("report_display_export", target=str(tmp_path))
+    assert count_files(tmp_path, "report_export") == TASKS
