@@ -176,3 +176,9 @@ def test_presented_dates_get_tasks_by_their_rows(run):
 def test_an_export_is_sorted_in_tasks_by_its_rows(run, tmp_path):
     run("report_display_export", target=str(tmp_path))
     assert count_files(tmp_path, "report_export") == TASKS
+
+
+def test_the_daily_job_gets_tasks_by_its_rows(run, fleet, tmp_path):
+    published = run("lifecycle_report", target=str(tmp_path))
+    assert_matches_statement(published, "lifecycle_report", fleet)
+    assert count_files(tmp_path, "lifecycle_report_*/*") == TASKS
