@@ -182,3 +182,10 @@ def test_the_daily_job_gets_tasks_by_its_rows(run, fleet, tmp_path):
     published = run("lifecycle_report", target=str(tmp_path))
     assert_matches_statement(published, "lifecycle_report", fleet)
     assert count_files(tmp_path, "lifecycle_report_*/*") == TASKS
+
+
+def test_a_report_sorted_in_many_tasks_runs_from_newest_to_oldest(run):
+    report = run("sort_output")
+    days = [row.di_datafile for row in report.collect()]
+    assert set(stated_tasks(report)) == {TASKS}
+    assert len(days) == 1200 and days == sorted(days, reverse=True)
