@@ -189,3 +189,8 @@ def test_a_report_sorted_in_many_tasks_runs_from_newest_to_oldest(run):
     days = [row.di_datafile for row in report.collect()]
     assert set(stated_tasks(report)) == {TASKS}
     assert len(days) == 1200 and days == sorted(days, reverse=True)
+
+
+def test_the_report_to_erase_from_gets_tasks_by_its_rows(spark, fleet, tmp_path):
+    store_copies(fleet, ReportTables(spark, str(tmp_path), "sized_report"), day(30))
+    assert count_files(tmp_path, "sized_report_*/*") == TASKS
