@@ -194,3 +194,8 @@ def test_a_report_sorted_in_many_tasks_runs_from_newest_to_oldest(run):
 def test_the_report_to_erase_from_gets_tasks_by_its_rows(spark, fleet, tmp_path):
     store_copies(fleet, ReportTables(spark, str(tmp_path), "sized_report"), day(30))
     assert count_files(tmp_path, "sized_report_*/*") == TASKS
+
+
+def test_each_backfilled_report_gets_tasks_by_its_rows(run, tmp_path):
+    run("report_backfill", rerun_dates=[], target=str(tmp_path))
+    assert count_files(tmp_path, "backfilled_report_*/*") == 3 * TASKS
