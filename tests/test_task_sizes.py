@@ -199,3 +199,7 @@ def test_the_report_to_erase_from_gets_tasks_by_its_rows(spark, fleet, tmp_path)
 def test_each_backfilled_report_gets_tasks_by_its_rows(run, tmp_path):
     run("report_backfill", rerun_dates=[], target=str(tmp_path))
     assert count_files(tmp_path, "backfilled_report_*/*") == 3 * TASKS
+
+
+def test_distance_quantiles_get_tasks_by_their_rows(run):
+    assert stated_tasks(run("approx_distance_quantiles")) == [TASKS]
