@@ -203,3 +203,7 @@ def test_each_backfilled_report_gets_tasks_by_its_rows(run, tmp_path):
 
 def test_distance_quantiles_get_tasks_by_their_rows(run):
     assert stated_tasks(run("approx_distance_quantiles")) == [TASKS]
+
+
+def test_filled_days_get_tasks_by_their_rows(run):
+    assert stated_tasks(run("daily_distance_fill")) == [TASKS]
