@@ -207,3 +207,7 @@ def test_distance_quantiles_get_tasks_by_their_rows(run):
 
 def test_filled_days_get_tasks_by_their_rows(run):
     assert stated_tasks(run("daily_distance_fill")) == [TASKS]
+
+
+def test_the_projected_report_gets_tasks_by_its_rows(run):
+    assert stated_tasks(run("project_report")) == [TASKS]
