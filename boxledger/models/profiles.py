@@ -1,5 +1,7 @@
 """Clustering vehicles by their mix of area, road type and driving band."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from boxledger.functions.numbers import add_up
 from boxledger.jobs import job
 from boxledger.models.training import feature_vector
+from boxledger.operators.series import find_crowded, per_key
 from boxledger.plans.cleaning import counter_readings
 from boxledger.plans.distance import last_readings
 from boxledger.schema import COUNTERS, KM_COUNTERS, VEHICLE
@@ -28,7 +31,8 @@ _MAX_ITERATIONS = 100
 
 def vehicle_mixes(snapshots: DataFrame) -> DataFrame:
     """Per vehicle with enough distance, each counter's share of its terms' last readings."""
-    terms = last_readings(counter_readings(snapshots), KM_COUNTERS[-1])
+    last = partial(last_readings, through=KM_COUNTERS[-1])
+    terms = per_key(counter_readings(snapshots), last, find_crowded(snapshots, VEHICLE))
     vehicles = terms.groupBy(*VEHICLE).agg(
         *(F.sum(F.greatest(km, F.lit(0))).cast("decimal(18,2)").alias(km) for km in KM_COUNTERS)
     )

@@ -211,3 +211,9 @@ def test_filled_days_get_tasks_by_their_rows(run):
 
 def test_the_projected_report_gets_tasks_by_its_rows(run):
     assert stated_tasks(run("project_report")) == [TASKS]
+
+
+def test_driving_mixes_get_tasks_by_their_rows(spark, fleet):
+    mixes = vehicle_mixes(read_snapshots(spark, fleet))
+    assert stated_tasks(mixes) == [TASKS]
+    assert sorted(row.total_km for row in mixes.collect()) == list(range(110, 210))
