@@ -222,14 +222,22 @@ def _without_hopeless(nodes: DataFrame, minhash: MinHash) -> DataFrame:
 def _visited_cells(nodes: DataFrame, block_documents: int) -> DataFrame:
     """The blocks that share a key with a smaller group elsewhere, with those visitors."""
     columns = "node", "n_shingles"
-    postings = nodes.select(*columns, "block", "standing", F.explode("prefix").alias("key"))
+    visitor = (*columns, "block", "standing")
+    postings = nodes.select(*visitor, "home", F.explode("prefix").alias("key"))
 
     # The largest group of a list never travels, so it is left out before lists meet their blocks.
     largest = F.max("standing").alias("largest")
     is_smaller = F.col("standing") < F.col("largest")
     outsiders = join_back(postings, postings.groupBy("key").agg(largest), "key").where(is_smaller)
-    directory = postings.groupBy("key", F.col("block").alias("host")).agg(largest)
-    routes = outsiders.drop("largest").join(directory, "key")
+
+    # A key leads to a home once, however many blocks that fills. So a visitor meets each block
+    # once, and not once for every key that they share.
+    homes = postings.groupBy("key", "home").agg(largest)
+    keys = F.collect_set("key")
+    leads = outsiders.select(*visitor, "key").join(homes, "key").where(is_smaller)
+    callers = leads.groupBy(*visitor, "home").agg(keys.alias("sought"))
+    blocks = postings.groupBy("home", F.col("block").alias("host")).agg(largest, keys.alias("held"))
+    routes = callers.join(blocks, "home").where(F.arrays_overlap("sought", "held"))
     needed = routes.where(is_smaller & (F.col("host") != F.col("block")))
     visits = store(needed.select(F.col("host").alias("block"), *columns).distinct())
 

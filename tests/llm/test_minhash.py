@@ -109,3 +109,26 @@ def test_no_documents(spark):
 def test_the_sample_corpus_matches_the_statement(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     assert_matches_statement(document_duplicates(spark, data_dir), "document_duplicates", data_dir)
+
+
+def test_a_visitor_meets_a_block_once_however_many_keys_they_share(spark, monkeypatch):
+    members, strangers, blocks, keys = 200, 30, 40, 20
+    nodes = spark.range(members + strangers).selectExpr(
+        "id AS node",
+        "100 AS n_shingles",
+        "0L AS home",
+        f"if(id < {members}, id % {blocks}, {blocks}) AS block",
+        f"if(id < {members}, 0, id) AS group",
+        f"struct(if(id < {members}, {members}, 1) AS count, group) AS standing",
+        *(f"sequence(1L, {keys}L) AS {name}" for name in ("prefix", "signature", "shingles")),
+    )
+    joined, join = [], type(nodes).join
+
+    def record(*arguments):
+        joined.append(join(*arguments))
+        return joined[-1]
+
+    monkeypatch.setattr(type(nodes), "join", record)
+    cells = minhash_module._visited_cells(nodes, 128)
+    assert cells.where("probes").count() == strangers * blocks
+    assert max(rows.count() for rows in joined) <= (members + strangers) * keys
