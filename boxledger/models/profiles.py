@@ -10,6 +10,7 @@ from boxledger.functions.numbers import add_up
 from boxledger.jobs import job
 from boxledger.models.training import feature_vector
 from boxledger.operators.series import find_crowded, per_key
+from boxledger.operators.tasks import tasks_for
 from boxledger.plans.cleaning import counter_readings
 from boxledger.plans.distance import last_readings
 from boxledger.schema import COUNTERS, KM_COUNTERS, VEHICLE
@@ -32,7 +33,12 @@ _MAX_ITERATIONS = 100
 def vehicle_mixes(snapshots: DataFrame) -> DataFrame:
     """Per vehicle with enough distance, each counter's share of its terms' last readings."""
     last = partial(last_readings, through=KM_COUNTERS[-1])
-    terms = per_key(counter_readings(snapshots), last, find_crowded(snapshots, VEHICLE))
+    readings, crowded = counter_readings(snapshots), find_crowded(snapshots, VEHICLE)
+    if tasks_for(snapshots.sparkSession, crowded.ordinary_rows):
+        # The few rows that are left go back into few tasks, as k-means passes over them often.
+        terms = per_key(readings, last, crowded).repartition(*VEHICLE)
+    else:
+        terms = last(readings)
     vehicles = terms.groupBy(*VEHICLE).agg(
         *(F.sum(F.greatest(km, F.lit(0))).cast("decimal(18,2)").alias(km) for km in KM_COUNTERS)
     )

@@ -217,3 +217,8 @@ def test_driving_mixes_get_tasks_by_their_rows(spark, fleet):
     mixes = vehicle_mixes(read_snapshots(spark, fleet))
     assert stated_tasks(mixes) == [TASKS]
     assert sorted(row.total_km for row in mixes.collect()) == list(range(110, 210))
+
+
+def test_few_readings_are_reduced_before_they_are_shuffled(spark, fleet, configure):
+    configure(TASK_ROWS_SETTING, 2000)
+    assert "REPARTITION" not in plan_of(vehicle_mixes(read_snapshots(spark, fleet)))
