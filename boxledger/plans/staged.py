@@ -112,7 +112,8 @@ def run_in_stages(
     rows = in_session(_staging_session(target.spark), read_source(target.spark, source))
     run = run_folder(rows, target.folder, run_date, source_version and f"{source} {source_version}")
     crowded, coverage = find_crowded(rows, VEHICLE), Coverage.of(rows)
-    buckets = tasks_for(target.spark, coverage.n_snapshots) or 1
+    cores = target.spark.sparkContext.defaultParallelism
+    buckets = tasks_for(target.spark, coverage.n_snapshots) or cores
     ordinary, crowding = (rows, rows.limit(0)) if crowded.hashes is None else crowded.split(rows)
     for number, (name, step) in enumerate(_stages(run_date, crowded, buckets).items(), start=1):
         stage = BucketedStage(run / name, VEHICLE, target.name)
@@ -123,7 +124,8 @@ def run_in_stages(
                 raise StoppedInStage(name)
             stage.write_ordinary(computed, buckets, step.order)
             others = computed.limit(0) if crowding.isEmpty() else step.crowded(crowding)
-            stage.write_crowded(others.select(computed.columns))
+            # Sums that are stitched from pieces come out wider, and a stage has one schema.
+            stage.write_crowded(others.select([F.col(c).cast(kind) for c, kind in computed.dtypes]))
             stage.mark_finished(buckets)
         (ordinary, crowding), buckets = stage.read(), stage.buckets()
     report = project_report(ordinary).distinct().union(project_report(crowding).distinct())
