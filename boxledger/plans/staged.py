@@ -3,6 +3,9 @@
 It publishes the same rows as :func:`boxledger.plans.report.build_report`, but writes every row
 nine times. Use it only where the intermediate tables are wanted. The stages are bucketed by
 vehicle, so an ordinary vehicle's rows are shuffled once, on their way into the first.
+
+The lifecycle rules change only dates, so stages five to eight do not copy the counters again.
+Their rows name a row of the fourth by vehicle and ``position``, and the ninth joins the two.
 """
 
 from collections.abc import Callable
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxledger.jobs import job
-from boxledger.operators.joins import as_lookup
+from boxledger.operators.joins import as_lookup, join_one_to_one
 from boxledger.operators.series import (
     NONE_CROWDED,
     CrowdedKeys,
@@ -23,12 +26,12 @@ from boxledger.operators.series import (
     find_crowded,
     per_crowded_series,
 )
-from boxledger.operators.tasks import tasks_for
+from boxledger.operators.tasks import deal, tasks_for
 from boxledger.plans import cleaning, revocations, terms
 from boxledger.plans.distance import LEDGER_ORDER, add_distance
 from boxledger.plans.outline import apply_to_ends
 from boxledger.plans.report import project_report
-from boxledger.schema import VEHICLE
+from boxledger.schema import CONTRACT, LIFECYCLE_DATES, VEHICLE
 from boxledger.scheme import RUN_DATE
 from boxledger.session import in_session, scratch_session
 from boxledger.sources.folders import checkpoint, target_folder
@@ -36,6 +39,13 @@ from boxledger.sources.reports import Coverage, ReportTables
 from boxledger.sources.stages import BucketedStage, run_folder
 from boxledger.sources.tables import read_source, table_path
 
+_LEDGER_STAGE = "4_distance"
+_READING = (*VEHICLE, "position")
+_LIFECYCLE_COLUMNS = (*CONTRACT, *LIFECYCLE_DATES, "position", "di_datafile", "km_tot_cumulati")
+
+# Equal report rows agree in these columns. None is a double, for which Spark would shuffle again.
+_SPREAD_BY = (*CONTRACT, *LIFECYCLE_DATES, "di_datafile", "di_filename")
+
 
 class StoppedInStage(RuntimeError):
     """A restart drill stopped the job on purpose."""
@@ -44,29 +54,38 @@ class StoppedInStage(RuntimeError):
 class _Step(NamedTuple):
     """How a stage follows from the one before, for ordinary vehicles and for crowded ones.
 
-    A vehicle's rows are stored in ``order``, if one is given, and otherwise as they come.
+    The step reads ``columns`` of the stage before. A vehicle's rows are stored in ``order``, if one
+    is given, and otherwise as they come.
     """
 
     ordinary: Callable[[DataFrame], DataFrame]
     crowded: Callable[[DataFrame], DataFrame]
     order: tuple[str, ...] = ()
+    columns: tuple[str, ...] = ("*",)
 
 
-def _stages(run_date: date, crowded: CrowdedKeys, buckets: int) -> dict[str, _Step]:
+def _stages(
+    run_date: date, crowded: CrowdedKeys, buckets: int, ledger: BucketedStage
+) -> dict[str, _Step]:
     gate = partial(cleaning.clean_snapshots, run_date=run_date)
 
     def lifecycle(rule: Callable[..., DataFrame], looks_back: bool = False) -> _Step:
         plain = partial(rule, crowded=NONE_CROWDED)
-        return _Step(plain, partial(apply_to_ends, rule=plain, looks_back=looks_back))
+        on_ends = partial(apply_to_ends, rule=plain, looks_back=looks_back)
+        return _Step(plain, on_ends, columns=_LIFECYCLE_COLUMNS)
 
     def join_figures(rows: DataFrame) -> DataFrame:
-        return terms.join_completion(terms.join_totals(rows), rows)
+        figures = terms.join_completion(terms.join_totals(rows), rows)
+        readings, _ = ledger.read()
+        return join_one_to_one(readings, figures, _READING)
 
     def measured(figures: DataFrame) -> DataFrame:
         return as_lookup(checkpoint(figures))
 
     def look_up_figures(rows: DataFrame) -> DataFrame:
-        return terms.join_completion(terms.join_totals(rows, measured), rows, measured)
+        figures = terms.join_completion(terms.join_totals(rows, measured), rows, measured)
+        _, readings = ledger.read()
+        return join_one_to_one(readings, figures, _READING, crowded.crowded_rows)
 
     return {
         "1_gated_rows": _Step(
@@ -74,7 +93,7 @@ def _stages(run_date: date, crowded: CrowdedKeys, buckets: int) -> dict[str, _St
         ),
         "2_parsed_counters": _Step(cleaning.parse_counters, cleaning.parse_counters),
         "3_totals": _Step(cleaning.total_counters, cleaning.total_counters),
-        "4_distance": _Step(
+        _LEDGER_STAGE: _Step(
             lambda rows: add_distance(rows, Series(VEHICLE, LEDGER_ORDER)),
             lambda rows: per_crowded_series(rows, VEHICLE, LEDGER_ORDER, add_distance, crowded),
         ),
@@ -115,9 +134,12 @@ def run_in_stages(
     cores = target.spark.sparkContext.defaultParallelism
     buckets = tasks_for(target.spark, coverage.n_snapshots) or cores
     ordinary, crowding = (rows, rows.limit(0)) if crowded.hashes is None else crowded.split(rows)
-    for number, (name, step) in enumerate(_stages(run_date, crowded, buckets).items(), start=1):
+    ledger = BucketedStage(run / _LEDGER_STAGE, VEHICLE, target.name)
+    steps = _stages(run_date, crowded, buckets, ledger)
+    for number, (name, step) in enumerate(steps.items(), start=1):
         stage = BucketedStage(run / name, VEHICLE, target.name)
         if not stage.folder.is_finished():
+            ordinary, crowding = ordinary.select(*step.columns), crowding.select(*step.columns)
             computed = step.ordinary(ordinary)
             if number == stop_in:
                 stage.write_ordinary(computed.where(F.spark_partition_id() == 0), buckets)
@@ -128,7 +150,8 @@ def run_in_stages(
             stage.write_crowded(others.select([F.col(c).cast(kind) for c, kind in computed.dtypes]))
             stage.mark_finished(buckets)
         (ordinary, crowding), buckets = stage.read(), stage.buckets()
-    report = project_report(ordinary).distinct().union(project_report(crowding).distinct())
+    others = deal(project_report(crowding), _SPREAD_BY, crowded.crowded_rows)
+    report = project_report(ordinary).distinct().union(others.distinct())
     return target.publish(report, run_date, coverage)
 
 
