@@ -10,10 +10,16 @@ from boxledger.operators.counters import counter_change
 from boxledger.operators.joins import join_as_of
 from boxledger.operators.latest import greatest_row
 from boxledger.operators.measures import Previous, RowNumber
-from boxledger.operators.series import Series, find_crowded, per_key
+from boxledger.operators.series import Series, per_key
 from boxledger.operators.spans import number_runs, so_far
 from boxledger.plans.cleaning import counter_readings
-from boxledger.plans.distance import group_term_days, per_vehicle, plate_days, vehicle_days
+from boxledger.plans.distance import (
+    find_crowded_terms,
+    group_term_days,
+    per_vehicle,
+    plate_days,
+    vehicle_days,
+)
 from boxledger.schema import TERM, VEHICLE
 from boxledger.scheme import COUNTER_NOISE_KM
 from boxledger.sources.tables import read_snapshots, read_table
@@ -103,7 +109,7 @@ def list_frozen_spells(snapshots: DataFrame) -> DataFrame:
     def spells(readings: DataFrame) -> DataFrame:
         return find_frozen_spells(group_term_days(readings))
 
-    return per_key(counter_readings(snapshots), spells, find_crowded(snapshots, VEHICLE))
+    return per_key(counter_readings(snapshots), spells, find_crowded_terms(snapshots))
 
 
 def find_outliers(days: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from boxledger.operators.measures import Previous
 from boxledger.operators.series import CrowdedKeys, add_measures, find_crowded, per_key
 from boxledger.operators.spans import so_far
 from boxledger.plans.cleaning import clean_snapshots
-from boxledger.plans.distance import ledger_order
+from boxledger.plans.distance import find_crowded_terms, ledger_order
 from boxledger.schema import COUNTERS, TERM, VEHICLE
 from boxledger.scheme import COUNTER_NOISE_KM
 from boxledger.sources.folders import store
@@ -43,7 +43,7 @@ def repair_series(snapshots: DataFrame) -> DataFrame:
     All other readings are *ok*. ``km_repaired`` is the term's distance so far: it never falls, runs
     on across restarts, and is interpolated where a reading is replaced.
     """
-    days = _repaired_days(_read_counters(snapshots), find_crowded(snapshots, VEHICLE))
+    days = _repaired_days(_read_counters(snapshots), find_crowded_terms(snapshots))
     return days.drop("km_stand_in")
 
 
@@ -56,7 +56,8 @@ def measure_overcount(snapshots: DataFrame) -> DataFrame:
     order, day = ledger_order("data_revoca"), [*TERM, "di_datafile"]
     crowded = find_crowded(snapshots, VEHICLE)
     readings = store(_read_counters(snapshots).select(*VEHICLE, *order, "readable"))
-    replaced = _repaired_days(readings, crowded).where(~F.col("status").isin(*TRUSTED))
+    days = _repaired_days(readings, find_crowded_terms(snapshots))
+    replaced = days.where(~F.col("status").isin(*TRUSTED))
     stand_ins = as_lookup(store(replaced.select(*day, "km_stand_in")))
     marked = join_null_safe(readings, stand_ins, day, "left")
     both = marked.withColumn("km_mended", F.coalesce("km_stand_in", "km_tot"))
