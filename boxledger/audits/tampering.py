@@ -86,7 +86,8 @@ def _message_signs(events: DataFrame) -> DataFrame:
 
     Outages are counted, not summed: one lost message would make an outage seem to last for months.
     """
-    alerts = distinct_messages(events.where(F.col("event_type") == "TAMPER"), "targa_hmac")
+    raised = events.where(F.col("event_type") == "TAMPER")
+    alerts = distinct_messages(deal(raised, ["event_id"], raised.count()), "targa_hmac")
     outages = pair_outages(events).where(F.col("outage_seconds") >= _LONG_OUTAGE_SECONDS)
     return (
         outages.unionByName(alerts, allowMissingColumns=True)

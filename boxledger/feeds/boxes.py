@@ -7,6 +7,7 @@ from boxledger.jobs import job
 from boxledger.operators.columns import compute_once
 from boxledger.operators.measures import RunningSum
 from boxledger.operators.series import add_measures, find_crowded
+from boxledger.operators.tasks import deal
 from boxledger.scheme import FAULT_TYPES
 from boxledger.sources.tables import read_table
 
@@ -30,10 +31,11 @@ def pair_outages(events: DataFrame) -> DataFrame:
     """
     power = events.where(F.col("event_type").isin("POWER_LOST", "POWER_BACK"))
     is_back = (F.col("event_type") == "POWER_BACK").cast("int").alias("back")
-    messages = distinct_messages(power, "box_id", "targa_hmac", "event_ts", is_back)
     box, order = ["box_id"], ["event_ts", "event_id"]
-    returns = RunningSum("back", by=order)
-    counted = add_measures(messages, box, order, find_crowded(power, box), returns=returns)
+    crowded = find_crowded(power, box)
+    dealt = deal(power, ["event_id"], crowded.ordinary_rows + crowded.crowded_rows)
+    messages = distinct_messages(dealt, "box_id", "targa_hmac", "event_ts", is_back)
+    counted = add_measures(messages, box, order, crowded, returns=RunningSum("back", by=order))
 
     lost = F.col("back") == 0
     episodes = counted.groupBy(*box, F.col("returns") - F.col("back")).agg(

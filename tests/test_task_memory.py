@@ -53,3 +53,14 @@ def test_the_terms_of_a_crowded_vehicle_are_repaired_in_small_tasks(run, configu
     assert largest_task(repaired) < 2 * TASK_ROWS
     configure(series.PIECE_ROWS_SETTING, 2)
     assert_same_rows(repaired, run("counter_series_repair"))
+
+
+def test_repeated_messages_are_merged_in_tasks_by_their_rows(spark, configure):
+    configure(series.PIECE_ROWS_SETTING, TASK_ROWS)
+    configure(TASK_ROWS_SETTING, TASK_ROWS)
+    kinds = ("POWER_LOST", "TAMPER", "POWER_BACK")
+    sent = [message(n, kinds[n % 3], moment(n), box_id=n // 3) for n in range(900)]
+    signs = tampering._message_signs(frame(spark, sent * 2, "box_events"))
+    stated = re.findall(r"\(event_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan_of(signs))
+    assert stated == ["12", "6"]
+    assert signs.collect() == [("car", 300, 300)]
