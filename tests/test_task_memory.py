@@ -64,3 +64,13 @@ def test_repeated_messages_are_merged_in_tasks_by_their_rows(spark, configure):
     stated = re.findall(r"\(event_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan_of(signs))
     assert stated == ["12", "6"]
     assert signs.collect() == [("car", 300, 300)]
+
+
+def test_a_report_partition_is_written_without_a_sort(spark, tmp_path):
+    report = spark.range(9).select("id", F.lit(day(1)).alias("data_oggi"))
+    published = publish_partition(report, str(tmp_path), day(1))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    log = spark._jsparkSession.sharedState().statusStore()
+    plan = log.executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert_same_rows(published, report)
