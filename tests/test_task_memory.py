@@ -74,3 +74,9 @@ def test_a_report_partition_is_written_without_a_sort(spark, tmp_path):
     plan = log.executionsList().last().physicalPlanDescription()
     assert "WriteFiles" in plan and "Sort" not in plan
     assert_same_rows(published, report)
+
+
+def test_dates_are_presented_in_small_tasks_however_few_the_cores(run, fleet):
+    presented = run("present_dates")
+    assert largest_task(presented) < 2 * TASK_ROWS
+    assert_matches_statement(presented, "present_dates", fleet)
