@@ -80,3 +80,24 @@ def test_dates_are_presented_in_small_tasks_however_few_the_cores(run, fleet):
     presented = run("present_dates")
     assert largest_task(presented) < 2 * TASK_ROWS
     assert_matches_statement(presented, "present_dates", fleet)
+
+
+@pytest.fixture
+def stored_tasks(monkeypatch) -> list[int]:
+    """The rows of the largest task, for each table that is stored ahead of a global sort."""
+    sizes = []
+
+    def record(rows):
+        stored = store(rows)
+        sizes.append(stored.select("_metadata.file_path").toPandas().value_counts().max())
+        return stored
+
+    monkeypatch.setattr(series, "store", record)
+    return sizes
+
+
+def test_an_export_is_computed_and_written_in_small_tasks(run, fleet, stored_tasks, tmp_path):
+    exported = run("report_display_export", target=str(tmp_path))
+    lines = [len(path.read_text().splitlines()) for path in tmp_path.glob("report_export/*.csv")]
+    assert max(stored_tasks[0], *lines) < 2 * TASK_ROWS
+    assert_matches_statement(exported, "report_display_export", fleet)
