@@ -101,3 +101,32 @@ def test_an_export_is_computed_and_written_in_small_tasks(run, fleet, stored_tas
     lines = [len(path.read_text().splitlines()) for path in tmp_path.glob("report_export/*.csv")]
     assert max(stored_tasks[0], *lines) < 2 * TASK_ROWS
     assert_matches_statement(exported, "report_display_export", fleet)
+
+
+@pytest.fixture
+def written_plans(monkeypatch, configure) -> list[list[str]]:
+    """The operators of each table that is written, with every lookup too large to broadcast."""
+    plans, replace = [], VersionedTable.replace
+
+    def record(table, rows, note=""):
+        plans.append(operators(rows))
+        replace(table, rows, note)
+
+    def size(stored):
+        return 0 if stored.columns == [series._HASH] else joins._BROADCAST_BYTES + 1
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(joins, "_size", size)
+    monkeypatch.setattr(VersionedTable, "replace", record)
+    return plans
+
+
+def largest_file(folder: Path) -> int:
+    return max(orc.ORCFile(path).nrows for path in folder.rglob("*.orc"))
+
+
+def test_crowded_rows_look_up_many_outcomes_without_a_sort(run, fleet, written_plans, tmp_path):
+    published = run("lifecycle_report", target=str(tmp_path))
+    assert "ShuffledHashJoin" in written_plans[0] and "SortMergeJoin" not in written_plans[0]
+    assert largest_file(tmp_path) < 2 * TASK_ROWS
+    assert_matches_statement(published, "lifecycle_report", fleet)
