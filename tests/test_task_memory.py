@@ -130,3 +130,9 @@ def test_crowded_rows_look_up_many_outcomes_without_a_sort(run, fleet, written_p
     assert "ShuffledHashJoin" in written_plans[0] and "SortMergeJoin" not in written_plans[0]
     assert largest_file(tmp_path) < 2 * TASK_ROWS
     assert_matches_statement(published, "lifecycle_report", fleet)
+
+
+def test_a_sorted_report_is_computed_in_small_tasks(run, stored_tasks):
+    rows = run("sort_output").select("di_datafile", F.spark_partition_id().alias("task")).toPandas()
+    assert max(stored_tasks[0], rows.task.value_counts().max()) < 2 * TASK_ROWS
+    assert len(rows) == 1350 and rows.di_datafile.is_monotonic_decreasing
