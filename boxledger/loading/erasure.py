@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from boxledger.functions.text import parse_date
 from boxledger.jobs import job
-from boxledger.operators.joins import broadcast_if_small
+from boxledger.operators.joins import as_lookup
 from boxledger.plans.report import run_daily_job
 from boxledger.scheme import RUN_DATE
 from boxledger.session import map_side_by_side
@@ -61,7 +61,7 @@ def erase_expired(
     versions that another run of the program wrote are never removed here: they are named in an
     :class:`ErasureIncomplete`, until someone has removed them. ``stop_after`` is for drills.
     """
-    expired = broadcast_if_small(store(expired_plates(tables[_SNAPSHOTS].read(), cutoff)))
+    expired = as_lookup(store(expired_plates(tables[_SNAPSHOTS].read(), cutoff)))
     accounts, left_over = [], []
     for name in sorted(tables, key=lambda name: name == _SNAPSHOTS):
         if len(accounts) == stop_after:

@@ -136,3 +136,12 @@ def test_a_sorted_report_is_computed_in_small_tasks(run, stored_tasks):
     rows = run("sort_output").select("di_datafile", F.spark_partition_id().alias("task")).toPandas()
     assert max(stored_tasks[0], rows.task.value_counts().max()) < 2 * TASK_ROWS
     assert len(rows) == 1350 and rows.di_datafile.is_monotonic_decreasing
+
+
+def test_many_expired_plates_are_erased_without_sorting_the_tables(spark, written_plans, tmp_path):
+    snapshots = [snapshot(1, plate="old"), snapshot(800, plate="new", activated=700)]
+    data_dir = write_tables(tmp_path / "data", box_snapshots=snapshots)
+    account = all_jobs()["expired_plate_erasure"](spark, data_dir)
+    used = {name for plan in written_plans for name in plan if "Join" in name}
+    assert used == {"ShuffledHashJoin"}
+    assert_matches_statement(account, "expired_plate_erasure", data_dir)
