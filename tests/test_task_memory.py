@@ -145,3 +145,8 @@ def test_many_expired_plates_are_erased_without_sorting_the_tables(spark, writte
     used = {name for plan in written_plans for name in plan if "Join" in name}
     assert used == {"ShuffledHashJoin"}
     assert_matches_statement(account, "expired_plate_erasure", data_dir)
+
+
+def test_distance_quantiles_sort_the_readings_once(run, configure):
+    configure(TASK_ROWS_SETTING, 1000)
+    assert operators(run("approx_distance_quantiles")).count("Sort") == 1
