@@ -150,3 +150,9 @@ def test_many_expired_plates_are_erased_without_sorting_the_tables(spark, writte
 def test_distance_quantiles_sort_the_readings_once(run, configure):
     configure(TASK_ROWS_SETTING, 1000)
     assert operators(run("approx_distance_quantiles")).count("Sort") == 1
+
+
+def test_filled_days_cut_a_vehicle_that_overfills_a_task(run, fleet):
+    filled = run("daily_distance_fill")
+    assert "_piece" in plan_of(filled)
+    assert_matches_statement(filled, "daily_distance_fill", fleet)
