@@ -156,3 +156,9 @@ def test_filled_days_cut_a_vehicle_that_overfills_a_task(run, fleet):
     filled = run("daily_distance_fill")
     assert "_piece" in plan_of(filled)
     assert_matches_statement(filled, "daily_distance_fill", fleet)
+
+
+def test_the_projected_report_is_computed_in_small_tasks(run, fleet):
+    projected = run("project_report").localCheckpoint()
+    assert largest_task(projected) < 2 * TASK_ROWS
+    assert_matches_statement(projected, "project_report", fleet)
