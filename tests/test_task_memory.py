@@ -11,8 +11,10 @@ from boxledger.audits import tampering
 from boxledger.jobs import all_jobs
 from boxledger.operators import joins, series
 from boxledger.operators.tasks import TASK_ROWS_SETTING
+from boxledger.plans.report import build_report, export_for_office
 from boxledger.sources.folders import store
 from boxledger.sources.reports import publish_partition
+from boxledger.sources.tables import read_snapshots
 from boxledger.sources.versions import VersionedTable
 from tests.builders import day, frame, message, moment, snapshot, write_tables
 from tests.comparison import assert_matches_statement, assert_same_rows, plan_of
@@ -132,6 +134,14 @@ def test_crowded_rows_look_up_many_outcomes_without_a_sort(run, fleet, written_p
     assert_matches_statement(published, "lifecycle_report", fleet)
 
 
+def test_crowded_rows_are_merged_in_small_tasks_after_a_large_lookup(spark, fleet, written_plans):
+    report = build_report(read_snapshots(spark, fleet))
+    left_to_spark = re.findall(r"hashpartitioning\((.*), ENSURE_REQUIREMENTS", plan_of(report))
+    assert left_to_spark and "ShuffledHashJoin" in operators(report)
+    assert not [keys for keys in left_to_spark if "di_filename" in keys]
+    assert_matches_statement(export_for_office(report), "report_display_export", fleet)
+
+
 def test_a_sorted_report_is_computed_in_small_tasks(run, stored_tasks):
     rows = run("sort_output").select("di_datafile", F.spark_partition_id().alias("task")).toPandas()
     assert max(stored_tasks[0], rows.task.value_counts().max()) < 2 * TASK_ROWS
