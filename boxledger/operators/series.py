report_backfill: parse and shuffle the snapshots once for all dates

Symptom: Every date of a backfill, and every rerun, read the whole source four times and parsed and shuffled nearly the same rows again.
Evidence: On 1.96 million snapshots, four reports made 16 source scans, read 35,462,352 rows and shuffled 1,316 MB in 193 stages.
Fix: Keep the parsed readings once per call, bucketed by vehicle with crowded vehicles already cut into pieces, and count the loads per day once; each date and rerun filters these and still computes and publishes its full report.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3900 -> 3083 s, shuffle 11.04 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 4.27 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 559 -> 559 MB; at 6 GB of input CPU 14698 -> 12249 s, shuffle 53.54 -> 22.63 GB, spill 3.64 -> 0.00 GB, read 51.99 -> 25.36 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 3628 -> 3191 s, shuffle 11.11 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 8.55 -> 4.24 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 559 -> 559 MB.

@@ -12,6 +12,7 @@ The cuts decide only where rows are processed. Results are the same however the
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,7 @@ from boxledger.operators.joins import as_lookup, bounds_of, broadcast_if_small
 from boxledger.operators.measures import Measure
 from boxledger.operators.tasks import deal, rows_per_task, tasks_for
 from boxledger.sources.folders import checkpoint, store
+from boxledger.sources.stages import store_in_buckets
 
 # If set, any key with more rows than this is crowded, and is cut into pieces of this length.
 PIECE_ROWS_SETTING = "spark.boxledger.maxRowsPerPiece"
@@ -152,6 +154,45 @@ def per_crowded_series(
     return compute(pieces, series).drop(_KEY, _PIECE, _PLACE)
 
 
+@dataclass(frozen=True)
+class StoredSeries:
+    """The rows of ordinary and of crowded keys, lined up once for several computations."""
+
+    parts: Sequence[tuple[DataFrame, Series]]
+
+    def where(self, condition: Column) -> "StoredSeries":
+        """The series without some of their rows. Those that stay are still in order."""
+        return StoredSeries([(rows.where(condition), series) for rows, series in self.parts])
+
+    def apply(self, compute: Callable[[DataFrame, Series], DataFrame]) -> DataFrame:
+        """What :func:`per_series` gives for these rows."""
+        results = (compute(*part).drop(_KEY, _PIECE, _PLACE) for part in self.parts)
+        return reduce(DataFrame.unionByName, results)
+
+
+def store_series(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    crowded: CrowdedKeys,
+    table_prefix: str,
+) -> StoredSeries:
+    """Keep the rows as :func:`per_series` deals them out, with a bucket for each ordinary task."""
+    spark, parts = rows.sparkSession, []
+    buckets = tasks_for(spark, crowded.ordinary_rows) or spark.sparkContext.defaultParallelism
+
+    def keep(part: DataFrame, series: Series) -> DataFrame:
+        # Pieces are read from a checkpoint as it is.
+        if not series.in_pieces:
+            dealt = part.repartition(buckets, *crowded.keys)
+            part = store_in_buckets(dealt, crowded.keys, buckets, table_prefix, order[:1])
+        parts.append((part, series))
+        return part
+
+    per_series(rows, keys, order, keep, crowded)
+    return StoredSeries(parts)
+
+
 def per_key(
     rows: DataFrame, compute: Callable[[DataFrame], DataFrame], crowded: CrowdedKeys
 ) -> DataFrame:

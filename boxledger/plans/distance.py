@@ -14,7 +14,14 @@ from boxledger.operators.columns import as_doubles, parse_dates, sum_buckets
 from boxledger.operators.counters import add_ledger, counter_step
 from boxledger.operators.latest import greatest_row
 from boxledger.operators.measures import Previous
-from boxledger.operators.series import CrowdedKeys, Series, find_crowded, per_series
+from boxledger.operators.series import (
+    CrowdedKeys,
+    Series,
+    StoredSeries,
+    find_crowded,
+    per_series,
+    store_series,
+)
 from boxledger.plans.cleaning import counter_readings, stamp_run_date
 from boxledger.schema import KM_COUNTERS, KM_SUBTOTALS, LIMITS, TERM, TERM_SPAN, VEHICLE
 from boxledger.scheme import RUN_DATE
@@ -64,18 +71,42 @@ def per_vehicle(
     return per_series(readings, VEHICLE, order, compute, crowded)
 
 
+def _pack(readings: DataFrame) -> tuple[DataFrame, tuple[str, ...]]:
+    """The readings with the columns that no rule looks at in ``details``, and their order."""
+    compared = ledger_order("data_revoca")
+    details = F.struct(*LEDGER_ORDER[len(compared) :]).alias("details")
+    return readings.select(*VEHICLE, *compared, details), (*compared, "details")
+
+
+def store_readings(snapshots: DataFrame, table_prefix: str) -> StoredSeries:
+    """Parse and shuffle the snapshots once, for several calls of :func:`full_ledger`."""
+    packed, order = _pack(counter_readings(snapshots))
+    return store_series(packed, VEHICLE, order, find_crowded(snapshots, VEHICLE), table_prefix)
+
+
+def readings_loaded_by(stored: StoredSeries, day: date) -> StoredSeries:
+    """The stored readings as a run on ``day`` saw them."""
+    return stored.where(F.col("details.di_date") <= day)
+
+
 def full_ledger(
-    snapshots: DataFrame, compute: Callable[[DataFrame, Series], DataFrame], run_date: date
+    snapshots: DataFrame,
+    compute: Callable[[DataFrame, Series], DataFrame],
+    run_date: date,
+    stored: StoredSeries | None = None,
 ) -> DataFrame:
     """Like :func:`per_vehicle`, for results that show every column of the readings.
 
     The columns that no rule looks at travel as one struct, which each sort and window copies in
-    one go. The subtotals are added only at the end.
+    one go. The subtotals are added only at the end. If the readings of these snapshots are
+    ``stored``, the snapshots themselves are not read again.
     """
-    readings, compared = counter_readings(snapshots), ledger_order("data_revoca")
-    details = F.struct(*LEDGER_ORDER[len(compared) :]).alias("details")
-    packed, order = readings.select(*VEHICLE, *compared, details), (*compared, "details")
-    ledger = per_series(packed, VEHICLE, order, compute, find_crowded(snapshots, VEHICLE))
+    readings = counter_readings(snapshots)
+    if stored:
+        ledger = stored.apply(compute)
+    else:
+        packed, order = _pack(readings)
+        ledger = per_series(packed, VEHICLE, order, compute, find_crowded(snapshots, VEHICLE))
     unpacked = stamp_run_date(sum_buckets(ledger.select("*", "details.*"), KM_SUBTOTALS), run_date)
     names = dict.fromkeys([*readings.columns, *ledger.columns])
     return unpacked.select(*names).drop("details", "position")

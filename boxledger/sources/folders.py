@@ -40,6 +40,15 @@ def target_folder(spark: SparkSession, target: str | None = None) -> str:
     return target or f"{shared_folder(spark)}/boxledger-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession) -> "Folder":
+    """Make a new folder in the shared one, which goes with the session."""
+    folder = Folder(spark, target_folder(spark))
+    folder.create()
+    files, made = folder._locate(".")
+    files.deleteOnExit(made)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of an executor."""
     shared_folder(rows.sparkSession)

@@ -9,9 +9,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StructType
 
-from boxledger.sources.folders import Folder, read_parquet, target_folder
+from boxledger.sources.folders import Folder, read_parquet, session_folder, target_folder
 
 _ORDINARY, _CROWDED = "keys=ordinary", "keys=crowded"
 
@@ -25,6 +25,18 @@ def write_stage(rows: DataFrame, name: str, target: str | None = None) -> DataFr
     return read_parquet(spark, rows.schema, folder.path)
 
 
+def store_in_buckets(
+    rows: DataFrame, keys: Sequence[str], buckets: int, table_prefix: str, order: Sequence[str] = ()
+) -> DataFrame:
+    """Compute ``rows`` once into a table that goes with the session and is read without a shuffle.
+
+    The rows should be partitioned like the buckets, as for a :class:`BucketedStage`.
+    """
+    table = _Buckets(session_folder(rows.sparkSession) / "rows", keys, buckets, table_prefix)
+    table.write(rows, order)
+    return table.read(rows.schema)
+
+
 @dataclass(frozen=True)
 class BucketedStage:
     """A Parquet folder whose readers find the rows of each key together, without a shuffle.
@@ -40,12 +52,7 @@ class BucketedStage:
 
     def write_ordinary(self, rows: DataFrame, buckets: int, order: Sequence[str] = ()) -> None:
         """Write rows that are already partitioned like the buckets, so that each is one file."""
-        path = (self.folder / _ORDINARY).uri()
-        writer = _series_writer(rows).bucketBy(buckets, *self.keys)
-        if order:
-            writer = writer.sortBy(*self.keys, *order)
-        with self._entry() as table:
-            writer.saveAsTable(table, "parquet", "overwrite", path=path)
+        self._ordinary(buckets).write(rows, order)
 
     def write_crowded(self, rows: DataFrame) -> None:
         _series_writer(rows).save((self.folder / _CROWDED).path, "parquet", "overwrite")
@@ -58,14 +65,35 @@ class BucketedStage:
 
     def read(self) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and those of crowded ones."""
+        crowding = self.folder.spark.read.parquet((self.folder / _CROWDED).path)
+        return self._ordinary(self.buckets()).read(crowding.schema), crowding
+
+    def _ordinary(self, buckets: int) -> "_Buckets":
+        return _Buckets(self.folder / _ORDINARY, self.keys, buckets, self.table_prefix)
+
+
+@dataclass(frozen=True)
+class _Buckets:
+    folder: Folder
+    keys: Sequence[str]
+    number: int
+    table_prefix: str
+
+    def write(self, rows: DataFrame, order: Sequence[str]) -> None:
+        writer = _series_writer(rows).bucketBy(self.number, *self.keys)
+        if order:
+            writer = writer.sortBy(*self.keys, *order)
+        with self._entry() as table:
+            writer.saveAsTable(table, "parquet", "overwrite", path=self.folder.uri())
+
+    def read(self, schema: StructType) -> DataFrame:
         spark = self.folder.spark
-        crowding = spark.read.parquet((self.folder / _CROWDED).path)
-        layout = f"CLUSTERED BY ({', '.join(self.keys)}) INTO {self.buckets()} BUCKETS"
-        definition = f"({crowding.schema.toDDL()}) USING parquet {layout}"
+        layout = f"CLUSTERED BY ({', '.join(self.keys)}) INTO {self.number} BUCKETS"
+        definition = f"({schema.toNullable().toDDL()}) USING parquet {layout}"
         with self._entry() as table:
             statement = f"CREATE TABLE IDENTIFIER({{table}}) {definition} LOCATION {{uri}}"
-            spark.sql(statement, table=table, uri=(self.folder / _ORDINARY).uri())
-            return spark.table(table), crowding
+            spark.sql(statement, table=table, uri=self.folder.uri())
+            return spark.table(table)
 
     @contextmanager
     def _entry(self) -> Iterator[str]:
