@@ -23,6 +23,7 @@ from boxledger.operators.series import (
     NONE_CROWDED,
     CrowdedKeys,
     Series,
+    count_crowded,
     find_crowded,
     per_crowded_series,
 )
@@ -35,11 +36,11 @@ from boxledger.schema import CONTRACT, LIFECYCLE_DATES, VEHICLE
 from boxledger.scheme import RUN_DATE
 from boxledger.session import in_session, scratch_session
 from boxledger.sources.folders import checkpoint, target_folder
-from boxledger.sources.reports import Coverage, ReportTables
-from boxledger.sources.stages import BucketedStage, run_folder
+from boxledger.sources.reports import Coverage, ReportTables, count_loads
+from boxledger.sources.stages import BucketedStage, run_folder, sum_of_hashes
 from boxledger.sources.tables import read_source, table_path
 
-_LEDGER_STAGE = "4_distance"
+_FIRST_STAGE, _LEDGER_STAGE = "1_gated_rows", "4_distance"
 _READING = (*VEHICLE, "position")
 _LIFECYCLE_COLUMNS = (*CONTRACT, *LIFECYCLE_DATES, "position", "di_datafile", "km_tot_cumulati")
 
@@ -88,7 +89,7 @@ def _stages(
         return join_one_to_one(readings, figures, _READING, crowded.crowded_rows)
 
     return {
-        "1_gated_rows": _Step(
+        _FIRST_STAGE: _Step(
             lambda rows: gate(rows).repartition(buckets, *VEHICLE), gate, ("di_datafile",)
         ),
         "2_parsed_counters": _Step(cleaning.parse_counters, cleaning.parse_counters),
@@ -126,14 +127,22 @@ def run_in_stages(
 
     ``stop_in`` is for restart drills: the stage of that number is left partly written, as by a
     crash, and :class:`StoppedInStage` is raised. A ``source_version`` that changes whenever the
-    source does saves the pass that tells whether it has changed.
+    source does saves hashing its rows to tell whether it has changed.
     """
     rows = in_session(_staging_session(target.spark), read_source(target.spark, source))
-    run = run_folder(rows, target.folder, run_date, source_version and f"{source} {source_version}")
-    crowded, coverage = find_crowded(rows, VEHICLE), Coverage.of(rows)
-    cores = target.spark.sparkContext.defaultParallelism
-    buckets = tasks_for(target.spark, coverage.n_snapshots) or cores
-    ordinary, crowding = (rows, rows.limit(0)) if crowded.hashes is None else crowded.split(rows)
+    version = source_version and f"{source} {source_version}"
+    loads = count_loads(rows) if version else count_loads(rows, sum_of_hashes(rows))
+    run = run_folder(loads, target.folder, run_date, version)
+    coverage = Coverage.of(loads, weight="n_rows")
+    first = BucketedStage(run / _FIRST_STAGE, VEHICLE, target.name)
+    if first.folder.is_finished():
+        # That stage has settled which vehicles are crowded, so the source is not searched again.
+        (ordinary, crowding), buckets = first.read(), first.buckets()
+        crowded = count_crowded(crowding, VEHICLE)
+    else:
+        crowded, cores = find_crowded(rows, VEHICLE), target.spark.sparkContext.defaultParallelism
+        buckets = tasks_for(target.spark, coverage.n_snapshots) or cores
+        ordinary, crowding = crowded.split(rows) if crowded.crowded_rows else (rows, rows.limit(0))
     ledger = BucketedStage(run / _LEDGER_STAGE, VEHICLE, target.name)
     steps = _stages(run_date, crowded, buckets, ledger)
     for number, (name, step) in enumerate(steps.items(), start=1):
@@ -145,7 +154,7 @@ def run_in_stages(
                 stage.write_ordinary(computed.where(F.spark_partition_id() == 0), buckets)
                 raise StoppedInStage(name)
             stage.write_ordinary(computed, buckets, step.order)
-            others = computed.limit(0) if crowding.isEmpty() else step.crowded(crowding)
+            others = step.crowded(crowding) if crowded.crowded_rows else computed.limit(0)
             # Sums that are stitched from pieces come out wider, and a stage has one schema.
             stage.write_crowded(others.select([F.col(c).cast(kind) for c, kind in computed.dtypes]))
             stage.mark_finished(buckets)

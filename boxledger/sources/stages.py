@@ -7,10 +7,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
+from boxledger.functions.numbers import or_zero
 from boxledger.sources.folders import Folder, read_parquet, session_folder, target_folder
 
 _ORDINARY, _CROWDED = "keys=ordinary", "keys=crowded"
@@ -112,20 +113,26 @@ def _series_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**options, compression="zstd").option("parquet.writer.version", "v2")
 
 
-def run_folder(source: DataFrame, target: str, run_date: date, version: str | None) -> Folder:
+def run_folder(loads: DataFrame, target: str, run_date: date, version: str | None) -> Folder:
     """The folder for the stages of one run date over one state of a source.
 
     Its name holds the source's ``version``, so that stages are never taken for those of another
-    source, or of the same source after a further load. If the caller knows no version, one pass
-    over the rows gives a digest of them, which serves for files, tables and views alike.
+    source, or of the same source after a further load. If the caller knows no version, the
+    ``n_rows`` and :func:`sum_of_hashes` of the source's ``loads`` give a digest of its rows, which
+    serves for files, tables and views alike.
     """
     # The layout is part of the state, so that stages without buckets are not taken for these.
-    state = hashlib.sha256(f"bucketed {version or _digest(source)}".encode()).hexdigest()[:16]
-    return Folder(source.sparkSession, target) / f"stages_{run_date:%Y_%m_%d}_{state}"
+    state = hashlib.sha256(f"bucketed {version or _digest(loads)}".encode()).hexdigest()[:16]
+    return Folder(loads.sparkSession, target) / f"stages_{run_date:%Y_%m_%d}_{state}"
 
 
-def _digest(rows: DataFrame) -> str:
+def sum_of_hashes(rows: DataFrame) -> Column:
+    """The aggregate ``hashes``, which depends on every value of the rows but not on their order."""
     # Spark's hash skips nulls, so it is also told where they are.
     hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28,0)")
-    count, total = rows.agg(F.count("*"), F.sum(hashed).cast("string")).first()
+    return F.sum(hashed).alias("hashes")
+
+
+def _digest(loads: DataFrame) -> str:
+    count, total = loads.agg(or_zero(F.sum("n_rows")), F.sum("hashes").cast("string")).first()
     return f"{count} {total}"
