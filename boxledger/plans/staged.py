@@ -5,7 +5,8 @@ nine times. Use it only where the intermediate tables are wanted. The stages are
 vehicle, so an ordinary vehicle's rows are shuffled once, on their way into the first.
 
 The lifecycle rules change only dates, so stages five to eight do not copy the counters again.
-Their rows name a row of the fourth by vehicle and ``position``, and the ninth joins the two.
+Their rows name a row of the fourth by vehicle and ``position``, and the ninth joins the two. It
+merges the eighth once into a row per term and dates, and takes totals and completion from those.
 """
 
 from collections.abc import Callable
@@ -27,7 +28,7 @@ from boxledger.operators.series import (
     find_crowded,
     per_crowded_series,
 )
-from boxledger.operators.tasks import deal, tasks_for
+from boxledger.operators.tasks import deal, rows_per_task, tasks_for
 from boxledger.plans import cleaning, revocations, terms
 from boxledger.plans.distance import LEDGER_ORDER, add_distance
 from boxledger.plans.outline import apply_to_ends
@@ -37,7 +38,7 @@ from boxledger.scheme import RUN_DATE
 from boxledger.session import in_session, scratch_session
 from boxledger.sources.folders import checkpoint, target_folder
 from boxledger.sources.reports import Coverage, ReportTables, count_loads
-from boxledger.sources.stages import BucketedStage, run_folder, sum_of_hashes
+from boxledger.sources.stages import BucketedStage, run_folder, store_in_buckets, sum_of_hashes
 from boxledger.sources.tables import read_source, table_path
 
 _FIRST_STAGE, _LEDGER_STAGE = "1_gated_rows", "4_distance"
@@ -75,8 +76,16 @@ def _stages(
         on_ends = partial(apply_to_ends, rule=plain, looks_back=looks_back)
         return _Step(plain, on_ends, columns=_LIFECYCLE_COLUMNS)
 
+    def per_bucket(figures: DataFrame) -> DataFrame:
+        # Stored terms compress so well that Spark would broadcast far too many of them. A hash
+        # join cannot spill, so it needs buckets that are sized by their rows.
+        return figures.hint("shuffle_hash" if rows_per_task(figures.sparkSession) else "merge")
+
     def join_figures(rows: DataFrame) -> DataFrame:
-        figures = terms.join_completion(terms.join_totals(rows), rows)
+        merged = terms.merge_served_days(rows)
+        merged = store_in_buckets(merged, VEHICLE, buckets, ledger.table_prefix)
+        counted = terms.join_totals(rows, per_bucket, merged)
+        figures = terms.join_completion(counted, merged, per_bucket)
         readings, _ = ledger.read()
         return join_one_to_one(readings, figures, _READING)
 
@@ -84,7 +93,8 @@ def _stages(
         return as_lookup(checkpoint(figures))
 
     def look_up_figures(rows: DataFrame) -> DataFrame:
-        figures = terms.join_completion(terms.join_totals(rows, measured), rows, measured)
+        merged = checkpoint(terms.merge_served_days(rows))
+        figures = terms.join_completion(terms.join_totals(rows, measured, merged), merged, measured)
         _, readings = ledger.read()
         return join_one_to_one(readings, figures, _READING, crowded.crowded_rows)
 

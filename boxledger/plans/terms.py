@@ -72,9 +72,16 @@ def count_revocations(settled: DataFrame) -> DataFrame:
     return events.count_events(settled, CONTRACT, "data_revoca", "totale_revoche")
 
 
-def join_totals(settled: DataFrame, prepare: _Preparation = lambda rows: rows) -> DataFrame:
-    """Add the contract's totals to any number of rows, by aggregating and joining back."""
-    totals = count_renewals(settled).join(count_revocations(settled), list(CONTRACT), "full")
+def join_totals(
+    settled: DataFrame, prepare: _Preparation = lambda rows: rows, merged: DataFrame | None = None
+) -> DataFrame:
+    """Add the contract's totals to any number of rows, by aggregating and joining back.
+
+    Only distinct dates count, so the totals come from :func:`merge_served_days` if the caller has
+    the rows ``merged`` already.
+    """
+    counted = settled if merged is None else merged
+    totals = count_renewals(counted).join(count_revocations(counted), list(CONTRACT), "full")
     return settled.join(prepare(totals), list(CONTRACT), "left").fillna(0, TOTALS)
 
 
